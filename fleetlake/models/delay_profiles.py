@@ -44,10 +44,11 @@ def fit(points: DataFrame, kinds: int = 4) -> list[Centre]:
         F.count("*").alias("vehicles"),
     )
     with cached(squares.select("features", "vehicles")) as weighted:
-        if weighted.isEmpty():
-            return []
-        model = KMeans(k=kinds, weightCol="vehicles", seed=0, tol=1e-3).fit(weighted)
-    return sorted(((float(am), float(pm)) for am, pm in model.clusterCenters()), key=sum)
+        centres = [square.features for square in weighted.take(kinds + 1)]
+        if len(centres) > kinds:
+            k_means = KMeans(k=kinds, weightCol="vehicles", seed=0, tol=1e-3)
+            centres = k_means.fit(weighted).clusterCenters()
+    return sorted(((float(am), float(pm)) for am, pm in centres), key=sum)
 
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

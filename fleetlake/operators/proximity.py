@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import cartesian_m, distance_m
 
 AXES = ("x", "y", "z")
+# At this size a point looks into two cubes on average; smaller cubes would shuffle more copies.
+RADII_PER_CUBE_SIDE = 4
+# Keeps a cube at the very edge of the radius from being lost to floating-point error.
+SLACK_M = 0.001
 
 
 def close_pairs(
@@ -20,45 +24,41 @@ def close_pairs(
     ``points`` has valid ``latitude`` and ``longitude``. The result has the group, ``id_a`` less
     than ``id_b``, and the least ``distance_m`` between their points.
 
-    Space is cut into cubes. Each point is filed under its own cube and looks only into the few
-    cubes that come within the radius of it, so the work follows the number of near neighbours and
-    a large group is spread over as many join keys as it has occupied cubes. No pair is missed,
-    because the straight line between two points is never longer than the arc.
+    Space is cut into cubes. Each point is filed under its own cube and looks only into the cubes
+    that come within the radius of it, so the work follows the number of near neighbours and a
+    large group is spread over as many join keys as it has occupied cubes. Of two cubes, only the
+    lesser looks into the other. No pair is missed, because the straight line between two points is
+    never longer than the arc.
     """
-    side = 2.0 * radius_m
+
+    def cube_index(axis: str, shift: float = 0.0) -> Column:
+        # Were the index nullable, the join would add a filter to one side and scan it separately.
+        return F.zeroifnull(F.floor((F.col(axis) + shift) / (RADII_PER_CUBE_SIDE * radius_m)))
+
     located = (
         points.select(*group, F.col(identity).alias("id"), "latitude", "longitude")
-        .dropna()
+        .where(F.col("id").isNotNull())
         .distinct()
         .withColumns(dict(zip(AXES, cartesian_m(F.col("latitude"), F.col("longitude")))))
     )
-    cube = [f"cube_{axis}" for axis in AXES]
-    filed = located.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in AXES})
+    own_cube = {f"cube_{axis}": cube_index(axis) for axis in AXES}
 
-    # The slack keeps a cube at the very edge of the radius from being lost to rounding.
-    reach = radius_m + 0.001
-    searching = located
+    searching, reach = located, radius_m + SLACK_M
     for axis in AXES:
-        first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
-        searching = searching.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
-    searching = searching.where(sum(_gap_to_cube(axis, side) ** 2 for axis in AXES) <= reach**2)
+        within_reach = F.sequence(cube_index(axis, -reach), cube_index(axis, reach))
+        searching = searching.withColumn(f"cube_{axis}", F.explode(within_reach))
+    searching = searching.where(F.array(*own_cube) >= F.array(*own_cube.values()))
 
-    def side_of(df: DataFrame, suffix: str) -> DataFrame:
+    def side(df: DataFrame, suffix: str) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in ("id", "latitude", "longitude"))
-        return df.select(*group, *cube, *own)
+        return df.select(*group, *own_cube, *own)
 
     apart = distance_m(*map(F.col, ("latitude_a", "longitude_a", "latitude_b", "longitude_b")))
+    pair = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
     return (
-        side_of(searching, "a")
-        .join(side_of(filed, "b"), [*group, *cube])
-        .where(F.col("id_a") < F.col("id_b"))
-        .where(apart < radius_m)
-        .groupBy(*group, "id_a", "id_b")
+        side(searching, "a")
+        .join(side(located.withColumns(own_cube), "b"), [*group, *own_cube])
+        .where((F.col("id_a") != F.col("id_b")) & (apart < radius_m))
+        .groupBy(*group, *pair)
         .agg(F.min(apart).alias("distance_m"))
     )
-
-
-def _gap_to_cube(axis: str, side: float) -> Column:
-    """How far the point lies outside the cube along one axis."""
-    offset = F.col(axis) - F.col(f"cube_{axis}") * side
-    return F.greatest(-offset, offset - side, F.lit(0.0))

@@ -136,8 +136,9 @@ WITH counted AS (
     SELECT *, {" + ".join(f"({name} IS NOT NULL)::INT" for name in RETAIL_COLUMNS)} AS filled
     FROM (
         SELECT * REPLACE (
-            nullif(item_visibility, 'NaN') AS item_visibility, nullif(item_mrp, 'NaN') AS item_mrp,
-            nullif(item_outlet_sales, 'NaN') AS item_outlet_sales
+            if(NOT isnan(item_visibility), 1, NULL) AS item_visibility,
+            if(NOT isnan(item_mrp), 1, NULL) AS item_mrp,
+            if(NOT isnan(item_outlet_sales), 1, NULL) AS item_outlet_sales
         ) FROM outlet_sales
     )
 )
