@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.labels import first_match, in_label_order
 from fleetlake.functions.times import seconds_between
-from fleetlake.operators.sequences import find_runs, with_previous
+from fleetlake.operators.sequences import find_changes, find_runs, with_previous
 from fleetlake.sources.tables import POSITION_KEY
 
 # The classes of a recovery's gap, and the seconds at which each but the last ends.
@@ -28,27 +28,27 @@ def reported_states(positions: DataFrame) -> DataFrame:
     return positions.select(*STATE_COLUMNS).distinct()
 
 
-def successive_states(positions: DataFrame) -> DataFrame:
-    """Each reported state with the vehicle's ``previous`` time and state.
+def state_order() -> Column:
+    """How reports of one time are ordered: on time, delayed, unknown."""
+    return F.asc_nulls_last("is_delayed")
 
-    Reports are ordered by time with nulls last, and at equal times as on time, delayed, unknown.
-    """
-    return with_previous(
-        reported_states(positions),
-        keys=["vehicle_id"],
-        time="event_timestamp",
-        columns=["event_timestamp", "is_delayed"],
-        ties=[F.asc_nulls_last("is_delayed")],
-    )
+
+def successive_states(positions: DataFrame) -> DataFrame:
+    """Each reported state with the vehicle's ``previous`` time and state. Null times come last."""
+    carried = ["event_timestamp", "is_delayed"]
+    states = reported_states(positions)
+    return with_previous(states, ["vehicle_id"], "event_timestamp", carried, [state_order()])
 
 
 def transitions(positions: DataFrame) -> DataFrame:
-    """Every change of a vehicle's delay state from one report to the next.
+    """Every change of a vehicle's delay state from one of its ``successive_states`` to the next.
 
     An unknown state hides the changes on both its sides. ``delay_duration`` is the gap in seconds
     between the two reports and not the length of the delay, for which see ``episodes``.
     """
-    return changes_of_state(successive_states(positions))
+    states = reported_states(positions)
+    changes = find_changes(states, ["vehicle_id"], "event_timestamp", "is_delayed", [state_order()])
+    return changes_of_state(changes)
 
 
 def changes_of_state(paired: DataFrame) -> DataFrame:
@@ -86,13 +86,15 @@ def tally_recoveries(changes: DataFrame, *also_by: Column) -> DataFrame:
     return by_class.agg(F.count("*").alias("recoveries"))
 
 
+def recoveries_per_vehicle(tallies: DataFrame) -> DataFrame:
+    """How often each vehicle recovered. Vehicles that never did are absent."""
+    total = F.sum("recoveries").alias("recovered_from_delay_count")
+    return tallies.groupBy("vehicle_id").agg(total)
+
+
 def recovery_counts(tallies: DataFrame) -> DataFrame:
-    """How often each vehicle recovered, in id order. Vehicles that never did are absent."""
-    return (
-        tallies.groupBy("vehicle_id")
-        .agg(F.sum("recoveries").alias("recovered_from_delay_count"))
-        .orderBy(F.asc_nulls_last("vehicle_id"))
-    )
+    """``recoveries_per_vehicle`` in id order, as the mart has them."""
+    return recoveries_per_vehicle(tallies).orderBy(F.asc_nulls_last("vehicle_id"))
 
 
 def duration_histogram(tallies: DataFrame) -> DataFrame:

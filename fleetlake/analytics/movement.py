@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.punctuality import report_counts, service_date
-from fleetlake.functions.geo import distance_m, grid_index, is_valid_position
+from fleetlake.functions.geo import (
+    distance_m,
+    grid_index,
+    is_valid_position,
+    pack_cell,
+    unpack_cell,
+)
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.pagerank import pagerank
 from fleetlake.operators.proximity import close_pairs
 from fleetlake.operators.regions import with_region
-from fleetlake.operators.sequences import find_runs, with_previous
+from fleetlake.operators.sequences import find_runs, gather_spans, merge_spans, with_previous
 from fleetlake.sources.tables import POSITION_KEY
 from fleetlake.workspace import materialize
 
@@ -27,6 +33,14 @@ def on_the_map(positions: DataFrame) -> DataFrame:
     return positions.where(is_valid_position(F.col("latitude"), F.col("longitude")))
 
 
+def map_cell(latitude: str = "latitude", longitude: str = "longitude") -> list[Column]:
+    """The ``cell_lat`` and ``cell_lon`` of a position; a cell is about a kilometre high."""
+    return [
+        grid_index(F.col(latitude), CELLS_PER_DEGREE).alias("cell_lat"),
+        grid_index(F.col(longitude), CELLS_PER_DEGREE).alias("cell_lon"),
+    ]
+
+
 def fixes(positions: DataFrame) -> DataFrame:
     """Each vehicle and time whose reports agree on one valid position."""
     spread = (
@@ -85,13 +99,20 @@ def trips(positions: DataFrame) -> DataFrame:
     return runs.select("vehicle_id", "started_at", "ended_at", *heading, *measures)
 
 
+def service_spans(positions: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each vehicle's reports as short spans without a silence, which ``join_spans`` joins up."""
+    keyed = positions.dropna(subset=list(POSITION_KEY))
+    return gather_spans(keyed, ["vehicle_id"], "event_timestamp", max_gap, *report_counts())
+
+
+def join_spans(spans: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The spells of service that spans, or shorter spells, make up."""
+    return merge_spans(spans, ["vehicle_id"], SESSION_MEASURES, max_gap)
+
+
 def service_sessions(positions: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each vehicle's spells of service, split by silences longer than ``max_gap``."""
-    moments = (
-        positions.dropna(subset=list(POSITION_KEY)).groupBy(*POSITION_KEY).agg(*report_counts())
-    )
-    runs = find_runs(moments, ["vehicle_id"], "event_timestamp", SESSION_MEASURES, max_gap=max_gap)
-    return runs.drop("next_started_at")
+    return join_spans(service_spans(positions, max_gap), max_gap)
 
 
 def bunched_pairs(positions: DataFrame, radius_m: float = 400.0) -> DataFrame:
@@ -111,7 +132,7 @@ def congestion_zones(positions: DataFrame, min_reports: int = 10, one_in: int =
         on_the_map(positions)
         .dropna(subset="is_delayed")
         .distinct()
-        .groupBy(*_cell("latitude", "longitude"))
+        .groupBy(*map_cell())
         .agg(*report_counts())
     )
     reports = F.col("reports")
@@ -130,19 +151,15 @@ def flow_rank(positions: DataFrame, max_gap: timedelta = timedelta(minutes=30))
         legs(positions)
         .where(F.col("elapsed") <= F.lit(max_gap))
         .select(
-            F.struct(*_cell("previous.latitude", "previous.longitude")).alias("source"),
-            F.struct(*_cell("latitude", "longitude")).alias("target"),
+            pack_cell(*map_cell("previous.latitude", "previous.longitude")).alias("source"),
+            pack_cell(*map_cell()).alias("target"),
         )
         .where(F.col("source") != F.col("target"))
     )
-    return pagerank(moves).select("node.*", F.col("rank").alias("flow_rank"))
-
-
-def _cell(latitude: str, longitude: str) -> list[Column]:
-    return [
-        grid_index(F.col(latitude), CELLS_PER_DEGREE).alias("cell_lat"),
-        grid_index(F.col(longitude), CELLS_PER_DEGREE).alias("cell_lon"),
-    ]
+    cell_lat, cell_lon = unpack_cell(F.col("node"))
+    return pagerank(moves).select(
+        cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"), F.col("rank").alias("flow_rank")
+    )
 
 
 def _if_agreed(name: str) -> Column:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# The bits that a packed cell gives each index, and the shift that keeps an index above zero.
+INDEX_BITS = 31
+INDEX_OFFSET = 1 << (INDEX_BITS - 1)
+
 
 def is_valid_position(latitude: Column, longitude: Column) -> Column:
     """On the globe, and not the (0, 0) that a receiver sends while it has no fix."""
@@ -19,6 +23,17 @@ def grid_index(degrees: Column, cells_per_degree: int) -> Column:
     return F.floor(degrees * cells_per_degree).try_cast("int")
 
 
+def pack_cell(row: Column, column: Column) -> Column:
+    """A cell as one number, which joins faster than a pair and orders as (row, column) does."""
+    return F.shiftleft(row.cast("long") + INDEX_OFFSET, INDEX_BITS) + column + INDEX_OFFSET
+
+
+def unpack_cell(cell: Column) -> tuple[Column, Column]:
+    """The row and column of a packed cell."""
+    row, column = F.shiftright(cell, INDEX_BITS), cell.bitwiseAND((1 << INDEX_BITS) - 1)
+    return (row - INDEX_OFFSET).cast("int"), (column - INDEX_OFFSET).cast("int")
+
+
 def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Great-circle distance in metres, by the haversine formula."""
     north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.analytics import delays
 from fleetlake.jobs.marts import stack_marts
-from fleetlake.operators.dedup import keep_greatest
-from fleetlake.operators.joins import join_lookup, with_keys
+from fleetlake.operators.joins import with_keys
+from fleetlake.operators.tabular import stack
 from fleetlake.sources.parquet import PartitionedTable, hash_bucket
 from fleetlake.workspace import cached
 
@@ -42,9 +42,9 @@ def table_by_day(spark: SparkSession, path: str, schema: str, time: str) -> Part
 class StateHistory:
     """Every delay state reported so far, kept under ``root``.
 
-    Beside the states lies each load's last state per vehicle and day, which leads from one day to
-    the next without reading the days between. Both tables are read as sets, so appending to them
-    twice does no harm.
+    Beside the states lies the last state of each vehicle and day, which leads from one day to the
+    next without reading the days between. Both tables are only appended to and are read as sets,
+    so recording a load twice does no harm.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -54,34 +54,34 @@ class StateHistory:
     @contextmanager
     def add(self, positions: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Record a load. Yields the vehicle days that it affects, and all their transitions."""
-        with cached(_with_day(delays.reported_states(positions))) as load:
-            self._states.append(load)
-            self._day_ends.append(_last_of_each_day(load))
-            with cached(self._affected_days(load)) as days:
-                yield days.select(*VEHICLE_DAY), self._transitions_of(days)
+        self._states.append(delays.reported_states(positions))
+        with cached(self._affected_days(positions)) as days:
+            yield days.select(*VEHICLE_DAY), self._transitions_of(days)
+            self._day_ends.append(days.where("loaded").select("vehicle_id", "day_end.*"))
 
-    def _affected_days(self, load: DataFrame) -> DataFrame:
+    def _affected_days(self, positions: DataFrame) -> DataFrame:
         """The days to compute again, each with the state ``carried_in`` from the day before."""
-        loaded = load.select(*VEHICLE_DAY, F.lit(True).alias("loaded")).distinct()
-        ends = _last_of_each_day(with_keys(_with_day(self._day_ends.read()), load, ["vehicle_id"]))
-        by_day = Window.partitionBy("vehicle_id").orderBy("service_date")
-        return (
-            join_lookup(ends, loaded, VEHICLE_DAY, "left")
-            .select(
-                *VEHICLE_DAY,
-                F.lag(F.struct("event_timestamp", "is_delayed")).over(by_day).alias("carried_in"),
-                (F.col("loaded") | F.lag("loaded").over(by_day)).alias("affected"),
-            )
-            .where("affected")
+        loaded = positions.select(*delays.STATE_COLUMNS)
+        stored = with_keys(self._day_ends.read(), loaded, ["vehicle_id"])
+        ends = (
+            stack({"new": loaded, "old": stored}, "load")
+            .groupBy("vehicle_id", day_of("event_timestamp").alias("service_date"))
+            .agg(_last_state().alias("day_end"), F.bool_or(F.col("load") == "new").alias("loaded"))
         )
+        by_day = Window.partitionBy("vehicle_id").orderBy("service_date")
+        return ends.withColumns(
+            {
+                "carried_in": F.lag("day_end").over(by_day),
+                "affected": F.col("loaded") | F.lag("loaded").over(by_day),
+            }
+        ).where("affected")
 
     def _transitions_of(self, days: DataFrame) -> DataFrame:
-        dates = [row.service_date for row in days.select("service_date").distinct().collect()]
-        stored = _with_day(self._states.read(F.col("service_date").isin(dates)))
+        stored = self._states.read_partitions(self._states.partitions_of(days))
         carried_in = days.dropna(subset="carried_in").select(*VEHICLE_DAY, "carried_in.*")
         states = with_keys(stored, days, VEHICLE_DAY).unionByName(carried_in)
         within_day = Window.partitionBy(*VEHICLE_DAY).orderBy(
-            F.asc_nulls_last("event_timestamp"), F.asc_nulls_last("is_delayed")
+            F.asc_nulls_last("event_timestamp"), delays.state_order()
         )
         previous = F.lag(F.struct("event_timestamp", "is_delayed")).over(within_day)
         return delays.changes_of_state(states.withColumn("previous", previous))
@@ -108,7 +108,7 @@ class IncrementalMarts:
             day = day_of("curr_timestamp").alias("day")
             self._tallies.replace(days, delays.tally_recoveries(transitions, day))
             tallies, vehicles = self._tallies.read(), days.select("vehicle_id")
-            recounted = delays.recovery_counts(with_keys(tallies, vehicles, ["vehicle_id"]))
+            recounted = delays.recoveries_per_vehicle(with_keys(tallies, vehicles, ["vehicle_id"]))
             self._counts.replace(vehicles, recounted)
         delays.duration_histogram(tallies).write.parquet(self._durations_path, mode="overwrite")
 
@@ -118,12 +118,20 @@ class IncrementalMarts:
         return stack_marts(self._counts.read(), durations)
 
 
-def _with_day(states: DataFrame) -> DataFrame:
-    return states.withColumn("service_date", day_of("event_timestamp"))
-
+def _last_state() -> Column:
+    """Aggregate: the time and state that sort last within one day.
 
-def _last_of_each_day(states: DataFrame) -> DataFrame:
-    """The state that sorts last in each vehicle's day; at equal times that is an unknown one."""
-    ranked = states.withColumn("unknown", F.col("is_delayed").isNull())
-    order = ["event_timestamp", "unknown", "is_delayed"]
-    return keep_greatest(ranked, VEHICLE_DAY, order).drop("unknown")
+    It takes the last time of each of the three states. Unlike the greatest of a struct, those are
+    numbers of fixed size, which Spark aggregates without sorting the rows.
+    """
+    time, state = F.col("event_timestamp"), F.col("is_delayed")
+    candidates = []
+    for rank, value in enumerate((False, True, None)):
+        has_state = state.eqNullSafe(value)
+        latest = F.struct(
+            F.max(F.when(has_state, time)).alias("event_timestamp"),
+            F.lit(rank).alias("rank"),
+            F.lit(value).cast("boolean").alias("is_delayed"),
+        )
+        candidates.append(F.when(F.bool_or(has_state), latest))
+    return F.greatest(*candidates).dropFields("rank")

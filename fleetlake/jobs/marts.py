@@ -46,17 +46,15 @@ WITH states AS (
     FROM states
     WINDOW day AS (PARTITION BY vehicle_id, date(event_timestamp)
                    ORDER BY event_timestamp, is_delayed NULLS LAST)
-), day_ends AS (
-    SELECT *,
-           lag(struct(event_timestamp, is_delayed)) OVER (
-               PARTITION BY vehicle_id ORDER BY event_timestamp NULLS LAST, closes_day
-           ) AS carried_in
-    FROM by_day
-    WHERE before IS NULL OR closes_day
+), marked AS (
+    SELECT *, before IS NULL OR closes_day AS at_edge FROM by_day
 ), paired AS (
-    SELECT vehicle_id, event_timestamp, is_delayed, before FROM by_day WHERE before IS NOT NULL
-    UNION ALL
-    SELECT vehicle_id, event_timestamp, is_delayed, carried_in FROM day_ends WHERE before IS NULL
+    SELECT vehicle_id, event_timestamp, is_delayed,
+           coalesce(before, lag(struct(event_timestamp, is_delayed)) OVER history) AS before
+    FROM marked
+    WHERE at_edge OR is_delayed <> before.is_delayed
+    WINDOW history AS (PARTITION BY vehicle_id, at_edge, if(at_edge, NULL, date(event_timestamp))
+                       ORDER BY event_timestamp NULLS LAST, closes_day)
 )
 SELECT vehicle_id,
        is_delayed AS current_state,

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.feeds.weather import NEWEST_READING, READING_KEY, READING_SCHEMA, readings
+from fleetlake.feeds.weather import NEWEST_READING, READING_KEY, READING_SCHEMA, newest_readings
 from fleetlake.sources.parquet import PartitionedTable
 
 
 def merge_readings(polls: DataFrame, path: str) -> None:
     """Upsert the polls' readings by place and hour. The newest wins, in any order of merging."""
-    _series(polls.sparkSession, path).upsert(readings(polls), READING_KEY, NEWEST_READING)
+    _series(polls.sparkSession, path).upsert(newest_readings(polls), READING_KEY, NEWEST_READING)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:

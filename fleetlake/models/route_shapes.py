@@ -12,13 +12,13 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.movement import on_the_map
-from fleetlake.functions.geo import EARTH_RADIUS_M, grid_index
+from fleetlake.functions.geo import EARTH_RADIUS_M, grid_index, pack_cell
 from fleetlake.operators.joins import join_lookup
 
 # Tasks receive the functions of this module with the job and need not have the package installed.
@@ -30,6 +30,8 @@ SQUARES_PER_DEGREE = 400
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 # A stretch must carry this share of the route's mean reports per metre to pay for its length.
 THINNEST_TRAFFIC = 0.2
+# A point of a path is kept only if leaving it out would move the path further than this.
+SMALLEST_BEND_M = 50.0
 
 SHAPE_SCHEMA = (
     "district_lat int, district_lon int, route string, point_index int, latitude double, "
@@ -46,80 +48,95 @@ def located_reports(positions: DataFrame) -> DataFrame:
     return on_the_map(positions).dropna(subset="route").withColumns(districts)
 
 
-def fit(reports: DataFrame, min_reports: int = 30) -> DataFrame:
-    """The points of each path in order, under ``SHAPE_SCHEMA``; its two ends are the terminals.
-
-    A route with fewer than ``min_reports`` of the ``located_reports`` in a district gets no path.
-    """
-    squares = reports.groupBy(*LINE, *_square().values()).agg(
+def occupied_squares(reports: DataFrame) -> DataFrame:
+    """Per line and ``square``, the number of ``located_reports``, their middle and their bounds."""
+    return reports.groupBy(*LINE, _square().alias("square")).agg(
+        F.count("*").alias("reports"),
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
-        F.count("*").alias("reports"),
+        F.min("latitude").alias("south"),
+        F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"),
+        F.max("longitude").alias("east"),
     )
+
+
+def fit(squares: DataFrame, min_reports: int = 30) -> DataFrame:
+    """The points of each path in order, under ``SHAPE_SCHEMA``; its two ends are the terminals.
+
+    A route with fewer than ``min_reports`` in a district's ``occupied_squares`` gets no path.
+    """
     return (
         squares.withColumn("total", F.sum("reports").over(Window.partitionBy(*LINE)))
         .where(F.col("total") >= min_reports)
         .select(*LINE, "latitude", "longitude", "reports")
         .groupBy(*LINE)
-        .applyInPandas(_trace_path, SHAPE_SCHEMA)
+        .applyInArrow(_trace_path, SHAPE_SCHEMA)
     )
 
 
-def with_off_route(reports: DataFrame, shapes: DataFrame, tolerance_m: float = 250.0) -> DataFrame:
-    """Add ``off_route``: whether a report lies more than ``tolerance_m`` from its route's path.
+def stray_reports(
+    reports: DataFrame, squares: DataFrame, shapes: DataFrame, tolerance_m: float = 250.0
+) -> DataFrame:
+    """The reports more than ``tolerance_m`` from their route's path, and those that have no path.
+
+    ``squares`` are the ``occupied_squares`` of these reports. The result adds ``off_route_m``, the
+    distance to the path, which is null where the route has none in the district.
 
-    It is null where the route has no path in the district. Each segment of a path is filed under
-    the squares that it comes near, so a report is measured against a handful of segments only.
+    A square whose four corners are all near one segment is near it throughout. That clears nearly
+    all squares, so only the reports of the few others are measured.
     """
-    square = _square()
-    known = shapes.select(*LINE, F.lit(True).alias("has_path")).distinct()
-    matched = join_lookup(reports.withColumns(square), known, LINE, "left")
-    matched = join_lookup(matched, _segments_near(shapes, tolerance_m), [*LINE, *square], "left")
-    near = F.exists("segments", lambda segment: _metres_from(segment) <= tolerance_m)
-    off_route = F.when(F.col("has_path"), ~F.coalesce(near, F.lit(False)))
-    return matched.select(*reports.columns, off_route.alias("off_route"))
-
-
-def _square() -> dict[str, Column]:
-    return {
-        "square_lat": grid_index(F.col("latitude"), SQUARES_PER_DEGREE),
-        "square_lon": grid_index(F.col("longitude"), SQUARES_PER_DEGREE),
-    }
+    corners = [(F.col(y), F.col(x)) for y in ("south", "north") for x in ("west", "east")]
+
+    def covers(segment: Column) -> Column:
+        return F.greatest(*(_metres_from(segment, *corner) for corner in corners)) <= tolerance_m
+
+    doubtful = (
+        join_lookup(squares, _segments(shapes), LINE, "left")
+        .where(F.col("segments").isNull() | ~F.exists("segments", covers))
+        .select("square", "route", "segments")
+    )
+    position = F.col("latitude"), F.col("longitude")
+    distance = F.array_min(F.transform("segments", lambda part: _metres_from(part, *position)))
+    return (
+        reports.withColumn("square", _square())
+        .join(doubtful, ["square", "route"])
+        .select(*reports.columns, distance.alias("off_route_m"))
+        .where(F.coalesce(F.col("off_route_m") > tolerance_m, F.lit(True)))
+    )
+
+
+def _square() -> Column:
+    """A report's map square. It counts from the district's corner, so it lies in one district."""
+    per_district = SQUARES_PER_DEGREE // DISTRICTS_PER_DEGREE
+
+    def index(degrees: str, district: str) -> Column:
+        within = F.floor((F.col(degrees) * DISTRICTS_PER_DEGREE - F.col(district)) * per_district)
+        return F.col(district) * per_district + F.least(within, F.lit(per_district - 1))
+
+    return pack_cell(index("latitude", "district_lat"), index("longitude", "district_lon"))
 
 
-def _segments_near(shapes: DataFrame, reach_m: float) -> DataFrame:
-    """Per line and square, the ``segments`` whose bounding box comes within ``reach_m`` of it."""
+def _segments(shapes: DataFrame) -> DataFrame:
+    """Each line's path as an array of ``segments``: one for each bend, so a few dozen."""
     along = Window.partitionBy(*LINE).orderBy("point_index")
-    lat, lon, end_lat, end_lon = map(F.col, ("latitude", "longitude", "end_lat", "end_lon"))
+    lat, lon = F.col("latitude"), F.col("longitude")
     east_scale = F.cos(F.radians(lat)) * METRES_PER_DEGREE
     segment = F.struct(
         lat,
         lon,
         east_scale.alias("east_scale"),
-        ((end_lat - lat) * METRES_PER_DEGREE).alias("north"),
-        ((end_lon - lon) * east_scale).alias("east"),
+        (F.zeroifnull(F.lead(lat).over(along) - lat) * METRES_PER_DEGREE).alias("north"),
+        (F.zeroifnull(F.lead(lon).over(along) - lon) * east_scale).alias("east"),
     )
+    listed = shapes.select(*LINE, segment.alias("segment"))
+    return listed.groupBy(*LINE).agg(F.collect_list("segment").alias("segments"))
 
-    def squares_between(start: Column, end: Column, metres_per_degree: Column) -> Column:
-        margin = F.least(reach_m / metres_per_degree, F.lit(1 / DISTRICTS_PER_DEGREE))
-        first = grid_index(F.least(start, end) - margin, SQUARES_PER_DEGREE)
-        last = grid_index(F.greatest(start, end) + margin, SQUARES_PER_DEGREE)
-        return F.explode(F.sequence(first, last))
 
-    return (
-        shapes.withColumn("end_lat", F.coalesce(F.lead(lat).over(along), lat))
-        .withColumn("end_lon", F.coalesce(F.lead(lon).over(along), lon))
-        .withColumn("square_lat", squares_between(lat, end_lat, F.lit(METRES_PER_DEGREE)))
-        .withColumn("square_lon", squares_between(lon, end_lon, east_scale))
-        .groupBy(*LINE, "square_lat", "square_lon")
-        .agg(F.collect_list(segment).alias("segments"))
-    )
-
-
-def _metres_from(segment: Column) -> Column:
-    """The distance from a report to the nearest point of a segment, on a locally flat map."""
-    north = (F.col("latitude") - segment["latitude"]) * METRES_PER_DEGREE
-    east = (F.col("longitude") - segment["longitude"]) * segment["east_scale"]
+def _metres_from(segment: Column, latitude: Column, longitude: Column) -> Column:
+    """The distance from a position to the nearest point of a segment, on a locally flat map."""
+    north = (latitude - segment["latitude"]) * METRES_PER_DEGREE
+    east = (longitude - segment["longitude"]) * segment["east_scale"]
     projected = F.try_divide(
         north * segment["north"] + east * segment["east"],
         segment["north"] * segment["north"] + segment["east"] * segment["east"],
@@ -128,24 +145,45 @@ def _metres_from(segment: Column) -> Column:
     return F.hypot(north - part * segment["north"], east - part * segment["east"])
 
 
-def _trace_path(squares: pd.DataFrame) -> pd.DataFrame:
+def _trace_path(squares: pa.Table) -> pa.Table:
     """The path through the squares of one route in one district."""
-    squares = squares.sort_values(["longitude", "latitude"], ignore_index=True)
-    east_scale = math.cos(math.radians(squares.latitude.mean()))
-    places = (squares.longitude * east_scale + 1j * squares.latitude).to_numpy() * METRES_PER_DEGREE
-    order = _busiest_stretch(places, squares.reports.to_numpy(float))
-    if order[0] > order[-1]:
-        order.reverse()
-    index = np.arange(len(order))
+    squares = squares.sort_by([("longitude", "ascending"), ("latitude", "ascending")])
+    latitude, longitude = squares["latitude"].to_numpy(), squares["longitude"].to_numpy()
+    east_scale = math.cos(math.radians(latitude.mean()))
+    places = (longitude * east_scale + 1j * latitude) * METRES_PER_DEGREE
+    stretch = np.array(_busiest_stretch(places, squares["reports"].to_numpy().astype(float)))
+    if stretch[0] > stretch[-1]:
+        stretch = stretch[::-1]
+    order = stretch[_bends(places[stretch])]
+    index = np.arange(len(order), dtype=np.int32)
     steps = np.abs(np.diff(places[order], prepend=places[order[0]]))
-    path = squares.loc[order].drop(columns="reports")
-    return path.assign(
-        point_index=index,
-        along_km=np.cumsum(steps) / 1000,
-        is_terminal=(index == 0) | (index == index[-1]),
+    return (
+        squares.take(order)
+        .drop_columns("reports")
+        .append_column("point_index", pa.array(index))
+        .append_column("along_km", pa.array(np.cumsum(steps) / 1000))
+        .append_column("is_terminal", pa.array((index == 0) | (index == index[-1])))
     )
 
 
+def _bends(path: np.ndarray) -> np.ndarray:
+    """Which points of a path give it its shape, by the Douglas-Peucker method."""
+    kept = np.zeros(len(path), bool)
+    kept[[0, -1]] = True
+    waiting = [(0, len(path) - 1)]
+    while waiting:
+        first, last = waiting.pop()
+        if last - first < 2:
+            continue
+        chord, offsets = path[last] - path[first], path[first + 1 : last] - path[first]
+        apart = np.abs(offsets - np.clip((offsets / chord).real, 0, 1) * chord)
+        if apart.max() > SMALLEST_BEND_M:
+            bend = first + 1 + int(apart.argmax())
+            kept[bend] = True
+            waiting += [(first, bend), (bend, last)]
+    return kept
+
+
 def _busiest_stretch(places: np.ndarray, reports: np.ndarray) -> list[int]:
     """The path in the spanning tree with the most reports, less a charge for each metre."""
     links = _spanning_tree(places)

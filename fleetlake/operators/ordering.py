@@ -24,9 +24,16 @@ ASCENDING = True
 DESCENDING = False
 
 
-def sort_rows(df: DataFrame, directions: Mapping[str, bool]) -> DataFrame:
-    """Sort by the given columns, each ``ASCENDING`` or ``DESCENDING``. Null is the least value."""
-    return df.orderBy(*directions, ascending=list(directions.values()))
+def sort_rows(
+    df: DataFrame, directions: Mapping[str, bool], split_ties_by: Sequence[str] = ()
+) -> DataFrame:
+    """Sort by the given columns, each ``ASCENDING`` or ``DESCENDING``. Null is the least value.
+
+    A sort sends equal rows to one task. Name columns with many values in ``split_ties_by``, so
+    that the rows of a hot value are shared out as well.
+    """
+    order = {**directions, **{name: ASCENDING for name in split_ties_by if name not in directions}}
+    return df.orderBy(*order, ascending=list(order.values()))
 
 
 def with_running_totals(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import cartesian_m, distance_m
 
 AXES = ("x", "y", "z")
-# At this size a point looks into two cubes on average; smaller cubes would shuffle more copies.
-RADII_PER_CUBE_SIDE = 4
-# Keeps a cube at the very edge of the radius from being lost to floating-point error.
+# At this size a point lies in 1.6 cubes on average; smaller cubes would shuffle more copies.
+RADII_PER_CUBE_SIDE = 6
+# Keeps a pair at the very edge of the radius from being lost to floating-point error.
 SLACK_M = 0.001
 
 
@@ -24,41 +24,37 @@ def close_pairs(
     ``points`` has valid ``latitude`` and ``longitude``. The result has the group, ``id_a`` less
     than ``id_b``, and the least ``distance_m`` between their points.
 
-    Space is cut into cubes. Each point is filed under its own cube and looks only into the cubes
-    that come within the radius of it, so the work follows the number of near neighbours and a
-    large group is spread over as many join keys as it has occupied cubes. Of two cubes, only the
-    lesser looks into the other. No pair is missed, because the straight line between two points is
-    never longer than the arc.
+    Space is cut into cubes, and each point is filed under those that come within half the radius
+    of it. Two close points then share the cube that holds their midpoint, since the straight line
+    between them is never longer than the arc. Only points of one cube meet, so the work follows
+    the number of near neighbours, and a large group is spread over as many join keys as it has
+    occupied cubes. Both sides of the join read the same shuffle.
     """
-
-    def cube_index(axis: str, shift: float = 0.0) -> Column:
-        # Were the index nullable, the join would add a filter to one side and scan it separately.
-        return F.zeroifnull(F.floor((F.col(axis) + shift) / (RADII_PER_CUBE_SIDE * radius_m)))
-
-    located = (
+    filed = (
         points.select(*group, F.col(identity).alias("id"), "latitude", "longitude")
-        .where(F.col("id").isNotNull())
+        .dropna(subset=[*group, "id"])
         .distinct()
         .withColumns(dict(zip(AXES, cartesian_m(F.col("latitude"), F.col("longitude")))))
     )
-    own_cube = {f"cube_{axis}": cube_index(axis) for axis in AXES}
-
-    searching, reach = located, radius_m + SLACK_M
     for axis in AXES:
-        within_reach = F.sequence(cube_index(axis, -reach), cube_index(axis, reach))
-        searching = searching.withColumn(f"cube_{axis}", F.explode(within_reach))
-    searching = searching.where(F.array(*own_cube) >= F.array(*own_cube.values()))
+        filed = filed.withColumn(axis, F.explode(_cubes_near(F.col(axis), radius_m)))
 
-    def side(df: DataFrame, suffix: str) -> DataFrame:
+    def side(suffix: str) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in ("id", "latitude", "longitude"))
-        return df.select(*group, *own_cube, *own)
+        return filed.select(F.xxhash64(*group, *AXES).alias("cube"), *group, *own)
 
     apart = distance_m(*map(F.col, ("latitude_a", "longitude_a", "latitude_b", "longitude_b")))
-    pair = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
+    # The hash leads the keys because it sorts fastest. A collision only adds a pair to measure.
     return (
-        side(searching, "a")
-        .join(side(located.withColumns(own_cube), "b"), [*group, *own_cube])
-        .where((F.col("id_a") != F.col("id_b")) & (apart < radius_m))
-        .groupBy(*group, *pair)
+        side("a")
+        .join(side("b").hint("merge"), ["cube", *group])
+        .where((F.col("id_a") < F.col("id_b")) & (apart < radius_m))
+        .groupBy(*group, "id_a", "id_b")
         .agg(F.min(apart).alias("distance_m"))
     )
+
+
+def _cubes_near(metres: Column, radius_m: float) -> Column:
+    """Along one axis, the indexes of the cubes within half the radius of a coordinate."""
+    side, reach = RADII_PER_CUBE_SIDE * radius_m, radius_m / 2 + SLACK_M
+    return F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))

@@ -10,14 +10,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.geo import INDEX_BITS, INDEX_OFFSET, pack_cell, unpack_cell
 from fleetlake.workspace import materialize
 
 # Tasks receive the functions of this module with the job and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A cell is packed into one number that orders as (row, column) does.
-INDEX_BITS = 31
-INDEX_OFFSET = 1 << (INDEX_BITS - 1)
 FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
@@ -34,15 +32,11 @@ def with_region(
     tiles before. So a task's input is bounded by the geometry however large a region is, and the
     number of levels by the extent of the grid however long a chain is.
     """
-    labelled = cells.withColumn("_label", _pack(F.col(row), F.col(column)))
+    labelled = cells.withColumn("_label", pack_cell(F.col(row), F.col(column)))
     links = _links(labelled.select(F.col("_label").alias("cell_a")))
     merges = _settle(materialize(links, "links"), tile_side, growth)
-    region_row, region_column = _unpack(F.col("_label"))
-    return _relabel(labelled, "_label", merges).select(
-        *cells.columns,
-        (region_row - INDEX_OFFSET).cast("int").alias("region_row"),
-        (region_column - INDEX_OFFSET).cast("int").alias("region_column"),
-    )
+    region = dict(zip(("region_row", "region_column"), unpack_cell(F.col("_label"))))
+    return _relabel(labelled, "_label", merges).withColumns(region).select(*cells.columns, *region)
 
 
 def _links(cells: DataFrame) -> DataFrame:
@@ -95,16 +89,7 @@ def _least_linked(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"label": labels, "least": labels[root]})
 
 
-def _pack(row: Column, column: Column) -> Column:
-    shifted = F.shiftleft(row.cast("long") + INDEX_OFFSET, INDEX_BITS)
-    return shifted + column + INDEX_OFFSET
-
-
-def _unpack(cell: Column) -> tuple[Column, Column]:
-    """Row and column of a packed cell, both still offset and so never negative."""
-    return F.shiftright(cell, INDEX_BITS), cell.bitwiseAND((1 << INDEX_BITS) - 1)
-
-
 def _tile(cell: Column, side: int) -> Column:
-    row, column = _unpack(cell)
-    return F.shiftleft(F.floor(row / side), INDEX_BITS) + F.floor(column / side)
+    """Tiles are counted from a corner of the grid, so that a wide enough one holds all cells."""
+    row, column = (F.floor((index + INDEX_OFFSET) / side) for index in unpack_cell(cell))
+    return F.shiftleft(row, INDEX_BITS) + column

@@ -33,23 +33,38 @@ def with_previous(
     Rows are ordered by ``time`` with nulls last, then by ``ties``. A ``time_slice`` must never
     fall as time rises. Null keys form one series.
     """
-    carried = F.struct(*columns)
-    within = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_last(time), *ties)
-    marked = _sliced(df, time, time_slice).withColumns(
-        {
-            "previous": F.lag(carried).over(within),
-            "_closes": F.lead(F.lit(False), default=True).over(within),
-        }
-    )
+    paired = _paired_within_slices(df, keys, time, columns, ties, time_slice)
     opens = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_slice"), "_closes")
     openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_carried_in", F.lag(carried).over(across))
+        paired.where(opens | F.col("_closes"))
+        .withColumn("_carried_in", F.lag(F.struct(*columns)).over(_across_slices(*keys)))
         .where(opens)
         .select(*df.columns, F.col("_carried_in").alias("previous"))
     )
-    return marked.where(~opens).select(*df.columns, "previous").unionByName(openers)
+    return paired.where(~opens).select(*df.columns, "previous").unionByName(openers)
+
+
+def find_changes(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    ties: Sequence[Column] = (),
+    time_slice: Column | None = None,
+) -> DataFrame:
+    """The rows of ``with_previous`` whose ``value`` differs from the one before; null never does.
+
+    ``previous`` has the time and the value. Most rows are no change and are dropped within their
+    slice. The few changes then travel along with the slices' ends, each slice's on their own, which
+    costs less than sorting all rows a second time.
+    """
+    paired = _paired_within_slices(df, keys, time, [time, value], ties, time_slice)
+    changed = F.col(value) != F.col("previous")[value]
+    at_edge = F.col("previous").isNull() | F.col("_closes")
+    across = _across_slices(*keys, at_edge, F.when(~at_edge, F.col("_slice")))
+    previous = F.coalesce("previous", F.lag(F.struct(time, value)).over(across))
+    stitched = paired.where(at_edge | changed).select(*df.columns, previous.alias("previous"))
+    return stitched.where(changed)
 
 
 def previous_or_own(column: str) -> Column:
@@ -75,32 +90,49 @@ def find_runs(
     ``df`` has one row per key and non-null time. The result has the keys, labels and measures,
     ``started_at``, ``ended_at`` and ``next_started_at``, which is null on a key's last run.
     """
-    slice_keys = [*keys, "_slice"]
-    within = Window.partitionBy(*slice_keys).orderBy("started_at")
-    points = _sliced(df, time, time_slice).withColumns(
-        {"started_at": F.col(time), "ended_at": F.col(time)}
+    totals = [
+        F.min("started_at").alias("started_at"),
+        F.max_by("next_started_at", "ended_at").alias("next_started_at"),
+        *_combined(measures),
+    ]
+    within = Window.partitionBy(*keys, "_slice").orderBy("started_at")
+    points = (
+        _sliced(df, time, time_slice)
+        .withColumns({"started_at": F.col(time), "ended_at": F.col(time)})
+        .withColumn("next_started_at", F.lead("started_at").over(within))
     )
-    totals = [F.min("started_at").alias("started_at"), *_combined(measures)]
     pieces = (
         _numbered(points, within, _continues(within, labels, max_gap))
-        .groupBy(*slice_keys, "_run", *labels)
+        .groupBy(*keys, "_slice", "_run", *labels)
         .agg(*totals)
-        .withColumn("next_started_at", F.lead("started_at").over(within))
-        .withColumn("_opens", F.col("_run") == 1)
     )
 
-    at_edge = F.col("_opens") | F.col("next_started_at").isNull()
-    across = Window.partitionBy(*keys).orderBy("started_at")
-    edges = pieces.where(at_edge).withColumn(
+    # Pieces inside a slice are whole runs already. They stay apart from their key's other slices.
+    opens, closes = F.col("_run") == 1, F.col("next_started_at").isNull()
+    across = Window.partitionBy(*keys, "_inside").orderBy("started_at")
+    linked = pieces.withColumn("_inside", F.when(~opens & ~closes, F.col("_slice"))).withColumn(
         "next_started_at", F.coalesce("next_started_at", F.lead("started_at").over(across))
     )
-    stitched = (
-        _numbered(edges, across, F.col("_opens") & _continues(across, labels, max_gap))
-        .groupBy(*keys, "_run", *labels)
-        .agg(*totals, F.max_by("next_started_at", "ended_at").alias("next_started_at"))
+    return (
+        _numbered(linked, across, opens & _continues(across, labels, max_gap))
+        .groupBy(*keys, "_inside", "_run", *labels)
+        .agg(*totals)
+        .select(*keys, *labels, "started_at", "ended_at", "next_started_at", *measures)
     )
-    columns = [*keys, *labels, "started_at", "ended_at", "next_started_at", *measures]
-    return pieces.where(~at_edge).select(*columns).unionByName(stitched.select(*columns))
+
+
+def gather_spans(
+    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, *totals: Column
+) -> DataFrame:
+    """Reduce a key's rows to spans, ``started_at`` to ``ended_at``, ready for ``merge_spans``.
+
+    The clock is cut into steps of ``max_gap``. No two rows of one step can be further apart than
+    that, so a plain aggregate may join them, and a key keeps at most one span per step however
+    many rows it has. ``totals`` are further aggregates over a span's rows.
+    """
+    step = F.window(time, f"{max(max_gap // timedelta(microseconds=1), 1)} microseconds")
+    ends = F.min(time).alias("started_at"), F.max(time).alias("ended_at")
+    return df.groupBy(*keys, step["start"].alias("_step")).agg(*ends, *totals).drop("_step")
 
 
 def merge_spans(
@@ -125,6 +157,29 @@ def _sliced(df: DataFrame, time: str, time_slice: Column | None) -> DataFrame:
     return df.withColumn("_slice", F.col(time).cast("date") if time_slice is None else time_slice)
 
 
+def _paired_within_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    ties: Sequence[Column],
+    time_slice: Column | None,
+) -> DataFrame:
+    """Add ``previous``, which is null on a slice's first row, and whether a row ``_closes`` it."""
+    within = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_last(time), *ties)
+    return _sliced(df, time, time_slice).withColumns(
+        {
+            "previous": F.lag(F.struct(*columns)).over(within),
+            "_closes": F.lead(F.lit(False), default=True).over(within),
+        }
+    )
+
+
+def _across_slices(*partition: str | Column) -> WindowSpec:
+    """The order of the slices' first and last rows."""
+    return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("_slice"), "_closes")
+
+
 def _continues(window: WindowSpec, labels: Sequence[str], max_gap: timedelta | None) -> Column:
     """Whether a row belongs to the run of the row before it."""
     gap = F.col("started_at") - F.lag("ended_at").over(window)

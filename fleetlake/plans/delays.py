@@ -11,7 +11,7 @@ from fleetlake.jobs.incremental import IncrementalMarts
 from fleetlake.operators.sequences import previous_or_own
 from fleetlake.plans.feeds import FEED_ENTRIES_CTE
 from fleetlake.sources.catalog import new_schema, register_parquet
-from fleetlake.sources.tables import POSITION_SCHEMA, read_table, table_path
+from fleetlake.sources.tables import POSITION_SCHEMA, read_documents, read_table, table_path
 from fleetlake.workspace import new_folder
 
 # Pieces shared by the statements on delays. They read a relation named staging.
@@ -143,7 +143,7 @@ WITH staging AS (FROM vehicle_positions UNION ALL FROM lake_positions), {TRANSIT
 def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through every job, starting from empty storage, and return the marts."""
     schema = new_schema(spark, "marts")
-    polls = read_table(spark, data_dir, "feed_polls")
+    polls = read_documents(spark, data_dir, "feed_polls")
     end_to_end.run_all(polls, new_folder(spark, "store"), schema)
     return marts.read_marts(spark, schema)
 

@@ -63,10 +63,12 @@ def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map layer of each route in each district, one point per row.
 
     ``kind`` is ``terminal`` or ``waypoint`` for the points of the learned path, ``off_route`` for
-    a report far from it, and ``no_path`` for a report where its route is too rare to have one.
+    a report ``off_route_m`` metres from it, and ``no_path`` for a report where its route is too
+    rare to have one.
     """
     reports = route_shapes.located_reports(read_table(spark, data_dir, "vehicle_positions"))
-    shapes = materialize(route_shapes.fit(reports), "shapes")
+    squares = materialize(route_shapes.occupied_squares(reports), "squares")
+    shapes = materialize(route_shapes.fit(squares), "shapes")
     place = (*route_shapes.LINE, "latitude", "longitude")
     path = shapes.select(
         F.when(F.col("is_terminal"), "terminal").otherwise("waypoint").alias("kind"),
@@ -74,10 +76,10 @@ def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         "point_index",
         "along_km",
     )
-    off_route = F.col("off_route")
-    strays = route_shapes.with_off_route(reports, shapes).select(
-        F.when(off_route.isNull(), "no_path").when(off_route, "off_route").alias("kind"),
+    strays = route_shapes.stray_reports(reports, squares, shapes).select(
+        F.when(F.col("off_route_m").isNull(), "no_path").otherwise("off_route").alias("kind"),
         *place,
         *POSITION_KEY,
+        "off_route_m",
     )
-    return path.unionByName(strays.dropna(subset="kind").distinct(), allowMissingColumns=True)
+    return path.unionByName(strays.distinct(), allowMissingColumns=True)

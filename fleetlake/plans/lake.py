@@ -13,7 +13,7 @@ from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.jdbc import Database
 from fleetlake.sources.lake import Lake, touched_hours
 from fleetlake.sources.objects import spread_keys, write_objects
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_documents, read_table
 from fleetlake.workspace import new_folder, unique_name
 
 WAREHOUSE_URL_SETTING = "spark.fleetlake.warehouse.url"
@@ -183,7 +183,7 @@ def _restore_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _polled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = read_table(spark, data_dir, "feed_polls")
+    polls = read_documents(spark, data_dir, "feed_polls")
     return vehicles.loadable(vehicles.read_records(polls.select("body")))
 
 

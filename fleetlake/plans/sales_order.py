@@ -21,7 +21,8 @@ def sort_single(
     spark: SparkSession, data_dir: str, column: str = "item_visibility", direction: bool = ASCENDING
 ) -> DataFrame:
     """All lines in order of one column: by default, the least visible first."""
-    ordered = ordering.sort_rows(read_table(spark, data_dir, "outlet_sales"), {column: direction})
+    sales = read_table(spark, data_dir, "outlet_sales")
+    ordered = ordering.sort_rows(sales, {column: direction}, split_ties_by=["line_id"])
     return ordered.select("line_id", "item_identifier", "outlet_identifier", "item_visibility")
 
 
@@ -36,7 +37,7 @@ def sort_multi(
 ) -> DataFrame:
     """All lines in order of several columns, each with its own direction."""
     sales = with_numeric_weight(read_table(spark, data_dir, "outlet_sales"))
-    return ordering.sort_rows(sales, directions).select(*WEIGHT_COLUMNS)
+    return ordering.sort_rows(sales, directions, split_ties_by=["line_id"]).select(*WEIGHT_COLUMNS)
 
 
 LINES_BY_WEIGHT_SQL = f"""

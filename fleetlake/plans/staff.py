@@ -1,7 +1,8 @@
 """Queries that join and append the employees and their departments.
 
 Some departments are very large. Employees are always on the side of a join that adaptive execution
-can split, and departments are broadcast only if Spark finds them small.
+can split, and departments are broadcast only if Spark finds them small. Neither table has a unique
+column, so the sorted results split their ties by each row's place in its file.
 """
 
 from __future__ import annotations
@@ -10,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import join_keeping_right, unmatched
+from fleetlake.operators.ordering import ASCENDING, sort_rows
 from fleetlake.sources.tables import read_table
 
+PLACES_IN_FILES = ("employee_row", "department_row")
 STAFF_COLUMNS = "emp_id, emp_name, e.dept_id AS emp_dept_id, d.dept_id, department"
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees paired with their departments."""
     employees, departments = _sides(spark, data_dir)
-    return employees.join(departments, F.col("emp_dept_id") == F.col("dept_id"))
+    joined = employees.join(departments, F.col("emp_dept_id") == F.col("dept_id"))
+    return joined.drop(*PLACES_IN_FILES)
 
 
 PLACED_EMPLOYEES_SQL = f"""
@@ -30,7 +34,7 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """All employees in id order, with their department where it is known."""
     employees, departments = _sides(spark, data_dir)
     joined = employees.join(departments, F.col("emp_dept_id") == F.col("dept_id"), "left")
-    return joined.orderBy("emp_id")
+    return _in_id_order(joined)
 
 
 ALL_EMPLOYEES_SQL = f"""
@@ -42,7 +46,7 @@ ORDER BY emp_id NULLS FIRST
 def join_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """All departments with their employees in id order; those without staff come first."""
     employees, departments = _sides(spark, data_dir)
-    return join_keeping_right(employees, "emp_dept_id", departments, "dept_id").orderBy("emp_id")
+    return _in_id_order(join_keeping_right(employees, "emp_dept_id", departments, "dept_id"))
 
 
 ALL_DEPARTMENTS_SQL = f"""
@@ -53,9 +57,9 @@ ORDER BY emp_id NULLS FIRST
 
 def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whose department is unknown, in id order."""
-    employees = read_table(spark, data_dir, "employees")
-    departments = read_table(spark, data_dir, "departments")
-    return unmatched(employees, "dept_id", departments, "dept_id").orderBy("emp_id")
+    employees, departments = _sides(spark, data_dir)
+    unplaced = unmatched(employees, "emp_dept_id", departments, "dept_id")
+    return _in_id_order(unplaced).withColumnRenamed("emp_dept_id", "dept_id")
 
 
 UNPLACED_EMPLOYEES_SQL = """
@@ -88,8 +92,17 @@ UNION ALL SELECT dept_id, department, NULL FROM departments
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    employees = read_table(spark, data_dir, "employees").withColumnRenamed("dept_id", "emp_dept_id")
-    return employees, read_table(spark, data_dir, "departments")
+    """Both tables without a column name in common, each with its one of ``PLACES_IN_FILES``."""
+    employees, departments = (
+        read_table(spark, data_dir, table).withColumn(place, F.col("_metadata.row_index"))
+        for table, place in zip(("employees", "departments"), PLACES_IN_FILES)
+    )
+    return employees.withColumnRenamed("dept_id", "emp_dept_id"), departments
+
+
+def _in_id_order(staff: DataFrame) -> DataFrame:
+    places = [name for name in PLACES_IN_FILES if name in staff.columns]
+    return sort_rows(staff, {"emp_id": ASCENDING}, split_ties_by=places).drop(*places)
 
 
 def _directories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

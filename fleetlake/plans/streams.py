@@ -8,11 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.jobs.landing import POLL_ORDER
 from fleetlake.plans.delays import TRANSITIONS_CTE
 from fleetlake.plans.feeds import FEED_ANSWERS_CTE, FEED_ENTRIES_CTE
 from fleetlake.plans.lake import HAS_KEY
+from fleetlake.session import shuffle_partitions
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.objects import spread_keys, write_objects
+from fleetlake.sources.objects import write_objects
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import counters, ingest, sessions, transitions
 from fleetlake.streaming.runner import replay, stream_snapshots
@@ -22,11 +24,15 @@ BATCHES = 3
 
 
 def stream_ingest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake that a stream builds from one snapshot file per poll."""
+    """The lake that a stream builds from one snapshot file per poll, laid out in order of polling."""
     root = new_folder(spark, "stream")
-    polls = read_table(spark, data_dir, "feed_polls")
+    polls = (
+        read_table(spark, data_dir, "feed_polls")
+        .repartitionByRange(shuffle_partitions(spark), *POLL_ORDER)
+        .sortWithinPartitions(*POLL_ORDER)
+    )
     files = polls.select(F.format_string("poll-%d.json", "poll_id").alias("key"), "body")
-    written = write_objects(spread_keys(files), f"{root}/raw")
+    written = write_objects(files, f"{root}/raw")
     if written:
         snapshots = stream_snapshots(spark, f"{root}/raw", math.ceil(written / BATCHES), "*.json")
         ingest.maintain_lake(snapshots, f"{root}/lake", f"{root}/checkpoint")

@@ -8,7 +8,7 @@ from fleetlake.analytics.punctuality import delay_by_temperature_band
 from fleetlake.feeds.weather import newest_readings
 from fleetlake.jobs import landing, weather
 from fleetlake.plans.movement import ON_THE_MAP_CTE
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_documents, read_table
 from fleetlake.workspace import new_folder
 
 PAYLOADS_CTE = """
@@ -22,7 +22,7 @@ payloads AS (
 def land_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each place's newest good payload of every day, and return what was stored."""
     root = new_folder(spark, "weather")
-    landing.land_weather(read_table(spark, data_dir, "weather_polls"), root)
+    landing.land_weather(read_documents(spark, data_dir, "weather_polls"), root)
     return landing.read_landed_weather(spark, root)
 
 
@@ -44,7 +44,7 @@ QUALIFY row_number() OVER (PARTITION BY place, folder ORDER BY run_ts DESC, poll
 def weather_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping payloads into a stored hourly series per place, and return it."""
     path = new_folder(spark, "temperatures")
-    weather.merge_readings(read_table(spark, data_dir, "weather_polls"), path)
+    weather.merge_readings(read_documents(spark, data_dir, "weather_polls"), path)
     return weather.read_series(spark, path)
 
 
@@ -69,7 +69,7 @@ QUALIFY row_number() OVER (
 
 def delay_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delayed share of reports in each five-degree band of local temperature."""
-    readings = newest_readings(read_table(spark, data_dir, "weather_polls"))
+    readings = newest_readings(read_documents(spark, data_dir, "weather_polls"))
     return delay_by_temperature_band(read_table(spark, data_dir, "vehicle_positions"), readings)
 
 

@@ -52,3 +52,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session see this machine's disk."""
     return spark.sparkContext.master.startswith("local")
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks of the session share one JVM, and so could share an embedded database."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -26,9 +28,9 @@ SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
+    fields = schema.toDDL() if isinstance(schema, StructType) else schema
+    no_row = F.lit(None).cast(f"struct<{fields}>").alias("row")
+    return spark.range(0).select(no_row).select("row.*").limit(0)
 
 
 def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
@@ -41,6 +43,13 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         raise
 
 
+def read_folders(reader: DataFrameReader, root: str, folders: Collection[str]) -> DataFrame | None:
+    """Read some partition folders of a table without listing the others; None if none exists."""
+    if not folders:
+        return None
+    return read_if_present(reader.option("basePath", root), f"{root}/{{{','.join(folders)}}}")
+
+
 def write_partitions(
     rows: DataFrame,
     path: str,
@@ -84,9 +93,18 @@ class PartitionedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. A condition on the partition column skips the other partitions."""
-        stored = self._stored()
+        stored = read_if_present(self._reader(), self.path) or self._nothing
         return (stored if where is None else stored.where(where)).drop(self.partition_column)
 
+    def read_partitions(self, partitions: Collection) -> DataFrame:
+        """The rows of some partitions with the partition column, at a cost that ignores the rest."""
+        return self._stored_in(partitions) or self._nothing
+
+    def partitions_of(self, rows: DataFrame) -> set:
+        """The partitions that ``rows`` fall into: one value per folder, as in any listing."""
+        partitions = self._placed(rows).select(self.partition_column).distinct()
+        return {partition for (partition,) in partitions.collect()}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at those stored."""
         write_partitions(self._placed(rows), self.path, [self.partition_column], mode="append")
@@ -94,13 +112,15 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Keep for each key the row, stored or given, that is greatest in ``newest_by``.
 
-        The outcome depends neither on the order of calls nor on repeats of them.
+        ``rows`` has each key once. The outcome depends neither on the order of calls nor on
+        repeats of them.
         """
-        with cached(self._placed(keep_greatest(rows, keys, newest_by))) as incoming:
-            touched = self._partitions(incoming)
-            if touched:
-                together = self._stored_in(touched).unionByName(incoming)
-                self._overwrite(keep_greatest(together, keys, newest_by), keys)
+        with cached(self._placed(rows)) as incoming:
+            stored = self._stored_in(self.partitions_of(incoming))
+            if stored is None:
+                self._overwrite(incoming, keys)
+            else:
+                self._overwrite(keep_greatest(stored.unionByName(incoming), keys, newest_by), keys)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that agree with a row of ``scope``, and insert ``rows``.
@@ -108,40 +128,37 @@ class PartitionedTable:
         ``scope`` has some of the table's columns, enough to tell the partition, or the partition
         column itself. As long as it covers ``rows``, a repeated call changes nothing.
         """
-        scope = self._placed(scope)
-        with cached(self._placed(rows)) as incoming:
-            touched = self._partitions(scope)
-            if not touched:
-                return
-            kept = without_keys(self._stored_in(touched), scope, scope.columns)
-            emptied = touched - self._partitions(incoming)
-            if emptied:
-                emptied -= self._partitions(kept.where(self._is_in(emptied)))
-            self._overwrite(kept.unionByName(incoming), scope.columns)
-        # An overwrite reaches only the partitions that it has rows for.
-        for partition in emptied:
-            folder = f"{self.path}/{self.partition_column}={partition}"
-            empty_table(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+        scope, incoming = self._placed(scope), self._placed(rows)
+        touched = self.partitions_of(scope)
+        stored = self._stored_in(touched)
+        if stored is None:
+            self._overwrite(incoming, scope.columns)
+            return
+        old_files = set(stored.inputFiles())
+        kept = without_keys(stored, scope, scope.columns)
+        self._overwrite(kept.unionByName(incoming), scope.columns)
+        # An overwrite reaches only the partitions that it has rows for. One that still has its
+        # old files has therefore lost all its rows.
+        passed_over = old_files.intersection(self.read_partitions(touched).inputFiles())
+        for folder in {PurePosixPath(file).parent.name for file in passed_over}:
+            no_rows = empty_table(self.spark, self.schema)
+            no_rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+    @cached_property
+    def _nothing(self) -> DataFrame:
+        return self._placed(empty_table(self.spark, self.schema))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if self.partition_column in rows.columns:
             return rows
         return rows.withColumn(self.partition_column, self.partition_of)
 
-    def _stored(self) -> DataFrame:
-        nothing = self._placed(empty_table(self.spark, self.schema))
-        stored = read_if_present(self.spark.read.schema(nothing.schema), self.path)
-        return nothing if stored is None else stored
-
-    def _stored_in(self, partitions: Collection) -> DataFrame:
-        return self._stored().where(self._is_in(partitions))
-
-    def _is_in(self, partitions: Collection) -> Column:
-        return F.col(self.partition_column).isin(list(partitions))
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._nothing.schema)
 
-    def _partitions(self, rows: DataFrame) -> set:
-        """The partitions of ``rows``: one value per folder, as in any listing of the table."""
-        return {row[0] for row in rows.select(self.partition_column).distinct().collect()}
+    def _stored_in(self, partitions: Collection) -> DataFrame | None:
+        folders = [f"{self.partition_column}={partition}" for partition in partitions]
+        return read_folders(self._reader(), self.path, folders)
 
     def _overwrite(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
         write_partitions(rows, self.path, [self.partition_column], sort_by)

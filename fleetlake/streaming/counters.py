@@ -15,7 +15,10 @@ from fleetlake.feeds.monitoring import hourly_health
 from fleetlake.jobs.incremental import table_by_day
 from fleetlake.sources.parquet import PartitionedTable
 from fleetlake.streaming.runner import run_batches
-from fleetlake.workspace import cached
+
+# Tasks add up their own rows first, so the state sees only a few thousand counts a day. Each of
+# its partitions writes files on every batch, so it gets a few and not one per core.
+FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
 HEALTH_SCHEMA = (
     "run_hour timestamp_ntz, failed_polls bigint, malformed_polls bigint, error_polls bigint, "
@@ -31,8 +34,7 @@ def maintain_feed_health(
     polls: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Keep hourly counts of failed, malformed, error-bearing and clean polls."""
-    store = _replacing(_health_table, path, ["run_hour"])
-    run_batches(hourly_health(polls), store, checkpoint, every)
+    _maintain(hourly_health(polls), ["run_hour"], _health_table, path, checkpoint, every)
 
 
 def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +46,8 @@ def maintain_delay_windows(
     positions: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Keep each route's delayed share over one-hour windows that start every quarter hour."""
-    store = _replacing(_window_table, path, ["route", "window_start"])
-    run_batches(sliding_delay_rate(positions), store, checkpoint, every)
+    keys = ["route", "window_start"]
+    _maintain(sliding_delay_rate(positions), keys, _window_table, path, checkpoint, every)
 
 
 def read_delay_windows(spark: SparkSession, path: str) -> DataFrame:
@@ -53,16 +55,21 @@ def read_delay_windows(spark: SparkSession, path: str) -> DataFrame:
     return _window_table(spark, path).read()
 
 
-def _replacing(
-    open_table: Callable[[SparkSession, str], PartitionedTable], path: str, keys: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
-    """A handler that stores totals in place of older ones, which is safe to repeat."""
+def _maintain(
+    counts: DataFrame,
+    keys: Sequence[str],
+    open_table: Callable[[SparkSession, str], PartitionedTable],
+    path: str,
+    checkpoint: str,
+    every: str | None,
+) -> None:
+    """Store each batch's changed counts. Counts only rise, so the greater row is the newer one."""
+    values = [name for name in counts.columns if name not in keys]
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as totals:
-            open_table(batch.sparkSession, path).replace(totals.select(*keys), totals)
+        open_table(batch.sparkSession, path).upsert(batch, keys, newest_by=values)
 
-    return store
+    run_batches(counts, store, checkpoint, every, FEW_STATE_PARTITIONS)
 
 
 def _health_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds.vehicles import loadable, read_records
 from fleetlake.jobs.ingest import default_quarantine, ingest_documents
+from fleetlake.operators.dedup import keep_greatest
+from fleetlake.session import shuffle_partitions
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.parquet import PartitionedTable, hash_bucket
 from fleetlake.sources.tables import POSITION_SCHEMA
 from fleetlake.streaming.runner import run_batches
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 VEHICLE_BUCKETS = 16
+NEWEST_ENTRY = ("event_timestamp", "poll_id", "entry_index")
 
 
 def maintain_lake(
@@ -31,7 +35,9 @@ def maintain_lake(
     def merge(batch: DataFrame, _: int) -> None:
         ingest_documents(batch, Lake(batch.sparkSession, lake), rejects)
 
-    run_batches(snapshots, merge, checkpoint, every)
+    # Left alone, Spark starts one task for each file of a batch just to look up its size.
+    listing = {LISTING_TASKS: str(shuffle_partitions(snapshots.sparkSession))}
+    run_batches(snapshots, merge, checkpoint, every, listing)
 
 
 def maintain_latest_state(
@@ -41,8 +47,8 @@ def maintain_latest_state(
     entries = loadable(read_records(polls.select("poll_id", "body")), "poll_id", "entry_index")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table = _latest_state(batch.sparkSession, path)
-        table.upsert(batch, ["vehicle_id"], ["event_timestamp", "poll_id", "entry_index"])
+        newest = keep_greatest(batch, ["vehicle_id"], NEWEST_ENTRY)
+        _latest_state(batch.sparkSession, path).upsert(newest, ["vehicle_id"], NEWEST_ENTRY)
 
     run_batches(entries, upsert, checkpoint, every)
 

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.jobs.landing import SNAPSHOT_NAME
+from fleetlake.session import session_settings
+
+# A stream with state turns adaptive execution off. Its handlers run batch queries, which need it
+# to split hot keys and to size their files.
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def stream_snapshots(
@@ -45,21 +51,25 @@ def run_batches(
     handle: Callable[[DataFrame, int], object],
     checkpoint: str,
     every: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``handle`` with each batch and its id; an aggregate yields its changed rows.
 
     By default this takes the backlog and returns. With ``every``, such as ``"5 minutes"``, it goes
     on until stopped. After a stop it resumes from ``checkpoint`` and hands over the unfinished
-    batch again, so ``handle`` must be safe to repeat.
+    batch again, so ``handle`` must be safe to repeat. A batch has every column of ``stream``
+    whatever ``handle`` uses, so select the needed ones first. ``settings`` apply to this stream
+    alone.
     """
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, ADAPTIVE):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_adaptively)
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -12,10 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.analytics.movement import SESSION_GAP, SESSION_MEASURES, service_sessions
+from fleetlake.analytics.delays import STATE_COLUMNS
+from fleetlake.analytics.movement import SESSION_GAP, join_spans, service_spans
 from fleetlake.jobs.incremental import table_by_day
 from fleetlake.operators.joins import join_lookup
-from fleetlake.operators.sequences import merge_spans
 from fleetlake.operators.tabular import stack
 from fleetlake.sources.objects import object_exists
 from fleetlake.sources.parquet import PartitionedTable
@@ -42,7 +42,7 @@ def maintain_sessions(
     def update(batch: DataFrame, batch_id: int) -> None:
         add_batch(batch, batch_id, path, f"{checkpoint}/changes", max_gap)
 
-    run_batches(positions, update, checkpoint, every)
+    run_batches(positions.select(*STATE_COLUMNS), update, checkpoint, every)
 
 
 def add_batch(
@@ -56,7 +56,7 @@ def add_batch(
     spark = batch.sparkSession
     table = _table(spark, path)
     if not _is_journalled(spark, journal, batch_id):
-        with cached(service_sessions(batch, max_gap)) as arriving:
+        with cached(service_spans(batch, max_gap)) as arriving:
             changes = _changes(table, arriving, max_gap)
             stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
             stamped.write.options(**MARK_SUCCESS).parquet(journal, mode="overwrite")
@@ -83,7 +83,7 @@ def _changes(table: PartitionedTable, arriving: DataFrame, max_gap: timedelta) -
         .where((F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest")))
         .drop("earliest", "latest")
     )
-    merged = merge_spans(nearby.unionByName(arriving), ["vehicle_id"], SESSION_MEASURES, max_gap)
+    merged = join_spans(nearby.unionByName(arriving), max_gap)
     return stack({"delete": nearby, "insert": merged}, "change")
 
 

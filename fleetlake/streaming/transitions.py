@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.analytics.delays import TRANSITION_SCHEMA
+from fleetlake.analytics.delays import STATE_COLUMNS, TRANSITION_SCHEMA
 from fleetlake.jobs.incremental import StateHistory, table_by_day
 from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.tables import POSITION_KEY
 from fleetlake.streaming.runner import run_batches
 
 
@@ -25,7 +26,7 @@ def maintain_transitions(
         with history.add(batch) as (days, transitions):
             _table(batch.sparkSession, path).replace(days, transitions)
 
-    keyed = positions.dropna(subset=["vehicle_id", "event_timestamp"])
+    keyed = positions.select(*STATE_COLUMNS).dropna(subset=list(POSITION_KEY))
     run_batches(keyed, update, checkpoint, every)
 
 

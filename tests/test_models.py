@@ -143,7 +143,8 @@ def test_a_horseshoe_route_is_traced_and_strays_are_flagged(spark):
     rows += [report(2, "10:00", **place(*stray)) for stray in [(0, 0), (-0.02, 0.06), (0.058, 0)]]
     rows += [report(3, "10:00", route="typo", **place(0, radius)), report(4, None, lat=None)]
     reports = route_shapes.located_reports(positions(spark, rows))
-    shapes = route_shapes.fit(reports)
+    squares = route_shapes.occupied_squares(reports)
+    shapes = route_shapes.fit(squares)
 
     path = shapes.toPandas().sort_values("point_index")
     north, east = path.latitude - 60.25, (path.longitude - 10.25) * east_scale
@@ -152,5 +153,10 @@ def test_a_horseshoe_route_is_traced_and_strays_are_flagged(spark):
     assert terminals.ravel() == pytest.approx([-radius, 0, 0, radius], abs=0.003)
     arc_km = 1.5 * math.pi * radius * route_shapes.METRES_PER_DEGREE / 1000
     assert path.along_km.max() == pytest.approx(arc_km, rel=0.05)
-    flags = route_shapes.with_off_route(reports, shapes).groupBy("vehicle_id", "off_route").count()
-    assert_same_rows(flags, [(1, False, 1500), (2, True, 3), (3, None, 1)])
+
+    strays = route_shapes.stray_reports(reports, squares, shapes).orderBy("off_route_m")
+    metres = [distance * route_shapes.METRES_PER_DEGREE for distance in (0.008, 0.0132, radius)]
+    assert rows_of(strays.select("vehicle_id", "off_route_m")) == [
+        (3, None),
+        *((2, pytest.approx(distance, abs=100)) for distance in metres),
+    ]
