@@ -9,7 +9,9 @@ positions hang off it as twigs. A route that branches or loops is represented by
 from __future__ import annotations
 
 import math
+import operator
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetlake.analytics.movement import on_the_map
 from fleetlake.functions.geo import EARTH_RADIUS_M, grid_index, pack_cell
 from fleetlake.operators.joins import join_lookup
+from fleetlake.workspace import materialize
 
 # Tasks receive the functions of this module with the job and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,18 +92,21 @@ def stray_reports(
     corners = [(F.col(y), F.col(x)) for y in ("south", "north") for x in ("west", "east")]
 
     def covers(segment: Column) -> Column:
-        return F.greatest(*(_metres_from(segment, *corner) for corner in corners)) <= tolerance_m
+        near = (_metres_from(segment, *corner) <= tolerance_m for corner in corners)
+        return reduce(operator.and_, near)
 
-    doubtful = (
-        join_lookup(squares, _segments(shapes), LINE, "left")
+    paths = _segments(shapes)
+    doubtful = materialize(
+        join_lookup(squares, paths, LINE, "left")
         .where(F.col("segments").isNull() | ~F.exists("segments", covers))
-        .select("square", "route", "segments")
+        .select("square", "route"),
+        "doubtful_squares",
     )
+    suspects = reports.withColumn("square", _square()).join(doubtful, doubtful.columns, "left_semi")
     position = F.col("latitude"), F.col("longitude")
     distance = F.array_min(F.transform("segments", lambda part: _metres_from(part, *position)))
     return (
-        reports.withColumn("square", _square())
-        .join(doubtful, ["square", "route"])
+        join_lookup(suspects, paths, LINE, "left")
         .select(*reports.columns, distance.alias("off_route_m"))
         .where(F.coalesce(F.col("off_route_m") > tolerance_m, F.lit(True)))
     )
@@ -142,7 +148,7 @@ def _metres_from(segment: Column, latitude: Column, longitude: Column) -> Column
         segment["north"] * segment["north"] + segment["east"] * segment["east"],
     )
     part = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(north - part * segment["north"], east - part * segment["east"])
+    return F.sqrt((north - part * segment["north"]) ** 2 + (east - part * segment["east"]) ** 2)
 
 
 def _trace_path(squares: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import vehicles
 from fleetlake.jobs import ingest, warehouse
 from fleetlake.plans.feeds import ANSWERS_CTE, CALENDAR_COLUMNS, ENTRIES_CTE, FEED_ENTRIES_CTE
-from fleetlake.session import runs_on_one_machine
+from fleetlake.session import runs_in_one_process
 from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.jdbc import Database
 from fleetlake.sources.lake import Lake, touched_hours
@@ -189,6 +189,6 @@ def _polled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _database(spark: SparkSession) -> Database:
     url = spark.conf.get(WAREHOUSE_URL_SETTING, None)
-    if url is None and not runs_on_one_machine(spark):
+    if url is None and not runs_in_one_process(spark):
         raise RuntimeError(f"set {WAREHOUSE_URL_SETTING} to a database that all executors reach")
     return Database(url or "jdbc:derby:memory:fleetlake;create=true")

@@ -8,7 +8,7 @@ from fleetlake.analytics import punctuality
 from fleetlake.feeds import routes
 from fleetlake.jobs import landing
 from fleetlake.plans.feeds import ANSWERS_CTE
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_documents, read_table
 from fleetlake.workspace import new_folder
 
 
@@ -60,7 +60,7 @@ FROM periods GROUP BY route, route_name, id
 
 def route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report line for every route that a dispatcher found more than ten minutes late."""
-    return routes.late_routes(read_table(spark, data_dir, "route_delays"))
+    return routes.late_routes(read_documents(spark, data_dir, "route_delays"))
 
 
 LATE_ROUTES_SQL = """

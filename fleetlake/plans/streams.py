@@ -15,7 +15,7 @@ from fleetlake.plans.lake import HAS_KEY
 from fleetlake.session import shuffle_partitions
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.objects import write_objects
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import SCHEMAS, read_table, table_path
 from fleetlake.streaming import counters, ingest, sessions, transitions
 from fleetlake.streaming.runner import replay, stream_snapshots
 from fleetlake.workspace import new_folder
@@ -24,7 +24,7 @@ BATCHES = 3
 
 
 def stream_ingest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake that a stream builds from one snapshot file per poll, laid out in order of polling."""
+    """The lake that a stream builds from one snapshot file per poll."""
     root = new_folder(spark, "stream")
     polls = (
         read_table(spark, data_dir, "feed_polls")
@@ -129,6 +129,6 @@ def _run(
 ) -> str:
     """Replay a table through a job until the backlog is done; return where the job stored."""
     root = new_folder(spark, "stream")
-    stream = replay(read_table(spark, data_dir, table), f"{root}/input", BATCHES)
+    stream = replay(spark, table_path(data_dir, table), SCHEMAS[table], BATCHES)
     job(stream, f"{root}/output", f"{root}/checkpoint")
     return f"{root}/output"

@@ -51,10 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a log of polls, whose rows hold whole JSON documents, with work for every core.
+    """Read a table whose rows hold whole JSON documents, with work for every core.
 
     Documents compress so well that a file too small to be split can hold minutes of parsing. Only
-    such an input is dealt out again; one that already fills the cluster is not shuffled.
+    such an input is dealt out again, by the id in its first column; one that already fills the
+    cluster is not shuffled.
     """
-    polls, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return polls.repartition(cores, "poll_id") if polls.rdd.getNumPartitions() < cores else polls
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows

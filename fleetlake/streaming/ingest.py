@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.feeds.vehicles import loadable, read_records
 from fleetlake.jobs.ingest import default_quarantine, ingest_documents
 from fleetlake.operators.dedup import keep_greatest
-from fleetlake.session import shuffle_partitions
+from fleetlake.session import session_settings, shuffle_partitions
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.parquet import PartitionedTable, hash_bucket
 from fleetlake.sources.tables import POSITION_SCHEMA
 from fleetlake.streaming.runner import run_batches
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 VEHICLE_BUCKETS = 16
 NEWEST_ENTRY = ("event_timestamp", "poll_id", "entry_index")
 
@@ -35,9 +34,9 @@ def maintain_lake(
     def merge(batch: DataFrame, _: int) -> None:
         ingest_documents(batch, Lake(batch.sparkSession, lake), rejects)
 
-    # Left alone, Spark starts one task for each file of a batch just to look up its size.
-    listing = {LISTING_TASKS: str(shuffle_partitions(snapshots.sparkSession))}
-    run_batches(snapshots, merge, checkpoint, every, listing)
+    # A file source plans each batch in the session that defined it, not in the stream's own copy.
+    with session_settings(snapshots.sparkSession, _for_small_files(snapshots.sparkSession)):
+        run_batches(snapshots, merge, checkpoint, every)
 
 
 def maintain_latest_state(
@@ -58,6 +57,14 @@ def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
     return _latest_state(spark, path).read().drop("entry_index")
 
 
+def _for_small_files(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark starts a task per file to look up its size, and one per 32 to read them."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def _latest_state(spark: SparkSession, path: str) -> PartitionedTable:
     schema = f"{POSITION_SCHEMA}, poll_id bigint, entry_index int"
     bucket = hash_bucket("vehicle_id", VEHICLE_BUCKETS)

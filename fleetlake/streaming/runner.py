@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.jobs.landing import SNAPSHOT_NAME
 from fleetlake.session import session_settings
+from fleetlake.workspace import new_folder
 
 # A stream with state turns adaptive execution off. Its handlers run batch queries, which need it
 # to split hot keys and to size their files.
@@ -37,13 +38,19 @@ def stream_snapshots(
     return files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("body"))
 
 
-def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job."""
-    rows_per_file = math.ceil(table.count() / batches)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    spark = table.sparkSession
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return stream_table(spark, path, table.schema, max(1, math.ceil(files / batches)))
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
+    """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
+
+    Batches are made of whole files. A table with too few is first copied to the workspace in
+    pieces; any other is read where it lies.
+    """
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = new_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = reader.parquet(path)
+    return stream_table(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
 
 def run_batches(

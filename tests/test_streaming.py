@@ -11,7 +11,7 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.parquet import PartitionedTable
 from fleetlake.sources.tables import POSITION_SCHEMA, SCHEMAS
 from fleetlake.streaming import counters, ingest, sessions, transitions
-from fleetlake.streaming.runner import stream_snapshots, stream_table
+from fleetlake.streaming.runner import replay, run_batches, stream_snapshots, stream_table
 from tests.helpers import (
     answer,
     assert_same_rows,
@@ -168,3 +168,17 @@ def test_the_streamed_lake_holds_one_whole_entry_of_every_key(spark, small_table
     stored = rows_of(streams.stream_ingest_positions(spark, small_tables))
     assert set(stored) <= entries
     assert sorted((row[0], row[6]) for row in stored) == sorted({(e[0], e[6]) for e in entries})
+
+
+@pytest.mark.parametrize(("files", "in_place"), [(1, False), (3, True)])
+def test_a_table_is_replayed_in_batches_and_copied_only_if_need_be(spark, tmp_path, files, in_place):
+    for file in range(files):
+        rows = [(number,) for number in range(file, 6, files)]
+        write_rows(tmp_path / f"table/{file}.parquet", rows, "id int")
+    stream = replay(spark, str(tmp_path / "table"), "id int").select("id", "_metadata.file_path")
+    batches = []
+    run_batches(stream, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "saved"))
+
+    ids, paths = zip(*(row for batch in batches for row in batch))
+    assert (len(batches), sorted(ids)) == (3, list(range(6)))
+    assert {str(tmp_path) in path for path in paths} == {in_place}
