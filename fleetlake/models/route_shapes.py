@@ -72,7 +72,7 @@ def fit(squares: DataFrame, min_reports: int = 30) -> DataFrame:
     return (
         squares.withColumn("total", F.sum("reports").over(Window.partitionBy(*LINE)))
         .where(F.col("total") >= min_reports)
-        .select(*LINE, "latitude", "longitude", "reports")
+        .drop("square", "total")
         .groupBy(*LINE)
         .applyInArrow(_trace_path, SHAPE_SCHEMA)
     )
@@ -152,26 +152,48 @@ def _metres_from(segment: Column, latitude: Column, longitude: Column) -> Column
 
 
 def _trace_path(squares: pa.Table) -> pa.Table:
-    """The path through the squares of one route in one district."""
+    """The path through the squares of one route in one district.
+
+    Places are complex numbers on a locally flat map: metres east, and metres north.
+    """
     squares = squares.sort_by([("longitude", "ascending"), ("latitude", "ascending")])
-    latitude, longitude = squares["latitude"].to_numpy(), squares["longitude"].to_numpy()
-    east_scale = math.cos(math.radians(latitude.mean()))
-    places = (longitude * east_scale + 1j * latitude) * METRES_PER_DEGREE
+    east_scale = math.cos(math.radians(squares["latitude"].to_numpy().mean())) * METRES_PER_DEGREE
+    places, low, high = (
+        squares[x].to_numpy() * east_scale + 1j * squares[y].to_numpy() * METRES_PER_DEGREE
+        for y, x in (("latitude", "longitude"), ("south", "west"), ("north", "east"))
+    )
     stretch = np.array(_busiest_stretch(places, squares["reports"].to_numpy().astype(float)))
     if stretch[0] > stretch[-1]:
         stretch = stretch[::-1]
     order = stretch[_bends(places[stretch])]
-    index = np.arange(len(order), dtype=np.int32)
-    steps = np.abs(np.diff(places[order], prepend=places[order[0]]))
-    return (
-        squares.take(order)
-        .drop_columns("reports")
-        .append_column("point_index", pa.array(index))
-        .append_column("along_km", pa.array(np.cumsum(steps) / 1000))
-        .append_column("is_terminal", pa.array((index == 0) | (index == index[-1])))
+    path = places[order]
+    if len(path) > 1:
+        for end, inner in ((0, 1), (-1, -2)):
+            path[end] = _terminal(path[end], path[inner], low[order[end]], high[order[end]])
+    index = np.arange(len(path), dtype=np.int32)
+    return pa.table(
+        {
+            **{name: squares[name].take(order) for name in LINE},
+            "point_index": index,
+            "latitude": path.imag / METRES_PER_DEGREE,
+            "longitude": path.real / east_scale,
+            "along_km": np.cumsum(np.abs(np.diff(path, prepend=path[0]))) / 1000,
+            "is_terminal": (index == 0) | (index == index[-1]),
+        }
     )
 
 
+def _terminal(middle: complex, inner: complex, low: complex, high: complex) -> complex:
+    """Go on from ``inner`` through the middle of a path's last square, as far as its reports do."""
+    heading = middle - inner
+    room = [
+        axis((high if axis(heading) > 0 else low) - middle) / axis(heading)
+        for axis in (np.real, np.imag)
+        if axis(heading)
+    ]
+    return middle + heading * min(room, default=0.0)
+
+
 def _bends(path: np.ndarray) -> np.ndarray:
     """Which points of a path give it its shape, by the Douglas-Peucker method."""
     kept = np.zeros(len(path), bool)

@@ -155,7 +155,9 @@ def test_a_horseshoe_route_is_traced_and_strays_are_flagged(spark):
     assert path.along_km.max() == pytest.approx(arc_km, rel=0.05)
 
     strays = route_shapes.stray_reports(reports, squares, shapes).orderBy("off_route_m")
-    metres = [distance * route_shapes.METRES_PER_DEGREE for distance in (0.008, 0.0132, radius)]
+    # The second stray lies off the open side, so the nearest point of the route is a terminal.
+    degrees = (0.008, math.dist((-0.02, 0.06), (0, radius)), radius)
+    metres = [distance * route_shapes.METRES_PER_DEGREE for distance in degrees]
     assert rows_of(strays.select("vehicle_id", "off_route_m")) == [
         (3, None),
         *((2, pytest.approx(distance, abs=100)) for distance in metres),
