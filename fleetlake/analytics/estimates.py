@@ -61,7 +61,8 @@ def frequent_vehicle_ids(positions: DataFrame, share: float = 0.01) -> DataFrame
             F.expr(f"approx_top_k_accumulate(vehicle_id, {tracked})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Spark fails to combine no sketches at all; with a key, a task without rows has no group.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

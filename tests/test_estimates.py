@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.analytics import delays, estimates
-from tests.helpers import rows_of
+from fleetlake.session import session_settings
+from tests.helpers import positions, report, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,10 @@ def test_gap_quantiles_are_within_half_a_percent_in_rank(large_fleet):
             assert value in gaps[day]
             assert sum(gap < value for gap in gaps[day]) <= (level + 0.005) * count + 1
             assert sum(gap <= value for gap in gaps[day]) >= (level - 0.005) * count - 1
+
+
+def test_sketches_survive_tasks_and_tables_without_rows(spark):
+    one_id = positions(spark, [report(1, "10:00"), report(None, "10:00")])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(estimates.frequent_vehicle_ids(one_id)) == [(1, 1)]
+        assert rows_of(estimates.frequent_vehicle_ids(one_id.where("vehicle_id IS NULL"))) == []
