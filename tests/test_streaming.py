@@ -103,6 +103,7 @@ def test_windows_take_in_a_report_that_is_days_late(stream_twice):
         POSITION_SCHEMA,
         first=[report(1, "10:00", False, None), report(1, "09 10:00", None)],
         late=[report(2, "10:59", True, None)],
+        stored_by="upsert",
     )
     assert_same_rows(
         final,
@@ -121,6 +122,7 @@ def test_feed_health_adds_late_polls_to_their_hour(stream_twice):
         SCHEMAS["feed_polls"],
         first=[poll(1, snapshot(entry(), entry())), poll(2, snapshot(entry()), status=500)],
         late=[poll(3, None, "15:59"), poll(4, answer(vehicle=[entry()], error=[]))],
+        stored_by="upsert",
     )
     assert (early, final) == ([(at("15:00"), 1, 0, 0, 1, 2)], [(at("15:00"), 1, 1, 1, 1, 3)])
 
