@@ -15,17 +15,16 @@ from fleetlake.functions.geo import (
     pack_cell,
     unpack_cell,
 )
+from fleetlake.operators.dedup import only_value
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.pagerank import pagerank
 from fleetlake.operators.proximity import close_pairs
 from fleetlake.operators.regions import with_region
-from fleetlake.operators.sequences import find_runs, gather_spans, merge_spans, with_previous
+from fleetlake.operators.sequences import find_runs, with_previous
 from fleetlake.sources.tables import POSITION_KEY
 from fleetlake.workspace import materialize
 
 CELLS_PER_DEGREE = 100
-SESSION_GAP = timedelta(minutes=90)
-SESSION_MEASURES = {"reports": F.sum, "delayed_reports": F.sum}
 
 
 def on_the_map(positions: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def fixes(positions: DataFrame) -> DataFrame:
         on_the_map(positions)
         .dropna(subset=list(POSITION_KEY))
         .groupBy(*POSITION_KEY)
-        .agg(*(_if_agreed(name) for name in ("latitude", "longitude")))
+        .agg(only_value("latitude"), only_value("longitude"))
     )
     return spread.dropna(subset=["latitude", "longitude"])
 
@@ -90,7 +89,7 @@ def trips(positions: DataFrame) -> DataFrame:
     reports = (
         positions.dropna(subset=[*POSITION_KEY, *heading])
         .groupBy(*POSITION_KEY)
-        .agg(*map(_if_agreed, heading), (F.count_if("is_delayed") > 0).alias("was_delayed"))
+        .agg(*map(only_value, heading), (F.count_if("is_delayed") > 0).alias("was_delayed"))
         .dropna(subset=heading)
         .withColumn("reports", F.lit(1))
     )
@@ -99,20 +98,28 @@ def trips(positions: DataFrame) -> DataFrame:
     return runs.select("vehicle_id", "started_at", "ended_at", *heading, *measures)
 
 
-def service_spans(positions: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each vehicle's reports as short spans without a silence, which ``join_spans`` joins up."""
-    keyed = positions.dropna(subset=list(POSITION_KEY))
-    return gather_spans(keyed, ["vehicle_id"], "event_timestamp", max_gap, *report_counts())
+def shared_ids(positions: DataFrame, apart_m: float = 2000.0) -> DataFrame:
+    """The ids that were in two places at once, as when several units send the same one.
 
-
-def join_spans(spans: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The spells of service that spans, or shorter spells, make up."""
-    return merge_spans(spans, ["vehicle_id"], SESSION_MEASURES, max_gap)
-
-
-def service_sessions(positions: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each vehicle's spells of service, split by silences longer than ``max_gap``."""
-    return join_spans(service_spans(positions, max_gap), max_gap)
+    ``split_times`` counts those of an id's ``report_times`` at which the box around its positions
+    is more than ``apart_m`` across. Boxes are aggregates, so no two reports are ever paired.
+    """
+    corners = F.min("latitude"), F.min("longitude"), F.max("latitude"), F.max("longitude")
+    split_at = F.when(F.col("is_split"), F.col("event_timestamp"))
+    return (
+        on_the_map(positions)
+        .dropna(subset=list(POSITION_KEY))
+        .groupBy(*POSITION_KEY)
+        .agg((distance_m(*corners) > apart_m).alias("is_split"))
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("report_times"),
+            F.count(split_at).alias("split_times"),
+            F.min(split_at).alias("first_split_at"),
+            F.max(split_at).alias("last_split_at"),
+        )
+        .where(F.col("split_times") > 0)
+    )
 
 
 def bunched_pairs(positions: DataFrame, radius_m: float = 400.0) -> DataFrame:
@@ -160,8 +167,3 @@ def flow_rank(positions: DataFrame, max_gap: timedelta = timedelta(minutes=30))
     return pagerank(moves).select(
         cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"), F.col("rank").alias("flow_rank")
     )
-
-
-def _if_agreed(name: str) -> Column:
-    """Aggregate: the group's value if it has only one, else null."""
-    return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)

@@ -16,6 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake import plans
 from fleetlake.jobs import end_to_end, ingest, landing, marts, retail, warehouse, weather
 from fleetlake.jobs.incremental import IncrementalMarts
 from fleetlake.operators.quality import ChecksFailed, raise_on_failure
@@ -60,6 +61,15 @@ def catch_up(
     return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
 
 
+def merge_rewritten(
+    spark: SparkSession, inventory: str, raw: str, lake: str, progress: str
+) -> str:
+    """Merge the snapshots that a bucket inventory shows to be newer than their markers."""
+    slots = ingest.rewritten_slots(_read(spark, inventory, "bucket_objects"))
+    done = ingest.ingest_slots(slots, raw, lake, progress)
+    return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
+
+
 def load_database(
     spark: SparkSession, lake: str, url: str, table: str, user: str | None = None
 ) -> None:
@@ -145,12 +155,22 @@ def stream_sessions(
     maintain_sessions(_stream(spark, positions, "vehicle_positions"), target, checkpoint, every)
 
 
+def query(spark: SparkSession, name: str, tables: str, target: str | None = None) -> None:
+    """Run a ready-made query on a folder of tables; write it to a new folder, or preview it."""
+    result = plans.by_name()[name](spark, tables)
+    if target:
+        result.write.parquet(target)
+    else:
+        result.show()
+
+
 COMMANDS = (
     land_vehicles,
     land_routes,
     land_weather,
     merge_weather,
     catch_up,
+    merge_rewritten,
     load_database,
     load_new,
     build_marts,
@@ -164,6 +184,7 @@ COMMANDS = (
     stream_transitions,
     stream_delay_windows,
     stream_sessions,
+    query,
 )
 
 
@@ -183,7 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
         _, *options = inspect.signature(command).parameters.values()
         for option in options:
             flag = "--" + option.name.replace("_", "-")
-            subcommand.add_argument(flag, required=option.default is option.empty)
+            choices = sorted(plans.by_name()) if (command, flag) == (query, "--name") else None
+            subcommand.add_argument(flag, required=option.default is option.empty, choices=choices)
     return parser
 
 

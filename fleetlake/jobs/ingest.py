@@ -42,10 +42,16 @@ def catch_up(
     marking leaves the snapshots pending, and merging them again changes nothing. Rejected records
     go to ``quarantine``, by default a folder beside the lake.
     """
+    pending = pending_slots(list_objects(spark, raw), list_objects(spark, progress))
+    return ingest_slots(pending, raw, lake, progress, quarantine)
+
+
+def ingest_slots(
+    slots: DataFrame, raw: str, lake: str, progress: str, quarantine: str | None = None
+) -> CatchUp:
+    """Merge the snapshot of each distinct ``slot``, marked or not, then write its marker anew."""
     # The backlog is fixed here, so that a snapshot which lands meanwhile is not marked unread.
-    backlog = materialize(
-        pending_slots(list_objects(spark, raw), list_objects(spark, progress)), "backlog"
-    )
+    backlog = materialize(slots.select("slot"), "backlog")
     if backlog.isEmpty():
         return CatchUp(snapshots=0, new_positions=0)
 
@@ -55,7 +61,7 @@ def catch_up(
     documents = with_object_text(keys(SNAPSHOT_SUFFIX), raw, F.col("key"), "body")
     new_positions = ingest_documents(
         documents.withColumnRenamed("key", "source"),
-        Lake(spark, lake),
+        Lake(slots.sparkSession, lake),
         quarantine or default_quarantine(lake),
     )
     marked = write_objects(keys(MARKER_SUFFIX).withColumn("body", F.lit("")), progress)
@@ -89,12 +95,12 @@ def pending_slots(
     raw_keys: DataFrame, progress_keys: DataFrame, raw_prefix: str = "", progress_prefix: str = ""
 ) -> DataFrame:
     """The ``slot`` of each snapshot without a marker, from two listings with a ``key`` column."""
-    landed = _slots(raw_keys, raw_prefix, SNAPSHOT_SUFFIX)
+    landed = _slots(raw_keys, raw_prefix, SNAPSHOT_SUFFIX).select("slot")
     return landed.join(_slots(progress_keys, progress_prefix, MARKER_SUFFIX), "slot", "left_anti")
 
 
 def pending_files(inventory: DataFrame, store_root: str) -> DataFrame:
-    """The pending snapshots of a bucket's inventory, in key order, with the marker each will get."""
+    """The pending snapshots of a bucket's inventory, in key order, with each one's marker."""
     keys = inventory.select(F.col("object_key").alias("key"))
     object_key = F.concat(F.lit(RAW_PREFIX), "slot", F.lit(SNAPSHOT_SUFFIX))
     return (
@@ -108,9 +114,33 @@ def pending_files(inventory: DataFrame, store_root: str) -> DataFrame:
     )
 
 
+def audit_markers(inventory: DataFrame) -> DataFrame:
+    """The slots of a bucket's inventory whose snapshot and marker are out of step.
+
+    ``finding`` is ``pending`` for a snapshot without a marker, ``snapshot_lost`` for a marker
+    without a snapshot, and ``rewritten`` for a snapshot that is newer than its marker.
+    """
+    listing = inventory.select(F.col("object_key").alias("key"), "modified_at")
+    landed = _slots(listing, RAW_PREFIX, SNAPSHOT_SUFFIX).toDF("slot", "landed_at")
+    marked = _slots(listing, PROGRESS_PREFIX, MARKER_SUFFIX).toDF("slot", "marked_at")
+    finding = (
+        F.when(F.col("marked_at").isNull(), "pending")
+        .when(F.col("landed_at").isNull(), "snapshot_lost")
+        .when(F.col("landed_at") > F.col("marked_at"), "rewritten")
+    )
+    slots = landed.join(marked, "slot", "full").withColumn("finding", finding)
+    return slots.dropna(subset="finding")
+
+
+def rewritten_slots(inventory: DataFrame) -> DataFrame:
+    """The slots that a rerun landed again after they were marked, which ``catch_up`` never sees."""
+    return audit_markers(inventory).where(F.col("finding") == "rewritten").select("slot")
+
+
 def _slots(listing: DataFrame, prefix: str, suffix: str) -> DataFrame:
-    """What stands between ``prefix`` and ``suffix`` in the keys that have something there."""
+    """The rows whose ``key`` has a ``slot`` between ``prefix`` and ``suffix``, with that for it."""
     key = F.col("key")
     length = F.length(key) - len(prefix) - len(suffix)
     matching = listing.where(key.startswith(prefix) & key.endswith(suffix) & (length > 0))
-    return matching.select(key.substr(F.lit(len(prefix) + 1), length).alias("slot"))
+    slot = key.substr(F.lit(len(prefix) + 1), length)
+    return matching.select(slot.alias("slot"), "*").drop("key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,8 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) ->
         return df.distinct()
     kept = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_kept"))
     return kept.select(*keys, "_kept.*").select(*df.columns)
+
+
+def only_value(name: str) -> Column:
+    """Aggregate: the value of a column if the group's rows agree on it, else null."""
+    return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)

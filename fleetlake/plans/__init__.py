@@ -6,3 +6,25 @@ job run it in a new folder of the shared workspace and return what it stored, re
 A constant ending in ``_SQL`` states the result of the query above it a second time, in DuckDB SQL
 and in the plainest way. The tests hold each query to that statement.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query, that is, every public function of this package's modules."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,7 +11,7 @@ from fleetlake.plans.feeds import ANSWERS_CTE, CALENDAR_COLUMNS, ENTRIES_CTE, FE
 from fleetlake.session import runs_in_one_process
 from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.jdbc import Database
-from fleetlake.sources.lake import Lake, touched_hours
+from fleetlake.sources.lake import Lake, one_per_key, touched_hours
 from fleetlake.sources.objects import spread_keys, write_objects
 from fleetlake.sources.tables import read_documents, read_table
 from fleetlake.workspace import new_folder, unique_name
@@ -29,14 +29,14 @@ QUALIFY row_number() OVER (
     ORDER BY arrival, is_delayed DESC, route DESC, destination DESC, latitude DESC, longitude DESC
 ) = 1"""
 LAKE_WITH_ENTRIES = f"""
-SELECT * EXCLUDE (arrival) FROM (
-    SELECT {STORED_COLUMNS}, 0 AS arrival FROM lake_positions
-    UNION ALL
-    SELECT {STORED_COLUMNS}, 1 FROM entries
+SELECT {STORED_COLUMNS} FROM (
+    SELECT *, 0 AS arrival FROM lake_positions
+    UNION ALL BY NAME
+    SELECT *, 1 AS arrival FROM entries
 ) WHERE {HAS_KEY} {FIRST_OF_EACH_KEY}"""
 SNAPSHOTS_CTE = r"""
 snapshots AS (
-    SELECT object_key, body,
+    SELECT object_key, modified_at, body,
            regexp_extract(object_key, '(?s)^raw/transit/vehicles/(.+)/vehicles\.json$', 1) AS slot,
            'processed/_checkpoints/' || slot || '.done' AS marker_key
     FROM bucket_objects WHERE slot <> ''
@@ -59,9 +59,27 @@ FROM pending ORDER BY object_key
 """
 
 
+def audit_progress_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots of the raw store that are pending, were rewritten, or have lost their snapshot."""
+    return ingest.audit_markers(read_table(spark, data_dir, "bucket_objects"))
+
+
+MARKER_AUDIT_SQL = rf"""
+WITH {SNAPSHOTS_CTE}, markers AS (
+    SELECT regexp_extract(object_key, '(?s)^processed/_checkpoints/(.+)\.done$', 1) AS slot,
+           modified_at AS marked_at
+    FROM bucket_objects WHERE slot <> ''
+)
+SELECT slot, modified_at AS landed_at, marked_at,
+       if(marked_at IS NULL, 'pending', if(landed_at IS NULL, 'snapshot_lost', 'rewritten'))
+           AS finding
+FROM snapshots FULL JOIN markers USING (slot) WHERE (modified_at <= marked_at) IS NOT TRUE
+"""
+
+
 def snapshot_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle entries per route over all snapshot files of the raw store."""
-    raw = f"{_restore_bucket(spark, data_dir)}/{ingest.RAW_PREFIX}"
+    raw, _ = _restore_bucket(spark, data_dir)
     return vehicles.entries_per_route(ingest.read_raw_snapshots(spark, raw))
 
 
@@ -73,11 +91,9 @@ SELECT route, count(*) AS entries FROM entries GROUP BY route
 
 def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after all pending snapshots of the raw store have been merged into it."""
-    bucket, lake = _restore_bucket(spark, data_dir), _new_lake(spark)
-    lake.merge(read_table(spark, data_dir, "lake_positions"))
-    raw, progress = f"{bucket}/{ingest.RAW_PREFIX}", f"{bucket}/{ingest.PROGRESS_PREFIX}"
+    (raw, progress), lake = _restore_bucket(spark, data_dir), _restore_keyed_lake(spark, data_dir)
     ingest.catch_up(spark, raw, lake.root, progress)
-    return lake.read(missing_ok=True)
+    return lake.read()
 
 
 CAUGHT_UP_LAKE_SQL = f"""
@@ -85,12 +101,27 @@ WITH {SNAPSHOTS_CTE}, polls AS (FROM pending), {ANSWERS_CTE}, {ENTRIES_CTE} {LAK
 """
 
 
+def ingest_rewritten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after merging the snapshots that were landed again after they had been marked."""
+    (raw, progress), lake = _restore_bucket(spark, data_dir), _restore_keyed_lake(spark, data_dir)
+    slots = ingest.rewritten_slots(read_table(spark, data_dir, "bucket_objects"))
+    ingest.ingest_slots(slots, raw, lake.root, progress)
+    return lake.read()
+
+
+REPAIRED_LAKE_SQL = f"""
+WITH {SNAPSHOTS_CTE}, polls AS (
+    SELECT snapshots.* FROM snapshots JOIN bucket_objects AS marker
+      ON marker.object_key = marker_key AND marker.modified_at < snapshots.modified_at
+), {ANSWERS_CTE}, {ENTRIES_CTE} {LAKE_WITH_ENTRIES}
+"""
+
+
 def ingest_merge_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after the polled positions have been merged into the hours that they touch."""
-    lake = _new_lake(spark)
-    lake.merge(read_table(spark, data_dir, "lake_positions"))
+    lake = _restore_keyed_lake(spark, data_dir)
     lake.merge(_polled_positions(spark, data_dir))
-    return lake.read(missing_ok=True)
+    return lake.read()
 
 
 MERGED_LAKE_SQL = f"WITH {FEED_ENTRIES_CTE} {LAKE_WITH_ENTRIES}"
@@ -163,22 +194,27 @@ SELECT * EXCLUDE (arrival) FROM (
 """
 
 
-def _restore_bucket(spark: SparkSession, data_dir: str) -> str:
-    """Lay the bucket's objects out as files. Keys that only stand for a folder need none."""
+def _restore_bucket(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Lay the bucket's objects out as files, and return its raw and progress folders."""
     objects = read_table(spark, data_dir, "bucket_objects").withColumnRenamed("object_key", "key")
     bucket = new_folder(spark, "bucket")
     write_objects(spread_keys(objects.where(~F.col("key").endswith("/"))), bucket)
-    return bucket
-
-
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
+    return f"{bucket}/{ingest.RAW_PREFIX}", f"{bucket}/{ingest.PROGRESS_PREFIX}"
 
 
 def _restore_lake(spark: SparkSession, data_dir: str) -> Lake:
     """Lay the lake's rows out as partitioned files, repeats included."""
-    lake = _new_lake(spark)
-    lake.replace_partitions(read_table(spark, data_dir, "lake_positions"))
+    return _new_lake(read_table(spark, data_dir, "lake_positions"))
+
+
+def _restore_keyed_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """Lay the lake out as merges leave it, with one row for each vehicle and time."""
+    return _new_lake(one_per_key(read_table(spark, data_dir, "lake_positions")))
+
+
+def _new_lake(positions: DataFrame) -> Lake:
+    lake = Lake(positions.sparkSession, new_folder(positions.sparkSession, "lake"))
+    lake.replace_partitions(positions)
     return lake
 
 

@@ -68,6 +68,25 @@ FROM measured GROUP BY vehicle_id, service_date
 """
 
 
+def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that report from places kilometres apart at one time, so that no trip of theirs holds."""
+    return movement.shared_ids(read_table(spark, data_dir, "vehicle_positions"))
+
+
+SHARED_IDS_SQL = f"""
+WITH {ON_THE_MAP_CTE}, boxes AS (
+    SELECT vehicle_id, event_timestamp,
+           struct_pack(latitude := min(latitude), longitude := min(longitude)) AS a,
+           struct_pack(latitude := max(latitude), longitude := max(longitude)) AS b
+    FROM on_the_map WHERE vehicle_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY ALL
+)
+SELECT vehicle_id, count(*) AS report_times, count(split_at) AS split_times,
+       min(split_at) AS first_split_at, max(split_at) AS last_split_at
+FROM (SELECT *, if({KM_FROM_A_TO_B} > 2, event_timestamp, NULL) AS split_at FROM boxes)
+GROUP BY vehicle_id HAVING split_times > 0
+"""
+
+
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buses on the same route and heading that are within 400 metres of each other."""
     return movement.bunched_pairs(read_table(spark, data_dir, "vehicle_positions"))

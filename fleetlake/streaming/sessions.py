@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.delays import STATE_COLUMNS
-from fleetlake.analytics.movement import SESSION_GAP, join_spans, service_spans
+from fleetlake.analytics.service import SESSION_GAP, join_spans, service_spans
 from fleetlake.jobs.incremental import table_by_day
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.tabular import stack

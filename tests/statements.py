@@ -11,6 +11,7 @@ from fleetlake.plans import (
     sales_order,
     sales_rows,
     sales_totals,
+    service,
     staff,
     streams,
     weather,
@@ -25,8 +26,10 @@ STATEMENTS = {
     feeds.feed_lateness: feeds.FEED_LATENESS_SQL,
     feeds.feed_field_drift: feeds.FIELD_DRIFT_SQL,
     lake.ingest_pending_files: lake.PENDING_FILES_SQL,
+    lake.audit_progress_markers: lake.MARKER_AUDIT_SQL,
     lake.snapshot_route_counts: lake.SNAPSHOT_ROUTE_COUNTS_SQL,
     lake.ingest_catch_up: lake.CAUGHT_UP_LAKE_SQL,
+    lake.ingest_rewritten_snapshots: lake.REPAIRED_LAKE_SQL,
     lake.ingest_merge_partitions: lake.MERGED_LAKE_SQL,
     lake.sink_replace_partitions: lake.RESTATED_LAKE_SQL,
     lake.scan_touched_partitions: lake.TOUCHED_HOURS_SQL,
@@ -57,8 +60,11 @@ STATEMENTS = {
     weather.delay_by_temperature: weather.DELAY_BY_TEMPERATURE_SQL,
     movement.vehicle_trips: movement.VEHICLE_TRIPS_SQL,
     movement.vehicle_daily_distance: movement.DAILY_DISTANCE_SQL,
+    movement.shared_vehicle_ids: movement.SHARED_IDS_SQL,
     movement.bus_bunching: movement.BUNCHED_PAIRS_SQL,
     movement.delay_zones: movement.DELAY_ZONES_SQL,
+    service.peak_vehicles_in_service: service.PEAK_VEHICLES_SQL,
+    service.route_headways: service.HEADWAYS_SQL,
     streams.stream_latest_vehicle_state: streams.LATEST_VEHICLE_STATE_SQL,
     streams.stream_feed_health: streams.FEED_HEALTH_SQL,
     streams.stream_route_delay_windows: streams.DELAY_WINDOWS_SQL,

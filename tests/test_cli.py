@@ -1,11 +1,16 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from fleetlake import cli
+from fleetlake import cli, plans
+from fleetlake.jobs.ingest import PROGRESS_PREFIX, RAW_PREFIX
 from fleetlake.sources.catalog import new_schema
-from fleetlake.sources.tables import SCHEMAS
-from tests.helpers import entry, poll, rows_of, snapshot, write_rows
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.tables import POSITION_SCHEMA, SCHEMAS, table_path
+from tests.helpers import at, entry, poll, report, rows_of, snapshot, write_file, write_rows
 
 
 def run(command, **options):
@@ -35,3 +40,37 @@ def test_only_options_without_a_default_are_required(capsys):
     with pytest.raises(SystemExit):
         run("catch-up", raw="raw")
     assert capsys.readouterr().err.endswith("required: --lake, --progress\n")
+
+
+def test_a_snapshot_rewritten_after_its_marker_is_merged_on_request(spark, tmp_path):
+    inventory = []
+    for slot, vehicle, landed_at in [("rewritten", "1", "10:30"), ("done", "2", "10:00")]:
+        key = f"{RAW_PREFIX}{slot}/vehicles.json"
+        write_file(tmp_path / key, snapshot(entry(vehicle)))
+        inventory += [(key, at(landed_at), ""), (f"{PROGRESS_PREFIX}{slot}.done", at("10:00"), "")]
+    write_rows(tmp_path / "inventory.parquet", inventory, SCHEMAS["bucket_objects"])
+    raw, progress, lake = tmp_path / RAW_PREFIX, tmp_path / PROGRESS_PREFIX, str(tmp_path / "lake")
+
+    places = {"raw": raw, "lake": lake, "progress": progress}
+    assert run("merge-rewritten", inventory=tmp_path / "inventory.parquet", **places) == 0
+    assert rows_of(Lake(spark, lake).read().select("vehicle_id")) == [(1,)]
+    assert [marker.name for marker in progress.iterdir()] == ["rewritten.done"]
+
+
+def test_a_query_is_previewed_or_written_and_must_exist(spark, tmp_path, capsys):
+    rows = [report(1, "10:00", True), report(1, "10:30")]
+    write_rows(table_path(tmp_path, "vehicle_positions"), rows, POSITION_SCHEMA)
+    name, target = "delay_duration_histogram", str(tmp_path / "out")
+
+    assert run("query", name=name, tables=tmp_path) == 0
+    assert "Medium" in capsys.readouterr().out
+    assert run("query", name=name, tables=tmp_path, target=target) == 0
+    assert rows_of(spark.read.parquet(target)) == [("Medium", 1)]
+    with pytest.raises(SystemExit):
+        run("query", name="unknown", tables=tmp_path)
+    assert name in capsys.readouterr().err
+
+
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(plans.by_name())

@@ -5,8 +5,11 @@ import pytest
 from fleetlake.analytics import delays
 from fleetlake.jobs import marts
 from fleetlake.jobs.incremental import IncrementalMarts
+from fleetlake.session import session_settings
 from fleetlake.sources.catalog import new_schema, replace_table
+from fleetlake.sources.jdbc import Database
 from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.workspace import unique_name
 from tests.helpers import assert_same_rows, at, data_files, positions, report, rows_of
 
 HISTORIES = {
@@ -64,6 +67,19 @@ def test_a_rebuild_replaces_views_and_tables(spark, fleet):
     assert_same_rows(marts.read_marts(spark, schema), stacked({1: 1}, {"Short": 1}))
 
 
+def test_marts_are_built_from_a_table_in_a_relational_database(spark, fleet):
+    database = Database(f"jdbc:derby:memory:{unique_name('test')};create=true")
+    database.write(fleet, "positions")
+    schema = new_schema(spark, "test")
+    with session_settings(spark, database.catalog_settings("warehouse")):
+        marts.build_marts(spark, "warehouse.APP.POSITIONS", schema)
+        assert_same_rows(spark.table(f"{schema}.delay_transitions"), TRANSITIONS)
+    assert_same_rows(
+        marts.read_marts(spark, schema),
+        stacked({1: 1, 2: 2, 6: 1, None: 1}, {"Short": 1, "Medium": 2, "Long": 2}),
+    )
+
+
 def test_a_late_load_inserts_updates_and_deletes_mart_rows(spark, tmp_path, monkeypatch):
     stored = IncrementalMarts(spark, str(tmp_path))
     first = [
