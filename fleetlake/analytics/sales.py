@@ -11,6 +11,9 @@ from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.ordering import with_running_totals
 from fleetlake.workspace import materialize
 
+# Where a missing weight is taken from, best first, and the column that finds it.
+WEIGHT_SOURCES = {"item": "item_identifier", "type": "item_type"}
+
 
 def with_numeric_weight(sales: DataFrame) -> DataFrame:
     """``item_weight`` as a number, null where the export holds something else."""
@@ -21,18 +24,21 @@ def with_filled_weight(sales: DataFrame) -> DataFrame:
     """Add ``filled_weight`` and its ``weight_source``.
 
     A row without a readable weight takes the mean weight of its item, or else of its item type.
+    Only those rows are joined; all others pass through without a shuffle.
     """
-    filled = weighed = sales.withColumn("own", finite_or_null(to_number(F.col("item_weight"))))
-    for source, key in (("item", "item_identifier"), ("type", "item_type")):
-        means = weighed.dropna(subset=key).groupBy(key).agg(F.avg("own").alias(source))
-        filled = join_lookup(filled, means, [key], "left")
-    sources = ("own", "item", "type")
-    first_known = first_match([(F.col(name).isNotNull(), name) for name in sources], "none")
-    return filled.select(
+    own = finite_or_null(to_number(F.col("item_weight")))
+    lacking = sales.where(own.isNull())
+    for source, key in WEIGHT_SOURCES.items():
+        means = sales.dropna(subset=key).groupBy(key).agg(F.avg(own).alias(source))
+        lacking = join_lookup(lacking, means, [key], "left")
+    known = [(F.col(source).isNotNull(), source) for source in WEIGHT_SOURCES]
+    repaired = lacking.select(
         *sales.columns,
-        F.coalesce(*sources).alias("filled_weight"),
-        first_known.alias("weight_source"),
+        F.coalesce(*WEIGHT_SOURCES).alias("filled_weight"),
+        first_match(known, default="none").alias("weight_source"),
     )
+    intact = sales.withColumns({"filled_weight": own, "weight_source": F.lit("own")})
+    return intact.dropna(subset="filled_weight").unionByName(repaired)
 
 
 def revenue_concentration(sales: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
     Refunds are left out. Sales are added in whole cents, so the order of addition cannot matter.
     """
     amount, revenue = F.col("item_outlet_sales"), F.col("revenue_cents")
-    cents = (amount.cast("decimal(18,2)") * 100).cast("long")
+    cents = (amount.cast("decimal(19,2)") * 100).cast("long")
     items = materialize(
         sales.where(F.col("item_identifier").isNotNull() & is_finite(amount) & (amount > 0))
         .groupBy("item_identifier")

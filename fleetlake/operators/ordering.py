@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from fleetlake.operators.joins import join_lookup
 from fleetlake.session import shuffle_partitions
+from fleetlake.workspace import materialize
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 65_536
@@ -77,7 +78,7 @@ def with_shared_running_total(
     df: DataFrame, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over all rows up to this one in ``order``, its ties included."""
-    groups = df.groupBy(*order).agg(F.sum(value).alias("_sum"))
+    groups = materialize(df.groupBy(*order).agg(F.sum(value).alias("_sum")), "ties")
     running = with_running_totals(groups, order, {name: F.col("_sum")})
     return join_lookup(df, running.drop("_sum"), order, "left")
 
@@ -87,8 +88,8 @@ def with_ranks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Only the distinct values are ranked; their ranks are then joined to the rows.
     """
-    values = df.groupBy(*order).agg(F.count("*").alias("_ties"))
-    all_rows = df.select(F.count("*")).scalar()
+    values = materialize(df.groupBy(*order).agg(F.count("*").alias("_ties")), "ties")
+    all_rows = values.select(F.sum("_ties")).scalar()
     all_values = values.select(F.count("*")).scalar()
     running = with_running_totals(values, order, {"_rows": F.col("_ties"), "_values": F.lit(1)})
     ranks = running.select(

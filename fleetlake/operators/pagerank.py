@@ -24,7 +24,9 @@ def pagerank(edges: DataFrame, updates: int = 20, damping: float = 0.85) -> Data
     becomes after 0, 1, 2... pushes. Those waves are computed first, and the weights follow from
     one number per wave.
     """
-    links = materialize(_links(edges), "links")
+    # Joins imply this filter. Stating it makes each wave's two uses one plan, which is run once.
+    has_ends = F.col("source").isNotNull() & F.col("target").isNotNull()
+    links = materialize(_links(edges), "links").where(has_ends)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     waves = _waves(nodes, links, updates, damping)
 
