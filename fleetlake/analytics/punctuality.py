@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds.monitoring import FEED_HOURS_BEHIND_UTC
 from fleetlake.functions.geo import grid_index, is_valid_position
-from fleetlake.functions.times import hour_number, hour_start
+from fleetlake.functions.times import hour_number, hour_start, hours
 
 WEATHER_CELLS_PER_DEGREE = 2
 
@@ -124,19 +124,18 @@ def delay_by_temperature_band(
         grid_index(latitude, WEATHER_CELLS_PER_DEGREE).alias("cell_lat"),
         grid_index(longitude, WEATHER_CELLS_PER_DEGREE).alias("cell_lon"),
     ]
+    hour_utc = hour_start(F.col("event_timestamp")) + hours(hours_behind)
     reports = (
         positions.where(is_valid_position(latitude, longitude))
         .dropna(subset=["event_timestamp", "is_delayed"])
         .distinct()
-        .groupBy(*cell, (hour_number(F.col("event_timestamp")) + hours_behind).alias("hour"))
+        .groupBy(*cell, hour_utc.alias("hour_utc"))
         .agg(*report_counts())
     )
-    warmest = readings.groupBy(*cell, hour_number(F.col("hour_utc")).alias("hour")).agg(
-        F.max("temperature").alias("temperature")
-    )
+    warmest = readings.groupBy(*cell, "hour_utc").agg(F.max("temperature").alias("temperature"))
     band = F.try_multiply(F.floor(F.col("temperature") / band_width), F.lit(band_width))
     return (
-        reports.join(warmest, ["cell_lat", "cell_lon", "hour"], "left")
+        reports.join(warmest, ["cell_lat", "cell_lon", "hour_utc"], "left")
         .groupBy(band.try_cast("int").alias("band_from"))
         .agg(
             F.sum("reports").alias("reports"),

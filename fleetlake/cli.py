@@ -54,20 +54,29 @@ def merge_weather(spark: SparkSession, polls: str, target: str) -> None:
 
 
 def catch_up(
-    spark: SparkSession, raw: str, lake: str, progress: str, quarantine: str | None = None
+    spark: SparkSession,
+    raw: str,
+    lake: str,
+    progress: str,
+    quarantine: str | None = None,
+    inventory: str | None = None,
 ) -> str:
-    """Merge all pending snapshots into the lake."""
-    done = ingest.catch_up(spark, raw, lake, progress, quarantine)
-    return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
+    """Merge all pending snapshots into the lake, as found by listing or in a bucket inventory."""
+    if inventory is None:
+        return _summary(ingest.catch_up(spark, raw, lake, progress, quarantine))
+    slots = ingest.pending_in_inventory(_read(spark, inventory, "bucket_objects"))
+    return _summary(ingest.ingest_slots(slots, raw, lake, progress, quarantine))
 
 
-def merge_rewritten(
-    spark: SparkSession, inventory: str, raw: str, lake: str, progress: str
-) -> str:
+def merge_rewritten(spark: SparkSession, inventory: str, raw: str, lake: str, progress: str) -> str:
     """Merge the snapshots that a bucket inventory shows to be newer than their markers."""
     slots = ingest.rewritten_slots(_read(spark, inventory, "bucket_objects"))
-    done = ingest.ingest_slots(slots, raw, lake, progress)
-    return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
+    return _summary(ingest.ingest_slots(slots, raw, lake, progress))
+
+
+def compact(spark: SparkSession, lake: str, day: str) -> None:
+    """Gather the small files of one day of the lake, given as an ISO date."""
+    Lake(spark, lake).compact(date.fromisoformat(day))
 
 
 def load_database(
@@ -171,6 +180,7 @@ COMMANDS = (
     merge_weather,
     catch_up,
     merge_rewritten,
+    compact,
     load_database,
     load_new,
     build_marts,
@@ -224,6 +234,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _summary(done: ingest.CatchUp) -> str:
+    return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

@@ -29,9 +29,10 @@ def parse_route_list(body: Column) -> Column:
 def lookup_entries(documents: DataFrame) -> DataFrame:
     """One row per entry of each route list in ``body``; a list without entries gives one too."""
     answer = F.col("answer")
+    entries = F.posexplode_outer(answer[ENVELOPE]["routes"])
     return (
         documents.select(parse_route_list(F.col("body")).alias("answer"))
-        .select(answer, F.posexplode_outer(answer[ENVELOPE]["routes"]).alias("entry_index", "entry"))
+        .select(answer, entries.alias("entry_index", "entry"))
         .select(
             "entry_index",
             F.col("entry.rt").alias("route"),

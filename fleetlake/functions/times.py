@@ -48,9 +48,14 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + hours(F.hour(time))
 
 
+def day_number(time: Column) -> Column:
+    """Whole days since 1970. Unlike a date, it passes through Python unharmed in any year."""
+    return F.unix_date(time.cast("date"))
+
+
 def hour_number(time: Column) -> Column:
     """Whole hours since 1970, for range frames and compact keys."""
-    return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
+    return day_number(time).cast("long") * 24 + F.hour(time)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

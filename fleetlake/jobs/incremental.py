@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from fleetlake.analytics import delays
 from fleetlake.jobs.marts import stack_marts
 from fleetlake.operators.joins import with_keys
 from fleetlake.operators.tabular import stack
-from fleetlake.sources.parquet import PartitionedTable, hash_bucket
+from fleetlake.sources.parquet import PartitionedTable, day_of, hash_bucket, table_by_day
 from fleetlake.workspace import cached
 
 VEHICLE_DAY = ("vehicle_id", "service_date")
@@ -29,16 +28,6 @@ COUNTS_SCHEMA = "vehicle_id bigint, recovered_from_delay_count bigint"
 DURATIONS_SCHEMA = "delay_duration_category string, duration_category_count bigint"
 
 
-def day_of(time: str) -> Column:
-    """The date of a time. Rows without one sort last, so they form a day after all others."""
-    return F.coalesce(F.col(time).cast("date"), F.lit(date.max))
-
-
-def table_by_day(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A table partitioned by the ``service_date`` of its column ``time``."""
-    return PartitionedTable(spark, path, schema, "service_date", day_of(time))
-
-
 class StateHistory:
     """Every delay state reported so far, kept under ``root``.
 

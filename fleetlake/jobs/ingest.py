@@ -99,12 +99,17 @@ def pending_slots(
     return landed.join(_slots(progress_keys, progress_prefix, MARKER_SUFFIX), "slot", "left_anti")
 
 
+def pending_in_inventory(inventory: DataFrame) -> DataFrame:
+    """``pending_slots`` from a table of a bucket's ``object_key``, which spares listing it."""
+    keys = inventory.select(F.col("object_key").alias("key"))
+    return pending_slots(keys, keys, RAW_PREFIX, PROGRESS_PREFIX)
+
+
 def pending_files(inventory: DataFrame, store_root: str) -> DataFrame:
     """The pending snapshots of a bucket's inventory, in key order, with each one's marker."""
-    keys = inventory.select(F.col("object_key").alias("key"))
     object_key = F.concat(F.lit(RAW_PREFIX), "slot", F.lit(SNAPSHOT_SUFFIX))
     return (
-        pending_slots(keys, keys, RAW_PREFIX, PROGRESS_PREFIX)
+        pending_in_inventory(inventory)
         .select(
             object_key.alias("object_key"),
             F.concat(F.lit(store_root), object_key).alias("uri"),

@@ -63,8 +63,8 @@ def read_route_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def land_weather(polls: DataFrame, root: str) -> int:
     """Land weather payloads by run day and place; return the number of slots written."""
-    encoded = F.url_encode("place")
-    place = F.when(F.length(encoded) <= LONGEST_FOLDER_NAME, encoded).otherwise(F.sha2("place", 256))
+    encoded, hashed = F.url_encode("place"), F.sha2("place", 256)
+    place = F.when(F.length(encoded) <= LONGEST_FOLDER_NAME, encoded).otherwise(hashed)
     slot = F.format_string("%s/place=%s/", day_folder(F.col("run_ts")), place)
     error = F.get_json_object("body", "$.reason")
     return _land(resolved_payloads(polls).withColumn("slot", slot), root, WEATHER_NAME, error)

@@ -53,11 +53,10 @@ def fit(points: DataFrame, kinds: int = 4) -> list[Centre]:
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the ``cluster_id``, ``centre_am`` and ``centre_pm`` of each point's nearest centre."""
+    am_share, pm_share = map(F.col, SHARES)
     candidates = F.array(
         *(
-            F.struct(
-                F.hypot(F.col("am_share") - am, F.col("pm_share") - pm), *map(F.lit, (index, am, pm))
-            )
+            F.struct(F.hypot(am_share - am, pm_share - pm), F.lit(index), F.lit(am), F.lit(pm))
             for index, (am, pm) in enumerate(centres)
         )
     ).cast("array<struct<distance: double, cluster_id: int, centre_am: double, centre_pm: double>>")

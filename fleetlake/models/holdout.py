@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import day_number
+
 
 def start_of_last_day(df: DataFrame, time: str) -> Column:
     """Midnight of the latest date in ``time``, as a constant that filters can push down."""
-    last_day = df.agg(F.max(time).cast("date")).first()[0]
-    return F.lit(last_day).cast("timestamp_ntz")
+    last_day = df.agg(day_number(F.max(time))).first()[0]
+    return F.date_from_unix_date(F.lit(last_day)).cast("timestamp_ntz")

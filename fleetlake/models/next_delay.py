@@ -28,7 +28,7 @@ def situations(positions: DataFrame) -> DataFrame:
     """Each observation with its ``FEATURES``, none of which uses its own or a later state."""
     # Several delayed reports at one time mark an id that many units share.
     strength = F.least(F.count_if("is_delayed"), F.lit(3)).alias("strength")
-    # The model only tells routes apart, and a number is aggregated without the sort that text needs.
+    # The model only tells routes apart, and numbers are aggregated without the sort text needs.
     observed = observations(positions, F.min(F.xxhash64("route")).alias("route"), strength)
     paired = with_previous(
         observed, ["vehicle_id"], "event_timestamp", ["event_timestamp", "strength"]

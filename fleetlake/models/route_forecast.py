@@ -17,7 +17,7 @@ from fleetlake.workspace import materialize
 
 
 def forecast(history: DataFrame, day_start: Column) -> DataFrame:
-    """A ``forecast_share`` for 24 hours from ``day_start``, per route of some ``hourly_reports``."""
+    """A ``forecast_share`` for 24 hours from ``day_start``, per route of ``hourly_reports``."""
     past = history.withColumn("hour_of_day", F.hour("event_hour"))
     delayed, reports = F.sum("delayed_reports"), F.sum("reports")
     network = BackoffModel.fit(past, ["hour_of_day"], delayed / reports, reports, prior_support=30)

@@ -3,7 +3,7 @@
 Spark sums the reports into small map squares, so what is left of a route in a district is bounded
 by the district's area and not by its traffic. The squares are linked by their shortest spanning
 tree, and the path is the stretch of that tree which passes most reports for its length: stray
-positions hang off it as twigs. A route that branches or loops is represented by its busiest stretch.
+positions hang off it as twigs. A route that branches or loops is shown by its busiest stretch.
 """
 
 from __future__ import annotations

@@ -160,10 +160,10 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIELD_DRIFT_SQL = f"""
 WITH {FEED_ENTRIES_CTE}, fields AS (
-    SELECT run_ts, entry, unnest(json_keys(entry)) AS field_name FROM listed
+    SELECT run_ts, field.key AS field_name, field.type
+    FROM listed, json_each(entry) AS field WHERE json_type(entry) = 'OBJECT'
 )
-SELECT field_name, count(*) AS entries,
-       count(*) FILTER (json_type(entry, '$."' || field_name || '"') = 'NULL') AS null_entries,
+SELECT field_name, count(*) AS entries, count(*) FILTER (type = 'NULL') AS null_entries,
        min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts,
        field_name IN ('vid', 'rt', 'des', 'lat', 'lon', 'dly', 'tmstmp') AS is_declared
 FROM fields GROUP BY field_name

@@ -195,10 +195,13 @@ SELECT * EXCLUDE (arrival) FROM (
 
 
 def _restore_bucket(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Lay the bucket's objects out as files, and return its raw and progress folders."""
+    """Lay the bucket's objects out as files, and return its raw and progress folders.
+
+    A key without an extension may stand for a folder, whose name no file can share.
+    """
     objects = read_table(spark, data_dir, "bucket_objects").withColumnRenamed("object_key", "key")
     bucket = new_folder(spark, "bucket")
-    write_objects(spread_keys(objects.where(~F.col("key").endswith("/"))), bucket)
+    write_objects(spread_keys(objects.where(F.col("key").rlike(r"\.\w+\z"))), bucket)
     return f"{bucket}/{ingest.RAW_PREFIX}", f"{bucket}/{ingest.PROGRESS_PREFIX}"
 
 

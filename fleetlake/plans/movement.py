@@ -61,7 +61,8 @@ WITH {ON_THE_MAP_CTE}, fixes AS (
     FROM fixes AS b ASOF JOIN fixes AS a
       ON a.vehicle_id = b.vehicle_id AND b.event_timestamp > a.event_timestamp
 )
-SELECT vehicle_id, service_date, count(*) FILTER (NOT jump) AS legs, count(*) FILTER (jump) AS jumps,
+SELECT vehicle_id, service_date,
+       count(*) FILTER (NOT jump) AS legs, count(*) FILTER (jump) AS jumps,
        coalesce(sum(km) FILTER (NOT jump), 0) AS distance_km,
        distance_km / sum(taken) FILTER (NOT jump) AS mean_speed_kmh
 FROM measured GROUP BY vehicle_id, service_date

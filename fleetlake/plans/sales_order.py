@@ -104,8 +104,9 @@ FROM outlet_sales
 def window_cumsum_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of list price line by line, in order of item type."""
     sales = read_table(spark, data_dir, "outlet_sales")
-    order, total = ["item_type", "line_id"], {"cumsum": F.col("item_mrp")}
-    return ordering.with_running_totals(sales, order, total).select("line_id", "item_type", "cumsum")
+    order = ["item_type", "line_id"]
+    totals = ordering.with_running_totals(sales, order, {"cumsum": F.col("item_mrp")})
+    return totals.select("line_id", "item_type", "cumsum")
 
 
 RUNNING_PRICE_BY_LINE_SQL = """

@@ -272,4 +272,6 @@ def udf_scalar(
     )
 
 
-SQUARED_PRICES_SQL = "SELECT line_id, item_mrp, item_mrp * item_mrp AS mrp_squared FROM outlet_sales"
+SQUARED_PRICES_SQL = """
+SELECT line_id, item_mrp, item_mrp * item_mrp AS mrp_squared FROM outlet_sales
+"""

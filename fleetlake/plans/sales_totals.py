@@ -101,7 +101,7 @@ SELECT *, row_number() OVER leaders AS revenue_rank,
        sum(revenue_cents) OVER leaders / nullif(sum(revenue_cents) OVER (), 0) AS cumulative_share
 FROM (
     SELECT item_identifier,
-           sum(item_outlet_sales::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT AS revenue_cents
+           sum(item_outlet_sales::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT AS revenue_cents
     FROM outlet_sales
     WHERE item_identifier IS NOT NULL AND isfinite(item_outlet_sales) AND item_outlet_sales > 0
     GROUP BY item_identifier

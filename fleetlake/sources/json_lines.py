@@ -8,8 +8,11 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from fleetlake.functions.json_text import STRICT_JSON, parse_object
 from fleetlake.functions.labels import is_blank
+from fleetlake.session import session_settings
 
 CORRUPT_LINE = "corrupt_line"
+# JSON tells ``name`` from ``Name``. Spark does not by default, and refuses a file that has both.
+EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,14 +22,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     nulls elsewhere.
     """
     sampler = spark.read.options(**STRICT_JSON, columnNameOfCorruptRecord=CORRUPT_LINE)
-    inferred = StructType([f for f in sampler.json(path).schema if f.name != CORRUPT_LINE])
     line = F.col("value")
-    return (
-        spark.read.text(path)
-        .where(~is_blank(line))
-        .select(line, parse_object(line, inferred).alias("record"))
-        .select("record.*", F.when(F.col("record").isNull(), line).alias(CORRUPT_LINE))
-    )
+    with session_settings(spark, EXACT_NAMES):
+        inferred = StructType([f for f in sampler.json(path).schema if f.name != CORRUPT_LINE])
+        return (
+            spark.read.text(path)
+            .where(~is_blank(line))
+            .select(line, parse_object(line, inferred).alias("record"))
+            .select("record.*", F.when(F.col("record").isNull(), line).alias(CORRUPT_LINE))
+        )
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
@@ -37,7 +41,8 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     not spoil the column for the others.
     """
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return df.select(_conformed(F.struct("*"), df.schema, wanted).alias("row")).select("row.*")
+    with session_settings(df.sparkSession, EXACT_NAMES):
+        return df.select(_conformed(F.struct("*"), df.schema, wanted).alias("row")).select("row.*")
 
 
 def _conformed(value: Column, found: DataType | None, wanted: DataType) -> Column:

@@ -12,8 +12,9 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUESTS_IN_FLIGHT = 16
 OBJECTS_PER_BATCH = 64
+KEYS_PER_BATCH = 10_000
 STORES_WITH_ATOMIC_PUT = {"s3", "gcs"}
 
 
@@ -46,9 +48,9 @@ def list_objects(spark: SparkSession, root: str, split_depth: int = 4) -> DataFr
             store = _Store(uri)
             for batch in batches:
                 keys = batch["key"].to_pylist()
-                yield _key_batch(key for key in keys if not _is_folder(key))
+                yield from _key_batches(key for key in keys if not _is_folder(key))
                 for folder in filter(_is_folder, keys):
-                    yield _key_batch(store.keys(folder, depth))
+                    yield from _key_batches(store.keys(folder, depth))
 
         return expand
 
@@ -101,11 +103,6 @@ def write_objects(objects: DataFrame, root: str) -> int:
     return contents.mapInArrow(put, "stored long").agg(F.sum("stored")).first()[0] or 0
 
 
-def object_exists(spark: SparkSession, root: str, key: str) -> bool:
-    """Whether there is an object at ``key`` below ``root``."""
-    return _Store(_qualified(spark, root)).exists(key)
-
-
 class _Store:
     """A task's connection to the folder at ``uri``."""
 
@@ -131,9 +128,6 @@ class _Store:
             elif depth is not None:
                 yield from self.keys(self._key(entry.path) + "/", depth - 1)
 
-    def exists(self, key: str) -> bool:
-        return self.files.get_file_info(self._path(key)).is_file
-
     def get(self, key: str) -> bytes | None:
         try:
             with self.files.open_input_stream(self._path(key), compression=None) as stream:
@@ -184,8 +178,9 @@ def _is_folder(key: str) -> bool:
     return key == "" or key.endswith("/")
 
 
-def _key_batch(keys: Iterable[str]) -> pa.RecordBatch:
-    return pa.record_batch({"key": pa.array(keys, pa.string())})
+def _key_batches(keys: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(keys, KEYS_PER_BATCH)):
+        yield pa.record_batch({"key": some})
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

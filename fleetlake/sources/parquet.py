@@ -1,14 +1,15 @@
 """Parquet folders that are changed in place.
 
 They stay plain Parquet, readable by any engine. Tasks write to a staging area and their files are
-swapped in at the end, so a lost executor changes nothing; the swap is not atomic across
-partitions, so each folder must have one writer at a time.
+swapped in at the end, so a lost executor changes nothing. The swap is not atomic: each folder must
+have one writer at a time, and a table's next write undoes a swap that was stopped halfway.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from pathlib import PurePosixPath
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from fleetlake.operators.dedup import keep_greatest
 from fleetlake.operators.joins import without_keys
 from fleetlake.session import session_settings
+from fleetlake.sources.safety import safety_copy, undo_stopped_rewrites
 from fleetlake.workspace import cached
 
 # Opening a file costs the same however few rows it gets, so small writes should use all cores too.
@@ -97,7 +99,7 @@ class PartitionedTable:
         return (stored if where is None else stored.where(where)).drop(self.partition_column)
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
-        """The rows of some partitions with the partition column, at a cost that ignores the rest."""
+        """The rows of some partitions, with the partition column. No others are listed."""
         return self._stored_in(partitions) or self._nothing
 
     def partitions_of(self, rows: DataFrame) -> set:
@@ -107,6 +109,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at those stored."""
+        self._recover()
         write_partitions(self._placed(rows), self.path, [self.partition_column], mode="append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
@@ -115,12 +118,14 @@ class PartitionedTable:
         ``rows`` has each key once. The outcome depends neither on the order of calls nor on
         repeats of them.
         """
+        self._recover()
         with cached(self._placed(rows)) as incoming:
             stored = self._stored_in(self.partitions_of(incoming))
             if stored is None:
                 self._overwrite(incoming, keys)
-            else:
-                self._overwrite(keep_greatest(stored.unionByName(incoming), keys, newest_by), keys)
+                return
+            with safety_copy(stored, self.path) as copy:
+                self._overwrite(keep_greatest(copy.unionByName(incoming), keys, newest_by), keys)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that agree with a row of ``scope``, and insert ``rows``.
@@ -128,6 +133,7 @@ class PartitionedTable:
         ``scope`` has some of the table's columns, enough to tell the partition, or the partition
         column itself. As long as it covers ``rows``, a repeated call changes nothing.
         """
+        self._recover()
         scope, incoming = self._placed(scope), self._placed(rows)
         touched = self.partitions_of(scope)
         stored = self._stored_in(touched)
@@ -135,8 +141,9 @@ class PartitionedTable:
             self._overwrite(incoming, scope.columns)
             return
         old_files = set(stored.inputFiles())
-        kept = without_keys(stored, scope, scope.columns)
-        self._overwrite(kept.unionByName(incoming), scope.columns)
+        with safety_copy(stored, self.path) as copy:
+            kept = without_keys(copy, scope, scope.columns)
+            self._overwrite(kept.unionByName(incoming), scope.columns)
         # An overwrite reaches only the partitions that it has rows for. One that still has its
         # old files has therefore lost all its rows.
         passed_over = old_files.intersection(self.read_partitions(touched).inputFiles())
@@ -160,10 +167,23 @@ class PartitionedTable:
         folders = [f"{self.partition_column}={partition}" for partition in partitions]
         return read_folders(self._reader(), self.path, folders)
 
-    def _overwrite(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
+    def _recover(self) -> None:
+        undo_stopped_rewrites(self.spark, self.path, self._overwrite)
+
+    def _overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         write_partitions(rows, self.path, [self.partition_column], sort_by)
 
 
 def hash_bucket(key: str, buckets: int) -> Column:
     """A partition for tables without a time column. Keep ``buckets`` fixed for a table's life."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def day_of(time: str) -> Column:
+    """The date of a time. Rows without one sort last, so they form a day after all others."""
+    return F.coalesce(F.col(time).cast("date"), F.lit(date.max))
+
+
+def table_by_day(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
+    """A table partitioned by the ``service_date`` of its column ``time``."""
+    return PartitionedTable(spark, path, schema, "service_date", day_of(time))

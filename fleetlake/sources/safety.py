@@ -1,0 +1,60 @@
+"""Safety copies, which let a rewrite of partitions be stopped at any moment.
+
+Spark deletes a partition before it moves the new files in. A stop between the two would lose
+stored rows that no batch brings again, so they are first copied to a folder beside their table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetlake.workspace import unique_name
+
+# Empty files in a copy's folder: the copy is whole and its rewrite has begun; it was put back.
+IN_USE = "_IN_USE"
+RESTORED = "_RESTORED"
+
+
+@contextmanager
+def safety_copy(partitions: DataFrame, table_path: str) -> Iterator[DataFrame]:
+    """Copy whole partitions and yield the copy. It is removed again unless the block fails."""
+    spark, folder = partitions.sparkSession, f"{_copies_of(table_path)}/{unique_name('copy')}"
+    partitions.write.parquet(folder)
+    files, in_use = _locate(spark, f"{folder}/{IN_USE}")
+    files.createNewFile(in_use)
+    yield spark.read.schema(partitions.schema).parquet(folder)
+    files.delete(in_use, False)
+    files.delete(in_use.getParent(), True)
+
+
+def undo_stopped_rewrites(
+    spark: SparkSession, table_path: str, put_back: Callable[[DataFrame], None]
+) -> None:
+    """Call ``put_back`` with each copy that a stopped rewrite left. Do so before every write."""
+    files, pattern = _locate(spark, f"{_copies_of(table_path)}/*/{IN_USE}")
+    for in_use in files.globStatus(pattern) or []:
+        folder = in_use.getPath().getParent().toString()
+        _, restored = _locate(spark, f"{folder}/{RESTORED}")
+        if not files.exists(restored):
+            put_back(spark.read.parquet(folder))
+            files.createNewFile(restored)
+
+
+def was_written_whole(spark: SparkSession, folder: str) -> bool:
+    """Whether the last write to ``folder`` got as far as marking its success."""
+    files, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
+
+
+def _copies_of(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_undo"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that Spark itself uses for ``path``, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

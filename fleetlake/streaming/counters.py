@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.analytics.punctuality import sliding_delay_rate
 from fleetlake.feeds.monitoring import hourly_health
-from fleetlake.jobs.incremental import table_by_day
-from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.parquet import PartitionedTable, table_by_day
 from fleetlake.streaming.runner import run_batches
 
 # Tasks add up their own rows first, so the state sees only a few thousand counts a day. Each of

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.analytics.delays import STATE_COLUMNS
 from fleetlake.analytics.service import SESSION_GAP, join_spans, service_spans
-from fleetlake.jobs.incremental import table_by_day
+from fleetlake.functions.times import day_number
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.tabular import stack
-from fleetlake.sources.objects import object_exists
-from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.parquet import PartitionedTable, table_by_day
+from fleetlake.sources.safety import was_written_whole
 from fleetlake.streaming.runner import run_batches
 from fleetlake.workspace import cached
 
@@ -76,10 +76,11 @@ def _changes(table: PartitionedTable, arriving: DataFrame, max_gap: timedelta) -
     """The stored sessions to delete, and the merged ones to insert in their place."""
     earliest = F.min("started_at") - F.lit(max_gap)
     latest = F.max("ended_at") + F.lit(max_gap)
-    first_day = arriving.agg(earliest.cast("date")).first()[0]
+    first_day = arriving.agg(day_number(earliest)).first()[0]
+    recent = table.read(day_number(F.col("service_date")) >= first_day)
     reach = arriving.groupBy("vehicle_id").agg(earliest.alias("earliest"), latest.alias("latest"))
     nearby = (
-        join_lookup(table.read(F.col("service_date") >= first_day), reach, ["vehicle_id"], "inner")
+        join_lookup(recent, reach, ["vehicle_id"], "inner")
         .where((F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest")))
         .drop("earliest", "latest")
     )
@@ -88,7 +89,7 @@ def _changes(table: PartitionedTable, arriving: DataFrame, max_gap: timedelta) -
 
 
 def _is_journalled(spark: SparkSession, journal: str, batch_id: int) -> bool:
-    if not object_exists(spark, journal, "_SUCCESS"):
+    if not was_written_whole(spark, journal):
         return False
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(journal)
     return not changes.where(F.col("batch_id") == batch_id).isEmpty()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.analytics.delays import STATE_COLUMNS, TRANSITION_SCHEMA
-from fleetlake.jobs.incremental import StateHistory, table_by_day
-from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.jobs.incremental import StateHistory
+from fleetlake.sources.parquet import PartitionedTable, table_by_day
 from fleetlake.sources.tables import POSITION_KEY
 from fleetlake.streaming.runner import run_batches
 

@@ -1,7 +1,7 @@
 """Small inputs and comparisons that many tests share."""
 
 import json
-import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -80,6 +80,20 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def stopped_while_swapping(module, folder):
+    """Stop the module's next partition write with the old files gone and no new ones moved in."""
+
+    def stop(*_):
+        for file in Path(folder).rglob("part-*"):
+            file.unlink()
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(f"{module}.write_partitions", stop)
+        yield
+
+
 def rows_of(df):
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 

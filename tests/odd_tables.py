@@ -19,7 +19,8 @@ HEADER = ",".join(name.title() for name in RETAIL_COLUMNS)
 
 def write_odd_tables(folder):
     rng = random.Random(7)
-    stored = _positions(rng, 900)
+    unset_clock = (20, "7", "Depot", 41.005, -87.005, True, datetime(1, 1, 1, 12))
+    stored = [unset_clock, *_positions(rng, 900)]
     tables = {
         "vehicle_positions": stored,
         "lake_positions": [row for row in stored[:20] + _positions(rng, 60) if _fits_lake(row)],
@@ -155,11 +156,12 @@ def _weather_polls():
 
     def archive(temperatures, **top):
         times = [f"2026-03-08T{hour:02}:00" for hour in (2, 3, 4, 7, 7)]
-        hourly = {"time": [*times, "2026-02-30T00:00", "noon"], "temperature_2m": temperatures}
+        times += ["2026-02-30T00:00", "noon", "2026-03-08T05:30"]
+        hourly = {"time": times, "temperature_2m": temperatures}
         return json.dumps({**top, "hourly": hourly}, indent=1)
 
     runs = [
-        ("Åby/North", 24, found, archive([-0.5, 4.9, 5, 10, 12, 1, 1, 1], **here)),
+        ("Åby/North", 24, found, archive([-0.5, 4.9, 5, 10, 12, 1, 1, 45, 1], **here)),
         ("Åby/North", 24, found, archive([None, 7.5], **here)),
         ("Åby/North", 0, '{"results": []}', archive([30, 30, 30], **here)),
         ("åby/north", 1, found, archive([-7, -7, 20], **here)),
@@ -228,7 +230,7 @@ def _json_lines():
         "active": True,
     }
     lines = [json.dumps(full)] * 2 + [
-        '{"permits": [], "name": {"family": null}, "driver_id": 2, "extra": 1}',
+        '{"permits": [], "name": {"family": null}, "driver_id": 2, "extra": 1, "Name": "Other"}',
         '{"name": null, "active": false}',
         "{}",
         "",
@@ -246,4 +248,5 @@ def _employees():
 
 
 def _departments():
-    return [("d1", "Depot"), ("d1", "Depot"), ("d2", None), ("d2", "Yard"), ("d3", "X"), (None, "Y")]
+    depot = ("d1", "Depot")
+    return [depot, depot, ("d2", None), ("d2", "Yard"), ("d3", "X"), (None, "Y")]

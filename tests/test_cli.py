@@ -42,12 +42,14 @@ def test_only_options_without_a_default_are_required(capsys):
     assert capsys.readouterr().err.endswith("required: --lake, --progress\n")
 
 
-def test_a_snapshot_rewritten_after_its_marker_is_merged_on_request(spark, tmp_path):
+def test_an_inventory_tells_rewritten_and_pending_snapshots(spark, tmp_path):
     inventory = []
     for slot, vehicle, landed_at in [("rewritten", "1", "10:30"), ("done", "2", "10:00")]:
         key = f"{RAW_PREFIX}{slot}/vehicles.json"
         write_file(tmp_path / key, snapshot(entry(vehicle)))
         inventory += [(key, at(landed_at), ""), (f"{PROGRESS_PREFIX}{slot}.done", at("10:00"), "")]
+    write_file(tmp_path / RAW_PREFIX / "pending/vehicles.json", snapshot(entry("3")))
+    inventory.append((f"{RAW_PREFIX}pending/vehicles.json", at("09:00"), ""))
     write_rows(tmp_path / "inventory.parquet", inventory, SCHEMAS["bucket_objects"])
     raw, progress, lake = tmp_path / RAW_PREFIX, tmp_path / PROGRESS_PREFIX, str(tmp_path / "lake")
 
@@ -56,6 +58,10 @@ def test_a_snapshot_rewritten_after_its_marker_is_merged_on_request(spark, tmp_p
     assert rows_of(Lake(spark, lake).read().select("vehicle_id")) == [(1,)]
     assert [marker.name for marker in progress.iterdir()] == ["rewritten.done"]
 
+    assert run("catch-up", inventory=tmp_path / "inventory.parquet", **places) == 0
+    assert run("compact", lake=lake, day="2026-07-01") == 0
+    assert sorted(rows_of(Lake(spark, lake).read().select("vehicle_id"))) == [(1,), (3,)]
+
 
 def test_a_query_is_previewed_or_written_and_must_exist(spark, tmp_path, capsys):
     rows = [report(1, "10:00", True), report(1, "10:30")]

@@ -93,7 +93,7 @@ def test_a_late_load_inserts_updates_and_deletes_mart_rows(spark, tmp_path, monk
     assert_same_rows(stored.read(), before)
     quiet_day = data_files(tmp_path / "tallies/service_date=2026-07-09")
 
-    # One row hides a recovery, one shortens a later day's, and one gives the null vehicle its first.
+    # One row hides a recovery, one shortens a later day's, one gives the null vehicle its first.
     late = [report(1, "10:01", None), report(2, "04 23:50", True), report(None, "10:00", True)]
     after = stacked({2: 1, 3: 1, None: 1}, {"Medium": 2, "Long": 1})
 

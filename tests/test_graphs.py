@@ -42,8 +42,8 @@ def test_flow_rank_follows_only_prompt_moves_between_certain_fixes(spark):
     rng = random.Random(3)
     places = [(-0.015 + row / 100, 0.005 - column / 100) for row in range(4) for column in range(3)]
     rows = [
-        report(rng.choice([1, 2, 3, None]), at("22:00") + timedelta(minutes=minute), lat=lat, lon=lon)
-        for minute in rng.choices(range(0, 900, 10), k=200)
+        report(rng.choice([1, 2, 3, None]), at("22:00") + timedelta(minutes=past), lat=lat, lon=lon)
+        for past in rng.choices(range(0, 900, 10), k=200)
         for lat, lon in [rng.choice([*places, (0.0, 0.0), (95.0, 1.0), (None, None)])]
     ]
     rows += rows[:30]

@@ -86,7 +86,8 @@ def test_the_route_forecast_beats_the_overall_share(spark, medium_tables, fleet)
 
     assert len(scored) == 24 * past.route.nunique() and scored.forecast_share.between(0, 1).all()
     error = (scored.reports * (scored.forecast_share - scored.actual_share) ** 2).sum()
-    assert error < 0.7 * (scored.reports * (past.is_delayed.mean() - scored.actual_share) ** 2).sum()
+    overall = past.is_delayed.mean()
+    assert error < 0.7 * (scored.reports * (overall - scored.actual_share) ** 2).sum()
 
 
 def test_the_route_forecast_does_not_see_its_day(spark):
@@ -117,7 +118,8 @@ def test_outlet_sales_beat_the_mean_without_seeing_held_out_sales(spark, medium_
 
     factor = F.when(F.col("line_id") % 5 == 0, 100).otherwise(1)
     inflated = sales.withColumn("item_outlet_sales", F.col("item_outlet_sales") * factor)
-    assert_same_rows(outlet_sales.backtest(inflated).drop("actual_sales"), result.drop("actual_sales"))
+    rescored = outlet_sales.backtest(inflated)
+    assert_same_rows(rescored.drop("actual_sales"), result.drop("actual_sales"))
 
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):

@@ -58,7 +58,8 @@ def test_runs_are_stitched_across_slices(series, slices, max_gap):
             expected.append((key, label, start, run[-1][1], next_start, len(run)))
 
     counted = series.withColumn("size", F.lit(1))
-    found = find_runs(counted, ["key"], "time", {"size": F.sum}, ["label"], max_gap, SLICES[slices]())
+    time_slice = SLICES[slices]()
+    found = find_runs(counted, ["key"], "time", {"size": F.sum}, ["label"], max_gap, time_slice)
     assert_same_rows(found, expected)
 
 
@@ -66,5 +67,6 @@ def test_a_long_span_carries_a_run_over_the_spans_inside_it(spark):
     spans = [("01:00", "09:00"), ("02:00", "02:10"), ("09:30", "09:40"), ("10:11", "10:11")]
     rows = [(1, at(start), at(end), 1) for start, end in spans]
     schema = "key int, started_at timestamp_ntz, ended_at timestamp_ntz, size long"
-    merged = merge_spans(table(spark, rows, schema), ["key"], {"size": F.sum}, timedelta(minutes=30))
+    spans = table(spark, rows, schema)
+    merged = merge_spans(spans, ["key"], {"size": F.sum}, timedelta(minutes=30))
     assert_same_rows(merged, [(1, at("01:00"), at("09:40"), 3), (1, at("10:11"), at("10:11"), 1)])

@@ -13,7 +13,14 @@ from fleetlake.sources import csv_files, objects
 from fleetlake.sources.catalog import new_schema
 from fleetlake.sources.json_lines import conform, read_json_lines
 from fleetlake.sources.parquet import PartitionedTable
-from tests.helpers import assert_same_rows, data_files, rows_of, table, write_file
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    rows_of,
+    stopped_while_swapping,
+    table,
+    write_file,
+)
 
 
 def test_any_key_makes_the_round_trip_and_stays_below_the_root(spark, tmp_path):
@@ -46,6 +53,21 @@ def test_replacing_rows_can_empty_a_partition_and_leaves_others_alone(spark, tmp
     assert data_files(tmp_path / "tens=3") == untouched
 
 
+def test_a_stopped_swap_is_undone_once_and_never_again(spark, tmp_path):
+    schema, path = "id int, version int", str(tmp_path / "table")
+    stored = PartitionedTable(spark, path, schema, "bucket", F.lit(0))
+
+    def upsert(*rows):
+        stored.upsert(table(spark, rows, schema), ["id"], ["version"])
+
+    upsert((1, 1), (2, 1))
+    with stopped_while_swapping(PartitionedTable.__module__, path):
+        upsert((2, 2))
+    upsert((2, 2))
+    upsert((3, 1))
+    assert_same_rows(stored.read(), [(1, 1), (2, 2), (3, 1)])
+
+
 def test_save_modes_leave_existing_files_alone_unless_overwriting(spark, tmp_path):
     path, rows = str(tmp_path / "csv"), [(1, ' a,"b"\r\nc\\ '), (2, "﻿x\ry"), (3, None)]
     df = table(spark, rows, "id int, text string")
@@ -75,7 +97,10 @@ def test_exports_take_a_schema_as_text_as_a_structure_or_from_their_values(spark
 
 
 def test_one_line_of_another_shape_does_not_spoil_the_others(spark, tmp_path):
-    lines = ['{"id": 1, "name": {"given": "A"}, "tags": ["x"]}', '{"id": "?", "name": 5, "tags": 6}']
+    lines = [
+        '{"id": 1, "name": {"given": "A"}, "tags": ["x"]}',
+        '{"id": "?", "name": 5, "tags": 6}',
+    ]
     write_file(tmp_path / "lines.json", "\n".join(lines))
     wanted = "id int, name struct<given: string, family: string>, tags array<string>, absent date"
     rows = conform(read_json_lines(spark, str(tmp_path)), wanted).where("id = 1")

@@ -162,9 +162,10 @@ def test_the_lake_gets_each_report_once_across_a_stop(spark, tmp_path):
 
 
 def test_the_streamed_lake_holds_one_whole_entry_of_every_key(spark, small_tables):
+    flattened = duck(small_tables).execute(feeds.FLAT_POSITIONS_SQL).fetchall()
     entries = {
         (vehicle, route or None, *rest)
-        for _, vehicle, route, *rest in duck(small_tables).execute(feeds.FLAT_POSITIONS_SQL).fetchall()
+        for _, vehicle, route, *rest in flattened
         if vehicle is not None and rest[4] is not None
     }
     stored = rows_of(streams.stream_ingest_positions(spark, small_tables))
@@ -173,7 +174,7 @@ def test_the_streamed_lake_holds_one_whole_entry_of_every_key(spark, small_table
 
 
 @pytest.mark.parametrize(("files", "in_place"), [(1, False), (3, True)])
-def test_a_table_is_replayed_in_batches_and_copied_only_if_need_be(spark, tmp_path, files, in_place):
+def test_a_replay_has_several_batches_and_copies_only_if_need_be(spark, tmp_path, files, in_place):
     for file in range(files):
         rows = [(number,) for number in range(file, 6, files)]
         write_rows(tmp_path / f"table/{file}.parquet", rows, "id int")
