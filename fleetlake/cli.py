@@ -31,6 +31,8 @@ from fleetlake.streaming.sessions import maintain_sessions
 from fleetlake.streaming.transitions import maintain_transitions
 
 PASSWORD_VARIABLE = "FLEETLAKE_DB_PASSWORD"
+# Tables must outlive a command. Without a cluster's metastore, Spark keeps one in a local folder.
+LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
 
 def land_vehicles(spark: SparkSession, polls: str, raw: str) -> str:
@@ -225,7 +227,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"fleetlake {command.__name__}")
+    app_name = f"fleetlake {command.__name__}"
+    spark = SparkSession.getActiveSession() or build_session(app_name, settings=LASTING_CATALOG)
     try:
         print(command(spark, **options) or "done")
     except ChecksFailed as failure:

@@ -29,9 +29,23 @@ def new_schema(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def ensure_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """The table of that name, which is created as an empty Parquet table if it is absent.
+
+    ``saveAsTable`` writes the files first, and a stop at that point leaves a folder which blocks
+    the table's name for every later run.
+    """
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING parquet")
+    return spark.table(name)
+
+
 def replace_table(df: DataFrame, name: str) -> None:
     """Store ``df`` as a managed Parquet table, in place of any table of that name."""
-    df.write.saveAsTable(name, format="parquet", mode="overwrite")
+    if ensure_table(df.sparkSession, name, df.schema).dtypes == df.dtypes:
+        df.write.insertInto(name, overwrite=True)
+    else:
+        df.write.saveAsTable(name, format="parquet", mode="overwrite")
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fleetlake import workspace
 from fleetlake.jobs import retail
 from fleetlake.sources import csv_files, objects
-from fleetlake.sources.catalog import new_schema
+from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.json_lines import conform, read_json_lines
 from fleetlake.sources.parquet import PartitionedTable
 from tests.helpers import (
@@ -107,6 +107,17 @@ def test_one_line_of_another_shape_does_not_spoil_the_others(spark, tmp_path):
     assert rows_of(rows) == [(1, {"given": "A", "family": None}, ["x"], None)]
 
 
+def test_a_table_is_replaced_after_a_failed_write_and_with_other_columns(spark):
+    name = f"{new_schema(spark, 'test')}.numbers"
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_table(spark.range(2).where(F.raise_error("stopped by the test").isNull()), name)
+    assert spark.catalog.tableExists(name)
+
+    for content in (spark.range(2), spark.range(5, 6), spark.range(1).withColumn("n", F.lit("x"))):
+        replace_table(content, name)
+        assert_same_rows(spark.table(name), content)
+
+
 def test_publishing_twice_leaves_one_copy_everywhere(spark, tmp_path):
     write_file(tmp_path / "in/export.csv", "Item_Identifier,Item_Weight\nA, 9.5 \n")
     name, target = f"{new_schema(spark, 'test')}.sales", str(tmp_path / "out")
