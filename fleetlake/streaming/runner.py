@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fleetlake.jobs.landing import SNAPSHOT_NAME
@@ -22,8 +23,7 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def stream_snapshots(
@@ -33,7 +33,7 @@ def stream_snapshots(
 
     Files are read whole, so a document may span lines and a malformed one stays one record.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = _file_stream(spark, files_per_batch)
     files = reader.text(raw, wholetext=True, pathGlobFilter=names, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("body"))
 
@@ -81,3 +81,8 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Left alone, Spark skips a file that is moved in with a date a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")

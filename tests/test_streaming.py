@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, restarts and a batch that is handed over twice."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -185,3 +186,18 @@ def test_a_replay_has_several_batches_and_copies_only_if_need_be(spark, tmp_path
     ids, paths = zip(*(row for batch in batches for row in batch))
     assert (len(batches), sorted(ids)) == (3, list(range(6)))
     assert {str(tmp_path) in path for path in paths} == {in_place}
+
+
+def test_a_file_that_is_moved_in_with_an_old_date_is_still_read(spark, tmp_path):
+    folder, seen = tmp_path / "table", []
+
+    def run():
+        stream = stream_table(spark, str(folder), "id int")
+        run_batches(stream, lambda batch, _: seen.extend(rows_of(batch)), str(tmp_path / "saved"))
+
+    write_rows(folder / "new.parquet", [(1,)], "id int")
+    run()
+    write_rows(folder / "old.parquet", [(2,)], "id int")
+    os.utime(folder / "old.parquet", (1, 1))
+    run()
+    assert seen == [(1,), (2,)]
