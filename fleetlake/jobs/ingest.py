@@ -58,7 +58,7 @@ def ingest_slots(
     def keys(suffix: str) -> DataFrame:
         return spread_keys(backlog.select(F.concat("slot", F.lit(suffix)).alias("key")))
 
-    documents = with_object_text(keys(SNAPSHOT_SUFFIX), raw, F.col("key"), "body")
+    documents = with_object_text(keys(SNAPSHOT_SUFFIX), raw, body=F.col("key"))
     new_positions = ingest_documents(
         documents.withColumnRenamed("key", "source"),
         Lake(slots.sparkSession, lake),
@@ -88,7 +88,7 @@ def default_quarantine(lake: str) -> str:
 def read_raw_snapshots(spark: SparkSession, raw: str) -> DataFrame:
     """The ``key`` and ``body`` of every snapshot in the raw folder, processed or not."""
     snapshots = list_objects(spark, raw).where(F.col("key").endswith(SNAPSHOT_SUFFIX))
-    return with_object_text(spread_keys(snapshots), raw, F.col("key"), "body")
+    return with_object_text(spread_keys(snapshots), raw, body=F.col("key"))
 
 
 def pending_slots(

@@ -57,7 +57,7 @@ def land_route_list(polls: DataFrame, root: str) -> int:
 
 def read_route_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The entries of the stored route list; no rows if none was ever landed."""
-    stored = with_object_text(spark.range(1, numPartitions=1), root, F.lit(ROUTE_LIST_NAME), "body")
+    stored = with_object_text(spark.range(1, numPartitions=1), root, body=F.lit(ROUTE_LIST_NAME))
     return lookup_entries(stored.dropna(subset="body"))
 
 
@@ -86,7 +86,7 @@ def _land(accepted: DataFrame, root: str, name: str, error: Column) -> int:
     """
     receipt_key = F.concat("slot", F.lit(RECEIPT_NAME))
     newest = spread_keys(keep_greatest(accepted, ["slot"], POLL_ORDER), "slot")
-    compared = with_object_text(newest, root, receipt_key, "stored")
+    compared = with_object_text(newest, root, stored=receipt_key)
     stored = F.from_json("stored", POLL_FIELDS, RECEIPT_FORMAT)
     receipt = F.struct(*(column for column in accepted.columns if column not in ("slot", "body")))
     objects = F.array(
@@ -107,8 +107,8 @@ def _read_landed(spark: SparkSession, root: str, name: str, fields: str, depth:
     key = F.col("key")
     receipts = list_objects(spark, root, depth).where(key.endswith(f"/{RECEIPT_NAME}"))
     document_key = F.concat(F.substring_index(key, "/", depth + 1), F.lit(f"/{name}"))
-    landed = with_object_text(spread_keys(receipts), root, key, "receipt")
-    return with_object_text(landed, root, document_key, "body").select(
+    landed = with_object_text(spread_keys(receipts), root, receipt=key, body=document_key)
+    return landed.select(
         F.substring_index(key, "/", depth).alias("folder"),
         F.inline(F.array(F.from_json("receipt", f"{POLL_FIELDS}, {fields}", RECEIPT_FORMAT))),
         "body",

@@ -68,19 +68,22 @@ def spread_keys(df: DataFrame, key: str = "key") -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), key)
 
 
-def with_object_text(df: DataFrame, root: str, key: Column, name: str) -> DataFrame:
-    """Add the column ``name``: the text of the object at ``key``, null if there is none."""
-    uri = _qualified(df.sparkSession, root)
+def with_object_text(df: DataFrame, root: str, **keys: Column) -> DataFrame:
+    """Add a column for each keyword: the text of the object at that key, null if there is none."""
+    uri, names = _qualified(df.sparkSession, root), list(keys)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _Store(uri)
         for batch in _in_small_batches(batches):
-            contents = store.for_each(store.get, batch["_key"].to_pylist())
-            yield batch.drop_columns("_key").append_column(name, pa.array(contents, pa.binary()))
-
-    schema = StructType([*df.schema, StructField(name, BinaryType())])
-    fetched = df.withColumn("_key", key).mapInArrow(fetch, schema)
-    return fetched.withColumn(name, F.col(name).cast("string"))
+            filled = batch.drop_columns(names)
+            for name in names:
+                contents = store.for_each(store.get, batch[name].to_pylist())
+                filled = filled.append_column(name, pa.array(contents, pa.binary()))
+            yield filled
+
+    schema = StructType([*df.schema, *(StructField(name, BinaryType()) for name in names)])
+    fetched = df.withColumns(keys).mapInArrow(fetch, schema)
+    return fetched.withColumns({name: F.col(name).cast("string") for name in names})
 
 
 def write_objects(objects: DataFrame, root: str) -> int:

@@ -14,9 +14,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import runs_on_one_machine
+from fleetlake.session import runs_on_one_machine, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Otherwise even a small batch is cached, and then read, in as many tasks as the largest shuffle.
+FIT_TASKS_TO_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +61,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.is_cached:
         yield df
         return
-    df.persist()
+    with session_settings(df.sparkSession, FIT_TASKS_TO_CACHE):
+        df.persist()
     try:
         yield df
     finally:

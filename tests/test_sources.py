@@ -30,14 +30,14 @@ def test_any_key_makes_the_round_trip_and_stays_below_the_root(spark, tmp_path):
 
     assert objects.write_objects(table(spark, rows, "key string, body string"), root) == len(keys)
     listed = objects.list_objects(spark, root, split_depth=2)
-    assert_same_rows(objects.with_object_text(listed, root, F.col("key"), "body"), rows)
+    assert_same_rows(objects.with_object_text(listed, root, body=F.col("key")), rows)
     assert [path.name for path in tmp_path.iterdir()] == ["store"]
 
 
 def test_a_missing_root_lists_nothing_and_a_missing_object_reads_as_null(spark, tmp_path):
     root = str(tmp_path / "absent")
     assert objects.list_objects(spark, root).isEmpty()
-    assert rows_of(objects.with_object_text(spark.range(1), root, F.lit("x"), "t")) == [(0, None)]
+    assert rows_of(objects.with_object_text(spark.range(1), root, text=F.lit("x"))) == [(0, None)]
 
 
 def test_replacing_rows_can_empty_a_partition_and_leaves_others_alone(spark, tmp_path):
