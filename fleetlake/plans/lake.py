@@ -91,7 +91,8 @@ SELECT route, count(*) AS entries FROM entries GROUP BY route
 
 def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after all pending snapshots of the raw store have been merged into it."""
-    (raw, progress), lake = _restore_bucket(spark, data_dir), _restore_keyed_lake(spark, data_dir)
+    raw, progress = _restore_bucket(spark, data_dir)
+    lake = _restore_keyed_lake(spark, data_dir)
     ingest.catch_up(spark, raw, lake.root, progress)
     return lake.read()
 
@@ -103,7 +104,8 @@ WITH {SNAPSHOTS_CTE}, polls AS (FROM pending), {ANSWERS_CTE}, {ENTRIES_CTE} {LAK
 
 def ingest_rewritten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after merging the snapshots that were landed again after they had been marked."""
-    (raw, progress), lake = _restore_bucket(spark, data_dir), _restore_keyed_lake(spark, data_dir)
+    raw, progress = _restore_bucket(spark, data_dir)
+    lake = _restore_lake(spark, data_dir)
     slots = ingest.rewritten_slots(read_table(spark, data_dir, "bucket_objects"))
     ingest.ingest_slots(slots, raw, lake.root, progress)
     return lake.read()
@@ -113,7 +115,12 @@ REPAIRED_LAKE_SQL = f"""
 WITH {SNAPSHOTS_CTE}, polls AS (
     SELECT snapshots.* FROM snapshots JOIN bucket_objects AS marker
       ON marker.object_key = marker_key AND marker.modified_at < snapshots.modified_at
-), {ANSWERS_CTE}, {ENTRIES_CTE} {LAKE_WITH_ENTRIES}
+), {ANSWERS_CTE}, {ENTRIES_CTE}
+SELECT {STORED_COLUMNS} FROM lake_positions
+UNION ALL
+SELECT {STORED_COLUMNS} FROM (
+    SELECT *, 0 AS arrival FROM entries ANTI JOIN lake_positions USING (vehicle_id, event_timestamp)
+) WHERE {HAS_KEY} {FIRST_OF_EACH_KEY}
 """
 
 

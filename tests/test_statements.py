@@ -2,8 +2,10 @@
 
 import pytest
 
+from fleetlake import plans
 from fleetlake.plans import delays, lake, sales_order, staff
-from tests.helpers import assert_same_rows, duck, rows_of
+from fleetlake.sources.tables import SCHEMAS, table_path
+from tests.helpers import assert_same_rows, duck, rows_of, write_rows
 from tests.odd_tables import write_odd_tables
 from tests.statements import STATEMENTS
 
@@ -40,3 +42,14 @@ def test_query_agrees_with_its_statement(spark, request, tables, query):
     assert_same_rows(actual, expected)
     for index in map(result.columns.index, ORDERED_BY.get(query, [])):
         assert [repr(row[index]) for row in actual] == [repr(row[index]) for row in expected]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [query for query in plans.by_name().values() if query not in STATEMENTS],
+    ids=lambda query: query.__name__,
+)
+def test_a_query_without_a_statement_gives_no_rows_for_empty_tables(spark, tmp_path, query):
+    for name, schema in SCHEMAS.items():
+        write_rows(table_path(tmp_path, name), [], schema)
+    assert rows_of(query(spark, str(tmp_path))) == []
