@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.analytics.movement import map_cell, on_the_map
 from fleetlake.analytics.punctuality import report_counts, service_date
 from fleetlake.functions.times import seconds_between
-from fleetlake.operators.dedup import only_value
+from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.sequences import gather_spans, merge_spans
 from fleetlake.sources.tables import POSITION_KEY
 
@@ -62,26 +62,31 @@ def peak_vehicles(positions: DataFrame, max_gap: timedelta = SESSION_GAP) -> Dat
 def headways(positions: DataFrame) -> DataFrame:
     """Per route and day, the minutes between one vehicle's arrival in a map cell and the next's.
 
-    Only vehicles with the same destination follow each other, and one that is seen again before
-    any other has not arrived again. ``mean_wait_minutes`` is the wait of a rider who comes at a
-    random time: half the mean headway if service is even, and more the less even it is. A vehicle
-    that crosses a cell between two reports is missed, so compare the figures with each other and
-    not with the timetable.
+    Only vehicles with the same destination follow each other. A vehicle arrives where it was not at
+    its previous report of the day, so one that is parked arrives once, and two that come together
+    are 0 minutes apart. ``mean_wait_minutes`` is the wait of a rider who comes at a random time:
+    half the mean headway if service is even, and more the less even it is. A vehicle that crosses a
+    cell between two reports is missed, so compare the figures with each other, not the timetable.
     """
     stop = ["route", "destination", "cell_lat", "cell_lon", "service_date"]
-    time, vehicle, minutes = F.col("event_timestamp"), F.col("vehicle_id"), F.col("minutes")
+    time, minutes = F.col("event_timestamp"), F.col("minutes")
     sightings = (
         on_the_map(positions)
         .dropna(subset=[*POSITION_KEY, "route", "destination"])
-        .groupBy("route", "destination", *map_cell(), time)
-        .agg(only_value("vehicle_id"))
-        .select("*", service_date())
+        .select(*POSITION_KEY, "route", "destination", *map_cell(), service_date())
+        .distinct()
     )
+    # Only distinct times are sorted for a whole vehicle, however many places a shared id is in.
+    own_day = Window.partitionBy("vehicle_id", "service_date").orderBy(time)
+    reports = sightings.select(*POSITION_KEY, "service_date").distinct()
+    reports = reports.select(*POSITION_KEY, F.lag(time).over(own_day).alias("last_report"))
+    last_here = F.lag(time).over(Window.partitionBy("vehicle_id", *stop).orderBy(time))
+    sightings = sightings.withColumn("last_here", last_here)
+    lingers = F.coalesce(F.col("last_here") == F.col("last_report"), F.lit(False))
     in_turn = Window.partitionBy(*stop).orderBy(time)
-    lingers = F.coalesce(vehicle == F.lag(vehicle).over(in_turn), F.lit(False))
     return (
-        sightings.withColumn("lingers", lingers)
-        .where(~F.col("lingers"))
+        join_lookup(sightings, reports, POSITION_KEY, "inner")
+        .where(~lingers)
         .withColumn("minutes", seconds_between(F.lag(time).over(in_turn), time) / 60)
         .dropna(subset="minutes")
         .groupBy("route", "service_date")

@@ -47,15 +47,13 @@ def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HEADWAYS_SQL = f"""
 WITH {ON_THE_MAP_CTE}, sightings AS (
-    SELECT route, event_timestamp::DATE AS service_date, event_timestamp,
+    SELECT DISTINCT vehicle_id, route, event_timestamp::DATE AS service_date, event_timestamp,
            (destination, floor(latitude * 100)::INT, floor(longitude * 100)::INT) AS stop,
-           list(DISTINCT vehicle_id) AS vehicles
+           dense_rank() OVER (PARTITION BY vehicle_id ORDER BY event_timestamp) AS report
     FROM on_the_map WHERE {HAS_KEY} AND route IS NOT NULL AND destination IS NOT NULL
-    GROUP BY ALL
 ), arrivals AS (
-    FROM sightings
-    QUALIFY len(vehicles) > 1 OR vehicles IS DISTINCT FROM lag(vehicles)
-        OVER (PARTITION BY route, service_date, stop ORDER BY event_timestamp)
+    FROM sightings ANTI JOIN (SELECT * REPLACE (report + 1 AS report) FROM sightings)
+    USING (vehicle_id, route, service_date, stop, report)
 ), gaps AS (
     SELECT route, service_date, date_sub('second', lag(event_timestamp)
         OVER (PARTITION BY route, service_date, stop ORDER BY event_timestamp), event_timestamp

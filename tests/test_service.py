@@ -20,8 +20,9 @@ def test_a_vehicle_that_ends_as_another_starts_counts_towards_the_peak(spark):
 
 def test_uneven_headways_lengthen_the_wait(spark):
     even = [report(1, "10:00"), report(1, "10:04"), report(2, "10:10"), report(1, "10:20")]
-    uneven = [report(n, time, route="X9") for n, time in enumerate(["10:00", "10:02", "10:20"])]
+    uneven = [report(n, time, route="X9") for n, time in enumerate(["10:00", "10:02", "10:20"], 11)]
     elsewhere = [
+        report(1, "10:12", lat=41.2),
         report(5, "10:05", destination="Quay"),
         report(6, "10:05", lat=41.5),
         report(7, "02 10:05"),
@@ -35,6 +36,16 @@ def test_uneven_headways_lengthen_the_wait(spark):
     )
 
 
+def test_bunched_buses_each_arrive_and_parked_ones_arrive_once(spark):
+    bunched = [report(1, "10:00"), report(2, "10:00"), report(3, "10:20")]
+    parked = [report(n, time, route="X9") for n in (4, 5) for time in ("10:00", "10:10", "10:20")]
+    day = at("00:00").date()
+    assert_same_rows(
+        service.headways(positions(spark, bunched + parked)),
+        [("7", day, 2, 10.0, 10.0), ("X9", day, 1, 0.0, None)],
+    )
+
+
 def test_an_id_is_shared_only_if_its_places_at_one_time_are_far_apart(spark):
     rows = [
         *(report(1, "10:00"), report(1, "10:00", lat=41.1), report(1, "11:00")),
