@@ -1,9 +1,10 @@
 """The path of each route in each district, learned from scattered positions.
 
 Spark sums the reports into small map squares, so what is left of a route in a district is bounded
-by the district's area and not by its traffic. The squares are linked by their shortest spanning
-tree, and the path is the stretch of that tree which passes most reports for its length: stray
-positions hang off it as twigs. A route that branches or loops is shown by its busiest stretch.
+by the district's area and not by its traffic. It then proposes a few links from each square to
+nearby ones. The shortest of these form a spanning tree, and the path is the stretch of that tree
+which passes most reports for its length: stray positions hang off it as twigs. A route that
+branches or loops is shown by its busiest stretch. The work is n log n in a route's squares.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import operator
 import sys
 from functools import reduce
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.movement import on_the_map
-from fleetlake.functions.geo import EARTH_RADIUS_M, grid_index, pack_cell
+from fleetlake.functions.geo import EARTH_RADIUS_M, distance_m, grid_index, pack_cell
 from fleetlake.operators.joins import join_lookup
 from fleetlake.workspace import materialize
 
@@ -30,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINE = ("district_lat", "district_lon", "route")
 DISTRICTS_PER_DEGREE = 2
 SQUARES_PER_DEGREE = 400
+STRIP_SQUARES = (2, 8, 32)
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 # A stretch must carry this share of the route's mean reports per metre to pay for its length.
 THINNEST_TRAFFIC = 0.2
@@ -38,7 +41,7 @@ SMALLEST_BEND_M = 50.0
 
 SHAPE_SCHEMA = (
     "district_lat int, district_lon int, route string, point_index int, latitude double, "
-    "longitude double, along_km double, is_terminal boolean"
+    "longitude double, along_km double, is_terminal boolean, support bigint"
 )
 
 
@@ -64,27 +67,53 @@ def occupied_squares(reports: DataFrame) -> DataFrame:
     )
 
 
-def fit(squares: DataFrame, min_reports: int = 30) -> DataFrame:
-    """The points of each path in order, under ``SHAPE_SCHEMA``; its two ends are the terminals.
+def candidate_links(squares: DataFrame) -> DataFrame:
+    """Per line, links from each ``square`` to some ``other`` ones nearby, with their ``metres``.
 
-    A route with fewer than ``min_reports`` in a district's ``occupied_squares`` gets no path.
+    The map is cut into overlapping strips of several widths, in both directions, and each square is
+    linked to the next along its strips. Near squares share a narrow strip; a strip as wide as the
+    district ties all together.
     """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    strips = [
+        (F.floor(across * SQUARES_PER_DEGREE / width + shift), along)
+        for across, along in ((lat, lon), (lon, lat))
+        for width in STRIP_SQUARES
+        for shift in (0, 0.5)
+    ]
+    sweeps = (
+        F.struct(F.lit(number).alias("sweep"), strip.alias("strip"), along.alias("along"))
+        for number, (strip, along) in enumerate([*strips, (F.lit(0), lon)])
+    )
+    in_strip = Window.partitionBy(*LINE, "sweep", "strip").orderBy("along", "square")
+    metres = distance_m(lat, lon, F.col("next.latitude"), F.col("next.longitude"))
     return (
-        squares.withColumn("total", F.sum("reports").over(Window.partitionBy(*LINE)))
-        .where(F.col("total") >= min_reports)
-        .drop("square", "total")
-        .groupBy(*LINE)
-        .applyInArrow(_trace_path, SHAPE_SCHEMA)
+        squares.select(*LINE, "square", lat, lon, F.inline(F.array(*sweeps)))
+        .withColumn("next", F.lead(F.struct("square", lat, lon)).over(in_strip))
+        .dropna(subset="next")
+        .select(*LINE, "square", F.col("next.square").alias("other"), metres.alias("metres"))
+        .distinct()
     )
 
 
+def fit(squares: DataFrame) -> DataFrame:
+    """The points of each path in order, under ``SHAPE_SCHEMA``; its two ends are the terminals.
+
+    Every route in every district of ``occupied_squares`` gets a path, if only of one point. Its
+    ``support`` is the number of reports behind it, by which a reader can tell a route from a typo.
+    """
+    links = candidate_links(squares).toDF(*LINE, "square", "other", "metres")
+    lines = squares.groupBy(*LINE).cogroup(links.groupBy(*LINE))
+    return lines.applyInArrow(_trace_path, SHAPE_SCHEMA)
+
+
 def stray_reports(
     reports: DataFrame, squares: DataFrame, shapes: DataFrame, tolerance_m: float = 250.0
 ) -> DataFrame:
-    """The reports more than ``tolerance_m`` from their route's path, and those that have no path.
+    """The reports more than ``tolerance_m`` from their route's path.
 
-    ``squares`` are the ``occupied_squares`` of these reports. The result adds ``off_route_m``, the
-    distance to the path, which is null where the route has none in the district.
+    ``squares`` are the ``occupied_squares`` of these reports, and ``shapes`` their ``fit``. The
+    result adds ``off_route_m``, the distance to the path, and the path's ``support``.
 
     A square whose four corners are all near one segment is near it throughout. That clears nearly
     all squares, so only the reports of the few others are measured.
@@ -97,8 +126,8 @@ def stray_reports(
 
     paths = _segments(shapes)
     doubtful = materialize(
-        join_lookup(squares, paths, LINE, "left")
-        .where(F.col("segments").isNull() | ~F.exists("segments", covers))
+        join_lookup(squares, paths, LINE, "inner")
+        .where(~F.exists("segments", covers))
         .select("square", "route"),
         "doubtful_squares",
     )
@@ -106,9 +135,9 @@ def stray_reports(
     position = F.col("latitude"), F.col("longitude")
     distance = F.array_min(F.transform("segments", lambda part: _metres_from(part, *position)))
     return (
-        join_lookup(suspects, paths, LINE, "left")
-        .select(*reports.columns, distance.alias("off_route_m"))
-        .where(F.coalesce(F.col("off_route_m") > tolerance_m, F.lit(True)))
+        join_lookup(suspects, paths, LINE, "inner")
+        .select(*reports.columns, distance.alias("off_route_m"), "support")
+        .where(F.col("off_route_m") > tolerance_m)
     )
 
 
@@ -135,8 +164,8 @@ def _segments(shapes: DataFrame) -> DataFrame:
         (F.zeroifnull(F.lead(lat).over(along) - lat) * METRES_PER_DEGREE).alias("north"),
         (F.zeroifnull(F.lead(lon).over(along) - lon) * east_scale).alias("east"),
     )
-    listed = shapes.select(*LINE, segment.alias("segment"))
-    return listed.groupBy(*LINE).agg(F.collect_list("segment").alias("segments"))
+    listed = shapes.select(*LINE, "support", segment.alias("segment"))
+    return listed.groupBy(*LINE, "support").agg(F.collect_list("segment").alias("segments"))
 
 
 def _metres_from(segment: Column, latitude: Column, longitude: Column) -> Column:
@@ -151,7 +180,7 @@ def _metres_from(segment: Column, latitude: Column, longitude: Column) -> Column
     return F.sqrt((north - part * segment["north"]) ** 2 + (east - part * segment["east"]) ** 2)
 
 
-def _trace_path(squares: pa.Table) -> pa.Table:
+def _trace_path(squares: pa.Table, links: pa.Table) -> pa.Table:
     """The path through the squares of one route in one district.
 
     Places are complex numbers on a locally flat map: metres east, and metres north.
@@ -162,7 +191,9 @@ def _trace_path(squares: pa.Table) -> pa.Table:
         squares[x].to_numpy() * east_scale + 1j * squares[y].to_numpy() * METRES_PER_DEGREE
         for y, x in (("latitude", "longitude"), ("south", "west"), ("north", "east"))
     )
-    stretch = np.array(_busiest_stretch(places, squares["reports"].to_numpy().astype(float)))
+    reports = squares["reports"].to_numpy()
+    tree = _spanning_tree(squares["square"].to_numpy(), links)
+    stretch = np.array(_busiest_stretch(tree, reports.astype(float)))
     if stretch[0] > stretch[-1]:
         stretch = stretch[::-1]
     order = stretch[_bends(places[stretch])]
@@ -179,6 +210,7 @@ def _trace_path(squares: pa.Table) -> pa.Table:
             "longitude": path.real / east_scale,
             "along_km": np.cumsum(np.abs(np.diff(path, prepend=path[0]))) / 1000,
             "is_terminal": (index == 0) | (index == index[-1]),
+            "support": np.full(len(path), reports.sum()),
         }
     )
 
@@ -212,9 +244,8 @@ def _bends(path: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _busiest_stretch(places: np.ndarray, reports: np.ndarray) -> list[int]:
+def _busiest_stretch(links: list[tuple[int, int, float]], reports: np.ndarray) -> list[int]:
     """The path in the spanning tree with the most reports, less a charge for each metre."""
-    links = _spanning_tree(places)
     length = sum(metres for _, _, metres in links)
     charge = THINNEST_TRAFFIC * reports.sum() / max(length, 1.0)
 
@@ -239,16 +270,21 @@ def _busiest_stretch(places: np.ndarray, reports: np.ndarray) -> list[int]:
     return [*reversed(chain(left)), meeting, *chain(right)]
 
 
-def _spanning_tree(places: np.ndarray) -> list[tuple[int, int, float]]:
+def _spanning_tree(squares: np.ndarray, links: pa.Table) -> list[tuple[int, int, float]]:
     """Prim's algorithm: ``(parent, child, metres)`` links, each parent before its children."""
-    outside = np.ones(len(places), bool)
-    distance, nearest = np.full(len(places), np.inf), np.zeros(len(places), int)
-    links, newest = [], 0
-    for _ in range(len(places) - 1):
-        outside[newest], distance[newest] = False, np.inf
-        from_newest = np.abs(places - places[newest])
-        closer = outside & (from_newest < distance)
-        distance[closer], nearest[closer] = from_newest[closer], newest
-        newest = int(distance.argmin())
-        links.append((int(nearest[newest]), newest, float(distance[newest])))
-    return links
+    numbers = {square: number for number, square in enumerate(squares.tolist())}
+    leaving = [[] for _ in numbers]
+    for square, other, metres in zip(*links.drop_columns(LINE).to_pydict().values(), strict=True):
+        first, second = numbers[square], numbers[other]
+        leaving[first].append((metres, first, second))
+        leaving[second].append((metres, second, first))
+    tree, reached, frontier = [], {0}, sorted(leaving[0])
+    while frontier:
+        metres, parent, child = heappop(frontier)
+        if child not in reached:
+            reached.add(child)
+            tree.append((parent, child, metres))
+            for link in leaving[child]:
+                if link[-1] not in reached:
+                    heappush(frontier, link)
+    return tree

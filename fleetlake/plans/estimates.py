@@ -62,14 +62,13 @@ def predict_outlet_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map layer of each route in each district, one point per row.
 
-    ``kind`` is ``terminal`` or ``waypoint`` for the points of the learned path, ``off_route`` for
-    a report ``off_route_m`` metres from it, and ``no_path`` for a report where its route is too
-    rare to have one.
+    ``kind`` is ``terminal`` or ``waypoint`` for the points of the learned path, and ``off_route``
+    for a report ``off_route_m`` metres from it. ``support`` counts the reports behind the path.
     """
     reports = route_shapes.located_reports(read_table(spark, data_dir, "vehicle_positions"))
     squares = materialize(route_shapes.occupied_squares(reports), "squares")
     shapes = materialize(route_shapes.fit(squares), "shapes")
-    place = (*route_shapes.LINE, "latitude", "longitude")
+    place = (*route_shapes.LINE, "latitude", "longitude", "support")
     path = shapes.select(
         F.when(F.col("is_terminal"), "terminal").otherwise("waypoint").alias("kind"),
         *place,
@@ -77,7 +76,7 @@ def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         "along_km",
     )
     strays = route_shapes.stray_reports(reports, squares, shapes).select(
-        F.when(F.col("off_route_m").isNull(), "no_path").otherwise("off_route").alias("kind"),
+        F.lit("off_route").alias("kind"),
         *place,
         *POSITION_KEY,
         "off_route_m",

@@ -18,8 +18,8 @@ from fleetlake.models import (
     route_shapes,
 )
 from fleetlake.plans import estimates
-from fleetlake.sources.tables import SCHEMAS, read_table
-from tests.helpers import assert_same_rows, at, positions, report, rows_of, table
+from fleetlake.sources.tables import SCHEMAS, read_table, table_path
+from tests.helpers import assert_same_rows, at, positions, report, rows_of, table, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +148,7 @@ def test_a_horseshoe_route_is_traced_and_strays_are_flagged(spark):
     squares = route_shapes.occupied_squares(reports)
     shapes = route_shapes.fit(squares)
 
-    path = shapes.toPandas().sort_values("point_index")
+    path = shapes.where("support > 1").toPandas().sort_values("point_index")
     north, east = path.latitude - 60.25, (path.longitude - 10.25) * east_scale
     assert np.hypot(north, east).values == pytest.approx(radius, abs=0.001)
     terminals = np.c_[north, east][path.is_terminal]
@@ -161,6 +161,38 @@ def test_a_horseshoe_route_is_traced_and_strays_are_flagged(spark):
     degrees = (0.008, math.dist((-0.02, 0.06), (0, radius)), radius)
     metres = [distance * route_shapes.METRES_PER_DEGREE for distance in degrees]
     assert rows_of(strays.select("vehicle_id", "off_route_m")) == [
-        (3, None),
-        *((2, pytest.approx(distance, abs=100)) for distance in metres),
+        (2, pytest.approx(distance, abs=100)) for distance in metres
     ]
+
+
+def test_every_route_of_every_district_gets_a_path_with_its_support(spark, tmp_path):
+    rows, corners = [], [(41.1, -87.4), (-33.9, 151.1), (0.1, 10.1)]
+    for lat, lon in corners:
+        rows += [report(1, "10:00", lat=lat + n / 1000, lon=lon + n / 500) for n in range(101)]
+        rows.append(report(2, "10:00", lat=lat + 0.1, lon=lon))
+        rows.append(report(3, "10:00", route="typo", lat=lat))
+    write_rows(table_path(tmp_path, "vehicle_positions"), rows, SCHEMAS["vehicle_positions"])
+    layer = estimates.infer_route_shapes(spark, str(tmp_path))
+    expected = [
+        row
+        for lat, lon in corners
+        for row in [
+            ("terminal", "7", lat, lon, 102),
+            ("terminal", "7", lat + 0.1, lon + 0.2, 102),
+            ("off_route", "7", lat + 0.1, lon, 102),
+            ("terminal", "typo", lat, -87.0, 1),
+        ]
+    ]
+    place = (F.round(name, 3) for name in ("latitude", "longitude"))
+    assert_same_rows(layer.select("kind", "route", *place, "support"), expected)
+
+
+def test_a_district_full_of_reports_needs_few_links_for_each_square(spark):
+    grid = spark.range(200 * 200).select(
+        F.lit("7").alias("route"),
+        (41.001 + F.floor(F.col("id") / 200) / 400).alias("latitude"),
+        (10.001 + F.col("id") % 200 / 400).alias("longitude"),
+    )
+    squares = route_shapes.occupied_squares(route_shapes.located_reports(grid))
+    assert route_shapes.candidate_links(squares).count() < 6 * 200 * 200
+    assert route_shapes.fit(squares).where("is_terminal AND support = 40000").count() == 2
