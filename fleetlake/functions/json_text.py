@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column, schema: StructType | MapType | str) -> Column:
@@ -14,24 +17,21 @@ def parse_object(text: Column, schema: StructType | MapType | str) -> Column:
 
     ``from_json`` alone cannot tell ``{}`` from a broken document, keeps the front part of a
     cut-off one and overlooks whatever follows the first value. So the text is parsed inside a
-    frame whose last field is only reached when the text is exactly one complete value.
+    frame that keeps its shape only when the text is exactly one complete value. A text cannot
+    imitate the frame, as it cannot know the name that opens and closes it.
     """
     fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    frame = (
-        StructType()
-        .add("values", ArrayType(fields))
-        .add("frame_closed", "boolean")
-        .add("unreadable", "string")
-    )
+    frame = StructType().add(_SEAL, MapType(StringType(), ArrayType(fields)))
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"frame_closed":true}')),
-        frame,
+        F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        frame.add("unreadable", "string"),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"},
     )
 
     def only_value(framed: Column) -> Column:
-        whole = framed["frame_closed"] & framed["unreadable"].isNull()
-        return F.when(whole & (F.size(framed["values"]) == 1), F.get(framed["values"], 0))
+        lists = framed[_SEAL]
+        intact = framed["unreadable"].isNull() & (F.size(lists) == 2) & lists[_SEAL].isNotNull()
+        return F.when(intact & (F.size(lists["values"]) == 1), F.get(lists["values"], 0))
 
     # The lambda binds the parsed frame once; naming it in three conditions would parse it thrice.
     return F.get(F.transform(F.array(parsed), only_value), 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from fleetlake.functions.json_text import STRICT_JSON, parse_object
 from fleetlake.functions.labels import is_blank
@@ -15,22 +15,27 @@ CORRUPT_LINE = "corrupt_line"
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, expected: StructType | str | None = None
+) -> DataFrame:
     """One row per non-blank line, with the fields and types inferred from all lines.
 
     A line that is not one well-formed JSON object keeps its text in ``corrupt_line`` and has
-    nulls elsewhere.
+    nulls elsewhere. With an ``expected`` schema the rows are made to ``conform`` to it. Fractions
+    are then converted from their text, so one among whole numbers does not round the others.
     """
     sampler = spark.read.options(**STRICT_JSON, columnNameOfCorruptRecord=CORRUPT_LINE)
     line = F.col("value")
     with session_settings(spark, EXACT_NAMES):
         inferred = StructType([f for f in sampler.json(path).schema if f.name != CORRUPT_LINE])
-        return (
+        record = parse_object(line, inferred if expected is None else _fractions_as_text(inferred))
+        rows = (
             spark.read.text(path)
             .where(~is_blank(line))
-            .select(line, parse_object(line, inferred).alias("record"))
+            .select(line, record.alias("record"))
             .select("record.*", F.when(F.col("record").isNull(), line).alias(CORRUPT_LINE))
         )
+    return rows if expected is None else conform(rows, expected)
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
@@ -45,6 +50,14 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
         return df.select(_conformed(F.struct("*"), df.schema, wanted).alias("row")).select("row.*")
 
 
+def _fractions_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _fractions_as_text(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_fractions_as_text(kind.elementType))
+    return StringType() if kind == DoubleType() else kind
+
+
 def _conformed(value: Column, found: DataType | None, wanted: DataType) -> Column:
     nested = (StructType, ArrayType)
     if isinstance(wanted, nested) and isinstance(found, StringType):
