@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.sales import with_filled_weight, with_numeric_weight
@@ -121,14 +121,19 @@ FROM outlet_sales
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that survive dropping empty rows, incomplete rows, and rows without a size."""
     sales = read_table(spark, data_dir, "outlet_sales")
-    survivors = {
-        "all": sales.dropna("all", subset=list(RETAIL_COLUMNS)),
-        "any": sales.dropna("any", subset=list(RETAIL_COLUMNS)),
-        "subset": sales.dropna(subset="outlet_size"),
-    }
-    return stack(survivors, "drop_rule").select(
-        "drop_rule", "line_id", "item_identifier", "outlet_size"
+    # Like dropna, this takes NaN for missing. Three calls of it would read the table three times.
+    present = (
+        F.col(name).isNotNull() & ~(F.isnan(name) if kind == "double" else F.lit(False))
+        for name, kind in sales.select(*RETAIL_COLUMNS).dtypes
     )
+    filled = sum(flag.cast("int") for flag in present)
+    rules = {
+        "all": filled > 0,
+        "any": filled == len(RETAIL_COLUMNS),
+        "subset": F.col("outlet_size").isNotNull(),
+    }
+    survivors = tag_rows(sales, rules, "drop_rule")
+    return survivors.select("drop_rule", "line_id", "item_identifier", "outlet_size")
 
 
 COMPLETE_ROWS_SQL = f"""
@@ -155,8 +160,12 @@ def fill_null_text(
 ) -> DataFrame:
     """The sales with missing text filled in: once in every text column, once in the size only."""
     sales = read_table(spark, data_dir, "outlet_sales")
-    filled = {"all": sales.fillna(placeholder), "subset": sales.fillna(placeholder, "outlet_size")}
-    return stack(filled, "fill_rule")
+
+    def version(rule: str) -> Column:
+        return F.struct(F.lit(rule).alias("fill_rule"), *sales.columns)
+
+    partly = sales.fillna(placeholder, "outlet_size").withColumn("partly", version("subset"))
+    return partly.fillna(placeholder).select(F.inline(F.array(version("all"), "partly")))
 
 
 FILLED_TEXT_SQL = """
