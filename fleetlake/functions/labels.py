@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,16 @@ def in_label_order(label: Column, labels: Sequence[str]) -> Column:
     return F.nullifzero(F.array_position(F.lit(list(labels)), label)).asc_nulls_last()
 
 
+def is_any_tuple(columns: Sequence[str], tuples: Iterable[Sequence]) -> Column:
+    """Whether the columns equal one of a few literal tuples; null equals nothing.
+
+    On partition columns it prunes, and unlike a chain of ORs it stays flat however many there are.
+    """
+    whole = [row for row in tuples if None not in row]
+    named = ([F.lit(v).alias(name) for name, v in zip(columns, row, strict=True)] for row in whole)
+    return F.struct(*columns).isin([F.struct(*values) for values in named])
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
     return ~text.rlike(r"\S")

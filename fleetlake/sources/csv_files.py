@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetlake.functions.labels import first_match, is_blank
 from fleetlake.functions.numbers import NUMBER, WHOLE_NUMBER, to_number
+from fleetlake.operators.joins import join_lookup
 from fleetlake.sources.parquet import empty_table
 
 # Quotes inside a field are doubled, and spaces belong to the field.
@@ -19,6 +19,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A comma and the field after it, in quotes or bare.
+FIELD = r',((?:"[^"]*+")++|[^,]*+)'
 PROFILE_SCHEMA = (
     "column_index int, column_name string, inferred_type string, non_null_values bigint"
 )
@@ -26,14 +28,20 @@ SPARK_TYPES = {"integer": "long", "double": "double", "string": "string"}
 
 
 def read_exports(
-    spark: SparkSession, path: str, header_start: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    header_start: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header and one record per line.
 
     Headers are the lines that begin with ``header_start``, wherever they stand, so exports may be
-    joined end to end or cut into parts. Fields bind to ``schema`` by position; without one, it is
-    inferred from all rows. Empty, missing and unfitting fields are null; extra ones are dropped.
+    joined end to end or cut into parts. By default it is the first line of the first file. Fields
+    bind to ``schema`` by position; without one, it is inferred from all rows. Empty, missing and
+    unfitting fields are null; extra ones are dropped.
     """
+    if header_start is None:
+        header_start = _first_line(spark.read.text(path), "")
     if schema is None:
         schema = StructType()
         for column in sorted(profile_exports(spark, path, header_start).collect()):
@@ -50,7 +58,7 @@ def profile_exports(spark: SparkSession, path: str, header_start: str) -> DataFr
     otherwise ``string``. Types and counts come from a single pass over all rows.
     """
     lines = spark.read.text(path)
-    names = _first_header(lines, header_start)
+    names = next(csv.reader([_first_line(lines, header_start)]))
     if not names:
         return empty_table(spark, PROFILE_SCHEMA)
     texts = _split(lines, header_start, len(names))
@@ -58,6 +66,55 @@ def profile_exports(spark: SparkSession, path: str, header_start: str) -> DataFr
     return texts.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
+def profile_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``profile_exports``, but for each ``file`` below ``path``, under its own first line.
+
+    Nothing is known beforehand, and a large file is read by many tasks. So one pass counts the
+    values of all lines alike, and what the header turns out to have added is taken off afterwards.
+    """
+    line, text = F.col("value"), F.col("text")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(~is_blank(line))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD))
+    cells = (
+        lines.select(F.col("_metadata.file_path").alias("file"), _place().alias("place"), line)
+        .select("file", "place", F.posexplode(fields).alias("column_index", "text"))
+        .withColumn("text", _unquoted(text))
+    )
+    patterns = {"values": "", "whole": WHOLE_NUMBER, "numbers": NUMBER}
+    counts = (F.count_if(text.rlike(pattern)).alias(kind) for kind, pattern in patterns.items())
+    first, name = F.min(F.struct("place", text)).alias("first"), F.col("first.text")
+    values, whole, numbers = (
+        F.col(kind) - F.zeroifnull(name.rlike(pattern).cast("int"))
+        for kind, pattern in patterns.items()
+    )
+    kinds = [(values == 0, "string"), (whole == values, "integer"), (numbers == values, "double")]
+    return (
+        cells.groupBy("file", "column_index")
+        .agg(first, *counts)
+        .withColumn("header_place", F.min("first.place").over(Window.partitionBy("file")))
+        .where(F.col("first.place") == F.col("header_place"))
+        .select(
+            "file",
+            "column_index",
+            name.alias("column_name"),
+            values.alias("non_null_values"),
+            first_match(kinds, default="string").alias("inferred_type"),
+        )
+    )
+
+
+def with_drift(profiles: DataFrame) -> DataFrame:
+    """Add the ``usual_type`` of each column's name, and whether this one has ``drifted`` from it.
+
+    Of types that are equally common, the first in the alphabet is the usual one.
+    """
+    commonest = F.min_by("inferred_type", F.struct(-F.col("count"), "inferred_type"))
+    votes = profiles.groupBy("column_name", "inferred_type").count()
+    usual = votes.groupBy("column_name").agg(commonest.alias("usual_type"))
+    compared = join_lookup(profiles, usual, ["column_name"], "inner")
+    return compared.withColumn("drifted", F.col("inferred_type") != F.col("usual_type"))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error", header: bool = False) -> None:
     """Write a CSV folder in mode ``overwrite``, ``append``, ``error`` or ``ignore``."""
     df.write.options(**DIALECT, emptyValue="").csv(path, mode=mode, header=header)
@@ -71,14 +128,22 @@ def read_csv(
     return reader.csv(path, header=header, multiLine=True, lineSep="\n")
 
 
-def _first_header(lines: DataFrame, header_start: str) -> Sequence[str]:
-    """The names in the header that comes first by file path, then by place in the file."""
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    headers = lines.where(F.col("value").startswith(header_start)).withColumn("place", place)
-    header = headers.agg(F.min_by("value", "place")).first()[0]
-    return next(csv.reader([header])) if header else []
+def _first_line(lines: DataFrame, start: str) -> str:
+    """The first non-blank line with that start, by file path and then by place; else empty."""
+    line = F.col("value")
+    candidates = lines.where(~is_blank(line) & line.startswith(start))
+    placed = candidates.withColumn("place", F.struct("_metadata.file_path", _place()))
+    return placed.agg(F.min_by(line, "place")).first()[0] or ""
+
+
+def _place() -> Column:
+    """A value that rises from line to line of a file."""
+    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def _split(lines: DataFrame, header_start: str, width: int) -> DataFrame:

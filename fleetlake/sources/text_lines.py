@@ -11,3 +11,9 @@ def write_lines(lines: DataFrame, path: str, text: str, order: str | None = None
     With ``order``, the files taken in order of their names hold the lines in that order.
     """
     (lines.orderBy(order) if order else lines).select(text).write.text(path)
+
+
+def write_files(lines: DataFrame, path: str, text: str, order: str, folder: str) -> None:
+    """Write one file for each value of ``folder``, in a folder of that name, in ``order``."""
+    arranged = lines.repartition(folder).sortWithinPartitions(folder, order).select(folder, text)
+    arranged.write.option("maxRecordsPerFile", 0).partitionBy(folder).text(path)
