@@ -18,12 +18,14 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.batches import map_texts, offsets, owners, per_worker
 from fleetlake.llm.bm25 import Bm25Index
 from fleetlake.llm.pieces import one_by_one
+from fleetlake.llm.rows import pack, unpack
+from fleetlake.workspace import materialize
 
 STRIDE = 32
 LEAKS_SCHEMA = (
@@ -77,29 +79,34 @@ def with_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. A null text on either side is empty, an
     empty question or answer has a null overlap, and repeated items count once. Every row of
     ``docs`` stays, repeated or not. An index is built from about ``index_bytes`` of items and is
-    broadcast; a larger benchmark is dealt into as many indexes as it needs.
+    broadcast; a larger benchmark is dealt into several indexes, and each takes a pass of its own.
     """
-    return docs.withColumn("leaks", _leaks(items, rules or LeakRules(), index_bytes))
+    return unpack(_search(docs, items, rules or LeakRules(), index_bytes), "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rules: LeakRules | None = None, index_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows, unchanged, in which ``with_leaks`` finds nothing."""
-    return docs.where(F.size(_leaks(items, rules or LeakRules(), index_bytes)) == 0)
+    searched = _search(docs, items, rules or LeakRules(), index_bytes)
+    return unpack(searched.where(F.size("leaks") == 0))
 
 
-def _leaks(items: DataFrame, rules: LeakRules, index_bytes: int) -> Column:
+def _search(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes: int) -> DataFrame:
     items = items.select(F.col("item_id").cast("long"), "question", "answer").fillna("")
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 0
     indexes = -(-size // index_bytes)
-    found = [F.array().cast(LEAKS_SCHEMA)]
+    rows = pack(docs, leaks=F.array().cast(LEAKS_SCHEMA))
     for number in range(indexes):
+        if number:
+            # Otherwise Spark would run the passes as one, with all indexes in memory together.
+            rows = materialize(rows, "leaks")
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
-        rows = [tuple(row) for row in share.distinct().collect()]
-        finder = per_worker(items.sparkSession, partial(LeakFinder, rows, rules))
-        found.append(map_texts("text", partial(_find, finder=finder), LEAKS_SCHEMA))
-    return F.sort_array(F.concat(*found), asc=False)
+        listed = [tuple(item) for item in share.distinct().collect()]
+        finder = per_worker(items.sparkSession, partial(LeakFinder, listed, rules))
+        found = map_texts("row.text", partial(_find, finder=finder), LEAKS_SCHEMA)
+        rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found), asc=False))
+    return rows
 
 
 def _find(texts: pa.Array, finder: Callable[[], LeakFinder]) -> pa.Array:
