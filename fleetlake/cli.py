@@ -17,20 +17,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import plans
-from fleetlake.jobs import end_to_end, ingest, landing, marts, retail, warehouse, weather
+from fleetlake.jobs import end_to_end, ingest, landing, marts, retail, upkeep, warehouse, weather
 from fleetlake.jobs.incremental import IncrementalMarts
 from fleetlake.operators.quality import ChecksFailed, raise_on_failure
-from fleetlake.session import build_session
-from fleetlake.sources.jdbc import Database
+from fleetlake.session import build_session, session_settings
+from fleetlake.sources.jdbc import CONNECTIONS, Database
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.paths import beside
 from fleetlake.sources.tables import SCHEMAS
-from fleetlake.streaming.counters import maintain_delay_windows, maintain_feed_health
-from fleetlake.streaming.ingest import maintain_lake, maintain_latest_state
-from fleetlake.streaming.runner import stream_snapshots, stream_table
+from fleetlake.streaming.counters import (
+    STATE_PARTITIONS,
+    maintain_delay_windows,
+    maintain_feed_health,
+)
+from fleetlake.streaming.ingest import maintain_lake, maintain_latest_state, stream_snapshots
+from fleetlake.streaming.runner import stream_table
 from fleetlake.streaming.sessions import maintain_sessions
 from fleetlake.streaming.transitions import maintain_transitions
 
 PASSWORD_VARIABLE = "FLEETLAKE_DB_PASSWORD"
+# Views over a database name this catalog. A session needs its settings to read them.
+DATABASE_CATALOG = "fleet_database"
 # Tables must outlive a command. Without a cluster's metastore, Spark keeps one in a local folder.
 LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
@@ -50,9 +57,9 @@ def land_weather(spark: SparkSession, polls: str, target: str) -> str:
     return f"landed {landing.land_weather(_read(spark, polls, 'weather_polls'), target)} slots"
 
 
-def merge_weather(spark: SparkSession, polls: str, target: str) -> None:
+def merge_weather(spark: SparkSession, polls: str, target: str, buckets: int | None = None) -> None:
     """Merge weather payloads into the stored hourly series."""
-    weather.merge_readings(_read(spark, polls, "weather_polls"), target)
+    weather.merge_readings(_read(spark, polls, "weather_polls"), target, buckets)
 
 
 def catch_up(
@@ -70,28 +77,49 @@ def catch_up(
     return _summary(ingest.ingest_slots(slots, raw, lake, progress, quarantine))
 
 
+def ingest_landed(
+    spark: SparkSession, raw: str, lake: str, progress: str, quarantine: str | None = None
+) -> str:
+    """Merge what land-vehicles has landed since the last run, without listing the store."""
+    return _summary(ingest.catch_up_on_landings(spark, raw, lake, progress, quarantine))
+
+
 def merge_rewritten(spark: SparkSession, inventory: str, raw: str, lake: str, progress: str) -> str:
     """Merge the snapshots that a bucket inventory shows to be newer than their markers."""
     slots = ingest.rewritten_slots(_read(spark, inventory, "bucket_objects"))
     return _summary(ingest.ingest_slots(slots, raw, lake, progress))
 
 
-def compact(spark: SparkSession, lake: str, day: str) -> None:
-    """Gather the small files of one day of the lake, given as an ISO date."""
-    Lake(spark, lake).compact(date.fromisoformat(day))
+def compact(
+    spark: SparkSession, lake: str, day: str | None = None, quarantine: str | None = None
+) -> str:
+    """Gather small files and set repeated keys aside, in the whole lake or on one ISO date."""
+    only = date.fromisoformat(day) if day else None
+    done = upkeep.compact(Lake(spark, lake), quarantine or beside(lake, "set_aside"), only)
+    return f"repaired {done.partitions} partitions and set {done.removed_rows} rows aside"
+
+
+def purge(spark: SparkSession, lake: str, columns: str, unwanted: str) -> str:
+    """Delete the lake's rows that match a row of a list in all of some comma-separated columns."""
+    done = upkeep.purge(Lake(spark, lake), spark.read.parquet(unwanted).select(columns.split(",")))
+    return f"deleted {done.removed_rows} rows from {done.partitions} partitions"
 
 
 def load_database(
-    spark: SparkSession, lake: str, url: str, table: str, user: str | None = None
+    spark: SparkSession,
+    lake: str,
+    url: str,
+    table: str,
+    user: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> None:
     """Append the whole lake to a JDBC table. The password comes from FLEETLAKE_DB_PASSWORD."""
-    database = Database(url, user, os.environ.get(PASSWORD_VARIABLE))
-    warehouse.append_lake(Lake(spark, lake), database, table)
+    warehouse.append_lake(Lake(spark, lake), _database(url, user, connections), table)
 
 
 def load_new(spark: SparkSession, lake: str, table: str) -> None:
-    """Add to a catalog table the lake's positions that it lacks."""
-    warehouse.add_missing_positions(Lake(spark, lake).read(), table)
+    """Add to a catalog table the positions that the lake has taken since the last load."""
+    warehouse.load_new_batches(Lake(spark, lake), table)
 
 
 def build_marts(spark: SparkSession, source_table: str, schema: str) -> None:
@@ -99,9 +127,28 @@ def build_marts(spark: SparkSession, source_table: str, schema: str) -> None:
     marts.build_marts(spark, source_table, schema)
 
 
-def refresh_marts(spark: SparkSession, positions: str, target: str) -> None:
+def build_marts_from_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: str,
+    user: str | None = None,
+    connections: int = CONNECTIONS,
+    split_on: str = "hour",
+    split_below: int = 24,
+) -> str:
+    """Build and check the marts over SCHEMA.TABLE of a JDBC database, read in parallel."""
+    database = _database(url, user, connections).split(split_on, range(split_below))
+    with session_settings(spark, database.catalog_settings(DATABASE_CATALOG)):
+        marts.build_marts(spark, f"{DATABASE_CATALOG}.{table}", schema)
+        return check_marts(spark, schema)
+
+
+def refresh_marts(
+    spark: SparkSession, positions: str, target: str, buckets: int | None = None
+) -> None:
     """Bring incrementally kept marts up to date with one load."""
-    IncrementalMarts(spark, target).apply(_read(spark, positions, "vehicle_positions"))
+    IncrementalMarts(spark, target, buckets).apply(_read(spark, positions, "vehicle_positions"))
 
 
 def check_marts(spark: SparkSession, schema: str) -> str:
@@ -126,44 +173,73 @@ def publish_retail(
 def stream_lake(
     spark: SparkSession, raw: str, lake: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Merge snapshot files into the lake as they appear."""
+    """Merge snapshot files into the lake as they are landed."""
     maintain_lake(stream_snapshots(spark, raw), lake, checkpoint, every)
 
 
 def stream_latest_state(
-    spark: SparkSession, polls: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    polls: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep every vehicle's newest position and state."""
-    maintain_latest_state(_stream(spark, polls, "feed_polls"), target, checkpoint, every)
+    stream = _stream(spark, polls, "feed_polls")
+    maintain_latest_state(stream, target, checkpoint, every, buckets)
 
 
 def stream_feed_health(
-    spark: SparkSession, polls: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    polls: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep hourly counts of failed, malformed, error-bearing and clean polls."""
-    maintain_feed_health(_stream(spark, polls, "feed_polls"), target, checkpoint, every)
+    stream = _stream(spark, polls, "feed_polls")
+    maintain_feed_health(stream, target, checkpoint, every, state_partitions)
 
 
 def stream_transitions(
-    spark: SparkSession, positions: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    positions: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep the changes of delay state."""
-    maintain_transitions(_stream(spark, positions, "vehicle_positions"), target, checkpoint, every)
+    stream = _stream(spark, positions, "vehicle_positions")
+    maintain_transitions(stream, target, checkpoint, every, buckets)
 
 
 def stream_delay_windows(
-    spark: SparkSession, positions: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    positions: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep each route's delayed share over sliding one-hour windows."""
     stream = _stream(spark, positions, "vehicle_positions")
-    maintain_delay_windows(stream, target, checkpoint, every)
+    maintain_delay_windows(stream, target, checkpoint, every, state_partitions)
 
 
 def stream_sessions(
-    spark: SparkSession, positions: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    positions: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep each vehicle's spells of service."""
-    maintain_sessions(_stream(spark, positions, "vehicle_positions"), target, checkpoint, every)
+    stream = _stream(spark, positions, "vehicle_positions")
+    maintain_sessions(stream, target, checkpoint, every, buckets)
 
 
 def query(spark: SparkSession, name: str, tables: str, target: str | None = None) -> None:
@@ -181,11 +257,14 @@ COMMANDS = (
     land_weather,
     merge_weather,
     catch_up,
+    ingest_landed,
     merge_rewritten,
     compact,
+    purge,
     load_database,
     load_new,
     build_marts,
+    build_marts_from_database,
     refresh_marts,
     check_marts,
     run_all,
@@ -217,7 +296,13 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             flag = "--" + option.name.replace("_", "-")
             choices = sorted(plans.by_name()) if (command, flag) == (query, "--name") else None
-            subcommand.add_argument(flag, required=option.default is option.empty, choices=choices)
+            subcommand.add_argument(
+                flag,
+                type=int if option.annotation.startswith("int") else str,
+                required=option.default is option.empty,
+                default=option.default,
+                choices=choices,
+            )
     return parser
 
 
@@ -241,6 +326,10 @@ def _summary(done: ingest.CatchUp) -> str:
     return f"merged {done.snapshots} snapshots with {done.new_positions} new positions"
 
 
+def _database(url: str, user: str | None, connections: int) -> Database:
+    return Database(url, user, os.environ.get(PASSWORD_VARIABLE), connections)
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

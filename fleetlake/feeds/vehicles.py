@@ -14,16 +14,9 @@ from fleetlake.functions.numbers import to_number
 from fleetlake.functions.times import calendar_parts, parse_compact_minute
 from fleetlake.sources.tables import POSITION_COLUMNS
 
-# The declared fields of a vehicle entry, with their JSON types.
-ENTRY_FIELDS = {
-    "vid": "string",
-    "rt": "string",
-    "des": "string",
-    "lat": "string",
-    "lon": "string",
-    "dly": "boolean",
-    "tmstmp": "string",
-}
+# The declared fields of a vehicle entry. All are read as text and converted entry by entry, so
+# that a value of another JSON type costs only itself.
+ENTRY_FIELDS = ("vid", "rt", "des", "lat", "lon", "dly", "tmstmp")
 
 MALFORMED_BODY = "malformed_body"
 BAD_VEHICLE_ID = "bad_vehicle_id"
@@ -32,7 +25,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 def parse_snapshot(body: Column) -> Column:
     """A snapshot under the declared schema; null if it is malformed or does not fit."""
-    entry = ", ".join(f"{name}: {kind}" for name, kind in ENTRY_FIELDS.items())
+    entry = ", ".join(f"{name}: string" for name in ENTRY_FIELDS)
     return parse_answer(body, f"vehicle: array<struct<{entry}>>")
 
 
@@ -70,7 +63,7 @@ def read_records(documents: DataFrame) -> DataFrame:
         entry["des"].alias("destination"),
         to_number(entry["lat"]).alias("latitude"),
         to_number(entry["lon"]).alias("longitude"),
-        entry["dly"].alias("is_delayed"),
+        entry["dly"].try_cast("boolean").alias("is_delayed"),
         parse_compact_minute(entry["tmstmp"]).alias("event_timestamp"),
     )
     return typed.withColumn(
@@ -86,10 +79,10 @@ def loadable(records: DataFrame, *extra: str) -> DataFrame:
     return records.where(F.col("reason").isNull()).select(*POSITION_COLUMNS, *extra)
 
 
-def rejected(records: DataFrame, source: str) -> DataFrame:
-    """The records that are not ``loadable``, each with its ``source`` column and the reason."""
+def rejected(records: DataFrame, *source: str) -> DataFrame:
+    """The records that are not ``loadable``, each with its ``source`` columns and the reason."""
     unfit = records.where(F.col("reason").isNotNull())
-    return unfit.select(source, "entry_index", "reason", "vid", "tmstmp")
+    return unfit.select(*source, "entry_index", "reason", "vid", "tmstmp")
 
 
 def flatten_positions(documents: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlake.jobs.ingest import PROGRESS_PREFIX, RAW_PREFIX, catch_up
+from fleetlake.jobs.ingest import PROGRESS_PREFIX, RAW_PREFIX, catch_up_on_landings
 from fleetlake.jobs.landing import land_snapshots
 from fleetlake.jobs.marts import build_marts, check_marts
-from fleetlake.jobs.warehouse import add_missing_positions
+from fleetlake.jobs.warehouse import load_new_batches
 from fleetlake.operators.quality import raise_on_failure
 from fleetlake.sources.catalog import ensure_schema
 from fleetlake.sources.lake import Lake
@@ -33,11 +33,11 @@ def stages(polls: DataFrame, store: str, schema: str) -> dict[str, Callable[[],
 
     def load() -> None:
         ensure_schema(spark, schema)
-        add_missing_positions(lake.read(missing_ok=True), source)
+        load_new_batches(lake, source, missing_ok=True)
 
     return {
         "land": lambda: land_snapshots(polls, raw),
-        "ingest": lambda: catch_up(spark, raw, lake.root, progress),
+        "ingest": lambda: catch_up_on_landings(spark, raw, lake.root, progress),
         "load": load,
         "build": lambda: build_marts(spark, source, schema),
         "check": lambda: raise_on_failure(check_marts(spark, schema)),

@@ -2,8 +2,8 @@
 
 The unit of work is a vehicle's day. A load can change the transitions of the days that it has rows
 for, and the first transition of the next day on which the vehicle reported; nothing else. Those
-days are computed again and replace what was stored. No step adds to a stored count, so a load may
-be applied twice or restarted after any step.
+days are computed again and replace what was stored, so a load may be applied twice or restarted
+after any step. All tables are split into buckets of vehicles, and a load opens only its own.
 """
 
 from __future__ import annotations
@@ -18,55 +18,73 @@ from fleetlake.analytics import delays
 from fleetlake.jobs.marts import stack_marts
 from fleetlake.operators.joins import with_keys
 from fleetlake.operators.tabular import stack
-from fleetlake.sources.parquet import PartitionedTable, day_of, hash_bucket, table_by_day
+from fleetlake.sources.parquet import PartitionedTable, day_of, key_bucket, read_from_first_days
 from fleetlake.workspace import cached
 
 VEHICLE_DAY = ("vehicle_id", "service_date")
 STATE_SCHEMA = "vehicle_id bigint, event_timestamp timestamp_ntz, is_delayed boolean"
-TALLY_SCHEMA = "vehicle_id bigint, delay_duration_category string, recoveries bigint"
+STATE_TYPE = "struct<event_timestamp: timestamp_ntz, is_delayed: boolean>"
+DAY_SCHEMA = f"vehicle_id bigint, service_date date, carried_in {STATE_TYPE}, day_end {STATE_TYPE}"
+TALLY_SCHEMA = "vehicle_id bigint, period string, delay_duration_category string, recoveries bigint"
+TALLY_KEY = ("bucket", "period", "vehicle_id", "delay_duration_category")
 COUNTS_SCHEMA = "vehicle_id bigint, recovered_from_delay_count bigint"
 DURATIONS_SCHEMA = "delay_duration_category string, duration_category_count bigint"
 
+# Beside those of each day, the tallies have these periods, with sums over all time.
+VEHICLE_TOTAL = "vehicle_total"
+BUCKET_TOTAL = "bucket_total"
+TOTALS = (VEHICLE_TOTAL, BUCKET_TOTAL)
+
 
 class StateHistory:
-    """Every delay state reported so far, kept under ``root``.
+    """Every delay state reported so far, kept under ``root`` by ``bucket`` and day.
 
-    Beside the states lies the last state of each vehicle and day, which leads from one day to the
-    next without reading the days between. Both tables are only appended to and are read as sets,
-    so recording a load twice does no harm.
+    Beside the states lies a row for each vehicle and day, with the state that was carried into it
+    and the one at its end. Every vehicle also has the day after all others, that of reports
+    without a time. So whatever came before a load is found in the days from its own onwards.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._states = table_by_day(spark, f"{root}/states", STATE_SCHEMA, "event_timestamp")
-        self._day_ends = table_by_day(spark, f"{root}/day_ends", STATE_SCHEMA, "event_timestamp")
+    def __init__(self, spark: SparkSession, root: str, bucket: Column) -> None:
+        levels = {"bucket": bucket, "service_date": day_of("event_timestamp")}
+        self._states = PartitionedTable(spark, f"{root}/states", STATE_SCHEMA, levels)
+        self._days = PartitionedTable(spark, f"{root}/days", DAY_SCHEMA, levels)
 
     @contextmanager
     def add(self, positions: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Record a load. Yields the vehicle days that it affects, and all their transitions."""
-        self._states.append(delays.reported_states(positions))
-        with cached(self._affected_days(positions)) as days:
-            yield days.select(*VEHICLE_DAY), self._transitions_of(days)
-            self._day_ends.append(days.where("loaded").select("vehicle_id", "day_end.*"))
-
-    def _affected_days(self, positions: DataFrame) -> DataFrame:
-        """The days to compute again, each with the state ``carried_in`` from the day before."""
-        loaded = positions.select(*delays.STATE_COLUMNS)
-        stored = with_keys(self._day_ends.read(), loaded, ["vehicle_id"])
-        ends = (
-            stack({"new": loaded, "old": stored}, "load")
+        self._days.recover()
+        with cached(delays.reported_states(positions)) as loaded:
+            self._states.append_missing(loaded, delays.STATE_COLUMNS)
+            with cached(self._affected_days(loaded)) as days:
+                reported = days.dropna(subset="day_end")
+                yield reported.select(*VEHICLE_DAY), self._transitions_of(reported)
+                self._days.replace(days.select(*VEHICLE_DAY), days)
+
+    def _affected_days(self, loaded: DataFrame) -> DataFrame:
+        """The rows of the days to compute again, as they are after the load."""
+        stored = with_keys(read_from_first_days(self._days, loaded), loaded, ["vehicle_id"])
+        edges = F.inline(F.array_compact(F.array("carried_in", "day_end")))
+        kinds = {
+            "new": loaded,
+            "old": stored.select("vehicle_id", edges),
+            "closing": loaded.select("vehicle_id"),
+        }
+        kind, by_day = F.col("kind"), Window.partitionBy("vehicle_id").orderBy("service_date")
+        return (
+            stack(kinds, "kind")
             .groupBy("vehicle_id", day_of("event_timestamp").alias("service_date"))
-            .agg(_last_state().alias("day_end"), F.bool_or(F.col("load") == "new").alias("loaded"))
+            .agg(
+                _last_state(kind != "closing").alias("day_end"),
+                F.bool_or(kind == "new").alias("loaded"),
+            )
+            .withColumn("carried_in", F.lag("day_end").over(by_day))
+            .withColumn("affected", F.col("loaded") | F.lag("loaded").over(by_day))
+            .where("affected")
+            .select(*VEHICLE_DAY, "carried_in", "day_end")
         )
-        by_day = Window.partitionBy("vehicle_id").orderBy("service_date")
-        return ends.withColumns(
-            {
-                "carried_in": F.lag("day_end").over(by_day),
-                "affected": F.col("loaded") | F.lag("loaded").over(by_day),
-            }
-        ).where("affected")
 
     def _transitions_of(self, days: DataFrame) -> DataFrame:
-        stored = self._states.read_partitions(self._states.partitions_of(days))
+        stored = self._states.read_around(days).drop("bucket")
         carried_in = days.dropna(subset="carried_in").select(*VEHICLE_DAY, "carried_in.*")
         states = with_keys(stored, days, VEHICLE_DAY).unionByName(carried_in)
         within_day = Window.partitionBy(*VEHICLE_DAY).orderBy(
@@ -79,36 +97,61 @@ class StateHistory:
 class IncrementalMarts:
     """The two delay marts, stored under ``root`` with what it takes to refresh them.
 
-    ``buckets`` is the number of partitions of the counts mart and must stay the same for a root.
+    The tallies of a day and the totals that include them change in one write, so they always agree
+    and a repeated load finds no difference to add. ``buckets`` counts only for a new ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        bucket = key_bucket(spark, root, "vehicle_id", buckets)
         self._spark = spark
-        self._history = StateHistory(spark, f"{root}/history")
-        self._tallies = table_by_day(spark, f"{root}/tallies", f"{TALLY_SCHEMA}, day date", "day")
-        self._counts = PartitionedTable(
-            spark, f"{root}/counts", COUNTS_SCHEMA, "bucket", hash_bucket("vehicle_id", buckets)
-        )
+        self._history = StateHistory(spark, f"{root}/history", bucket)
+        levels = {"period": F.col("period"), "bucket": bucket}
+        self._tallies = PartitionedTable(spark, f"{root}/tallies", TALLY_SCHEMA, levels)
+        self._counts = PartitionedTable(spark, f"{root}/counts", COUNTS_SCHEMA, {"bucket": bucket})
         self._durations_path = f"{root}/durations"
 
     def apply(self, positions: DataFrame) -> None:
         """Take in a load, whose rows may repeat stored ones or fall before or between them."""
+        self._tallies.recover()
         with self._history.add(positions) as (days, transitions):
-            day = day_of("curr_timestamp").alias("day")
-            self._tallies.replace(days, delays.tally_recoveries(transitions, day))
-            tallies, vehicles = self._tallies.read(), days.select("vehicle_id")
-            recounted = delays.recoveries_per_vehicle(with_keys(tallies, vehicles, ["vehicle_id"]))
-            self._counts.replace(vehicles, recounted)
-        delays.duration_histogram(tallies).write.parquet(self._durations_path, mode="overwrite")
+            self._tally(days, transitions)
+            self._recount(days.select("vehicle_id"))
+        totals = self._tallies.read_folders([f"period={BUCKET_TOTAL}"]).where("recoveries > 0")
+        delays.duration_histogram(totals).write.parquet(self._durations_path, mode="overwrite")
 
     def read(self) -> DataFrame:
         """Both marts, stacked."""
         durations = self._spark.read.schema(DURATIONS_SCHEMA).parquet(self._durations_path)
         return stack_marts(self._counts.read(), durations)
 
+    def _tally(self, days: DataFrame, transitions: DataFrame) -> None:
+        """Tallies that fall to zero keep their row, so that no partition needs a second write."""
+        table, period, vehicle = self._tallies, F.col("period"), F.col("vehicle_id")
+        days = days.select(vehicle, F.col("service_date").cast("string").alias("period"))
+        old = with_keys(table.read_around(days), days, days.columns)
+        day = day_of("curr_timestamp").cast("string").alias("period")
+        differences = (
+            table.placed(delays.tally_recoveries(transitions, day))
+            .unionByName(old.withColumn("recoveries", -F.col("recoveries")))
+            .withColumn("period", F.explode(F.array(period, *map(F.lit, TOTALS))))
+            .withColumn("vehicle_id", F.when(period != BUCKET_TOTAL, vehicle))
+        )
+        with cached(_summed(differences).where("recoveries != 0")) as changes:
+            before = with_keys(table.read_around(changes), changes, TALLY_KEY)
+            table.replace(changes.select(*TALLY_KEY), _summed(before.unionByName(changes)))
+
+    def _recount(self, vehicles: DataFrame) -> None:
+        totals = self._tallies.read_around(vehicles.withColumn("period", F.lit(VEHICLE_TOTAL)))
+        own = with_keys(totals.where("recoveries > 0"), vehicles, ["vehicle_id"])
+        self._counts.replace(vehicles, delays.recoveries_per_vehicle(own))
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*TALLY_KEY).agg(F.sum("recoveries").alias("recoveries"))
+
 
-def _last_state() -> Column:
-    """Aggregate: the time and state that sort last within one day.
+def _last_state(counts: Column) -> Column:
+    """Aggregate: the time and state that sort last within one day, among the rows that count.
 
     It takes the last time of each of the three states. Unlike the greatest of a struct, those are
     numbers of fixed size, which Spark aggregates without sorting the rows.
@@ -116,7 +159,7 @@ def _last_state() -> Column:
     time, state = F.col("event_timestamp"), F.col("is_delayed")
     candidates = []
     for rank, value in enumerate((False, True, None)):
-        has_state = state.eqNullSafe(value)
+        has_state = counts & state.eqNullSafe(value)
         latest = F.struct(
             F.max(F.when(has_state, time)).alias("event_timestamp"),
             F.lit(rank).alias("rank"),

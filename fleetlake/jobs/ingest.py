@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds.vehicles import loadable, read_records, rejected
-from fleetlake.jobs.landing import SNAPSHOT_NAME
+from fleetlake.jobs.landing import SNAPSHOT_NAME, manifest_folder, stream_manifests
+from fleetlake.operators.joins import without_keys
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.objects import list_objects, spread_keys, with_object_text, write_objects
-from fleetlake.sources.parquet import append_missing
+from fleetlake.sources.parquet import PartitionedTable, day_of
+from fleetlake.sources.paths import beside, find
+from fleetlake.sources.tables import POSITION_KEY
+from fleetlake.streaming.runner import run_batches
 from fleetlake.workspace import cached, materialize
 
 # Where snapshots and their markers lie within a bucket, and how their keys end.
@@ -46,43 +50,79 @@ def catch_up(
     return ingest_slots(pending, raw, lake, progress, quarantine)
 
 
+def catch_up_on_landings(
+    spark: SparkSession, raw: str, lake: str, progress: str, quarantine: str | None = None
+) -> CatchUp:
+    """Like ``catch_up``, for the slots that landing runs have announced since the last call.
+
+    It lists neither snapshots nor markers, so it costs the same however long the history is, and it
+    also takes a slot that a rerun has landed again. Its place in the manifests is kept beside
+    ``progress``. Snapshots that were put there by other means need ``catch_up``.
+    """
+    batches = []
+
+    def ingest(manifests: DataFrame, _: int) -> None:
+        slots = _slots(manifests, "", SNAPSHOT_SUFFIX).distinct()
+        batches.append(ingest_slots(slots, raw, lake, progress, quarantine))
+
+    if find(spark, manifest_folder(raw)):
+        run_batches(stream_manifests(spark, raw), ingest, beside(progress, "landings"))
+    return CatchUp(sum(one.snapshots for one in batches), sum(one.new_positions for one in batches))
+
+
 def ingest_slots(
     slots: DataFrame, raw: str, lake: str, progress: str, quarantine: str | None = None
 ) -> CatchUp:
-    """Merge the snapshot of each distinct ``slot``, marked or not, then write its marker anew."""
+    """Merge the snapshot of each distinct ``slot``, marked or not, then write its marker anew.
+
+    A snapshot that is not there fails the run before any marker is written.
+    """
+    target = Lake(slots.sparkSession, lake)
+    target.recover()
     # The backlog is fixed here, so that a snapshot which lands meanwhile is not marked unread.
     backlog = materialize(slots.select("slot"), "backlog")
     if backlog.isEmpty():
         return CatchUp(snapshots=0, new_positions=0)
 
     def keys(suffix: str) -> DataFrame:
-        return spread_keys(backlog.select(F.concat("slot", F.lit(suffix)).alias("key")))
+        return backlog.select(F.concat("slot", F.lit(suffix)).alias("key"))
 
-    documents = with_object_text(keys(SNAPSHOT_SUFFIX), raw, body=F.col("key"))
-    new_positions = ingest_documents(
-        documents.withColumnRenamed("key", "source"),
-        Lake(slots.sparkSession, lake),
-        quarantine or default_quarantine(lake),
-    )
-    marked = write_objects(keys(MARKER_SUFFIX).withColumn("body", F.lit("")), progress)
-    return CatchUp(snapshots=marked, new_positions=new_positions)
+    documents = fetch_snapshots(keys(SNAPSHOT_SUFFIX), raw)
+    new_positions = ingest_documents(documents, target, quarantine or default_quarantine(lake))
+    markers = spread_keys(keys(MARKER_SUFFIX)).withColumn("body", F.lit(""))
+    return CatchUp(snapshots=write_objects(markers, progress), new_positions=new_positions)
+
+
+def fetch_snapshots(keys: DataFrame, raw: str) -> DataFrame:
+    """The ``source`` and ``body`` of the snapshot at each ``key``. A missing one is an error."""
+    missing = F.raise_error(F.format_string("there is no snapshot %s in %s", "key", F.lit(raw)))
+    fetched = with_object_text(spread_keys(keys), raw, body=F.col("key"))
+    return fetched.select(F.col("key").alias("source"), F.coalesce("body", missing).alias("body"))
 
 
 def ingest_documents(documents: DataFrame, lake: Lake, quarantine: str) -> int:
     """Load snapshots, given as ``source`` and ``body``; return the number of new positions."""
+    folder = F.regexp_substr(F.col("source"), F.lit(r"year=\d{4}/month=\d\d/day=\d\d"))
+    run_day = F.try_to_date(folder, "'year='yyyy'/month='MM'/day='dd")
     with cached(read_records(documents.select("source", "body"))) as records:
-        quarantine_records(records, quarantine, "source")
+        quarantine_records(records.withColumn("run_day", run_day), quarantine, "source")
         return lake.merge(loadable(records))
 
 
 def quarantine_records(records: DataFrame, path: str, source: str) -> None:
-    """Add the records that cannot be loaded to the quarantine table, each only once."""
-    append_missing(rejected(records, source), path, [source, "entry_index"])
+    """Add the records that cannot be loaded to the quarantine table, each only once.
+
+    It is partitioned by their ``run_day``, so a batch is compared with only its own days.
+    """
+    rejects, levels = rejected(records, source, "run_day"), {"run_date": day_of("run_day")}
+    schema = rejects.schema.toNullable().toDDL()
+    table = PartitionedTable(records.sparkSession, path, schema, levels)
+    table.append_missing(rejects, [source, "entry_index"])
 
 
 def default_quarantine(lake: str) -> str:
     """The quarantine folder that belongs to a lake."""
-    return f"{lake.rstrip('/')}_quarantine"
+    return beside(lake, "quarantine")
 
 
 def read_raw_snapshots(spark: SparkSession, raw: str) -> DataFrame:
@@ -142,6 +182,32 @@ def rewritten_slots(inventory: DataFrame) -> DataFrame:
     return audit_markers(inventory).where(F.col("finding") == "rewritten").select("slot")
 
 
+def lost_positions(objects: DataFrame, stored: DataFrame) -> DataFrame:
+    """The vehicles and times that a marked snapshot holds and the ``stored`` positions lack.
+
+    ``objects`` is a bucket's inventory with each object's ``body``. No check on the warehouse can
+    see such rows, as they never arrived. One is ``recoverable`` if it is also in a snapshot that is
+    pending or was rewritten, so that a later ingest still brings it.
+    """
+    listing = objects.select(F.col("object_key").alias("key"), "object_key", "modified_at", "body")
+    markers = _slots(listing.select("key", "modified_at"), PROGRESS_PREFIX, MARKER_SUFFIX)
+    records = read_records(_slots(listing, RAW_PREFIX, SNAPSHOT_SUFFIX))
+    held = records.where(F.col("reason").isNull())
+    held = held.select(*POSITION_KEY, "slot", "object_key", "modified_at").distinct()
+    marked = F.col("marked_at").isNotNull()
+    return (
+        without_keys(held, stored, POSITION_KEY)
+        .join(markers.toDF("slot", "marked_at"), "slot", "left")
+        .groupBy(*POSITION_KEY)
+        .agg(
+            F.count_if(marked).alias("marked_snapshots"),
+            F.min(F.when(marked, F.col("object_key"))).alias("first_object_key"),
+            F.bool_or(~marked | (F.col("modified_at") > F.col("marked_at"))).alias("recoverable"),
+        )
+        .where(F.col("marked_snapshots") > 0)
+    )
+
+
 def _slots(listing: DataFrame, prefix: str, suffix: str) -> DataFrame:
     """The rows whose ``key`` has a ``slot`` between ``prefix`` and ``suffix``, with that for it."""
     key = F.col("key")

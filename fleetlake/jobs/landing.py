@@ -19,6 +19,8 @@ from fleetlake.functions.json_text import on_one_line
 from fleetlake.functions.times import day_folder, hour_folder
 from fleetlake.operators.dedup import keep_greatest
 from fleetlake.sources.objects import list_objects, spread_keys, with_object_text, write_objects
+from fleetlake.sources.paths import beside
+from fleetlake.streaming.runner import stream_table
 from fleetlake.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -78,8 +80,25 @@ def read_landed_weather(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def announce(keys: DataFrame, root: str) -> None:
+    """Tell the streams that follow ``root`` that an object has been written at each ``key``."""
+    keys.select("key").write.parquet(manifest_folder(root), mode="append")
+
+
+def stream_manifests(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """Each announced ``key``. A stream lists and remembers a file for each run, not each poll."""
+    return stream_table(spark, manifest_folder(root), "key string", files_per_batch)
+
+
+def manifest_folder(root: str) -> str:
+    """Where the manifests lie: the lists of the keys that each run landed below ``root``."""
+    return beside(root, "manifests")
+
+
 def _land(accepted: DataFrame, root: str, name: str, error: Column) -> int:
-    """Write each ``slot``'s newest ``body`` unless a newer one is stored.
+    """Write each ``slot``'s newest ``body`` unless that or a newer one is stored.
+
+    Receipts are written last, so a slot at which a run stopped is still due in the next.
 
     All other columns go on the receipt. An answer that reports an ``error`` is landed like any
     other, since it is the record of what the service said, and the errors are logged.
@@ -89,14 +108,15 @@ def _land(accepted: DataFrame, root: str, name: str, error: Column) -> int:
     compared = with_object_text(newest, root, stored=receipt_key)
     stored = F.from_json("stored", POLL_FIELDS, RECEIPT_FORMAT)
     receipt = F.struct(*(column for column in accepted.columns if column not in ("slot", "body")))
-    objects = F.array(
-        _object(F.concat("slot", F.lit(name)), on_one_line(F.col("body"))),
-        _object(receipt_key, F.to_json(receipt, RECEIPT_FORMAT)),
-    )
-    with cached(compared.where(stored.isNull() | (stored <= F.struct(*POLL_ORDER)))) as due:
-        write_objects(due.select(F.inline(objects)), root)
+    key = F.concat("slot", F.lit(name)).alias("key")
+    with cached(compared.where(stored.isNull() | (stored < F.struct(*POLL_ORDER)))) as due:
         errors = due.select(error.alias("error"))
         slots, failing, example = errors.agg(F.count("*"), F.count("error"), F.max("error")).first()
+        if slots:
+            write_objects(due.select(key, on_one_line(F.col("body")).alias("body")), root)
+            announce(due.select(key).hint("rebalance"), root)
+            receipts = due.select(receipt_key, F.to_json(receipt, RECEIPT_FORMAT))
+            write_objects(receipts.toDF("key", "body"), root)
     if failing:
         log.warning("%d of %d landed answers report an error, such as %r", failing, slots, example)
     return slots
@@ -105,7 +125,7 @@ def _land(accepted: DataFrame, root: str, name: str, error: Column) -> int:
 def _read_landed(spark: SparkSession, root: str, name: str, fields: str, depth: int) -> DataFrame:
     """Each slot's ``body``, receipt and ``folder``, which is the first ``depth`` levels of it."""
     key = F.col("key")
-    receipts = list_objects(spark, root, depth).where(key.endswith(f"/{RECEIPT_NAME}"))
+    receipts = list_objects(spark, root).where(key.endswith(f"/{RECEIPT_NAME}"))
     document_key = F.concat(F.substring_index(key, "/", depth + 1), F.lit(f"/{name}"))
     landed = with_object_text(spread_keys(receipts), root, receipt=key, body=document_key)
     return landed.select(
@@ -115,9 +135,5 @@ def _read_landed(spark: SparkSession, root: str, name: str, fields: str, depth:
     )
 
 
-def _object(key: Column, body: Column) -> Column:
-    return F.struct(key.alias("key"), body.alias("body"))
-
-
 def _service_error() -> Column:
     return F.get(F.transform(F.array(parse_answer(F.col("body"))), error_message), 0)

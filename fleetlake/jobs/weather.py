@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds.weather import NEWEST_READING, READING_KEY, READING_SCHEMA, newest_readings
-from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.parquet import PartitionedTable, key_bucket, read_stored
 
 
-def merge_readings(polls: DataFrame, path: str) -> None:
-    """Upsert the polls' readings by place and hour. The newest wins, in any order of merging."""
-    _series(polls.sparkSession, path).upsert(newest_readings(polls), READING_KEY, NEWEST_READING)
+def merge_readings(polls: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Upsert the polls' readings by place and hour. The newest wins, in any order of merging.
+
+    The series lies in ``buckets`` of places and in months, and only those that change are written.
+    """
+    spark = polls.sparkSession
+    month = F.trunc(F.col("hour_utc").cast("date"), "month")
+    levels = {"bucket": key_bucket(spark, path, "place", buckets), "month": month}
+    series = PartitionedTable(spark, path, READING_SCHEMA, levels)
+    series.upsert(newest_readings(polls), READING_KEY, NEWEST_READING)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:
     """The stored temperature of each place and hour, with the poll that supplied it."""
-    return _series(spark, path).read().drop("run_ts", "position")
-
-
-def _series(spark: SparkSession, path: str) -> PartitionedTable:
-    month = F.trunc(F.col("hour_utc").cast("date"), "month")
-    return PartitionedTable(spark, path, READING_SCHEMA, "month", month)
+    return read_stored(spark, path, READING_SCHEMA).drop("run_ts", "position")

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.feeds import monitoring, vehicles
 from fleetlake.jobs import landing
 from fleetlake.jobs.ingest import quarantine_records
-from fleetlake.sources.tables import read_documents
-from fleetlake.workspace import new_folder
+from fleetlake.sources.parquet import read_stored
+from fleetlake.sources.tables import read_table
+from fleetlake.workspace import cached, new_folder
+
+REJECTED_SCHEMA = "poll_id bigint, entry_index int, reason string, vid string, tmstmp string"
 
 # Common table expressions shared by the statements on polls.
 ANSWERS_CTE = """
@@ -53,7 +56,7 @@ CALENDAR_COLUMNS = """
 def land_vehicle_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each feed's newest good answer of every hour, and return what was stored."""
     root = new_folder(spark, "raw")
-    landing.land_snapshots(read_documents(spark, data_dir, "feed_polls"), root)
+    landing.land_snapshots(read_table(spark, data_dir, "feed_polls"), root)
     return landing.read_landed_snapshots(spark, root)
 
 
@@ -69,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY feed_id, folder ORDER BY run_ts DESC, po
 
 def ingest_flatten_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle entry of every poll as a typed row."""
-    polls = read_documents(spark, data_dir, "feed_polls")
+    polls = read_table(spark, data_dir, "feed_polls")
     return vehicles.flatten_positions(polls.select("poll_id", "body"))
 
 
@@ -83,10 +86,11 @@ FROM entries
 
 def quarantine_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the documents and entries that cannot be loaded, and return that table."""
-    polls = read_documents(spark, data_dir, "feed_polls").select("poll_id", "body")
-    path = new_folder(spark, "quarantine")
-    quarantine_records(vehicles.read_records(polls), path, source="poll_id")
-    return spark.read.parquet(path)
+    polls, path = read_table(spark, data_dir, "feed_polls"), new_folder(spark, "quarantine")
+    documents = polls.select("poll_id", polls.run_ts.cast("date").alias("run_day"), "body")
+    with cached(vehicles.read_records(documents).dropna(subset="reason")) as records:
+        quarantine_records(records, path, source="poll_id")
+    return read_stored(spark, path, REJECTED_SCHEMA)
 
 
 REJECTED_RECORDS_SQL = f"""
@@ -102,7 +106,7 @@ SELECT poll_id, NULL, 'malformed_body', NULL, NULL FROM answers WHERE doc IS NUL
 
 def feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first error message of every answer that has an error list."""
-    return monitoring.reported_errors(read_documents(spark, data_dir, "feed_polls"))
+    return monitoring.reported_errors(read_table(spark, data_dir, "feed_polls"))
 
 
 FEED_ERRORS_SQL = f"""
@@ -114,7 +118,7 @@ FROM answers WHERE error_message IS NOT NULL
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a feed delivered nothing to land."""
-    return monitoring.coverage_gaps(read_documents(spark, data_dir, "feed_polls"))
+    return monitoring.coverage_gaps(read_table(spark, data_dir, "feed_polls"))
 
 
 COVERAGE_GAPS_SQL = f"""
@@ -138,7 +142,7 @@ FROM stretches GROUP BY feed_id, stretch
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed's reports trail their polls, which is how late the merge must reach."""
-    return monitoring.lateness(read_documents(spark, data_dir, "feed_polls"))
+    return monitoring.lateness(read_table(spark, data_dir, "feed_polls"))
 
 
 FEED_LATENESS_SQL = f"""
@@ -155,7 +159,7 @@ FROM timed GROUP BY feed_id
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that vehicle entries carry, and which of them the schema does not declare."""
-    return monitoring.field_drift(read_documents(spark, data_dir, "feed_polls"))
+    return monitoring.field_drift(read_table(spark, data_dir, "feed_polls"))
 
 
 FIELD_DRIFT_SQL = f"""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fleetlake.jobs import retail
 from fleetlake.sources import csv_files
 from fleetlake.sources.catalog import new_schema
-from fleetlake.sources.json_lines import CORRUPT_LINE, conform, read_json_lines
+from fleetlake.sources.json_lines import CORRUPT_LINE, read_json_lines
 from fleetlake.sources.tables import RETAIL_COLUMNS, RETAIL_SCHEMA, read_table
-from fleetlake.sources.text_lines import write_lines
-from fleetlake.workspace import new_folder
+from fleetlake.sources.text_lines import write_files, write_lines
+from fleetlake.workspace import materialize, new_folder
 
 ROSTER_SCHEMA = (
     "driver_id bigint, name struct<given: string, family: string>, hired string, rating double, "
@@ -27,7 +27,7 @@ split AS (
     SELECT [
         nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
         FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)
-    ] AS fields, line_id, starts_with(line_text, 'Item_Identifier,') AS is_header
+    ] AS fields, file_name, line_id, starts_with(line_text, 'Item_Identifier,') AS is_header
     FROM retail_csv_lines WHERE regexp_matches(line_text, '\S')
 ), records AS (FROM split WHERE NOT is_header)"""
 NAMED_FIELDS = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(RETAIL_COLUMNS, 1))
@@ -56,6 +56,42 @@ FROM named LEFT JOIN cells USING (place) GROUP BY place, column_name
 """
 
 
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CSV file's own columns and types, with those flagged that depart from the rest."""
+    # A hash is a folder name that every store takes, whatever a file is called.
+    lines = read_table(spark, data_dir, "retail_csv_lines").withColumn("id", F.md5("file_name"))
+    exports = new_folder(spark, "exports")
+    write_files(lines, exports, "line_text", order="line_id", folder="id")
+    profiles = materialize(csv_files.profile_files(spark, exports), "profiles")
+    flagged = csv_files.with_drift(profiles)
+    folder = F.regexp_extract("file", r"/id=(\w+)/[^/]*$", 1)
+    named = flagged.join(lines.select("id", "file_name").distinct(), folder == F.col("id"))
+    return named.select("file_name", *flagged.columns[1:])
+
+
+FILE_PROFILES_SQL = f"""
+WITH {EXPORT_FIELDS_CTE}, cells AS (
+    SELECT file_name, unnest(fields) AS field, generate_subscripts(fields, 1) - 1 AS place, opens
+    FROM (SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS opens FROM split)
+), profiles AS (
+    SELECT file_name, place::INT AS column_index, header.field AS column_name,
+           count(cell.field) AS non_null_values,
+           CASE WHEN non_null_values = 0 THEN 'string'
+                WHEN bool_and(regexp_full_match(cell.field, ' *[+-]?[0-9]+ *')) THEN 'integer'
+                WHEN count(try_cast(cell.field AS DOUBLE)) = non_null_values THEN 'double'
+                ELSE 'string' END AS inferred_type
+    FROM (FROM cells WHERE opens) AS header
+    LEFT JOIN (FROM cells WHERE NOT opens) AS cell USING (file_name, place)
+    GROUP BY file_name, place, header.field
+)
+SELECT * EXCLUDE (votes),
+       first(inferred_type) OVER (PARTITION BY column_name ORDER BY votes DESC, inferred_type)
+           AS usual_type,
+       inferred_type <> usual_type AS drifted
+FROM (SELECT *, count(*) OVER (PARTITION BY column_name, inferred_type) AS votes FROM profiles)
+"""
+
+
 def scan_csv_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the CSV exports under the declared retail schema."""
     exports = _restore_lines(spark, data_dir, "retail_csv_lines")
@@ -98,8 +134,8 @@ FROM (SELECT {NAMED_FIELDS} FROM records)
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff roster, a file of JSON lines, with broken lines kept as text."""
-    found = read_json_lines(spark, _restore_lines(spark, data_dir, "driver_lines"))
-    return conform(found, ROSTER_SCHEMA).select(
+    roster = _restore_lines(spark, data_dir, "driver_lines")
+    return read_json_lines(spark, roster, ROSTER_SCHEMA).select(
         "driver_id",
         F.col("name.given").alias("given_name"),
         F.col("name.family").alias("family_name"),

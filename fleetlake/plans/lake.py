@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.analytics.storage import usage_by_prefix
 from fleetlake.feeds import vehicles
-from fleetlake.jobs import ingest, warehouse
+from fleetlake.functions.times import calendar_parts
+from fleetlake.jobs import ingest, upkeep, warehouse
 from fleetlake.plans.feeds import ANSWERS_CTE, CALENDAR_COLUMNS, ENTRIES_CTE, FEED_ENTRIES_CTE
 from fleetlake.session import runs_in_one_process
-from fleetlake.sources.catalog import new_schema, replace_table
+from fleetlake.sources.catalog import new_schema
 from fleetlake.sources.jdbc import Database
 from fleetlake.sources.lake import Lake, one_per_key, touched_hours
 from fleetlake.sources.objects import spread_keys, write_objects
-from fleetlake.sources.tables import read_documents, read_table
+from fleetlake.sources.tables import read_table
 from fleetlake.workspace import new_folder, unique_name
 
 WAREHOUSE_URL_SETTING = "spark.fleetlake.warehouse.url"
@@ -77,6 +79,50 @@ FROM snapshots FULL JOIN markers USING (slot) WHERE (modified_at <= marked_at) I
 """
 
 
+def store_usage_by_prefix(
+    spark: SparkSession, data_dir: str, store_root: str = "s3a://example-bucket/fleet/"
+) -> DataFrame:
+    """The objects and bytes below every folder of the store."""
+    listing = read_table(spark, data_dir, "bucket_objects").select(
+        F.concat(F.lit(store_root), "object_key").alias("uri"),
+        F.octet_length("body").alias("size"),
+        "modified_at",
+    )
+    return usage_by_prefix(listing)
+
+
+STORE_USAGE_SQL = """
+SELECT 'example-bucket' AS bucket, key[:cut] AS prefix, count(*) AS objects,
+       count(*) FILTER (body = '') AS empty_objects, sum(strlen(body))::BIGINT AS total_bytes,
+       max(modified_at) AS last_modified_at
+FROM (
+    SELECT *, unnest(range(length(key) + 1)) AS cut
+    FROM (SELECT *, 'fleet/' || object_key AS key FROM bucket_objects)
+)
+WHERE cut = 0 OR key[cut] = '/' GROUP BY prefix
+"""
+
+
+def find_lost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that never reached the lake although their snapshot is marked as done."""
+    objects = read_table(spark, data_dir, "bucket_objects")
+    return ingest.lost_positions(objects, read_table(spark, data_dir, "lake_positions"))
+
+
+LOST_POSITIONS_SQL = f"""
+WITH {SNAPSHOTS_CTE}, polls AS (
+    SELECT snapshots.*, marker.modified_at AS marked_at
+    FROM snapshots LEFT JOIN bucket_objects AS marker ON marker.object_key = marker_key
+), {ANSWERS_CTE}, {ENTRIES_CTE}
+SELECT vehicle_id, event_timestamp,
+       count(DISTINCT object_key) FILTER (marked_at IS NOT NULL) AS marked_snapshots,
+       min(object_key) FILTER (marked_at IS NOT NULL) AS first_object_key,
+       bool_or((modified_at <= marked_at) IS NOT TRUE) AS recoverable
+FROM entries ANTI JOIN lake_positions USING (vehicle_id, event_timestamp)
+WHERE {HAS_KEY} GROUP BY vehicle_id, event_timestamp HAVING marked_snapshots > 0
+"""
+
+
 def snapshot_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle entries per route over all snapshot files of the raw store."""
     raw, _ = _restore_bucket(spark, data_dir)
@@ -169,6 +215,38 @@ WHERE date_trunc('hour', event_timestamp) IN (
 """
 
 
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a lake that was written by two appends; return it with the rows set aside."""
+    positions = read_table(spark, data_dir, "lake_positions")
+    lake, quarantine = Lake(spark, new_folder(spark, "lake")), new_folder(spark, "set_aside")
+    early = F.minute("event_timestamp") < 10
+    for part in (early, ~early):
+        lake.append(positions.where(part))
+    upkeep.compact(lake, quarantine)
+    set_aside = upkeep.set_aside_rows(spark, quarantine).read().drop("origin")
+    return lake.read().withColumn("outcome", F.lit("kept")).unionByName(set_aside)
+
+
+def purge_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake without the days on which a vehicle's receiver reported that it had no fix."""
+    lake = _restore_lake(spark, data_dir)
+    positions = read_table(spark, data_dir, "vehicle_positions")
+    faulty = positions.where((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    days = faulty.withColumns(calendar_parts(F.col("event_timestamp")))
+    upkeep.purge(lake, days.select("vehicle_id", "year", "month", "day"))
+    return lake.read()
+
+
+PURGED_LAKE_SQL = f"""
+SELECT {STORED_COLUMNS} FROM lake_positions AS stored
+WHERE NOT EXISTS (
+    FROM vehicle_positions AS faulty
+    WHERE faulty.latitude = 0 AND faulty.longitude = 0 AND faulty.vehicle_id = stored.vehicle_id
+      AND faulty.event_timestamp::DATE = stored.event_timestamp::DATE
+)
+"""
+
+
 def load_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lake to a new database table, and return that table as the database has it.
 
@@ -186,9 +264,9 @@ LOADED_LAKE_SQL = f"SELECT {STORED_COLUMNS} FROM lake_positions"
 def load_new_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after it has been given the lake's vehicles and times that it lacked."""
     table = f"{new_schema(spark, 'warehouse')}.vehicle_positions"
-    replace_table(read_table(spark, data_dir, "vehicle_positions"), table)
+    warehouse.append_positions(read_table(spark, data_dir, "vehicle_positions"), table)
     warehouse.add_missing_positions(read_table(spark, data_dir, "lake_positions"), table)
-    return spark.table(table)
+    return spark.table(table).drop(warehouse.DAY_COLUMN)
 
 
 COMPLETED_WAREHOUSE_SQL = f"""
@@ -229,7 +307,7 @@ def _new_lake(positions: DataFrame) -> Lake:
 
 
 def _polled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = read_documents(spark, data_dir, "feed_polls")
+    polls = read_table(spark, data_dir, "feed_polls")
     return vehicles.loadable(vehicles.read_records(polls.select("body")))
 
 

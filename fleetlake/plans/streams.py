@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.jobs.landing import POLL_ORDER
+from fleetlake.functions.times import hour_folder
+from fleetlake.jobs.landing import POLL_ORDER, announce
 from fleetlake.plans.delays import TRANSITIONS_CTE
 from fleetlake.plans.feeds import FEED_ANSWERS_CTE, FEED_ENTRIES_CTE
 from fleetlake.plans.lake import HAS_KEY
-from fleetlake.session import shuffle_partitions
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.objects import write_objects
-from fleetlake.sources.tables import SCHEMAS, read_table, table_path
+from fleetlake.sources.objects import spread_keys, write_objects
+from fleetlake.sources.tables import read_table
 from fleetlake.streaming import counters, ingest, sessions, transitions
-from fleetlake.streaming.runner import replay, stream_snapshots
+from fleetlake.streaming.runner import replay
 from fleetlake.workspace import new_folder
 
 BATCHES = 3
@@ -26,16 +25,13 @@ BATCHES = 3
 def stream_ingest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake that a stream builds from one snapshot file per poll."""
     root = new_folder(spark, "stream")
-    polls = (
-        read_table(spark, data_dir, "feed_polls")
-        .repartitionByRange(shuffle_partitions(spark), *POLL_ORDER)
-        .sortWithinPartitions(*POLL_ORDER)
-    )
-    files = polls.select(F.format_string("poll-%d.json", "poll_id").alias("key"), "body")
-    written = write_objects(files, f"{root}/raw")
-    if written:
-        snapshots = stream_snapshots(spark, f"{root}/raw", math.ceil(written / BATCHES), "*.json")
-        ingest.maintain_lake(snapshots, f"{root}/lake", f"{root}/checkpoint")
+    raw, polls = f"{root}/raw", read_table(spark, data_dir, "feed_polls")
+    key = F.format_string("%s/poll-%d.json", hour_folder(F.col("run_ts")), "poll_id")
+    files = polls.withColumn("key", key)
+    write_objects(spread_keys(files), raw)
+    announce(files.repartitionByRange(BATCHES, *POLL_ORDER), raw)
+    snapshots = ingest.stream_snapshots(spark, raw, manifests_per_batch=1)
+    ingest.maintain_lake(snapshots, f"{root}/lake", f"{root}/checkpoint")
     return Lake(spark, f"{root}/lake").read(missing_ok=True)
 
 
@@ -129,6 +125,6 @@ def _run(
 ) -> str:
     """Replay a table through a job until the backlog is done; return where the job stored."""
     root = new_folder(spark, "stream")
-    stream = replay(spark, table_path(data_dir, table), SCHEMAS[table], BATCHES)
+    stream = replay(read_table(spark, data_dir, table), BATCHES)
     job(stream, f"{root}/output", f"{root}/checkpoint")
     return f"{root}/output"

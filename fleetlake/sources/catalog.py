@@ -29,17 +29,30 @@ def new_schema(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+def ensure_table(
+    spark: SparkSession, name: str, schema: StructType, partition_by: str | None = None
+) -> DataFrame:
     """The table of that name, which is created as an empty Parquet table if it is absent.
 
     ``saveAsTable`` writes the files first, and a stop at that point leaves a folder which blocks
     the table's name for every later run.
     """
     columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING parquet")
+    layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING parquet {layout}")
     return spark.table(name)
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that the catalog keeps with a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect())
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: int) -> None:
+    """Keep a number with a table, under a dotted ``key``."""
+    spark.sql(f"ALTER TABLE {quoted(name)} SET TBLPROPERTIES ({quoted(key)} = {value:d})")
+
+
 def replace_table(df: DataFrame, name: str) -> None:
     """Store ``df`` as a managed Parquet table, in place of any table of that name."""
     if ensure_table(df.sparkSession, name, df.schema).dtypes == df.dtypes:

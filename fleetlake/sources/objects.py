@@ -12,6 +12,7 @@ import posixpath
 import re
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -29,37 +30,48 @@ from fleetlake.session import shuffle_partitions
 # Tasks receive the functions of this module with the job and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FOLDERS_PER_TASK = 4
 REQUESTS_IN_FLIGHT = 16
 OBJECTS_PER_BATCH = 64
 KEYS_PER_BATCH = 10_000
 STORES_WITH_ATOMIC_PUT = {"s3", "gcs"}
 
 
-def list_objects(spark: SparkSession, root: str, split_depth: int = 4) -> DataFrame:
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The ``key`` of every object below ``root``, relative to it. A missing root is empty.
 
-    The folders ``split_depth`` levels down, by default the hours of a ``year/month/day/hour``
-    layout, are dealt out over the cluster and listed in parallel.
+    One task opens folders, breadth first, only until it knows a few for every task. Those are dealt
+    out over the cluster and listed in parallel, however deep the layout is.
     """
-    uri = _qualified(spark, root)
-
-    def walk(depth: int | None) -> Callable:
+    uri, enough = _qualified(spark, root), FOLDERS_PER_TASK * shuffle_partitions(spark)
+
+    def top_levels(store: _Store, start: str) -> Iterator[str]:
+        folders = deque([start])
+        while 0 < len(folders) < enough:
+            for key in store.keys(folders.popleft(), recursive=False):
+                if _is_folder(key):
+                    folders.append(key)
+                else:
+                    yield key
+        yield from folders
+
+    def walk(inside: Callable[[_Store, str], Iterator[str]]) -> Callable:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store = _Store(uri)
             for batch in batches:
                 keys = batch["key"].to_pylist()
                 yield from _key_batches(key for key in keys if not _is_folder(key))
                 for folder in filter(_is_folder, keys):
-                    yield from _key_batches(store.keys(folder, depth))
+                    yield from _key_batches(inside(store, folder))
 
         return expand
 
     return (
         spark.range(1, numPartitions=1)
         .select(F.lit("").alias("key"))
-        .mapInArrow(walk(split_depth), "key string")
+        .mapInArrow(walk(top_levels), "key string")
         .transform(spread_keys)
-        .mapInArrow(walk(None), "key string")
+        .mapInArrow(walk(_Store.keys), "key string")
     )
 
 
@@ -119,17 +131,15 @@ class _Store:
             self.files, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         self.root = root.rstrip("/")
 
-    def keys(self, folder: str, depth: int | None) -> Iterator[str]:
-        """The keys below ``folder``. Folders ``depth`` levels down are named, not entered."""
+    def keys(self, folder: str, recursive: bool = True) -> Iterator[str]:
+        """The keys below ``folder``. Unless ``recursive``, its folders are named, not entered."""
         path = self._path(folder[:-1]) if folder else self.root
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=depth is None)
+        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
         for entry in self.files.get_file_info(selector):
             if entry.is_file:
                 yield self._key(entry.path)
-            elif depth == 1:
+            elif not recursive:
                 yield self._key(entry.path) + "/"
-            elif depth is not None:
-                yield from self.keys(self._key(entry.path) + "/", depth - 1)
 
     def get(self, key: str) -> bytes | None:
         try:

@@ -1,31 +1,29 @@
 """Parquet folders that are changed in place.
 
-They stay plain Parquet, readable by any engine. Tasks write to a staging area and their files are
-swapped in at the end, so a lost executor changes nothing. The swap is not atomic: each folder must
-have one writer at a time, and a table's next write undoes a swap that was stopped halfway.
+They stay plain Parquet, readable by any engine. Each must have one writer at a time. A lost
+executor changes nothing, and ``swaps`` explains what happens when the writer itself stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.operators.dedup import keep_greatest
-from fleetlake.operators.joins import without_keys
-from fleetlake.session import session_settings
-from fleetlake.sources.safety import safety_copy, undo_stopped_rewrites
+from fleetlake.operators.joins import join_lookup, without_keys
+from fleetlake.sources.paths import find, touch
+from fleetlake.sources.swaps import finish_stopped_swaps, require_whole, write_partitions
 from fleetlake.workspace import cached
 
-# Opening a file costs the same however few rows it gets, so small writes should use all cores too.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+DEFAULT_BUCKETS = 8
+BUCKET_MARK = "_BUCKETS_"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -52,65 +50,52 @@ def read_folders(reader: DataFrameReader, root: str, folders: Collection[str]) -
     return read_if_present(reader.option("basePath", root), f"{root}/{{{','.join(folders)}}}")
 
 
-def write_partitions(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    sort_by: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> None:
-    """Replace the partitions that ``rows`` has rows for, or in mode ``append`` add to them.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
-    """
-    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
-        (
-            rows.hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(path, mode=mode, partitionBy=list(partition_by))
-        )
-
-
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose key the folder lacks, so that a repeated call adds nothing."""
-    stored = read_if_present(rows.sparkSession.read.schema(rows.schema), path)
-    missing = rows if stored is None else without_keys(rows, stored, keys)
-    missing.hint("rebalance").write.parquet(path, mode="append")
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a ``PartitionedTable``; none if it was never written."""
+    require_whole(spark, path)
+    stored = read_if_present(spark.read.schema(schema), path) or empty_table(spark, schema)
+    return stored.select(StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """A table whose updates rewrite only the partitions that they touch.
+    """A table whose updates read the partitions that they touch, and write those that change.
 
-    ``partition_of`` computes a row's partition, a non-null date or integer, and
-    ``partition_column`` is its name in the folder layout.
+    ``partitions`` computes, under the name of each folder level, a row's value for it: a date, an
+    integer or a plain word, never null. Rows that already have such a column keep it.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_column: str
-    partition_of: Column
+    partitions: Mapping[str, Column]
+
+    def read(self) -> DataFrame:
+        """All rows, under ``schema``."""
+        return read_stored(self.spark, self.path, self.schema)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. A condition on the partition column skips the other partitions."""
-        stored = read_if_present(self._reader(), self.path) or self._nothing
-        return (stored if where is None else stored.where(where)).drop(self.partition_column)
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders, with their partition columns. No others are listed."""
+        return read_folders(self._reader(), self.path, folders) or self._nothing
 
-    def read_partitions(self, partitions: Collection) -> DataFrame:
-        """The rows of some partitions, with the partition column. No others are listed."""
-        return self._stored_in(partitions) or self._nothing
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """``read_folders`` for the partitions that ``rows`` fall into."""
+        return self.read_folders(self._folders_of(rows))
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that ``rows`` fall into: one value per folder, as in any listing."""
-        partitions = self._placed(rows).select(self.partition_column).distinct()
-        return {partition for (partition,) in partitions.collect()}
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition columns."""
+        levels = self.partitions.items()
+        return rows.withColumns({name: value for name, value in levels if name not in rows.columns})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at those stored."""
-        self._recover()
-        write_partitions(self._placed(rows), self.path, [self.partition_column], mode="append")
+    def recover(self) -> None:
+        """Finish a stopped write. Updates do so themselves; a writer that reads first calls it."""
+        finish_stopped_swaps(self.spark, self.path, list(self.partitions))
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
+        self.recover()
+        missing = without_keys(self.placed(rows), self.read_around(rows), keys)
+        write_partitions(missing, self.path, list(self.partitions), keys, mode="append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Keep for each key the row, stored or given, that is greatest in ``newest_by``.
@@ -118,65 +103,90 @@ class PartitionedTable:
         ``rows`` has each key once. The outcome depends neither on the order of calls nor on
         repeats of them.
         """
-        self._recover()
-        with cached(self._placed(rows)) as incoming:
-            stored = self._stored_in(self.partitions_of(incoming))
-            if stored is None:
+        self.recover()
+        others = (name for name in rows.columns if name not in {*keys, *newest_by})
+        key, rank = F.struct(*keys), F.struct(*newest_by, *others)
+        with cached(self.placed(rows)) as incoming:
+            stored = self.read_around(incoming)
+            if stored is self._nothing:
                 self._overwrite(incoming, keys)
                 return
-            with safety_copy(stored, self.path) as copy:
-                self._overwrite(keep_greatest(copy.unionByName(incoming), keys, newest_by), keys)
+            rivals = stored.select(key.alias("_key"), rank.alias("_rank"))
+            beaten = (key == F.col("_key")) & (rank <= F.col("_rank"))
+            with cached(incoming.join(rivals, beaten, "left_anti")) as newer:
+                if changed := self._folders_of(newer):
+                    kept = without_keys(stored.where(self._folder.isin(changed)), newer, keys)
+                    self._overwrite(kept.unionByName(newer), keys)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that agree with a row of ``scope``, and insert ``rows``.
 
         ``scope`` has some of the table's columns, enough to tell the partition, or the partition
-        column itself. As long as it covers ``rows``, a repeated call changes nothing.
+        columns themselves. It must cover ``rows``, so a repeated call changes nothing.
         """
-        self._recover()
-        scope, incoming = self._placed(scope), self._placed(rows)
-        touched = self.partitions_of(scope)
-        stored = self._stored_in(touched)
-        if stored is None:
-            self._overwrite(incoming, scope.columns)
+        self.recover()
+        scope = self.placed(scope)
+        stored = self.read_around(scope)
+        if stored is self._nothing:
+            self._overwrite(self.placed(rows), scope.columns)
             return
-        old_files = set(stored.inputFiles())
-        with safety_copy(stored, self.path) as copy:
-            kept = without_keys(copy, scope, scope.columns)
-            self._overwrite(kept.unionByName(incoming), scope.columns)
-        # An overwrite reaches only the partitions that it has rows for. One that still has its
-        # old files has therefore lost all its rows.
-        passed_over = old_files.intersection(self.read_partitions(touched).inputFiles())
-        for folder in {PurePosixPath(file).parent.name for file in passed_over}:
-            no_rows = empty_table(self.spark, self.schema)
+        with cached(self.placed(rows)) as incoming:
+            rows_left = self._changes(stored, scope, incoming)
+            if filled := [folder for folder, count in rows_left.items() if count]:
+                after = without_keys(stored, scope, scope.columns).unionByName(incoming)
+                self._overwrite(after.where(self._folder.isin(filled)), scope.columns)
+        # A dynamic overwrite reaches only the partitions that it has rows for.
+        for folder in rows_left.keys() - filled:
+            no_rows = self._nothing.drop(*self.partitions)
             no_rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
+    def _changes(self, stored: DataFrame, scope: DataFrame, incoming: DataFrame) -> dict[str, int]:
+        """The folders in which a replacement would change a row, and their rows after it."""
+        leaving = scope.distinct().withColumn("_step", F.lit(-1))
+        steps = join_lookup(stored, leaving, scope.columns, "left")
+        steps, step = steps.unionByName(incoming.withColumn("_step", F.lit(1))), F.col("_step")
+        moving_row = F.when(step.isNotNull(), F.struct(*stored.columns))
+        per_row = steps.groupBy(self._folder.alias("folder"), moving_row).agg(
+            F.sum(step).alias("net"), F.count_if(~step.eqNullSafe(-1)).alias("left")
+        )
+        left_if_changed = F.when(F.bool_or(F.col("net") != 0), F.sum("left")).alias("left")
+        return dict(per_row.groupBy("folder").agg(left_if_changed).dropna().collect())
+
     @cached_property
     def _nothing(self) -> DataFrame:
-        return self._placed(empty_table(self.spark, self.schema))
+        return self.placed(empty_table(self.spark, self.schema))
+
+    @cached_property
+    def _folder(self) -> Column:
+        """A placed row's folder. A filter on it prunes, as it reads no column of the files."""
+        levels = (F.concat_ws("=", F.lit(name), name) for name in self.partitions)
+        return F.concat_ws("/", *levels)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if self.partition_column in rows.columns:
-            return rows
-        return rows.withColumn(self.partition_column, self.partition_of)
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """One value for each folder, as in any listing."""
+        partitions = self.placed(rows).select(*self.partitions).distinct()
+        return [folder for (folder,) in partitions.select(self._folder).collect()]
 
     def _reader(self) -> DataFrameReader:
+        require_whole(self.spark, self.path)
         return self.spark.read.schema(self._nothing.schema)
 
-    def _stored_in(self, partitions: Collection) -> DataFrame | None:
-        folders = [f"{self.partition_column}={partition}" for partition in partitions]
-        return read_folders(self._reader(), self.path, folders)
-
-    def _recover(self) -> None:
-        undo_stopped_rewrites(self.spark, self.path, self._overwrite)
+    def _overwrite(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
+        write_partitions(rows, self.path, list(self.partitions), sort_by)
 
-    def _overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        write_partitions(rows, self.path, [self.partition_column], sort_by)
 
+def key_bucket(spark: SparkSession, path: str, key: str, buckets: int | None = None) -> Column:
+    """A folder level that lets an update of a few keys leave all other keys' files alone.
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition for tables without a time column. Keep ``buckets`` fixed for a table's life."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    The number of ``buckets`` is noted under ``path`` at first use and holds from then on.
+    """
+    noted = [int(mark.rpartition("_")[2]) for mark in find(spark, f"{path}/{BUCKET_MARK}*")]
+    if not noted:
+        noted = [buckets or DEFAULT_BUCKETS]
+        touch(spark, f"{path}/{BUCKET_MARK}{noted[0]}")
+    elif buckets not in (None, noted[0]):
+        raise ValueError(f"{path} was created with {noted[0]} buckets, not {buckets}")
+    return F.pmod(F.xxhash64(key), F.lit(noted[0])).cast("int")
 
 
 def day_of(time: str) -> Column:
@@ -184,6 +194,13 @@ def day_of(time: str) -> Column:
     return F.coalesce(F.col(time).cast("date"), F.lit(date.max))
 
 
-def table_by_day(spark: SparkSession, path: str, schema: str, time: str) -> PartitionedTable:
-    """A table partitioned by the ``service_date`` of its column ``time``."""
-    return PartitionedTable(spark, path, schema, "service_date", day_of(time))
+def read_from_first_days(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    """From a table by ``bucket`` and ``service_date``: each bucket from the first day of ``rows``.
+
+    A load thus reads as far back as it is late, however long the history is.
+    """
+    day = F.unix_date("service_date")
+    firsts = dict(table.placed(rows).groupBy("bucket").agg(F.min(day)).collect())
+    first_day = F.from_json(F.lit(json.dumps(firsts)), "map<string, int>")
+    stored = table.read_folders([f"bucket={bucket}" for bucket in firsts])
+    return stored.where(day >= first_day[F.col("bucket").cast("string")])

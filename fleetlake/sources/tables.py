@@ -48,14 +48,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows hold whole JSON documents, with work for every core.
-
-    Documents compress so well that a file too small to be split can hold minutes of parsing. Only
-    such an input is dealt out again, by the id in its first column; one that already fills the
-    cluster is not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows

@@ -6,18 +6,19 @@ closed, so that any late row still counts; the state grows with time and routes,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.analytics.punctuality import sliding_delay_rate
 from fleetlake.feeds.monitoring import hourly_health
-from fleetlake.sources.parquet import PartitionedTable, table_by_day
+from fleetlake.sources.parquet import PartitionedTable, day_of, read_stored
 from fleetlake.streaming.runner import run_batches
 
 # Tasks add up their own rows first, so the state sees only a few thousand counts a day. Each of
 # its partitions writes files on every batch, so it gets a few and not one per core.
-FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+STATE_PARTITIONS = 4
 
 HEALTH_SCHEMA = (
     "run_hour timestamp_ntz, failed_polls bigint, malformed_polls bigint, error_polls bigint, "
@@ -30,50 +31,46 @@ WINDOW_SCHEMA = (
 
 
 def maintain_feed_health(
-    polls: DataFrame, path: str, checkpoint: str, every: str | None = None
+    polls: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep hourly counts of failed, malformed, error-bearing and clean polls."""
-    _maintain(hourly_health(polls), ["run_hour"], _health_table, path, checkpoint, every)
+    store = partial(_store, path=path, schema=HEALTH_SCHEMA, keys=["run_hour"])
+    run_batches(hourly_health(polls), store, checkpoint, every, _state_in(state_partitions))
 
 
 def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
     """The stored hourly counts of polls."""
-    return _health_table(spark, path).read()
+    return read_stored(spark, path, HEALTH_SCHEMA)
 
 
 def maintain_delay_windows(
-    positions: DataFrame, path: str, checkpoint: str, every: str | None = None
+    positions: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep each route's delayed share over one-hour windows that start every quarter hour."""
-    keys = ["route", "window_start"]
-    _maintain(sliding_delay_rate(positions), keys, _window_table, path, checkpoint, every)
+    store = partial(_store, path=path, schema=WINDOW_SCHEMA, keys=["window_start", "route"])
+    windows = sliding_delay_rate(positions)
+    run_batches(windows, store, checkpoint, every, _state_in(state_partitions))
 
 
 def read_delay_windows(spark: SparkSession, path: str) -> DataFrame:
     """The stored windows."""
-    return _window_table(spark, path).read()
-
-
-def _maintain(
-    counts: DataFrame,
-    keys: Sequence[str],
-    open_table: Callable[[SparkSession, str], PartitionedTable],
-    path: str,
-    checkpoint: str,
-    every: str | None,
-) -> None:
-    """Store each batch's changed counts. Counts only rise, so the greater row is the newer one."""
-    values = [name for name in counts.columns if name not in keys]
-
-    def store(batch: DataFrame, _: int) -> None:
-        open_table(batch.sparkSession, path).upsert(batch, keys, newest_by=values)
-
-    run_batches(counts, store, checkpoint, every, FEW_STATE_PARTITIONS)
+    return read_stored(spark, path, WINDOW_SCHEMA)
 
 
-def _health_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return table_by_day(spark, path, HEALTH_SCHEMA, "run_hour")
+def _store(counts: DataFrame, _: int, path: str, schema: str, keys: Sequence[str]) -> None:
+    """Store changed counts by the day of their first key. They only rise, so greater is newer."""
+    table = PartitionedTable(counts.sparkSession, path, schema, {"service_date": day_of(keys[0])})
+    table.upsert(counts, keys, newest_by=[name for name in counts.columns if name not in keys])
 
 
-def _window_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return table_by_day(spark, path, WINDOW_SCHEMA, "window_start")
+def _state_in(partitions: int) -> dict[str, str]:
+    """It counts only for a new checkpoint, which keeps the number from then on."""
+    return {"spark.sql.shuffle.partitions": str(partitions)}

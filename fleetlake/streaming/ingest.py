@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds.vehicles import loadable, read_records
-from fleetlake.jobs.ingest import default_quarantine, ingest_documents
+from fleetlake.jobs.ingest import default_quarantine, fetch_snapshots, ingest_documents
+from fleetlake.jobs.landing import stream_manifests
 from fleetlake.operators.dedup import keep_greatest
-from fleetlake.session import session_settings, shuffle_partitions
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.parquet import PartitionedTable, hash_bucket
+from fleetlake.sources.parquet import PartitionedTable, key_bucket, read_stored
 from fleetlake.sources.tables import POSITION_SCHEMA
 from fleetlake.streaming.runner import run_batches
 
-VEHICLE_BUCKETS = 16
+LATEST_SCHEMA = f"{POSITION_SCHEMA}, poll_id bigint, entry_index int"
 NEWEST_ENTRY = ("event_timestamp", "poll_id", "entry_index")
 
 
+def stream_snapshots(spark: SparkSession, raw: str, manifests_per_batch: int = 100) -> DataFrame:
+    """The ``source`` key and ``body`` of each snapshot file that is landed below ``raw``.
+
+    It follows the landing runs' manifests. Tasks read files whole, so a document may span lines.
+    """
+    return fetch_snapshots(stream_manifests(spark, raw, manifests_per_batch), raw)
+
+
 def maintain_lake(
     snapshots: DataFrame,
     lake: str,
@@ -34,38 +42,31 @@ def maintain_lake(
     def merge(batch: DataFrame, _: int) -> None:
         ingest_documents(batch, Lake(batch.sparkSession, lake), rejects)
 
-    # A file source plans each batch in the session that defined it, not in the stream's own copy.
-    with session_settings(snapshots.sparkSession, _for_small_files(snapshots.sparkSession)):
-        run_batches(snapshots, merge, checkpoint, every)
+    run_batches(snapshots, merge, checkpoint, every)
 
 
 def maintain_latest_state(
-    polls: DataFrame, path: str, checkpoint: str, every: str | None = None
+    polls: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> None:
-    """Keep each vehicle's newest entry; ties go to the later poll, then the later entry."""
+    """Keep each vehicle's newest entry; ties go to the later poll, then the later entry.
+
+    The table lies in ``buckets`` of vehicles, and a batch writes only those with a newer entry.
+    """
     entries = loadable(read_records(polls.select("poll_id", "body")), "poll_id", "entry_index")
+    levels = {"bucket": key_bucket(polls.sparkSession, path, "vehicle_id", buckets)}
 
     def upsert(batch: DataFrame, _: int) -> None:
         newest = keep_greatest(batch, ["vehicle_id"], NEWEST_ENTRY)
-        _latest_state(batch.sparkSession, path).upsert(newest, ["vehicle_id"], NEWEST_ENTRY)
+        table = PartitionedTable(batch.sparkSession, path, LATEST_SCHEMA, levels)
+        table.upsert(newest, ["vehicle_id"], NEWEST_ENTRY)
 
     run_batches(entries, upsert, checkpoint, every)
 
 
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
     """Each vehicle's newest known position and state, with the poll that brought it."""
-    return _latest_state(spark, path).read().drop("entry_index")
-
-
-def _for_small_files(spark: SparkSession) -> dict[str, str]:
-    """Left alone, Spark starts a task per file to look up its size, and one per 32 to read them."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-
-
-def _latest_state(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = f"{POSITION_SCHEMA}, poll_id bigint, entry_index int"
-    bucket = hash_bucket("vehicle_id", VEHICLE_BUCKETS)
-    return PartitionedTable(spark, path, schema, "bucket", bucket)
+    return read_stored(spark, path, LATEST_SCHEMA).drop("entry_index")

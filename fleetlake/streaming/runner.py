@@ -6,11 +6,8 @@ import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from fleetlake.jobs.landing import SNAPSHOT_NAME
 from fleetlake.session import session_settings
 from fleetlake.workspace import new_folder
 
@@ -23,34 +20,22 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
+    # Left alone, Spark skips a file that is moved in with a date a week before the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    return reader.schema(schema).parquet(path)
 
 
-def stream_snapshots(
-    spark: SparkSession, raw: str, files_per_batch: int = 10_000, names: str = SNAPSHOT_NAME
-) -> DataFrame:
-    """The ``source`` path and ``body`` of each snapshot file that appears below ``raw``.
+def replay(table: DataFrame, batches: int) -> DataFrame:
+    """Stored rows as a stream of about ``batches`` batches, to try or backfill a streaming job.
 
-    Files are read whole, so a document may span lines and a malformed one stays one record.
+    Batches are made of whole files, so the rows are copied to the workspace in pieces. To take a
+    table's files as they lie, use ``stream_table``.
     """
-    reader = _file_stream(spark, files_per_batch)
-    files = reader.text(raw, wholetext=True, pathGlobFilter=names, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("body"))
-
-
-def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
-    """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
-
-    Batches are made of whole files. A table with too few is first copied to the workspace in
-    pieces; any other is read where it lies.
-    """
-    reader = spark.read.schema(schema)
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = reader.parquet(path)
-    return stream_table(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
+    spark = table.sparkSession
+    path = new_folder(spark, "replay")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return stream_table(spark, path, table.schema, max(1, math.ceil(files / batches)))
 
 
 def run_batches(
@@ -81,8 +66,3 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """Left alone, Spark skips a file that is moved in with a date a week before the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")

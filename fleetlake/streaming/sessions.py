@@ -1,8 +1,8 @@
 """Spells of service, kept right as reports arrive in any order.
 
 Without a watermark, Spark's session windows must hold every session in memory and emit all of them
-on each batch. Here sessions live in a table partitioned by the day they end, and a batch is merged
-with only the stored sessions that come near it.
+on each batch. Here sessions live in a table by bucket of vehicles and the day they end, and a
+batch is merged with only the stored sessions that come near it.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from fleetlake.analytics.delays import STATE_COLUMNS
 from fleetlake.analytics.service import SESSION_GAP, join_spans, service_spans
-from fleetlake.functions.times import day_number
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.tabular import stack
-from fleetlake.sources.parquet import PartitionedTable, table_by_day
-from fleetlake.sources.safety import was_written_whole
+from fleetlake.sources.parquet import (
+    PartitionedTable,
+    day_of,
+    key_bucket,
+    read_from_first_days,
+    read_stored,
+)
+from fleetlake.sources.paths import MARK_SUCCESS, was_written_whole
 from fleetlake.streaming.runner import run_batches
 from fleetlake.workspace import cached
 
@@ -27,7 +32,6 @@ SESSION_SCHEMA = (
     "delayed_reports bigint"
 )
 CHANGE_SCHEMA = f"change string, {SESSION_SCHEMA}, batch_id bigint"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def maintain_sessions(
@@ -35,26 +39,30 @@ def maintain_sessions(
     path: str,
     checkpoint: str,
     every: str | None = None,
+    buckets: int | None = None,
     max_gap: timedelta = SESSION_GAP,
 ) -> None:
     """Keep a table of sessions. A late report may extend one, or join two into one."""
+    bucket = key_bucket(positions.sparkSession, path, "vehicle_id", buckets)
+    levels = {"bucket": bucket, "service_date": day_of("ended_at")}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch, batch_id, path, f"{checkpoint}/changes", max_gap)
+        table = PartitionedTable(batch.sparkSession, path, SESSION_SCHEMA, levels)
+        add_batch(batch, batch_id, table, f"{checkpoint}/changes", max_gap)
 
     run_batches(positions.select(*STATE_COLUMNS), update, checkpoint, every)
 
 
 def add_batch(
-    batch: DataFrame, batch_id: int, path: str, journal: str, max_gap: timedelta = SESSION_GAP
+    batch: DataFrame, batch_id: int, table: PartitionedTable, journal: str, max_gap: timedelta
 ) -> None:
-    """Merge one batch of reports into the sessions at ``path``.
+    """Merge one batch of reports into a table of sessions.
 
     Merging adds to stored counts and must not happen twice. So its outcome is first written to
     ``journal``, and a repeat of the batch applies that outcome again without merging anew.
     """
     spark = batch.sparkSession
-    table = _table(spark, path)
+    table.recover()
     if not _is_journalled(spark, journal, batch_id):
         with cached(service_spans(batch, max_gap)) as arriving:
             changes = _changes(table, arriving, max_gap)
@@ -69,20 +77,19 @@ def add_batch(
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The stored sessions."""
-    return _table(spark, path).read()
+    return read_stored(spark, path, SESSION_SCHEMA)
 
 
 def _changes(table: PartitionedTable, arriving: DataFrame, max_gap: timedelta) -> DataFrame:
     """The stored sessions to delete, and the merged ones to insert in their place."""
     earliest = F.min("started_at") - F.lit(max_gap)
     latest = F.max("ended_at") + F.lit(max_gap)
-    first_day = arriving.agg(day_number(earliest)).first()[0]
-    recent = table.read(day_number(F.col("service_date")) >= first_day)
     reach = arriving.groupBy("vehicle_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    recent = read_from_first_days(table, reach.withColumnRenamed("earliest", "ended_at"))
     nearby = (
         join_lookup(recent, reach, ["vehicle_id"], "inner")
         .where((F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest")))
-        .drop("earliest", "latest")
+        .drop("earliest", "latest", *table.partitions)
     )
     merged = join_spans(nearby.unionByName(arriving), max_gap)
     return stack({"delete": nearby, "insert": merged}, "change")
@@ -93,7 +100,3 @@ def _is_journalled(spark: SparkSession, journal: str, batch_id: int) -> bool:
         return False
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(journal)
     return not changes.where(F.col("batch_id") == batch_id).isEmpty()
-
-
-def _table(spark: SparkSession, path: str) -> PartitionedTable:
-    return table_by_day(spark, path, SESSION_SCHEMA, "ended_at")

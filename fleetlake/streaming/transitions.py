@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.analytics.delays import STATE_COLUMNS, TRANSITION_SCHEMA
 from fleetlake.jobs.incremental import StateHistory
-from fleetlake.sources.parquet import PartitionedTable, table_by_day
+from fleetlake.sources.parquet import PartitionedTable, day_of, key_bucket, read_stored
 from fleetlake.sources.tables import POSITION_KEY
 from fleetlake.streaming.runner import run_batches
 
 
 def maintain_transitions(
-    positions: DataFrame, path: str, checkpoint: str, every: str | None = None
+    positions: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep a table of transitions, withdrawing those that a late report undoes or splits.
 
     A report may land anywhere in a vehicle's past, so the whole past must stay within reach. It is
-    kept as Parquet by day beside the checkpoint, where a batch reads only the days it affects; in
-    a state store it would be one ever-growing value per vehicle.
+    kept as Parquet beside the checkpoint, in ``buckets`` of vehicles and by day, and a batch reads
+    only what it affects. In a state store it would be one ever-growing value per vehicle.
     """
+    bucket = key_bucket(positions.sparkSession, path, "vehicle_id", buckets)
+    levels = {"bucket": bucket, "service_date": day_of("curr_timestamp")}
 
     def update(batch: DataFrame, _: int) -> None:
-        history = StateHistory(batch.sparkSession, f"{checkpoint}/history")
-        with history.add(batch) as (days, transitions):
-            _table(batch.sparkSession, path).replace(days, transitions)
+        spark = batch.sparkSession
+        with StateHistory(spark, f"{checkpoint}/history", bucket).add(batch) as (days, transitions):
+            PartitionedTable(spark, path, TRANSITION_SCHEMA, levels).replace(days, transitions)
 
     keyed = positions.select(*STATE_COLUMNS).dropna(subset=list(POSITION_KEY))
     run_batches(keyed, update, checkpoint, every)
@@ -32,8 +38,4 @@ def maintain_transitions(
 
 def read_transitions(spark: SparkSession, path: str) -> DataFrame:
     """The stored transitions."""
-    return _table(spark, path).read()
-
-
-def _table(spark: SparkSession, path: str) -> PartitionedTable:
-    return table_by_day(spark, path, TRANSITION_SCHEMA, "curr_timestamp")
+    return read_stored(spark, path, TRANSITION_SCHEMA)

@@ -1,6 +1,7 @@
 """Small inputs and comparisons that many tests share."""
 
 import json
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.feeds.envelope import ENVELOPE
+from fleetlake.session import session_settings
+from fleetlake.sources.swaps import STAGING, write_partitions
 from fleetlake.sources.tables import POSITION_SCHEMA, SCHEMAS, table_path
 
 
@@ -81,12 +84,25 @@ def data_files(folder):
 
 
 @contextmanager
-def stopped_while_swapping(module, folder):
-    """Stop the module's next partition write with the old files gone and no new ones moved in."""
-
-    def stop(*_):
-        for file in Path(folder).rglob("part-*"):
-            file.unlink()
+def stopped_while_swapping(module):
+    """Leave the module's next partition write as a process leaves it that dies in the swap.
+
+    The new partitions are staged, with one file for each row, and the old ones are gone. As in an
+    object store, one new file has been moved in ahead of the rest of its partition.
+    """
+
+    def stop(rows, path, *layout):
+        written = Path(f"{path}_written")
+        with session_settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            write_partitions(rows, str(written), *layout[:2], mode="append")
+        first, *_ = files = [file.relative_to(written) for file in written.rglob("part-*")]
+        job = re.search(r"part-\d+-([\w-]+)", first.name)[1]
+        staging = written.rename(Path(path, STAGING + job))
+        for file in files:
+            for old in Path(path, file.parent).glob("part-*"):
+                old.unlink()
+        Path(path, first.parent).mkdir(parents=True, exist_ok=True)
+        (staging / first).rename(Path(path, first))
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
@@ -94,6 +110,19 @@ def stopped_while_swapping(module, folder):
         yield
 
 
+@contextmanager
+def unreadable(files):
+    """Damage files on purpose for a while, so that any job that opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"made-up damage")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def rows_of(df):
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 

@@ -17,13 +17,15 @@ ROUTES = ["7", "7", "7", "7", "007", "9/S", "", None]
 HEADER = ",".join(name.title() for name in RETAIL_COLUMNS)
 
 
-def write_odd_tables(folder):
+def write_odd_tables(folder, nan_in_lake=True):
     rng = random.Random(7)
     unset_clock = (20, "7", "Depot", 41.005, -87.005, True, datetime(1, 1, 1, 12))
     stored = [unset_clock, *_positions(rng, 900)]
+    timed = [row for row in stored[:20] + _positions(rng, 60) if row[-1] is not None]
+    timed.append((21, "7", "Depot", NAN, 3.0, True, EVENING))
     tables = {
         "vehicle_positions": stored,
-        "lake_positions": [row for row in stored[:20] + _positions(rng, 60) if _fits_lake(row)],
+        "lake_positions": [row for row in timed if nan_in_lake or row[3] is not NAN],
         "feed_polls": _feed_polls(),
         "bucket_objects": _bucket_objects(),
         "route_polls": _route_polls(),
@@ -58,11 +60,6 @@ def _positions(rng, count):
     return rows
 
 
-def _fits_lake(row):
-    """The lake has no rows without a time, and the embedded database cannot hold NaN."""
-    return row[-1] is not None and row[3] is not NAN
-
-
 def _bodies():
     night = entry("5", "20260308 02:30", dly=True, rt="007", des='The "Old" Yard', hdg="90")
     return [

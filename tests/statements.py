@@ -27,12 +27,15 @@ STATEMENTS = {
     feeds.feed_field_drift: feeds.FIELD_DRIFT_SQL,
     lake.ingest_pending_files: lake.PENDING_FILES_SQL,
     lake.audit_progress_markers: lake.MARKER_AUDIT_SQL,
+    lake.store_usage_by_prefix: lake.STORE_USAGE_SQL,
+    lake.find_lost_positions: lake.LOST_POSITIONS_SQL,
     lake.snapshot_route_counts: lake.SNAPSHOT_ROUTE_COUNTS_SQL,
     lake.ingest_catch_up: lake.CAUGHT_UP_LAKE_SQL,
     lake.ingest_rewritten_snapshots: lake.REPAIRED_LAKE_SQL,
     lake.ingest_merge_partitions: lake.MERGED_LAKE_SQL,
     lake.sink_replace_partitions: lake.RESTATED_LAKE_SQL,
     lake.scan_touched_partitions: lake.TOUCHED_HOURS_SQL,
+    lake.purge_lake_rows: lake.PURGED_LAKE_SQL,
     lake.load_lake_to_warehouse: lake.LOADED_LAKE_SQL,
     lake.load_new_positions: lake.COMPLETED_WAREHOUSE_SQL,
     delays.delay_transitions: delays.DELAY_TRANSITIONS_SQL,
@@ -71,6 +74,7 @@ STATEMENTS = {
     streams.stream_delay_transitions: streams.KEYED_TRANSITIONS_SQL,
     streams.stream_service_sessions: streams.SERVICE_SESSIONS_SQL,
     files.scan_csv_inferred: files.EXPORT_PROFILE_SQL,
+    files.csv_schema_drift: files.FILE_PROFILES_SQL,
     files.scan_csv_declared: files.TYPED_EXPORTS_SQL,
     files.retail_prepare_and_publish: files.PUBLISHED_SALES_SQL,
     files.scan_json_lines: files.ROSTER_SQL,

@@ -10,7 +10,17 @@ from fleetlake.jobs.ingest import PROGRESS_PREFIX, RAW_PREFIX
 from fleetlake.sources.catalog import new_schema
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import POSITION_SCHEMA, SCHEMAS, table_path
-from tests.helpers import at, entry, poll, report, rows_of, snapshot, write_file, write_rows
+from tests.helpers import (
+    at,
+    entry,
+    poll,
+    positions,
+    report,
+    rows_of,
+    snapshot,
+    write_file,
+    write_rows,
+)
 
 
 def run(command, **options):
@@ -24,8 +34,11 @@ def test_commands_chain_from_polls_to_checked_marts(spark, tmp_path, capsys):
     raw, lake, schema = tmp_path / "raw", tmp_path / "lake", new_schema(spark, "test")
 
     assert run("land-vehicles", polls=tmp_path / "polls.parquet", raw=raw) == 0
-    assert run("catch-up", raw=raw, lake=lake, progress=tmp_path / "progress") == 0
+    assert run("ingest-landed", raw=raw, lake=lake, progress=tmp_path / "progress") == 0
     assert "merged 1 snapshots with 2 new positions" in capsys.readouterr().out
+    for command in ("ingest-landed", "catch-up"):
+        assert run(command, raw=raw, lake=lake, progress=tmp_path / "progress") == 0
+        assert "merged 0 snapshots" in capsys.readouterr().out
     assert run("load-new", lake=lake, table=f"{schema}.positions") == 0
     assert run("build-marts", source_table=f"{schema}.positions", schema=schema) == 0
     assert rows_of(spark.table(f"{schema}.delay_duration_histogram")) == [("Short", 1)]
@@ -36,6 +49,19 @@ def test_commands_chain_from_polls_to_checked_marts(spark, tmp_path, capsys):
     assert "not_null on staging.vehicle_id (1)" in capsys.readouterr().err
 
 
+def test_commands_chain_from_a_purged_lake_through_a_database_to_marts(spark, tmp_path):
+    lake, schema = Lake(spark, str(tmp_path / "lake")), new_schema(spark, "test")
+    rows = [report(n, *state) for n in (1, 2) for state in (("10:00", True), ("10:03", False))]
+    lake.merge(positions(spark, rows))
+    write_rows(tmp_path / "list", [(2, "ignored")], "vehicle_id long, route string")
+    url = f"jdbc:derby:memory:{schema};create=true"
+
+    assert run("purge", lake=lake.root, columns="vehicle_id", unwanted=tmp_path / "list") == 0
+    assert run("load-database", lake=lake.root, url=url, table="positions", connections=2) == 0
+    assert run("build-marts-from-database", url=url, table="APP.POSITIONS", schema=schema) == 0
+    assert rows_of(spark.table(f"{schema}.delay_recovery_counts")) == [(1, 1)]
+
+
 def test_only_options_without_a_default_are_required(capsys):
     with pytest.raises(SystemExit):
         run("catch-up", raw="raw")

@@ -1,5 +1,8 @@
 """Transitions, marts and their incremental upkeep, on histories worked out by hand."""
 
+import random
+import re
+
 import pytest
 
 from fleetlake.analytics import delays
@@ -8,9 +11,9 @@ from fleetlake.jobs.incremental import IncrementalMarts
 from fleetlake.session import session_settings
 from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.jdbc import Database
-from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.parquet import PartitionedTable, key_bucket
 from fleetlake.workspace import unique_name
-from tests.helpers import assert_same_rows, at, data_files, positions, report, rows_of
+from tests.helpers import assert_same_rows, at, data_files, positions, report, rows_of, unreadable
 
 HISTORIES = {
     1: [("10:00", False), ("10:10", True), ("10:20", True), ("10:24", False)],
@@ -91,7 +94,7 @@ def test_a_late_load_inserts_updates_and_deletes_mart_rows(spark, tmp_path, monk
     stored.apply(positions(spark, first))
     before = stacked({1: 1, 2: 1, 3: 1}, {"Short": 1, "Medium": 1, "Long": 1})
     assert_same_rows(stored.read(), before)
-    quiet_day = data_files(tmp_path / "tallies/service_date=2026-07-09")
+    quiet_day = data_files(tmp_path / "tallies/period=2026-07-09")
 
     # One row hides a recovery, one shortens a later day's, one gives the null vehicle its first.
     late = [report(1, "10:01", None), report(2, "04 23:50", True), report(None, "10:00", True)]
@@ -107,4 +110,34 @@ def test_a_late_load_inserts_updates_and_deletes_mart_rows(spark, tmp_path, monk
     for _ in range(2):
         stored.apply(positions(spark, late))
         assert_same_rows(stored.read(), after)
-    assert quiet_day and data_files(tmp_path / "tallies/service_date=2026-07-09") == quiet_day
+    assert quiet_day and data_files(tmp_path / "tallies/period=2026-07-09") == quiet_day
+
+
+def test_a_load_opens_neither_other_buckets_nor_earlier_days(spark, tmp_path):
+    stored = IncrementalMarts(spark, str(tmp_path), buckets=4)
+    states = [("10:00", True), ("10:02", False), ("02 23:58", True)]
+    stored.apply(positions(spark, [report(n, *state) for n in range(20) for state in states]))
+    own = spark.range(1).select(key_bucket(spark, str(tmp_path), "id")).first()[0]
+
+    def is_out_of_reach(path):
+        elsewhere = re.search(f"(?<!bucket_total)/bucket=(?!{own})", path)
+        return elsewhere or "2026-07-01" in path or "2026-07-02" in path
+
+    with unreadable(file for file in tmp_path.rglob("part-*") if is_out_of_reach(str(file))):
+        stored.apply(positions(spark, [report(0, "03 00:10", False)]))
+    expected = stacked(dict.fromkeys(range(20), 1) | {0: 2}, {"Short": 20, "Medium": 1})
+    assert_same_rows(stored.read(), expected)
+
+
+def test_loads_in_any_order_give_the_marts_of_a_full_build(spark, tmp_path):
+    rng, rows = random.Random(0), []
+    stored = IncrementalMarts(spark, str(tmp_path), buckets=2)
+    for days in ((2, 7), (9,), (4, None), (1, 7), (8,)):
+        times = [day and f"0{day} 10:{minute:02}" for day in days for minute in (0, 2, 30)]
+        choices = ([None, *range(14)], times, [True, True, False, False, None])
+        load = [report(*map(rng.choice, choices)) for _ in range(45)]
+        stored.apply(positions(spark, load))
+        rows += load
+    tallies = delays.tally_recoveries(delays.transitions(positions(spark, rows)))
+    built = marts.stack_marts(delays.recovery_counts(tallies), delays.duration_histogram(tallies))
+    assert_same_rows(stored.read(), built)

@@ -16,17 +16,26 @@ from tests.helpers import (
     answer,
     assert_same_rows,
     at,
+    data_files,
     entry,
     poll,
     polls,
+    positions,
+    report,
     snapshot,
+    stopped_while_swapping,
     table,
+    unreadable,
     write_file,
 )
 
 HOUR = "year=2026/month=07/day=01/hour=15"
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_a_rerun_replaces_only_its_own_slot_and_only_with_a_newer_answer(spark, tmp_path, caplog):
     root, old, new = str(tmp_path), snapshot(entry("1")), answer(error=[{"msg": "Closed"}])
     first = [poll(feed, old, "15:10", feed) for feed in (1, 2, 3)]
@@ -75,20 +84,82 @@ def test_weather_merges_to_the_same_series_in_any_order(spark, tmp_path):
         assert_same_rows(series.select(F.hour("hour_utc"), "temperature"), [(23, 12.0), (0, 11.0)])
 
 
-def test_a_document_with_other_types_is_quarantined_and_stops_nothing(spark):
-    bodies = [snapshot(entry(dly="yes")), answer(vehicle="none"), snapshot(entry(7, lat=1.5), None)]
+def test_a_poll_for_one_place_rewrites_only_its_bucket_and_only_if_it_is_news(spark, tmp_path):
+    def merge(poll_id, places, buckets=None):
+        body = json.dumps({"hourly": {"time": ["2026-07-01T00:00"], "temperature_2m": [poll_id]}})
+        rows = [(poll_id, place, at("09:00"), None, body) for place in places]
+        weather.merge_readings(table(spark, rows, SCHEMAS["weather_polls"]), str(tmp_path), buckets)
+        return data_files(tmp_path)
+
+    before = merge(5, "abcdefghijklmnop", buckets=3)
+    assert len(before) == 3 and merge(4, "abc") == merge(5, "abc") == before
+    assert len(merge(6, "a") - before) == 1
+    with pytest.raises(ValueError, match="created with 3 buckets"):
+        merge(7, "a", buckets=4)
+
+
+def test_a_value_of_another_type_costs_only_itself(spark):
+    flags = snapshot(entry(1, dly="true"), entry(2, dly={"x": 1}), entry(3, dly=True))
+    bodies = [flags, answer(vehicle="none"), snapshot(entry(7, lat=1.5), None)]
     records = read_records(polls(spark, [poll(*numbered) for numbered in enumerate(bodies)]))
     assert_same_rows(
-        records.select("poll_id", "vehicle_id", "latitude", "reason"),
+        records.select("poll_id", "vehicle_id", "latitude", "is_delayed", "reason"),
         [
-            (0, None, None, "malformed_body"),
-            (1, None, None, "malformed_body"),
-            (2, 7, 1.5, None),
-            (2, None, None, "bad_vehicle_id"),
+            (0, 1, 41.5, True, None),
+            (0, 2, 41.5, None, None),
+            (0, 3, 41.5, True, None),
+            (1, None, None, None, "malformed_body"),
+            (2, 7, 1.5, False, None),
+            (2, None, None, None, "bad_vehicle_id"),
         ],
     )
 
 
+def test_a_body_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    good = snapshot(entry())
+    tails = ['],"frame_closed":true} junk', '],"x":[1', "]}} junk", f'],"values":[{good}']
+    tails += ['],"x":[]},"y":{"z":[1', '],"x":[]}} junk', f",{good}"]
+    records = read_records(polls(spark, [poll(1, good + tail) for tail in tails]))
+    assert_same_rows(records.select("reason"), [("malformed_body",)] * len(tails))
+
+
+def test_landing_the_same_polls_again_writes_nothing(spark, tmp_path):
+    def written():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    log, root = polls(spark, [poll(1, snapshot(entry()))]), str(tmp_path / "raw")
+    assert landing.land_snapshots(log, root) == 1
+    before = written()
+    assert landing.land_snapshots(log, root) == 0
+    assert written() == before
+
+
+def test_a_stop_between_body_and_receipt_heals(spark, tmp_path, monkeypatch):
+    log, root = polls(spark, [poll(1, snapshot(entry()))]), str(tmp_path / "raw")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(landing, "announce", stop)
+        landing.land_snapshots(log, root)
+    assert landing.land_snapshots(log, root) == 1
+    assert landing.read_landed_snapshots(spark, root).count() == 1
+
+
+def test_a_snapshot_that_is_not_there_fails_the_run_and_gets_no_marker(spark, tmp_path):
+    write_file(tmp_path / "raw/here/vehicles.json", snapshot(entry()))
+    folders = [str(tmp_path / name) for name in ("raw", "lake", "progress")]
+    with pytest.raises(Exception, match="no snapshot gone/vehicles.json"):
+        ingest.ingest_slots(table(spark, [("here",), ("gone",)], "slot string"), *folders)
+    assert not (tmp_path / "progress").exists()
+
+
+def test_catching_up_without_a_backlog_still_finishes_a_stopped_write(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path / "lake")), [report(1, "10:00"), report(2, "10:00")]
+    lake.merge(positions(spark, rows[:1]))
+    with stopped_while_swapping(Lake.__module__):
+        lake.merge(positions(spark, rows))
+    ingest.catch_up(spark, str(tmp_path / "raw"), lake.root, str(tmp_path / "progress"))
+    assert lake.read().count() == 2
+
+
 def test_catching_up_survives_a_stop_before_the_markers(spark, tmp_path, monkeypatch):
     bodies = {
         "good": snapshot(entry("1"), entry("x"), entry("2", "soon")),
@@ -102,9 +173,6 @@ def test_catching_up_survives_a_stop_before_the_markers(spark, tmp_path, monkeyp
     write_file(tmp_path / "_progress" / HOUR / "done.done", "")
     folders = [str(tmp_path / name) for name in ("raw", "lake", "_progress")]
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingest, "write_objects", stop)
         ingest.catch_up(spark, *folders)
@@ -115,7 +183,9 @@ def test_catching_up_survives_a_stop_before_the_markers(spark, tmp_path, monkeyp
     stored = Lake(spark, folders[1]).read()
     assert_same_rows(stored.select("vehicle_id", "route", "hour"), [(1, "7", 10), (5, "7", 10)])
     assert_same_rows(
-        spark.read.parquet(ingest.default_quarantine(folders[1])).drop("vid", "tmstmp"),
+        spark.read.parquet(ingest.default_quarantine(folders[1]))
+        .where("run_date = '2026-07-01'")
+        .select("source", "entry_index", "reason"),
         [
             (f"{HOUR}/good/vehicles.json", 1, "bad_vehicle_id"),
             (f"{HOUR}/good/vehicles.json", 2, "bad_timestamp"),
@@ -157,3 +227,18 @@ def test_every_stage_of_the_whole_run_may_be_repeated(spark, tmp_path):
     end_to_end.run_all(log, str(tmp_path), schema)
     assert_same_rows(read_marts(spark, schema), expected)
     assert spark.table(f"{schema}.{end_to_end.SOURCE_TABLE}").count() == 2
+
+
+def test_a_later_run_opens_only_its_own_hour_of_the_lake_even_after_a_stop(spark, tmp_path):
+    first = poll(1, snapshot(entry("1", "20260701 10:58", dly=True)))
+    second = poll(2, snapshot(entry("1", "20260701 11:00")), "16:00")
+    store, schema = str(tmp_path), new_schema(spark, "test")
+    end_to_end.run_all(polls(spark, [first]), store, schema)
+
+    with unreadable((tmp_path / end_to_end.LAKE_PREFIX).rglob("part-*")):
+        stages = end_to_end.stages(polls(spark, [first, second]), store, schema)
+        for name in ("land", "ingest"):
+            stages[name]()
+        end_to_end.run_all(polls(spark, [first, second]), store, schema)
+    expected = [("counts", 1, None, 1), ("durations", None, "Short", 1)]
+    assert_same_rows(read_marts(spark, schema), expected)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake import workspace
+from fleetlake.analytics.storage import usage_by_prefix
 from fleetlake.jobs import retail
+from fleetlake.session import session_settings
 from fleetlake.sources import csv_files, objects
 from fleetlake.sources.catalog import new_schema, replace_table
 from fleetlake.sources.json_lines import conform, read_json_lines
 from fleetlake.sources.parquet import PartitionedTable
+from fleetlake.sources.swaps import IncompleteTable
 from tests.helpers import (
     assert_same_rows,
     data_files,
@@ -25,11 +28,12 @@ from tests.helpers import (
 
 def test_any_key_makes_the_round_trip_and_stays_below_the_root(spark, tmp_path):
     keys = ["top", "a/b/c/d/e/f.gz", "_hidden/.x", "../out", "a//b", "%/./%..", "sp ace%20*/ü\n"]
+    keys += [f"many/{folder}/deep/object" for folder in range(40)]
     rows = [(key, key * index) for index, key in enumerate(keys)]
     root = f"file://{tmp_path}/store/"
 
     assert objects.write_objects(table(spark, rows, "key string, body string"), root) == len(keys)
-    listed = objects.list_objects(spark, root, split_depth=2)
+    listed = objects.list_objects(spark, root)
     assert_same_rows(objects.with_object_text(listed, root, body=F.col("key")), rows)
     assert [path.name for path in tmp_path.iterdir()] == ["store"]
 
@@ -42,30 +46,33 @@ def test_a_missing_root_lists_nothing_and_a_missing_object_reads_as_null(spark,
 
 def test_replacing_rows_can_empty_a_partition_and_leaves_others_alone(spark, tmp_path):
     schema = "id int, note string"
-    stored = PartitionedTable(spark, str(tmp_path), schema, "tens", (F.col("id") / 10).cast("int"))
-    stored.append(table(spark, [(1, "a"), (2, "b"), (11, "c"), (21, "d"), (31, "e")], schema))
+    stored = PartitionedTable(spark, str(tmp_path), schema, {"tens": F.floor(F.col("id") / 10)})
+    rows = [(1, "a"), (2, "b"), (11, "c"), (21, "d"), (31, "e"), (32, "same")]
+    stored.append_missing(table(spark, rows, schema), ["id"])
     untouched = data_files(tmp_path / "tens=3")
 
-    scope = table(spark, [(1,), (11,), (21,), (41,)], "id int")
+    scope = table(spark, [(1,), (11,), (21,), (32,), (41,)], "id int")
     for _ in range(2):
-        stored.replace(scope, table(spark, [(21, "D"), (41, "F")], schema))
-        assert_same_rows(stored.read(), [(2, "b"), (21, "D"), (31, "e"), (41, "F")])
+        stored.replace(scope, table(spark, [(21, "D"), (32, "same"), (41, "F")], schema))
+        assert_same_rows(stored.read(), [(2, "b"), (21, "D"), (31, "e"), (32, "same"), (41, "F")])
     assert data_files(tmp_path / "tens=3") == untouched
 
 
-def test_a_stopped_swap_is_undone_once_and_never_again(spark, tmp_path):
+def test_a_stopped_swap_is_rolled_forward_once_and_never_again(spark, tmp_path):
     schema, path = "id int, version int", str(tmp_path / "table")
-    stored = PartitionedTable(spark, path, schema, "bucket", F.lit(0))
+    stored = PartitionedTable(spark, path, schema, {"bucket": F.lit(0)})
 
     def upsert(*rows):
         stored.upsert(table(spark, rows, schema), ["id"], ["version"])
 
     upsert((1, 1), (2, 1))
-    with stopped_while_swapping(PartitionedTable.__module__, path):
+    with stopped_while_swapping(PartitionedTable.__module__):
         upsert((2, 2))
-    upsert((2, 2))
+    with pytest.raises(IncompleteTable):
+        stored.read()
+    upsert((2, 3))
     upsert((3, 1))
-    assert_same_rows(stored.read(), [(1, 1), (2, 2), (3, 1)])
+    assert_same_rows(stored.read(), [(1, 1), (2, 3), (3, 1)])
 
 
 def test_save_modes_leave_existing_files_alone_unless_overwriting(spark, tmp_path):
@@ -94,6 +101,44 @@ def test_exports_take_a_schema_as_text_as_a_structure_or_from_their_values(spark
         assert [kind for _, kind in exports.dtypes] == ["bigint", "double", "string"]
         assert_same_rows(exports, rows)
     assert exports.columns == ["Id", "Price", "Note"]
+    unannounced = csv_files.read_exports(spark, str(tmp_path))
+    assert unannounced.dtypes == exports.dtypes
+    assert_same_rows(unannounced, rows)
+
+
+def test_each_file_is_profiled_under_its_own_header_however_it_is_split(spark, tmp_path):
+    write_file(tmp_path / "a.csv", '\n \nid,"a,""b""",7\n' + " 1 ,2.5,,extra\n" * 300)
+    write_file(tmp_path / "b.csv", "id,\nid\n")
+    write_file(tmp_path / "c.csv", "id\n-3\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        profiles = csv_files.with_drift(csv_files.profile_files(spark, str(tmp_path)))
+        rows = rows_of(profiles.withColumn("file", F.substring_index("file", "/", -1)))
+    assert sorted(rows) == [
+        ("a.csv", 0, "id", 300, "integer", "integer", False),
+        ("a.csv", 1, 'a,"b"', 300, "double", "double", False),
+        ("a.csv", 2, "7", 0, "string", "string", False),
+        ("b.csv", 0, "id", 1, "string", "integer", True),
+        ("b.csv", 1, None, 0, "string", "string", False),
+        ("c.csv", 0, "id", 1, "integer", "integer", False),
+    ]
+
+
+def test_a_fraction_in_one_line_does_not_round_the_ids_of_others(spark, tmp_path):
+    write_file(tmp_path / "lines.json", '{"id": 1.5, "r": 4}\n{"id": 9007199254740993, "r": 4.5}')
+    rows = read_json_lines(spark, str(tmp_path), "id bigint, r double")
+    assert rows_of(rows) == [(None, 4.0), (9007199254740993, 4.5)]
+
+
+def test_a_listing_of_several_buckets_is_summed_under_every_prefix(spark):
+    uris = {"s3://a//x y/?#/f": 3, "s3://a/x y/": 0, "s3://a/top": 1, "gs://B": 0}
+    listing = table(spark, list(uris.items()), "uri string, size int")
+    usage = usage_by_prefix(listing.withColumn("modified_at", F.col("size")))
+    assert sorted(rows_of(usage)) == [
+        ("B", "", 1, 1, 0, 0),
+        ("a", "", 3, 1, 4, 3),
+        ("a", "x y/", 2, 1, 3, 3),
+        ("a", "x y/?#/", 1, 0, 3, 3),
+    ]
 
 
 def test_one_line_of_another_shape_does_not_spoil_the_others(spark, tmp_path):

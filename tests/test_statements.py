@@ -32,8 +32,12 @@ def odd_tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-def test_query_agrees_with_its_statement(spark, request, tables, query):
+def test_query_agrees_with_its_statement(spark, request, tmp_path, tables, query):
     data_dir = request.getfixturevalue(tables)
+    if (query, tables) == (lake.load_lake_to_warehouse, "odd_tables"):
+        # The embedded database cannot hold NaN.
+        data_dir = str(tmp_path)
+        write_odd_tables(data_dir, nan_in_lake=False)
     result = query(spark, data_dir)
     statement = duck(data_dir).execute(STATEMENTS[query])
 

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetlake.jobs import landing
 from fleetlake.plans import feeds, streams
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.parquet import PartitionedTable
 from fleetlake.sources.tables import POSITION_SCHEMA, SCHEMAS
 from fleetlake.streaming import counters, ingest, sessions, transitions
-from fleetlake.streaming.runner import replay, run_batches, stream_snapshots, stream_table
+from fleetlake.streaming.runner import replay, run_batches, stream_table
 from tests.helpers import (
     answer,
     assert_same_rows,
@@ -20,9 +21,11 @@ from tests.helpers import (
     duck,
     entry,
     poll,
+    polls,
     report,
     rows_of,
     snapshot,
+    table,
     write_file,
     write_rows,
 )
@@ -145,15 +148,21 @@ def test_the_lake_gets_each_report_once_across_a_stop(spark, tmp_path):
     raw, lake = tmp_path / "raw", Lake(spark, str(tmp_path / "lake"))
 
     def run():
-        ingest.maintain_lake(stream_snapshots(spark, str(raw)), lake.root, str(tmp_path / "saved"))
+        snapshots = ingest.stream_snapshots(spark, str(raw))
+        ingest.maintain_lake(snapshots, lake.root, str(tmp_path / "saved"))
+
+    def deliver(key, body):
+        write_file(raw / key, body)
+        landing.announce(table(spark, [(key,)], "key string"), str(raw))
 
     spread_over_lines = json.dumps(json.loads(snapshot(entry("1"))), indent=2)
-    write_file(raw / "hour=15/feed=1/vehicles.json", spread_over_lines)
+    deliver("hour=15/feed=1/vehicles.json", spread_over_lines)
     write_file(raw / "hour=15/feed=1/vehicles.json.tmp", snapshot(entry("9")))
     run()
-    write_file(raw / "hour=16/feed=1/vehicles.json", snapshot(entry("1", rt="X9"), entry("2"), {}))
+    landed = poll(1, snapshot(entry("1", rt="X9"), entry("2"), {}))
+    landing.land_snapshots(polls(spark, [landed]), str(raw))
     # A document that is cut off on purpose.
-    write_file(raw / "hour=16/feed=2/vehicles.json", snapshot(entry("3"))[:-3])
+    deliver("hour=16/feed=2/vehicles.json", snapshot(entry("3"))[:-3])
     run_with_a_stop(run, Lake, "merge")
 
     stored = lake.read().select("vehicle_id", "route", "hour")
@@ -174,18 +183,12 @@ def test_the_streamed_lake_holds_one_whole_entry_of_every_key(spark, small_table
     assert sorted((row[0], row[6]) for row in stored) == sorted({(e[0], e[6]) for e in entries})
 
 
-@pytest.mark.parametrize(("files", "in_place"), [(1, False), (3, True)])
-def test_a_replay_has_several_batches_and_copies_only_if_need_be(spark, tmp_path, files, in_place):
-    for file in range(files):
-        rows = [(number,) for number in range(file, 6, files)]
-        write_rows(tmp_path / f"table/{file}.parquet", rows, "id int")
-    stream = replay(spark, str(tmp_path / "table"), "id int").select("id", "_metadata.file_path")
-    batches = []
+@pytest.mark.parametrize("tasks", [1, 6])
+def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, tasks):
+    stream, batches = replay(spark.range(6, numPartitions=tasks), batches=3), []
     run_batches(stream, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "saved"))
-
-    ids, paths = zip(*(row for batch in batches for row in batch))
-    assert (len(batches), sorted(ids)) == (3, list(range(6)))
-    assert {str(tmp_path) in path for path in paths} == {in_place}
+    assert len(batches) == 3
+    assert sorted(row for batch in batches for (row,) in batch) == list(range(6))
 
 
 def test_a_file_that_is_moved_in_with_an_old_date_is_still_read(spark, tmp_path):
