@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -59,6 +60,8 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     def get() -> T:
         kept = shipped.value
         if "built" not in kept:
+            # What an earlier job built may hold a large cache in a reference cycle.
+            gc.collect()
             kept["built"] = cloudpickle.loads(kept["recipe"])()
         return kept["built"]
 
