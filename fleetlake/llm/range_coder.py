@@ -17,13 +17,14 @@ import zlib
 import numpy as np
 
 MAGIC = b"TKR1"
-LANE_IDS = 512
+# Not a power of two, with which all lanes would compete for the same lines of the CPU's cache.
+LANE_IDS = 500
 
 FREQUENCY_BITS = 20
 WEIGHT_BITS = 8
 PROBABILITY_BITS = FREQUENCY_BITS + WEIGHT_BITS
 LARGEST_VOCABULARY = 1 << (FREQUENCY_BITS - 1)
-PAIR_CONTEXTS = 1 << 19
+PAIR_CONTEXTS = 1 << 18
 TRUST_BITS = 3
 FULL_TRUST = (1 << TRUST_BITS) - 1
 SITUATIONS = 2 << (2 * TRUST_BITS)
@@ -160,7 +161,7 @@ class ContextMixer:
     def _predict(self, ids: np.ndarray) -> None:
         first, second = self._first, self._second
         first.predict(ids)
-        second.predict((self._last * 324_027 + ids) & (PAIR_CONTEXTS - 1))
+        second.predict((self._last * 162_013 + ids) & (PAIR_CONTEXTS - 1))
         self._last = ids
         agree = first.ids == second.ids
         self._situations = (first.trust << TRUST_BITS | second.trust) << 1 | agree
