@@ -28,8 +28,9 @@ def row_hash(rows: DataFrame) -> Column:
 def document_key(*more: str) -> Column:
     """What tells documents apart even where ids are null or repeated. It sorts by ``doc_id``.
 
-    As a struct it equals itself in a join, whatever is null in it.
+    As a struct it equals itself in a join, whatever is null in it. All its fields can be null, as
+    they can once stored: a cast between the two forms would cost a join another shuffle.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), *more
-    )
+    unnamed = F.when(F.col("doc_id").isNull(), True).alias("unnamed")
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("hash")
+    return F.struct(unnamed, "doc_id", text_hash, *more)
