@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from fleetlake.llm.__main__ import main
 from fleetlake.llm.tables import SCHEMAS, read_corpus_table
 from fleetlake.workspace import materialize
 from tests.helpers import arrow_table
@@ -40,6 +41,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["token_ids"] == kept["mixing"]
 
 
+def test_the_command_writes_a_querys_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, ["one two", None], [], [])
+    main(["document_token_counts", folder, str(tmp_path / "out")])
+    assert sorted(pq.read_table(tmp_path / "out")["n_tokens"].to_pylist()) == [0, 0, 2, 2]
+
+
 def test_empty_tables_give_an_empty_list(spark, tmp_path):
     listed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert listed.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"]
