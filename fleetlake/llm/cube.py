@@ -13,6 +13,9 @@ import numpy as np
 
 CONSTRAINTS = 2
 TOLERANCE = 1e-9
+MOST_FLIGHTS = 8
+# The share of the expected total size by which a landing may miss without another flight.
+SOFT_LANDING = 0.001
 
 
 def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -48,6 +51,23 @@ def land(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return result
 
 
+def fly_and_land(
+    probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Decide all units. A flight that leaves a large one over, and so lands hard, is tried again.
+
+    That is common only among few units of very uneven size. It then gives up a little of their
+    exact probabilities for a total that is on target.
+    """
+    landings = {}
+    for _ in range(MOST_FLIGHTS):
+        landing = land(fly(probabilities, sizes, random), sizes)
+        landings[abs((landing - probabilities) @ sizes)] = landing
+        if min(landings) <= SOFT_LANDING * (probabilities @ sizes):
+            break
+    return landings[min(landings)]
+
+
 def _null_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Raising the largest unit, projected onto the null space of both constraints.
 

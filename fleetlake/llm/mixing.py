@@ -133,7 +133,5 @@ def _settle_cell(cell: pa.Table) -> pa.Table:
     fractions, whole = np.modf(cell["expected"].to_numpy())
     sizes, may_remain = cell["size"].to_numpy().astype(float), cell["undecided"][0].as_py()
     random = np.random.default_rng([cell["lot"][0].as_py() % 2**64, may_remain])
-    fractions = cube.fly(fractions, sizes, random)
-    if not may_remain:
-        fractions = cube.land(fractions, sizes)
+    fractions = (cube.fly if may_remain else cube.fly_and_land)(fractions, sizes, random)
     return cell.set_column(cell.column_names.index("expected"), "expected", [whole + fractions])
