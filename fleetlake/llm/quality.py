@@ -24,6 +24,8 @@ SHAPE_TERMS = 252
 REPETITION_TERMS = 4
 TERMS = WORD_TERMS + SHAPE_TERMS + REPETITION_TERMS
 TEXTS_PER_BLOCK = 64
+# A vote weighs its cosine to this power, so that a few close examples outvote many distant ones.
+SHARPNESS = 8
 # Cosines this close count as a tie, so that rounding never picks the voters.
 TIE = 1e-9
 
@@ -48,7 +50,7 @@ class QualityModel:
         return cls(projection, _unit_rows(terms @ projection), labels.astype(float), neighbours)
 
     def vote(self, terms: np.ndarray) -> np.ndarray:
-        """The mean label of each text's nearest examples, ties included, weighted by cosine."""
+        """The mean label of each text's nearest examples, ties included, by similarity."""
         scores = np.full(len(terms), self.labels.mean() if len(self.labels) else 0.5)
         if not len(self.labels):
             return scores
@@ -58,7 +60,7 @@ class QualityModel:
             cosines = vectors[block] @ self.examples.T
             least = np.maximum(np.partition(cosines, last)[:, [last]] - TIE, TIE)
             texts, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = cosines[texts, voters]
+            weights = cosines[texts, voters] ** SHARPNESS
             in_favour = np.bincount(texts, weights * self.labels[voters], len(cosines))
             cast = np.bincount(texts, weights, len(cosines))
             np.divide(in_favour, cast, out=scores[block], where=cast > 0)

@@ -8,6 +8,7 @@ import pytest
 
 from fleetlake.llm import queries
 from fleetlake.llm.quality import (
+    SHARPNESS,
     QualityModel,
     fit_quality_model,
     keep_good_documents,
@@ -34,7 +35,7 @@ def test_blocked_votes_equal_votes_taken_one_by_one():
     for vector in terms @ model.projection:
         cosines = model.examples @ vector / np.linalg.norm(vector)
         nearest = np.argsort(cosines)[-5:]
-        expected.append(np.average(labels[nearest], weights=cosines[nearest]))
+        expected.append(np.average(labels[nearest], weights=cosines[nearest] ** SHARPNESS))
     assert model.vote(terms) == pytest.approx(expected)
 
 
@@ -43,6 +44,12 @@ def test_all_tied_neighbours_vote():
     assert model.vote(np.ones((1, 3))) == pytest.approx([0.75])
 
 
+def test_two_close_examples_outvote_many_distant_ones():
+    terms = np.array([[1.0, 0.0]] * 2 + [[1.0, 2.0]] * 13)
+    model = QualityModel.from_terms(terms, np.array([0] * 2 + [1] * 13), 2, neighbours=15)
+    assert model.vote(terms[:1]) < 0.1
+
+
 def test_a_bounded_model_judges_whole_unseen_texts(spark):
     texts = [prose(80, n) for n in range(120)] + [junk(n) for n in range(80)]
     labels = [(n, int(n < 120)) for n in range(200)] + [(0, 1), (1, None), (None, 0), (999, 0)]
