@@ -7,7 +7,7 @@ lines. No tree is built: only the open elements are kept, and each line names th
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,11 +31,21 @@ BLOCKS = (BOXES | FURNITURE | HEADINGS) | _names(
 )
 # Words by which roles, classes and ids commonly announce that an element is not the article.
 FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sidebar social sponsor sponsored subscribe teaser topbar widget"
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright crumbs "
+    "dialog foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply search share side sidebar signup "
+    "social sponsor sponsored subscribe teaser toolbar topbar widget"
 )
+# Elements whose end tag may be left out: which of them a start tag ends, unless one of the
+# elements after them has been opened since.
+IMPLIED_ENDS = {
+    "a": (("a",), ()),
+    "li": (("li",), ("menu", "ol", "ul")),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" say nothing of the element itself.
@@ -62,7 +72,7 @@ class Element:
 class Line:
     """Text with collapsed white space, and the number of tags since the line before it.
 
-    It is ``bare`` if it stands directly in a ``div``, with no paragraph or the like around it.
+    It is ``bare`` if it stands directly in its box, with no paragraph or the like around it.
     """
 
     text: str
@@ -84,7 +94,8 @@ class Page(HTMLParser):
         self.furniture: list[Element] = []
         self.main: Element | None = None
         self.root = self._box = Element("", "", 0)
-        self._stack, self._open = [self.root], Counter()
+        self._stack = [self.root]
+        self._open: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
         self._tags = self._links = self._link_chars = 0
         self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
@@ -100,8 +111,11 @@ class Page(HTMLParser):
         if tag in BLOCKS and (outer.tag == "p" or not outer.unseen):
             self._close("p")
         self._tags += 1
-        if tag == "a" or (tag == self._stack[-1].tag and tag in ("dd", "dt", "li", "td", "th")):
-            self._close(tag)
+        if tag in IMPLIED_ENDS:
+            ended, shields = IMPLIED_ENDS[tag]
+            innermost = max(ended + shields, key=lambda name: self._open[name][-1:])
+            if innermost in ended:
+                self._close(innermost)
         if tag not in VOID and tag not in ("html", "head", "body"):
             self._push(tag, {name: value or "" for name, value in attrs})
 
@@ -137,7 +151,7 @@ class Page(HTMLParser):
         if tag in BOXES or (tag == "section" and element.classes):
             self._box = element
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open[tag].append(len(self._stack))
 
     def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         """The id of a heading repeats its words, and classes inside code name parts of the code."""
@@ -154,7 +168,7 @@ class Page(HTMLParser):
             if element.tag in BLOCKS and not element.unseen:
                 self._end_line()
             self._stack.pop()
-            self._open[element.tag] -= 1
+            self._open[element.tag].pop()
             self._box, element.end = element.outer_box, len(self.lines)
             if element.tag == tag:
                 break
@@ -164,8 +178,8 @@ class Page(HTMLParser):
         self._pending.clear()
         if text:
             counts = (self._tags, self._links, self._link_chars)
-            article, headline = self._stack[-1].article, self._open["h1"] > 0
-            bare = self._stack[-1].tag == "div"
+            article, headline = self._stack[-1].article, bool(self._open["h1"])
+            bare = self._stack[-1] is self._box
             self.lines.append(Line(text, *counts, self._box, article, headline, bare))
             self._tags = self._links = self._link_chars = 0
 

@@ -23,7 +23,7 @@ GAUSSIAN = np.exp(-0.5 * np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) ** 2
 # A run of lines that are mostly links is a menu if it has this many links.
 MENU_LINKS = 3
 # How much more dense text counts under the headline, and again inside an article or main element.
-LANDMARK_FACTOR = 4
+LANDMARK_FACTOR = 8
 HEADLINE_REACH = 3
 
 
@@ -96,9 +96,10 @@ def _in_menu(lines: list[Line]) -> np.ndarray:
 
 
 def _container(page: Page, line: Line) -> Element:
-    """The line's article, or else its box. A box around one bare line is only a paragraph."""
+    """The line's article, or else its box. A plain box around one line is only a paragraph."""
     box = line.box
-    is_paragraph = line.bare and box.end - box.start == 1 and box.outer_box not in (None, page.root)
+    plain = line.bare or not box.classes
+    is_paragraph = plain and box.end - box.start == 1 and box.outer_box not in (None, page.root)
     return line.article or (box.outer_box if is_paragraph else box)
 
 

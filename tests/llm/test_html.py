@@ -35,6 +35,10 @@ LAYOUTS = {
     "interrupted": f"""<h1>Title</h1><div class=t><p>{FIRST}<p>Yes.</div>
         <div class="ad-slot">Buy</div>
         <div class=t><p>{SECOND}<form>Mail <input></form><p>End.</div>""",
+    "wrapped paragraphs": f"""<div><h1>Title</h1><div><p>{FIRST}</div><div><p>Yes.</div>
+        <div><p>{SECOND}</div><div><p>End.</div></div><div><p>All rights</div>""",
+    "ending in a table": f"""<div class=a><p>{CHATTER}</div><div class=b><h1>Title</h1><ul><li>
+        <b>{FIRST}<li>Yes.</ul><table><tr><td><i>{SECOND}<tr><td class=n>End.</table></div>""",
     "form around all": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "article with a header": f"""<article><header><h1>Title</h1><p>By someone</p></header>{BODY}
         <ul>{LINKS}</ul><section class=comments><article>{CHATTER}</article></section></article>
