@@ -19,6 +19,7 @@ from fleetlake.llm.batches import decoded, offsets
 
 SLOT_BITS = 21
 MOST_STORED_VALUES = 1 << 23
+PIECES_AT_ONCE = 1 << 15
 
 # A cache entry is four 64-bit words: up to 23 bytes of the piece, a byte for its length, and where
 # its values are stored (position in the high half, count in the low one).
@@ -51,7 +52,10 @@ class PieceCoder:
         data, text_bounds = _joined(texts)
         piece_bounds = _cut(data, text_bounds)
 
-        places = self._look_up(data, piece_bounds)
+        places = np.empty(len(piece_bounds) - 1, np.int64)
+        for first in range(0, len(places), PIECES_AT_ONCE):
+            end = first + PIECES_AT_ONCE
+            places[first:end] = self._look_up(data, piece_bounds[first : end + 1])
         counts = places & 0xFFFFFFFF
         bounds = offsets(counts)
         stored_at = np.repeat((places >> 32) - bounds[:-1], counts)
