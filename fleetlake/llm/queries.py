@@ -105,7 +105,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the compressed token files, as they read back."""
-    return recipe.publish_tokens(read_corpus_table(spark, data_dir, "documents")).drop("folder")
+    return recipe.publish_tokens(read_corpus_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,9 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_closing_sentence(read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def publish_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to a new ``folder`` of the workspace, and list what they really hold."""
-    folder = new_folder(docs.sparkSession, "tokens")
+def publish_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files to a new ``folder``, by default in the workspace; list what they hold."""
+    folder = folder or new_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, tokenizer_file(), END_ID)
-    return read_token_files(docs.sparkSession, folder).select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        F.crc32("ids").alias("ids_crc32"),
-        F.lit(folder).alias("folder"),
-    )
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -48,6 +48,7 @@ def test_the_command_writes_a_querys_result(spark, tmp_path):
 
 
 def test_empty_tables_give_an_empty_list(spark, tmp_path):
-    listed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
-    assert listed.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    listed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []), str(tmp_path / "out"))
+    assert (tmp_path / "out/parts").is_dir()
+    assert listed.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert listed.collect() == []
