@@ -44,9 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, weights, recipe.MIX_TOTAL, recipe.MOST_EPOCHS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
     """Write every row, repeats too, to token files and list them. A null text is only an end id."""
-    return recipe.publish_tokens(docs)
+    return recipe.publish_tokens(docs, target)
 
 
 STAGES = [
@@ -58,20 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, and return the list of what was written."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the list of what was written.
+
+    The token files go to the new folder ``target``, or else to one in the shared workspace.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *preparing, (_, publish) = STAGES
+    for name, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return publish(spark, docs, sf_dir, target)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
     parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("target", help="new folder for the list of encoded documents")
+    parser.add_argument("target", help="new folder for the token files")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.target)
+    written = run(build_session("corpus-pipeline"), arguments.tables, arguments.target)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 if __name__ == "__main__":
