@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.operators.joins import join_lookup, without_keys
+from fleetlake.session import session_settings
 from fleetlake.sources.paths import find, touch
 from fleetlake.sources.swaps import finish_stopped_swaps, require_whole, write_partitions
 from fleetlake.workspace import cached
 
 DEFAULT_BUCKETS = 8
 BUCKET_MARK = "_BUCKETS_"
+# Otherwise Spark looks for a stream's log under a glob pattern, and prints a stack trace for it.
+NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -43,11 +46,14 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         raise
 
 
-def read_folders(reader: DataFrameReader, root: str, folders: Collection[str]) -> DataFrame | None:
+def read_folders(
+    spark: SparkSession, reader: DataFrameReader, root: str, folders: Collection[str]
+) -> DataFrame | None:
     """Read some partition folders of a table without listing the others; None if none exists."""
     if not folders:
         return None
-    return read_if_present(reader.option("basePath", root), f"{root}/{{{','.join(folders)}}}")
+    with session_settings(spark, NO_STREAM_LOG):
+        return read_if_present(reader.option("basePath", root), f"{root}/{{{','.join(folders)}}}")
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -76,7 +82,7 @@ class PartitionedTable:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some folders, with their partition columns. No others are listed."""
-        return read_folders(self._reader(), self.path, folders) or self._nothing
+        return read_folders(self.spark, self._reader(), self.path, folders) or self._nothing
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """``read_folders`` for the partitions that ``rows`` fall into."""
