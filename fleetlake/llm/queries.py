@@ -140,7 +140,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    """Each document's quality score and prediction, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return with_quality_score(docs, recipe.quality_model(spark, data_dir)).select(
         "doc_id",

@@ -17,8 +17,9 @@ import zlib
 import numpy as np
 
 MAGIC = b"TKR1"
-# Not a power of two, with which all lanes would compete for the same lines of the CPU's cache.
-LANE_IDS = 500
+# A prime. With a power of two, all lanes compete for the same lines of the CPU's cache. With any
+# multiple of the length of repeated records, they run in step and learn nothing from each other.
+LANE_IDS = 499
 
 FREQUENCY_BITS = 20
 WEIGHT_BITS = 8
