@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlake.sources.tables import table_path
 
@@ -17,5 +18,6 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema, which spares a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table's declared columns. They keep their stored types, which may be wider."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    return spark.read.parquet(table_path(data_dir, name)).select(columns)
