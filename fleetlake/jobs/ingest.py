@@ -47,7 +47,8 @@ def catch_up(
     go to ``quarantine``, by default a folder beside the lake.
     """
     pending = pending_slots(list_objects(spark, raw), list_objects(spark, progress))
-    return ingest_slots(pending, raw, lake, progress, quarantine)
+    # The backlog is fixed here, so that a snapshot which lands meanwhile is not marked unread.
+    return ingest_slots(materialize(pending, "backlog"), raw, lake, progress, quarantine)
 
 
 def catch_up_on_landings(
@@ -75,22 +76,22 @@ def ingest_slots(
 ) -> CatchUp:
     """Merge the snapshot of each distinct ``slot``, marked or not, then write its marker anew.
 
-    A snapshot that is not there fails the run before any marker is written.
+    ``slots`` must come from files that do not change, such as an inventory or a manifest. A
+    snapshot that is not there fails the run before any marker is written.
     """
     target = Lake(slots.sparkSession, lake)
     target.recover()
-    # The backlog is fixed here, so that a snapshot which lands meanwhile is not marked unread.
-    backlog = materialize(slots.select("slot"), "backlog")
-    if backlog.isEmpty():
-        return CatchUp(snapshots=0, new_positions=0)
+    with cached(slots.select("slot")) as backlog:
+        if backlog.isEmpty():
+            return CatchUp(snapshots=0, new_positions=0)
 
-    def keys(suffix: str) -> DataFrame:
-        return backlog.select(F.concat("slot", F.lit(suffix)).alias("key"))
+        def keys(suffix: str) -> DataFrame:
+            return backlog.select(F.concat("slot", F.lit(suffix)).alias("key"))
 
-    documents = fetch_snapshots(keys(SNAPSHOT_SUFFIX), raw)
-    new_positions = ingest_documents(documents, target, quarantine or default_quarantine(lake))
-    markers = spread_keys(keys(MARKER_SUFFIX)).withColumn("body", F.lit(""))
-    return CatchUp(snapshots=write_objects(markers, progress), new_positions=new_positions)
+        documents = fetch_snapshots(keys(SNAPSHOT_SUFFIX), raw)
+        new_positions = ingest_documents(documents, target, quarantine or default_quarantine(lake))
+        markers = spread_keys(keys(MARKER_SUFFIX)).withColumn("body", F.lit(""))
+        return CatchUp(snapshots=write_objects(markers, progress), new_positions=new_positions)
 
 
 def fetch_snapshots(keys: DataFrame, raw: str) -> DataFrame:
