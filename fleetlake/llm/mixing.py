@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import cube
-from fleetlake.llm.rows import document_key, pack, row_hash, unpack
+from fleetlake.llm.rows import document_key, number_repeats, pack, row_hash, unpack
 from fleetlake.operators.joins import join_lookup
 from fleetlake.operators.ordering import with_row_number
 from fleetlake.workspace import materialize
@@ -66,12 +66,7 @@ def plan_mix(
     )
     largest_source = targets.agg(F.max("undecided")).first()[0] or 0
     drawn = _draw(expected, largest_source, cell_size)
-
-    # The copies drawn for identical rows are dealt out evenly among them.
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("hash"))
-    copies = F.floor((F.col("expected") + F.col("repeat") - 1) / F.col("repeats"))
-    rows = pack(docs, key=key, hash=row_hash(docs)).withColumn("repeat", repeat)
-    planned = rows.join(drawn, "key").withColumn("copies", copies)
+    planned = _deal(pack(docs, key=key, hash=row_hash(docs)), drawn)
     return unpack(planned, "size", "source_size", "target", "copies")
 
 
@@ -128,6 +123,21 @@ def _draw(units: DataFrame, largest_source: int, cell_size: int) -> DataFrame:
     return flown.where(settled).unionByName(_draw(flown.where(~settled), left_over, cell_size))
 
 
+def _deal(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Share the ``copies`` drawn for each unit evenly among its rows.
+
+    Only where they do not divide must the rows be numbered. A unit's numbers are consecutive, so
+    they leave every remainder once.
+    """
+    expected, repeats = F.col("expected"), F.col("repeats")
+    divides = expected % repeats == 0
+    alike = rows.join(drawn.where(divides), "key").withColumn("number", F.lit(0))
+    uneven = materialize(drawn.where(~divides), "uneven")
+    apart = number_repeats(rows.join(uneven, "key"), "key", "hash")
+    copies = F.floor((expected + F.col("number") % repeats) / repeats)
+    return alike.unionByName(apart).withColumn("copies", copies)
+
+
 def _settle_cell(cell: pa.Table) -> pa.Table:
     cell = cell.sort_by("lot")
     fractions, whole = np.modf(cell["expected"].to_numpy())

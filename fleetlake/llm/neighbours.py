@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.routing import ROWS_PER_BLOCK, Router
+from fleetlake.llm.rows import store_salted
 from fleetlake.operators.dedup import keep_greatest
 from fleetlake.workspace import materialize
 
@@ -27,7 +28,7 @@ MATCH_SCHEMA = "query_id long, vec_id long, part long, score double"
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All usable vectors as a table of ``vec_id``, ``embedding`` and ``part``, and their router."""
+    """A router, and all usable vectors: ``vec_id``, ``embedding``, ``part`` and a ``salt``."""
 
     rows: DataFrame
     router: Router
@@ -52,7 +53,7 @@ class NeighbourIndex:
             return pa.array(router.home(_matrix(embeddings, dimensions)))
 
         rows = usable.withColumn("part", F.arrow_udf(home, "long")("embedding"))
-        rows = materialize(rows, "neighbour_index")
+        rows = store_salted(rows, "neighbour_index")
         sizes = dict(rows.groupBy("part").count().collect())
         return cls(rows, router, [sizes.get(part, 0) for part in range(parts)])
 
@@ -101,8 +102,8 @@ class NeighbourIndex:
         block = min(tile_rows, 2 * sum(self.sizes) // len(self.sizes) + 1)
         down = _blocks(self.sizes, block)
         across = _blocks([visitors.get(part, 0) for part in range(len(self.sizes))], block)
-        asking = visits.withColumn("across", _own(across)).withColumn("down", _all(down))
-        stored = self.rows.withColumn("down", _own(down)).withColumn("across", _all(across))
+        asking = visits.withColumn("across", _own(across, "vec_id")).withColumn("down", _all(down))
+        stored = self.rows.withColumn("down", _own(down, "salt")).withColumn("across", _all(across))
         tile = ("part", "across", "down")
         tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
         return _best(tiles.applyInArrow(rerank, MATCH_SCHEMA), k).drop("part")
@@ -128,8 +129,8 @@ def _blocks(counts: list[int], block: int) -> Column:
     return F.lit([max(1, ceil(count / block)) for count in counts])[F.col("part")].cast("long")
 
 
-def _own(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), blocks)
+def _own(blocks: Column, unique: str) -> Column:
+    return F.pmod(F.xxhash64(unique), blocks)
 
 
 def _all(blocks: Column) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.ordering import with_row_number
+from fleetlake.workspace import materialize
+
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as one struct named ``row``, beside working columns that cannot clash with it."""
@@ -25,6 +28,16 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.struct(value.isNull(), value.cast("string")) for value in columns))
 
 
+def store_salted(rows: DataFrame, purpose: str) -> DataFrame:
+    """Add a ``salt`` that tells even identical rows apart. Being stored, it outlasts lost tasks."""
+    return materialize(rows.withColumn("salt", F.monotonically_increasing_id()), purpose)
+
+
+def number_repeats(packed: DataFrame, *order: str) -> DataFrame:
+    """Add ``number``, from 1 in ``order``. Many tasks share the repeats of even a single row."""
+    return with_row_number(store_salted(packed, "repeats"), [*order, "salt"], "number").drop("salt")
+
+
 def document_key(*more: str) -> Column:
     """What tells documents apart even where ids are null or repeated. It sorts by ``doc_id``.
 

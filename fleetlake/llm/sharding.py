@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.llm.batches import offsets, per_worker, run_bounds
-from fleetlake.llm.rows import pack, row_hash, unpack
+from fleetlake.llm.rows import number_repeats, pack, row_hash, unpack
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -36,11 +36,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    senders = max(1, isqrt(rows.count()) // 2)
-    packed = pack(rows, hash=row_hash(rows)).withColumn("sender", F.pmod("hash", F.lit(senders)))
-    counted = packed.groupBy("sender").count().toArrow()
-    sent = np.zeros(senders, np.int64)
-    sent[counted["sender"].to_numpy()] = counted["count"].to_numpy()
+    packed, sent = _deal_to_senders(rows)
     exchange = per_worker(rows.sparkSession, partial(Exchange.plan, sent, shards, seed))
 
     routed = StructType([packed.schema["row"]])
@@ -122,6 +118,29 @@ def draw_from_urn(urn: np.ndarray, wanted: int, random: np.random.Generator) ->
     return drawn
 
 
+def _deal_to_senders(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The packed rows with their ``sender``, and how many rows each sender has.
+
+    A hash puts all repeats of a row into one sender. So the rows of any sender with over twice its
+    share are dealt out again, in turn, and none ends with much more than three times its share.
+    """
+    senders = max(1, isqrt(rows.count()) // 2)
+    packed = pack(rows, hash=row_hash(rows)).withColumn("sender", F.pmod("hash", F.lit(senders)))
+    counted = packed.groupBy("sender").count().toArrow()
+    sent = np.zeros(senders, np.int64)
+    sent[counted["sender"].to_numpy()] = counted["count"].to_numpy()
+    crowded = sent > 2 * sent.mean()
+    if not crowded.any():
+        return packed, sent
+
+    moves = F.col("sender").isin(np.flatnonzero(crowded).tolist())
+    moved = number_repeats(packed.where(moves), "hash")
+    moved = moved.withColumn("sender", (F.col("number") - 1) % senders).drop("number")
+    turns, rest = divmod(sent[crowded].sum(), senders)
+    sent = np.where(crowded, 0, sent) + turns + (np.arange(senders) < rest)
+    return packed.where(~moves).unionByName(moved), sent
+
+
 def _send(
     batches: Iterator[pa.RecordBatch], exchange: Callable[[], Exchange]
 ) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,10 @@ def write_token_files(
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     (
         docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        .repartitionByRange(*order)
+        # Lets ranges cut through the repeats of one row, in whatever order a task reads them.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .drop("origin")
         .sortWithinPartitions(*order)
         .mapInArrow(write_part, BLOCK_SCHEMA)
         .write.options(**BLOCK_FILE_OPTIONS)
