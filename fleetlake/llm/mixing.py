@@ -66,8 +66,7 @@ def plan_mix(
     )
     largest_source = targets.agg(F.max("undecided")).first()[0] or 0
     drawn = _draw(expected, largest_source, cell_size)
-    planned = _deal(pack(docs, key=key, hash=row_hash(docs)), drawn)
-    return unpack(planned, "size", "source_size", "target", "copies")
+    return _deal(pack(docs, key=key, hash=row_hash(docs)), drawn)
 
 
 def mix_sources(
@@ -124,7 +123,7 @@ def _draw(units: DataFrame, largest_source: int, cell_size: int) -> DataFrame:
 
 
 def _deal(rows: DataFrame, drawn: DataFrame) -> DataFrame:
-    """Share the ``copies`` drawn for each unit evenly among its rows.
+    """Share the ``copies`` drawn for each unit evenly among its rows, and unpack them.
 
     Only where they do not divide must the rows be numbered. A unit's numbers are consecutive, so
     they leave every remainder once.
@@ -135,7 +134,12 @@ def _deal(rows: DataFrame, drawn: DataFrame) -> DataFrame:
     uneven = materialize(drawn.where(~divides), "uneven")
     apart = number_repeats(rows.join(uneven, "key"), "key", "hash")
     copies = F.floor((expected + F.col("number") % repeats) / repeats)
-    return alike.unionByName(apart).withColumn("copies", copies)
+    # Spark prunes columns through a union, but not the fields of a packed row.
+    alike, apart = (
+        unpack(part.withColumn("copies", copies), "size", "source_size", "target", "copies")
+        for part in (alike, apart)
+    )
+    return alike.union(apart)
 
 
 def _settle_cell(cell: pa.Table) -> pa.Table:

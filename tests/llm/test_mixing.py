@@ -10,7 +10,7 @@ import pytest
 from fleetlake.llm import cube, queries
 from fleetlake.llm.mixing import cycled_weights, mix_sources, plan_mix
 from tests.helpers import table
-from tests.llm.samples import documents, with_clashing_columns
+from tests.llm.samples import documents, plan_of, with_clashing_columns
 
 
 @pytest.mark.parametrize(
@@ -80,6 +80,10 @@ def test_the_mix_repeats_rows_unchanged_and_leaves_unlisted_sources_out(spark):
     assert mixed.collect() == 2 * docs.where("source = 'in'").collect()
 
 
+def test_whole_rows_are_not_carried_where_no_text_is_asked_for(spark, small_tables):
+    assert "AS row#" not in plan_of(queries.source_mix(spark, small_tables))
+
+
 def test_the_query_has_the_stated_targets_and_comes_near_them(spark, medium_tables):
     database = duckdb.connect()
     duckdb_source = f"'{medium_tables}/documents.parquet'"
