@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.batches import run_bounds
 from fleetlake.llm.components import LINK_SCHEMA, unite
-from fleetlake.operators.joins import join_lookup
+from fleetlake.workspace import materialize
 
 BITS = 64
+SCOUTS_PER_TILE = 8
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -41,19 +43,12 @@ def close_links(fingerprints: DataFrame, radius: int, tile_size: int = 256) -> D
     many tasks. They emit spanning forests, never all the close pairs.
     """
     value = F.col("fingerprint")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(radius)))
-    bucket = F.xxhash64("mask", value.bitwiseAND(F.col("mask"))).alias("key")
-    entries = fingerprints.withColumn("mask", F.explode(masks)).select(value, bucket)
-    crowd = F.count("*")
-    shared_buckets = (
-        entries.groupBy("key")
-        .agg(F.when(crowd > 1, F.ceil(crowd / tile_size)).alias("shares"))
-        .dropna()
-    )
     own, partner = F.pmod(F.xxhash64(value), "shares"), F.col("partner")
     tile = F.xxhash64("key", F.least(own, partner), F.greatest(own, partner))
     return (
-        join_lookup(entries, shared_buckets, ["key"], "inner")
+        _table_entries(fingerprints, radius)
+        .join(_crowded_buckets(fingerprints, radius, tile_size), "key", "left")
+        .fillna({"shares": 1})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .select(tile.alias("tile"), value)
         .repartition("tile")
@@ -62,6 +57,27 @@ def close_links(fingerprints: DataFrame, radius: int, tile_size: int = 256) -> D
     )
 
 
+def _table_entries(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each ``fingerprint`` once for every table, with the ``key`` of its bucket there."""
+    masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(radius)))
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
+    return fingerprints.withColumn("mask", F.explode(masks)).select("fingerprint", bucket)
+
+
+def _crowded_buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """The ``key`` of each bucket that needs several ``shares``, and their number.
+
+    Sizes are estimated from a few scouts for each tile, which spares shuffling all entries just to
+    count them. They steer only balance: a bucket is compared in full in any number of shares. The
+    list is stored, so Spark broadcasts it if its true size allows, and else joins it by a shuffle.
+    """
+    one_in = max(1, tile_size // SCOUTS_PER_TILE)
+    scouts = fingerprints.where(F.xxhash64(F.lit("scout"), "fingerprint") % one_in == 0)
+    shares = F.ceil(F.count("*") * one_in / tile_size).alias("shares")
+    sized = _table_entries(scouts, radius).groupBy("key").agg(shares)
+    return materialize(sized.where(F.col("shares") > 1), "crowded_buckets")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """A tile that a batch leaves unfinished is taken up again with the next."""
     tiles = values = np.empty(0, np.int64)
@@ -75,9 +91,11 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
 
 def _spanning_forest(tiles: np.ndarray, values: np.ndarray, radius: int) -> pa.RecordBatch:
     """Compare each row with the next of its tile, then with the next but one, and so on."""
+    sizes = np.diff(run_bounds(tiles))
+    values, sizes = values[(sizes > 1).repeat(sizes)], sizes[sizes > 1]
     nodes, numbers = np.unique(values, return_inverse=True)
     roots, rows = np.arange(len(nodes)), np.arange(len(values))
-    ends, bits = np.searchsorted(tiles, tiles, "right"), values.view(np.uint64)
+    ends, bits = np.cumsum(sizes).repeat(sizes), values.view(np.uint64)
     for gap in count(1):
         rows = rows[rows + gap < ends[rows]]
         if not len(rows):

@@ -7,13 +7,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetlake.llm import queries
+from fleetlake.llm import covering, queries
 from fleetlake.llm.components import LINK_SCHEMA, connected_components
 from fleetlake.llm.covering import close_links, covering_masks
 from fleetlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import table
+from fleetlake.session import session_settings
+from tests.helpers import final_plan, table
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -62,6 +64,28 @@ def test_crowded_buckets_lose_no_link_and_emit_few(spark, many_partitions):
     assert len(links) < 20 * len(values)
 
 
+@pytest.mark.parametrize("scouts_per_tile", [1, 32])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_links_do_not_depend_on_how_buckets_are_sized_or_joined(
+    spark, many_partitions, monkeypatch, scouts_per_tile, broadcast_bytes
+):
+    rng, mask = random.Random(1), covering_masks(4)[0]
+    hidden = [1 << bit for bit in range(63) if not mask >> bit & 1]
+    bases = [sum(rng.sample(hidden, len(hidden) // 2)) for _ in range(100)]
+    values = {*bases, *(base ^ sum(rng.sample(hidden, rng.choice((4, 5)))) for base in bases)}
+    prints = table(spark, [(value,) for value in values], "fingerprint long")
+    monkeypatch.setattr(covering, "SCOUTS_PER_TILE", scouts_per_tile)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        links = close_links(prints, radius=4, tile_size=32).collect()
+    assert least_reachable(values, links) == plain_groups({value: value for value in values})
+
+
+def test_the_entries_of_the_tables_are_shuffled_once(spark, capsys):
+    prints = spark.range(2000).select(F.col("id").alias("fingerprint"))
+    plan = final_plan(close_links(prints, radius=2, tile_size=16), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_long_chain_and_a_hub_are_contracted(spark, many_partitions):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 300)] + [(900, 900)]
     roots = dict(connected_components(table(spark, links * 2, LINK_SCHEMA), 50).collect())
