@@ -12,12 +12,22 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import plans
-from fleetlake.jobs import end_to_end, ingest, landing, marts, retail, upkeep, warehouse, weather
+from fleetlake.jobs import (
+    archive,
+    end_to_end,
+    ingest,
+    landing,
+    marts,
+    retail,
+    upkeep,
+    warehouse,
+    weather,
+)
 from fleetlake.jobs.incremental import IncrementalMarts
 from fleetlake.operators.quality import ChecksFailed, raise_on_failure
 from fleetlake.session import build_session, session_settings
@@ -90,6 +100,22 @@ def merge_rewritten(spark: SparkSession, inventory: str, raw: str, lake: str, pr
     return _summary(ingest.ingest_slots(slots, raw, lake, progress))
 
 
+def archive_raw(
+    spark: SparkSession,
+    inventory: str,
+    raw: str,
+    target: str,
+    before: str,
+    removable: str | None = None,
+) -> str:
+    """Archive the snapshots marked before an ISO time; list in a new folder those that may go."""
+    listing, cut_off = _read(spark, inventory, "bucket_objects"), datetime.fromisoformat(before)
+    added = archive.archive_snapshots(listing, raw, target, cut_off)
+    if removable:
+        archive.removable(listing, target, cut_off).write.parquet(removable)
+    return f"archived {added} snapshots"
+
+
 def compact(
     spark: SparkSession, lake: str, day: str | None = None, quarantine: str | None = None
 ) -> str:
@@ -259,6 +285,7 @@ COMMANDS = (
     catch_up,
     ingest_landed,
     merge_rewritten,
+    archive_raw,
     compact,
     purge,
     load_database,

@@ -94,11 +94,15 @@ def ingest_slots(
         return CatchUp(snapshots=write_objects(markers, progress), new_positions=new_positions)
 
 
-def fetch_snapshots(keys: DataFrame, raw: str) -> DataFrame:
-    """The ``source`` and ``body`` of the snapshot at each ``key``. A missing one is an error."""
+def fetch_snapshots(keys: DataFrame, raw: str, *carried: str) -> DataFrame:
+    """The ``source`` and ``body`` of the snapshot at each ``key``, and any ``carried`` columns.
+
+    A missing snapshot is an error.
+    """
     missing = F.raise_error(F.format_string("there is no snapshot %s in %s", "key", F.lit(raw)))
     fetched = with_object_text(spread_keys(keys), raw, body=F.col("key"))
-    return fetched.select(F.col("key").alias("source"), F.coalesce("body", missing).alias("body"))
+    body = F.coalesce("body", missing).alias("body")
+    return fetched.select(F.col("key").alias("source"), *carried, body)
 
 
 def ingest_documents(documents: DataFrame, lake: Lake, quarantine: str) -> int:
@@ -160,22 +164,26 @@ def pending_files(inventory: DataFrame, store_root: str) -> DataFrame:
     )
 
 
+def slot_times(inventory: DataFrame) -> DataFrame:
+    """Each ``slot`` of a bucket's inventory with its ``landed_at`` and ``marked_at``, if any."""
+    listing = inventory.select(F.col("object_key").alias("key"), "modified_at")
+    landed = _slots(listing, RAW_PREFIX, SNAPSHOT_SUFFIX).toDF("slot", "landed_at")
+    marked = _slots(listing, PROGRESS_PREFIX, MARKER_SUFFIX).toDF("slot", "marked_at")
+    return landed.join(marked, "slot", "full")
+
+
 def audit_markers(inventory: DataFrame) -> DataFrame:
     """The slots of a bucket's inventory whose snapshot and marker are out of step.
 
     ``finding`` is ``pending`` for a snapshot without a marker, ``snapshot_lost`` for a marker
     without a snapshot, and ``rewritten`` for a snapshot that is newer than its marker.
     """
-    listing = inventory.select(F.col("object_key").alias("key"), "modified_at")
-    landed = _slots(listing, RAW_PREFIX, SNAPSHOT_SUFFIX).toDF("slot", "landed_at")
-    marked = _slots(listing, PROGRESS_PREFIX, MARKER_SUFFIX).toDF("slot", "marked_at")
     finding = (
         F.when(F.col("marked_at").isNull(), "pending")
         .when(F.col("landed_at").isNull(), "snapshot_lost")
         .when(F.col("landed_at") > F.col("marked_at"), "rewritten")
     )
-    slots = landed.join(marked, "slot", "full").withColumn("finding", finding)
-    return slots.dropna(subset="finding")
+    return slot_times(inventory).withColumn("finding", finding).dropna(subset="finding")
 
 
 def rewritten_slots(inventory: DataFrame) -> DataFrame:

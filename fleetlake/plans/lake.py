@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.storage import usage_by_prefix
 from fleetlake.feeds import vehicles
 from fleetlake.functions.times import calendar_parts
-from fleetlake.jobs import ingest, upkeep, warehouse
+from fleetlake.jobs import archive, ingest, upkeep, warehouse
 from fleetlake.plans.feeds import ANSWERS_CTE, CALENDAR_COLUMNS, ENTRIES_CTE, FEED_ENTRIES_CTE
 from fleetlake.session import runs_in_one_process
 from fleetlake.sources.catalog import new_schema
@@ -19,6 +21,7 @@ from fleetlake.sources.tables import read_table
 from fleetlake.workspace import new_folder, unique_name
 
 WAREHOUSE_URL_SETTING = "spark.fleetlake.warehouse.url"
+ARCHIVE_CUT_OFF = datetime(2026, 7, 31)
 
 # Pieces shared by the statements on the lake.
 STORED_COLUMNS = f"""
@@ -135,6 +138,25 @@ SELECT route, count(*) AS entries FROM entries GROUP BY route
 """
 
 
+def archive_due_snapshots(
+    spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_CUT_OFF
+) -> DataFrame:
+    """The old, processed snapshots as the archive holds them, each with the marker that may go."""
+    raw, _ = _restore_bucket(spark, data_dir)
+    inventory, path = read_table(spark, data_dir, "bucket_objects"), new_folder(spark, "archive")
+    archive.archive_snapshots(inventory, raw, path, before)
+    stored = archive.archive_table(spark, path).read()
+    return stored.join(archive.removable(inventory, path, before), archive.VERSION_KEY, "left")
+
+
+ARCHIVED_SNAPSHOTS_SQL = f"""
+WITH {SNAPSHOTS_CTE}
+SELECT snapshots.object_key, snapshots.modified_at, snapshots.body, marker_key
+FROM snapshots JOIN bucket_objects AS marker ON marker.object_key = marker_key
+WHERE snapshots.modified_at <= marker.modified_at AND marker.modified_at < '{ARCHIVE_CUT_OFF}'
+"""
+
+
 def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after all pending snapshots of the raw store have been merged into it."""
     raw, progress = _restore_bucket(spark, data_dir)

@@ -97,11 +97,14 @@ class PartitionedTable:
         """Finish a stopped write. Updates do so themselves; a writer that reads first calls it."""
         finish_stopped_swaps(self.spark, self.path, list(self.partitions))
 
+    def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Add the rows as they are. The caller has run ``recover`` and knows that they are new."""
+        write_partitions(self.placed(rows), self.path, list(self.partitions), sort_by, "append")
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
         self.recover()
-        missing = without_keys(self.placed(rows), self.read_around(rows), keys)
-        write_partitions(missing, self.path, list(self.partitions), keys, mode="append")
+        self.append(without_keys(self.placed(rows), self.read_around(rows), keys), keys)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Keep for each key the row, stored or given, that is greatest in ``newest_by``.

@@ -30,6 +30,7 @@ STATEMENTS = {
     lake.store_usage_by_prefix: lake.STORE_USAGE_SQL,
     lake.find_lost_positions: lake.LOST_POSITIONS_SQL,
     lake.snapshot_route_counts: lake.SNAPSHOT_ROUTE_COUNTS_SQL,
+    lake.archive_due_snapshots: lake.ARCHIVED_SNAPSHOTS_SQL,
     lake.ingest_catch_up: lake.CAUGHT_UP_LAKE_SQL,
     lake.ingest_rewritten_snapshots: lake.REPAIRED_LAKE_SQL,
     lake.ingest_merge_partitions: lake.MERGED_LAKE_SQL,
