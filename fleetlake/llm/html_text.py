@@ -1,9 +1,10 @@
 """The main text of web pages, found by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Articles have much text for each tag, and menus little. The ratios of a page's lines are smoothed
-and split into two clusters, and the box with the most dense text is the article. The region then
-extends to that box's edges, so that its headings and one-word paragraphs are not lost. Text in
-links, or in elements that call themselves furniture, has no weight however long it is.
+and split into two clusters. The box with the most dense text anchors the article, which runs on over
+the other boxes with dense text. It extends to their edges, so that headings and one-word paragraphs
+are not lost. Text in links, or in elements that call themselves furniture, has no weight however
+long it is.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ MENU_LINKS = 3
 # How much more dense text counts under the headline, and again inside an article or main element.
 LANDMARK_FACTOR = 8
 HEADLINE_REACH = 3
+# The longest line that is read as the name above a post.
+NAME_CHARS = 30
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -56,11 +59,17 @@ def dense_lines(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
 
     Logarithms keep one long paragraph from forming a cluster of its own.
     """
-    ratios = [max(len(line.text) - line.link_chars, 0) / max(line.tags, 1) for line in lines]
-    smoothed = np.convolve(np.log1p(ratios) * eligible, GAUSSIAN / GAUSSIAN.sum())
-    smoothed = smoothed[SMOOTHING_RADIUS:-SMOOTHING_RADIUS]
-    dense = eligible & (smoothed >= smoothed[eligible].max() / 2)
-    while (wider := eligible & (smoothed >= smoothed[dense].mean() / 2)).sum() > dense.sum():
+    smoothed = np.convolve(_log_ratios(lines) * eligible, GAUSSIAN / GAUSSIAN.sum())
+    return _upper_cluster(smoothed[SMOOTHING_RADIUS:-SMOOTHING_RADIUS], eligible)
+
+
+def _log_ratios(lines: list[Line]) -> np.ndarray:
+    return np.log1p([max(len(one.text) - one.link_chars, 0) / max(one.tags, 1) for one in lines])
+
+
+def _upper_cluster(ratios: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    dense = eligible & (ratios >= ratios[eligible].max() / 2)
+    while (wider := eligible & (ratios >= ratios[dense].mean() / 2)).sum() > dense.sum():
         dense = wider
     return dense
 
@@ -121,18 +130,67 @@ def _region(page: Page, eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The numbers of the article's lines."""
     homes = [_container(page, line) for line in page.lines]
     best = _densest(page, homes, eligible, dense)
-    own = eligible & [home is best or _continues(home, best) for home in homes]
-    if best is page.root:
-        # Without a box, the region ends where furniture or some box parts it from the dense lines.
-        stretches = np.cumsum(~own)
-        own &= np.isin(stretches, stretches[own & dense])
+    further = _further_text(page, homes, best, eligible, dense)
+    headed = {line.article for line in page.lines if line.headline}
+    if best in headed:
+        # An article element with its own headline says where it ends; only its equals join it.
+        further &= [home in headed for home in homes]
+    anchor = dense & [home is best for home in homes]
+    # The anchor's own headline stays even if another part brings one.
+    return np.union1d(
+        _span(page, homes, best, eligible, anchor),
+        _span(page, homes, best, eligible, anchor | further),
+    )
+
+
+def _further_text(
+    page: Page, homes: list[Element], best: Element, eligible: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
+    """The dense lines that go with ``best``: all in the main element, or else in its parent box.
+
+    Where no main element bounds the article, it goes on beyond that box too. Lines there must be
+    dense without their neighbours' help, and neither precede the headline nor be a signed post.
+    """
+    lines, main, numbers = page.lines, page.main, np.arange(len(page.lines))
+    solid = _upper_cluster(_log_ratios(lines), eligible)
+    own = np.flatnonzero(eligible & [home is best for home in homes])
+    if main is not None and main.start <= own[0] and own[-1] < main.end:
+        return (dense | solid) & (main.start <= numbers) & (numbers < main.end)
+    begin = next((at for at in range(own[0] + 1) if lines[at].headline and eligible[at]), 0)
+    further = solid & (numbers >= begin) & [not _is_post(page, home, best) for home in homes]
+    if (parent := best.outer_box) not in (None, page.root):
+        further |= (dense | solid) & (parent.start <= numbers) & (numbers < parent.end)
+    return further
+
+
+def _is_post(page: Page, box: Element, best: Element) -> bool:
+    """A bare name above paragraphs, in a box of a thread that stands apart from the article."""
+    thread = box.outer_box
+    if thread is None or thread.start <= best.start < thread.end or box.end - box.start < 2:
+        return False
+    name, body = page.lines[box.start : box.start + 2]
+    return name.bare and not body.bare and len(name.text) <= NAME_CHARS
+
+
+def _span(
+    page: Page, homes: list[Element], best: Element, eligible: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The headline, and all eligible lines from the first box with ``chosen`` ones to the last."""
+    parts = {best, *(homes[number] for number in np.flatnonzero(chosen))}
+    own = eligible & [home in parts or _continues(home, best) for home in homes]
+    if page.root in parts:
+        # Without a box, a region ends where furniture or some box parts it from the dense lines.
+        loose = own & [home is page.root for home in homes]
+        stretches = np.cumsum(~loose)
+        own &= ~loose | np.isin(stretches, stretches[loose & chosen])
     first, last = np.flatnonzero(own)[[0, -1]]
     numbers = first + np.flatnonzero(eligible[first : last + 1])
     if any(page.lines[number].headline for number in numbers):
         return numbers
     # The headline may stand in the container's own header, or just before the container.
-    before = range(max(min(best.start, first) - HEADLINE_REACH, 0), first)
-    inside = range(0) if best is page.root else range(best.start, first)
+    opening = homes[first]
+    before = range(max(min(opening.start, first) - HEADLINE_REACH, 0), first)
+    inside = range(0) if opening is page.root else range(opening.start, first)
     headlines = [at for at in before if page.lines[at].headline and (eligible[at] or at in inside)]
     return np.insert(numbers, 0, headlines[-1:])
 

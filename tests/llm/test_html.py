@@ -54,6 +54,27 @@ def test_the_article_is_found_whole_and_alone(name):
     assert main_text(page) == ARTICLE
 
 
+PARTS = [prose(50, seed) for seed in "abcd"]
+OPENING, CLOSING = ("<p>{}</p><p>{}</p>".format(*pair) for pair in (PARTS[:2], PARTS[2:]))
+SPLITS = {
+    "no class": f"<h1>Title</h1><div>{OPENING}</div><div>{CLOSING}</div>",
+    "two classes": f"""<h1>Title</h1><section class=intro>{OPENING}</section>
+        <div class=ad>{CHATTER}</div><section class=body>{CLOSING}</section>""",
+    "headline in the first": f"<div><h1>Title</h1>{OPENING}</div><div>{CLOSING}</div>",
+    "nested": f"<div><h1>Title</h1><div>{OPENING}</div></div><div><div>{CLOSING}</div></div>",
+    "partly boxed": f"<h1>Title</h1><div>{OPENING}</div>{CLOSING}",
+    "entries": f"<h1>Title</h1><article>{OPENING}</article><article>{CLOSING}</article>",
+}
+
+
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("name", SPLITS)
+def test_an_article_split_over_boxes_is_whole(name, around):
+    page = f"<ul>{LINKS}</ul>{around.format(SPLITS[name])}<div>All rights</div>"
+    assert main_text(page) == " ".join(["Title", *PARTS])
+    assert main_text(page.replace("<h1>Title</h1>", "")) == " ".join(PARTS)
+
+
 def test_smoothing_carries_a_short_line_between_long_ones_but_not_distant_ones():
     clutter = "<div><span><i></i><b>x</b></span></div>" * 5
     lines = Page(f"{clutter}<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>{clutter}").lines
