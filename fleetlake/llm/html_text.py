@@ -113,7 +113,7 @@ def _container(page: Page, line: Line) -> Element:
 
 
 def _densest(page: Page, homes: list[Element], eligible: np.ndarray, dense: np.ndarray) -> Element:
-    """The container with the most dense text. An article element with a headline goes first."""
+    """The container with the most dense text, weighted by the landmarks around it."""
     lines, main, numbers = page.lines, page.main, np.flatnonzero(eligible).tolist()
     titled = {homes[after] for before, after in pairwise(numbers) if lines[before].headline}
     titled.update(line.article for line in lines if line.headline)
@@ -123,24 +123,42 @@ def _densest(page: Page, homes: list[Element], eligible: np.ndarray, dense: np.n
         marked = home.tag == "article" or (main is not None and main.start <= number < main.end)
         factor = LANDMARK_FACTOR ** (marked + (home in titled))
         weights[home] += len(lines[number].text) * factor if dense[number] else 0
-    return max(weights, key=lambda home: (home.tag == "article" and home in titled, weights[home]))
+    return max(weights, key=weights.get)
 
 
 def _region(page: Page, eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The numbers of the article's lines."""
     homes = [_container(page, line) for line in page.lines]
     best = _densest(page, homes, eligible, dense)
+    region = _grown(page, homes, best, eligible, dense)
+    rest = dense.copy()
+    rest[region] = False
+    chars = np.array([len(line.text) for line in page.lines]) * dense
+    rest &= [line.article is None for line in page.lines]
+    if best.tag == "article" and chars[rest].sum() > chars[region].sum():
+        # The element may be a mere teaser, and its weight must not displace the longer story.
+        story = _densest(page, homes, eligible, rest)
+        return np.union1d(region, _grown(page, homes, story, eligible, dense))
+    return region
+
+
+def _grown(
+    page: Page, homes: list[Element], best: Element, eligible: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
+    """The numbers of the lines in ``best`` and in the boxes that go with it."""
     further = _further_text(page, homes, best, eligible, dense)
     headed = {line.article for line in page.lines if line.headline}
     if best in headed:
-        # An article element with its own headline says where it ends; only its equals join it.
-        further &= [home in headed for home in homes]
+        # An article element with its own headline says where it ends; only headed boxes join it.
+        headed.update(home for home, line in zip(homes, page.lines, strict=True) if line.headline)
+        further &= [home in headed and home is not page.root for home in homes]
     anchor = dense & [home is best for home in homes]
     # The anchor's own headline stays even if another part brings one.
-    return np.union1d(
-        _span(page, homes, best, eligible, anchor),
-        _span(page, homes, best, eligible, anchor | further),
-    )
+    region = _span(page, homes, best, eligible, anchor)
+    further[region] = False
+    if not further.any():
+        return region
+    return np.union1d(region, _span(page, homes, best, eligible, anchor | further))
 
 
 def _further_text(

@@ -75,6 +75,23 @@ def test_an_article_split_over_boxes_is_whole(name, around):
     assert main_text(page.replace("<h1>Title</h1>", "")) == " ".join(PARTS)
 
 
+@pytest.mark.parametrize("around", ["<main>{}</main>", "{}"])
+@pytest.mark.parametrize("headline", ["<h1>Title</h1>", ""])
+@pytest.mark.parametrize("words", [1, 40])
+def test_a_teaser_in_an_article_element_does_not_displace_the_story(words, headline, around):
+    teaser = f"<article><h1>Next</h1><p>{prose(words, 4)}</p></article>"
+    story = f"<div>{headline}{BODY}</div>"
+    whole = ARTICLE if headline else ARTICLE.removeprefix("Title ")
+    for parts in ((story, teaser), (teaser, story)):
+        text = main_text(around.format(f"<ul>{LINKS}</ul>".join(parts)))
+        assert whole in text if words > 1 else text == whole
+
+
+def test_an_article_element_with_most_of_the_dense_text_stands_alone():
+    page = f"<article><h1>Title</h1>{BODY}</article><div><p>{prose(30, 4)}</p></div>"
+    assert main_text(page) == ARTICLE
+
+
 def test_smoothing_carries_a_short_line_between_long_ones_but_not_distant_ones():
     clutter = "<div><span><i></i><b>x</b></span></div>" * 5
     lines = Page(f"{clutter}<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>{clutter}").lines
