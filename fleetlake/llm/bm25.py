@@ -23,21 +23,27 @@ FULL_SCORE = 1 << 24
 class Bm25Index:
     """An index of ``entries``, each a non-empty array of term numbers below ``term_count``.
 
+    The ``threshold`` is one for all entries, or one for each.
+
     Words like "the" would drag a cursor across every entry. So each entry keeps its most common
-    terms, worth up to half the threshold, out of the posting lists. The traversal grants them to
-    every query, and they are looked up for just the entries that it returns. Nothing is lost.
+    terms, worth up to three quarters of its threshold, out of the posting lists. The traversal
+    grants them to every query, and they are looked up for just the entries that it returns. Nothing
+    is lost.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], term_count: int, threshold: float):
-        if not 0 < threshold <= 1:
+    def __init__(
+        self, entries: Sequence[np.ndarray], term_count: int, threshold: float | np.ndarray
+    ):
+        threshold = np.broadcast_to(threshold, len(entries))
+        if not ((threshold > 0) & (threshold <= 1)).all():
             raise ValueError("the threshold must lie above 0 and at most at 1")
         self._entry_count, self._term_count = len(entries), term_count
-        self._threshold = max(1, int(threshold * FULL_SCORE))
-        self._needed = self._threshold - self._threshold // 2
+        self._thresholds = np.maximum(1, (threshold * FULL_SCORE).astype(np.int64))
 
         entry, term, impact = _impacts(entries, term_count)
         so_far = offsets(impact)
-        common = so_far[1:] - so_far[run_bounds(entry)[entry]] <= self._threshold // 2
+        common = so_far[1:] - so_far[run_bounds(entry)[entry]] <= self._thresholds[entry] * 3 // 4
+        self._needed = self._thresholds - np.bincount(entry, impact * common).astype(np.int64)
         self._common_bounds = np.searchsorted(entry[common], np.arange(len(entries) + 1))
         self._common_terms, self._common_impacts = term[common], impact[common]
 
@@ -49,12 +55,15 @@ class Bm25Index:
         self._impacts = np.pad(impact[~common], (0, term_count))[order]
         self._terms, self._entries = np.divmod(self._keys, len(entries) + 1)
         self._heads = run_bounds(self._terms)[:-1]
-        self._list_maxima = np.maximum.reduceat(self._impacts, self._heads)
+        # Bounds are shares of what each entry needs, so that one sum decides for all entries.
+        shares = -(-self._impacts * FULL_SCORE // self._needed.take(self._entries, mode="clip"))
+        shares = np.minimum(shares, FULL_SCORE)
+        self._list_maxima = np.maximum.reduceat(shares, self._heads)
 
         place_in_list = np.arange(len(keys)) - self._heads[self._terms]
         block_starts = np.flatnonzero(place_in_list % POSTINGS_PER_BLOCK == 0)
         block_ends = np.append(block_starts[1:], len(keys)) - 1
-        self._block_maxima = np.maximum.reduceat(self._impacts, block_starts)
+        self._block_maxima = np.maximum.reduceat(shares, block_starts)
         self._block_keys, self._block_last = self._keys[block_ends], self._entries[block_ends]
 
     def search(
@@ -72,20 +81,20 @@ class Bm25Index:
         wanted = query[match] << 32 | self._common_terms[common]
         present = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
         score += np.diff(offsets(self._common_impacts[common] * present)[bounds])
-        high = score >= self._threshold
+        high = score >= self._thresholds[entry]
         return query[high], entry[high], np.minimum(score[high] / FULL_SCORE, 1)
 
     def _traverse(self, queries: np.ndarray, cursors: np.ndarray) -> np.ndarray:
         """Move each query's cursors, one for each of its terms, to the ends of their lists."""
         found = [np.empty((3, 0), np.int64)]
         while len(cursors):
-            order = np.argsort(self._key(queries, self._entries[cursors]))
+            order = np.argsort(self._key(queries, self._entries[cursors]), kind="stable")
             queries, cursors = queries[order], cursors[order]
             at, terms, bounds = self._entries[cursors], self._terms[cursors], run_bounds(queries)
 
             # The pivot is the first entry at which the lists' maxima could add up to enough.
             reach = offsets(self._list_maxima[terms])
-            deciding = np.searchsorted(reach, reach[bounds[:-1]] + self._needed) - 1
+            deciding = np.searchsorted(reach, reach[bounds[:-1]] + FULL_SCORE) - 1
             pivots = at.take(deciding, mode="clip")
             alive = (deciding < bounds[1:]) & (pivots < self._entry_count)
             if not alive.any():
@@ -101,7 +110,7 @@ class Bm25Index:
             terms, query_of = terms[leading], query_of[leading]
             firsts, sought = run_bounds(query_of)[:-1], self._key(terms, pivots[query_of])
             blocks = np.searchsorted(self._block_keys, sought)
-            promising = np.add.reduceat(self._block_maxima[blocks], firsts) >= self._needed
+            promising = np.add.reduceat(self._block_maxima[blocks], firsts) >= FULL_SCORE
             at[leading] = np.minimum(self._block_last[blocks] + 1, self._entry_count)
             targets = np.where(promising, pivots + 1, np.minimum.reduceat(at, bounds[:-1]))
 
@@ -110,7 +119,7 @@ class Bm25Index:
             gains = np.zeros(len(leading), np.int64)
             gains[scored] = self._impacts[postings] * (self._keys[postings] == sought[scored])
             scores = np.add.reduceat(gains, firsts)
-            enough = scores >= self._needed
+            enough = scores >= self._needed[pivots]
             found.append(np.stack((queries[bounds[:-1]], pivots, scores))[:, enough])
 
             cursors[leading] = np.searchsorted(self._keys, self._key(terms, targets[query_of]))
@@ -122,6 +131,16 @@ class Bm25Index:
         return major * (self._entry_count + 1) + entries
 
 
+def word_shares(entries: Sequence[np.ndarray], term_count: int) -> list[np.ndarray]:
+    """Each word's share of its entry's score. A query scores at least the sum of those it holds."""
+    entry, term, impact = _impacts(entries, term_count)
+    bounds = offsets([len(one) for one in entries])
+    occurrences = owners(bounds) * term_count + np.concatenate(entries)
+    _, posting, frequency = np.unique(occurrences, return_inverse=True, return_counts=True)
+    shares = impact[np.lexsort((term, entry))] / frequency / FULL_SCORE
+    return np.split(shares[posting], bounds[1:-1])
+
+
 def _impacts(
     entries: Sequence[np.ndarray], term_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

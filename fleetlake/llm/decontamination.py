@@ -2,7 +2,8 @@
 
 The items are indexed in runs of at most ``STRIDE`` words. Every document is cut into passages of
 twice that length which overlap by half, so any copy of a run lies whole in one. Each passage is
-a BM25 query, and what it retrieves is verified by word order. The corpus is never shuffled.
+a BM25 query, and what it retrieves is verified by word order. A run is retrieved from the lowest
+score that a leak could give it. The corpus is never shuffled.
 
 Words are runs of letters and digits, compared without regard to case, width or punctuation.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -21,8 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import map_texts, offsets, owners, per_worker
-from fleetlake.llm.bm25 import Bm25Index
+from fleetlake.llm.batches import map_texts, offsets, owners, per_worker, run_bounds
+from fleetlake.llm.bm25 import Bm25Index, word_shares
 from fleetlake.llm.pieces import one_by_one
 from fleetlake.llm.rows import pack, unpack
 from fleetlake.workspace import materialize
@@ -41,6 +42,7 @@ _LEAKS = pa.list_(
         }
     )
 )
+_HASH_FACTOR = 0x1E3779B97F4A7C15
 # In scripts that are written without spaces, every character is a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{N}}\p{{M}}]--{_UNSPACED}]+|{_UNSPACED}")
@@ -50,11 +52,13 @@ _WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{N}}\p{{M}}]--{_UNSPACED}]+|{_UNSPACED
 class LeakRules:
     """When a document counts as holding an item.
 
-    least_score    The share of a run's own BM25 score that a passage must reach to retrieve it.
+    least_score    The share of a run's own BM25 score from which a passage always retrieves it.
+                   Less is enough where a leak by the rules below could score less.
     phrase_words   A word overlaps if it lies in a phrase this long that the document has too. An
                    item of fewer words is no evidence of anything and is never reported.
     least_overlap  The share of an item's words that must overlap.
-    telling_words  A question or an answer this long has also leaked if it overlaps on its own.
+    telling_words  So many consecutive words of an item are a leak, however long the item is. A
+                   question or an answer this long has also leaked if it overlaps on its own.
     """
 
     least_score: float = 0.5
@@ -130,7 +134,9 @@ class LeakFinder:
                 runs += own_runs
                 self._item_of_run += [len(self._items)] * len(own_runs)
                 self._items.append((item_id, question, answer))
-        self._index = Bm25Index(runs, len(numbers), rules.least_score) if runs else None
+        self._index = self._indexed(runs, len(numbers)) if runs else None
+        strung = [word for _, question, answer in self._items for word in (*question, *answer, -1)]
+        self._known_phrases = np.unique(self._phrase_hashes(np.array(strung, np.int64)))
         self._terms = one_by_one(lambda piece: [numbers.get(word, 0) for word in _words(piece)])
 
     def find(self, texts: pa.Array) -> list[list[tuple]]:
@@ -139,23 +145,41 @@ class LeakFinder:
         if self._index is None:
             return leaks
         terms, bounds = self._terms.encode(texts)
-        for text, (starts, scores) in self._retrieve(terms, bounds).items():
-            words = terms[bounds[text] : bounds[text + 1]]
-            nearby = [words[max(at - STRIDE, 0) : at + 3 * STRIDE].tolist() for at in starts]
-            phrases = cache(partial(_all_phrases, nearby))
-            for item, score in scores.items():
+        hashes, known = self._phrase_hashes(terms), self._known_phrases
+        familiar = known.take(np.searchsorted(known, hashes), mode="clip") == hashes
+        for text, matches in self._retrieve(terms, bounds).items():
+            own = slice(bounds[text], bounds[text + 1])
+            phrases = cache(partial(_phrases_at, terms[own], np.flatnonzero(familiar[own])))
+            for item, scores in matches.items():
                 item_id, question, answer = self._items[item]
-                if overlaps := self._verify(question, answer, phrases):
-                    leaks[text].append((score, item_id, *overlaps))
+                nearby = partial(_is_near, terms[own], scores.keys())
+                if overlaps := self._verify(question, answer, phrases, nearby):
+                    leaks[text].append((max(scores.values()), item_id, *overlaps))
         return leaks
 
+    def _phrase_hashes(self, terms: np.ndarray) -> np.ndarray:
+        """A hash for each place where a phrase starts. It only tells where to compare words."""
+        length = min(self._rules.phrase_words, self._rules.telling_words)
+        hashes = np.zeros(max(len(terms) - length + 1, 0), np.int64)
+        for shift in range(length):
+            hashes = hashes * _HASH_FACTOR + terms[shift : shift + len(hashes)]
+        return hashes
+
     def _runs(self, question: list[int], answer: list[int]) -> list[np.ndarray]:
         apart = min(len(question), len(answer)) >= self._rules.telling_words
         parts = (question, answer) if apart else (question + answer,)
         return [run for part in parts for run in np.array_split(part, -(-len(part) // STRIDE))]
 
-    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, tuple[set, dict]]:
-        """For each text with a match: where its matching passages start, and each item's score."""
+    def _indexed(self, runs: list[np.ndarray], term_count: int) -> Bm25Index:
+        shares, bounds = word_shares(runs, term_count), run_bounds(np.array(self._item_of_run))
+        gates = [
+            _gates(shares[bounds[item] : bounds[item + 1]], len(question), self._rules)
+            for item, (_, question, _) in enumerate(self._items)
+        ]
+        return Bm25Index(runs, term_count, np.concatenate(gates))
+
+    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, dict]]:
+        """For each text and item that match: the passages' scores, by where they start."""
         counts = np.maximum((np.diff(bounds) - 1) // STRIDE, 1)
         firsts, text_of = offsets(counts), owners(bounds)
         stride = (np.arange(len(terms)) - bounds[text_of]) // STRIDE
@@ -168,35 +192,71 @@ class LeakFinder:
             np.concatenate((terms[opens], terms[closes])),
         )
 
-        matches = defaultdict(lambda: (set(), {}))
+        matches = defaultdict(lambda: defaultdict(dict))
         texts = np.searchsorted(firsts, passages, "right") - 1
         places = (passages - firsts[texts]) * STRIDE
-        for text, place, run, score in zip(texts, places, runs, scores.tolist(), strict=True):
-            (starts, best), item = matches[text], self._item_of_run[run]
-            starts.add(place)
-            best[item] = max(score, best.get(item, 0))
+        for text, place, run, score in zip(
+            texts.tolist(), places.tolist(), runs.tolist(), scores.tolist(), strict=True
+        ):
+            best = matches[text][self._item_of_run[run]]
+            best[place] = max(score, best.get(place, 0))
         return matches
 
     def _verify(
-        self, question: list[int], answer: list[int], phrases: Callable[[int], set]
+        self,
+        question: list[int],
+        answer: list[int],
+        phrases: Callable[[int], set],
+        nearby: Callable[[list[int]], bool],
     ) -> list[float | None] | None:
         """The overlap of question and answer, or nothing if it does not amount to a leak."""
         rules, words = self._rules, question + answer
+        short = sum(len(own) for own in (question, answer) if len(own) < rules.phrase_words)
+        present, excerpts = phrases(rules.phrase_words), phrases(rules.telling_words)
+        if not present and not excerpts and short / len(words) < rules.least_overlap:
+            return None
         shared = np.zeros(len(words), bool)
         for start, phrase in enumerate(_phrases(words, rules.phrase_words)):
-            if phrase in phrases(rules.phrase_words):
+            if phrase in present:
                 shared[start : start + rules.phrase_words] = True
         parts = shared[: len(question)], shared[len(question) :]
         for part, own in zip(parts, (question, answer), strict=True):
             # A short answer need not follow its question directly.
-            if 0 < len(own) < rules.phrase_words and tuple(own) in phrases(len(own)):
+            if 0 < len(own) < rules.phrase_words and nearby(own):
                 part[:] = True
         telling = (shared, *(part for part in parts if len(part) >= rules.telling_words))
-        if all(part.mean() < rules.least_overlap for part in telling):
+        quoted = not excerpts.isdisjoint(_phrases(words, rules.telling_words))
+        if not quoted and all(part.mean() < rules.least_overlap for part in telling):
             return None
         return [float(part.mean()) if len(part) else None for part in parts]
 
 
+def _gates(shares: list[np.ndarray], question_words: int, rules: LeakRules) -> np.ndarray:
+    """A threshold for each run of an item, from its ``word_shares``. Any leak reaches one."""
+    bounds = offsets([len(run) for run in shares])
+    size, length = int(bounds[-1]), rules.telling_words
+
+    # The overlap that scores least takes the cheapest words, each in the run that stays lowest.
+    least = rules.least_score
+    for first, end in {(0, size), (0, question_words), (question_words, size)}:
+        if end - first >= min(length, size):
+            cuts = zip(shares, bounds[:-1].tolist(), strict=True)
+            inside = (run[max(first - at, 0) : max(end - at, 0)] for run, at in cuts)
+            steps = np.sort(np.concatenate([np.sort(run).cumsum() for run in inside]))
+            count = np.searchsorted(np.arange(end - first) / (end - first), rules.least_overlap)
+            least = min(least, steps.take(max(count, rules.phrase_words) - 1, mode="clip"))
+    gates = np.full(len(shares), float(least))
+
+    # An excerpt that straddles runs has to retrieve the one in which it weighs more.
+    so_far, run_of = np.concatenate([[0], *shares]).cumsum(), owners(bounds)
+    starts = np.arange(size - length + 1)
+    opening, closing = run_of[starts], run_of[starts + length - 1]
+    head = so_far[np.minimum(bounds[opening + 1], starts + length)] - so_far[starts]
+    tail = so_far[starts + length] - so_far[np.maximum(bounds[closing], starts)]
+    np.minimum.at(gates, np.where(head >= tail, opening, closing), np.maximum(head, tail))
+    return gates
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
@@ -205,5 +265,10 @@ def _phrases(words: list[int], length: int) -> zip:
     return zip(*(words[shift:] for shift in range(length)), strict=False)
 
 
-def _all_phrases(passages: list[list[int]], length: int) -> set[tuple[int, ...]]:
-    return set().union(*(_phrases(words, length) for words in passages))
+def _phrases_at(text: np.ndarray, starts: np.ndarray, length: int) -> set[tuple[int, ...]]:
+    return {tuple(text[at : at + length].tolist()) for at in starts.tolist()}
+
+
+def _is_near(text: np.ndarray, passages: Iterable[int], words: list[int]) -> bool:
+    around = (text[max(at - STRIDE, 0) : at + 3 * STRIDE].tolist() for at in passages)
+    return any(tuple(words) in _phrases(part, len(words)) for part in around)

@@ -4,12 +4,19 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fleetlake.llm import queries
 from fleetlake.llm.bm25 import Bm25Index
-from fleetlake.llm.decontamination import drop_contaminated, split_closing_sentence, with_leaks
+from fleetlake.llm.decontamination import (
+    LeakFinder,
+    LeakRules,
+    drop_contaminated,
+    split_closing_sentence,
+    with_leaks,
+)
 from tests.helpers import table
 from tests.llm.samples import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing_columns
 
@@ -79,6 +86,46 @@ def test_leaks_are_found_in_any_dress_and_clean_texts_are_left(spark, index_byte
     assert kept == {text: 2 for text, leaks in cases.items() if not leaks}
 
 
+def leaked_ids(question, answer, excerpts):
+    finder = LeakFinder([(1, question, answer), (2, QUESTION, "forty two")], LeakRules())
+    texts = [f"{'x ' * at}{' '.join(words)} x".encode() for at, words in enumerate(excerpts)]
+    return [[leak[1] for leak in leaks] for leaks in finder.find(pa.array(texts))]
+
+
+@pytest.mark.parametrize("length, ids", [(12, []), (13, [1]), (20, [1]), (70, [1])])
+def test_a_telling_excerpt_is_found_wherever_it_is_cut(length, ids):
+    words = f"{ESSAY} {SOLUTION}".split()
+    excerpts = [words[at : at + length] for at in range(len(words) - length + 1)]
+    assert leaked_ids(ESSAY, SOLUTION, excerpts) == [ids] * len(excerpts)
+
+
+@pytest.mark.parametrize("length", [10, 20, 40, 150])
+def test_any_half_of_an_item_is_found_though_it_is_the_commoner_half(length):
+    words = ESSAY.split()[:length]
+    halves = [
+        [word if (at - shift) % 10 < 5 else "x" for at, word in enumerate(words)]
+        for shift in range(6)
+    ]
+    assert leaked_ids(" ".join(words), "", halves) == [[1]] * len(halves)
+
+
+def test_phrases_that_stand_apart_in_a_text_are_no_excerpt():
+    words = ESSAY.split()
+    assert leaked_ids(ESSAY, "", [[*words[:10], "x", *words[5:15]]]) == [[]]
+
+
+def test_each_entry_may_have_a_threshold_of_its_own():
+    random = np.random.default_rng(1)
+    entries = [random.zipf(1.3, random.integers(1, 30)) % 400 for _ in range(600)]
+    passages = [random.zipf(1.3, random.integers(0, 90)) % 400 for _ in range(150)]
+    least = random.uniform(0.05, 1, len(entries))
+    asking = np.repeat(np.arange(len(passages)), list(map(len, passages)))
+    found = Bm25Index(entries, 400, least).search(asking, np.concatenate(passages))
+    scores = exhaustive_scores([e.tolist() for e in entries], [set(p.tolist()) for p in passages])
+    expected = {pair: score for pair, score in scores if score >= least[pair[1]]}
+    assert {(q, e): s for q, e, s in zip(*found, strict=True)} == pytest.approx(expected, abs=1e-5)
+
+
 def test_empty_tables_on_either_side(spark):
     for items in ([], ITEMS[-2:]):
         found = with_leaks(documents(spark, [QUESTION]), table(spark, items, ITEM_SCHEMA))
