@@ -109,7 +109,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the one that matches best."""
+    """Whether each document holds benchmark items, how many, the best match, and all ``leaks``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     found, best = F.size("leaks"), F.get("leaks", 0)
     return with_leaks(docs, recipe.benchmark_items(spark, data_dir)).select(
@@ -118,6 +118,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         found.alias("n_items"),
         *(best[name].alias(name) for name in ("item_id", "score")),
         *(best[name].alias(name) for name in ("question_overlap", "answer_overlap")),
+        "leaks",
     )
 
 

@@ -17,7 +17,8 @@ from fleetlake.llm.decontamination import (
     split_closing_sentence,
     with_leaks,
 )
-from tests.helpers import table
+from fleetlake.llm.tables import SCHEMAS
+from tests.helpers import table, write_rows
 from tests.llm.samples import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing_columns
 
 ITEM_SCHEMA = "item_id long, question string, answer string"
@@ -140,6 +141,14 @@ def test_the_last_sentence_is_the_answer(spark):
     assert sorted(split_closing_sentence(items).collect()) == expected
 
 
+def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    docs = [(0, f"{QUESTION} {ESSAY}", "en", "web", 0), (1, "clean", "en", "web", 0)]
+    for name, rows in {"documents": docs, "benchmark": [(1, QUESTION), (2, ESSAY)]}.items():
+        write_rows(tmp_path / f"{name}.parquet", rows, SCHEMAS[name])
+    found = by_id(queries.benchmark_leaks(spark, str(tmp_path)), "leaks")
+    assert found == {0: [(1.0, 2, None, 1.0), (1.0, 1, None, 1.0)], 1: []}
+
+
 def test_the_query_flags_just_the_sample_documents_that_quote_an_item(spark, medium_tables):
     items = pq.read_table(f"{medium_tables}/benchmark.parquet")["text"].to_pylist()
     expected = {
