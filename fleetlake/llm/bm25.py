@@ -8,6 +8,7 @@ share of its BM25 for its own terms: 1 if the query holds them all.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,10 +21,19 @@ POSTINGS_PER_BLOCK = 8
 FULL_SCORE = 1 << 24
 
 
+class Statistics(NamedTuple):
+    """A collection's number of ``entries``, their mean length, and in how many each term occurs."""
+
+    entries: int
+    mean_length: float
+    spread: np.ndarray
+
+
 class Bm25Index:
     """An index of ``entries``, each a non-empty array of term numbers below ``term_count``.
 
-    The ``threshold`` is one for all entries, or one for each.
+    The ``threshold`` is one for all entries, or one for each. Entries that are only part of a
+    collection score as they would in all of it, if its ``statistics`` are given.
 
     Words like "the" would drag a cursor across every entry. So each entry keeps its most common
     terms, worth up to three quarters of its threshold, out of the posting lists. The traversal
@@ -32,7 +42,11 @@ class Bm25Index:
     """
 
     def __init__(
-        self, entries: Sequence[np.ndarray], term_count: int, threshold: float | np.ndarray
+        self,
+        entries: Sequence[np.ndarray],
+        term_count: int,
+        threshold: float | np.ndarray,
+        statistics: Statistics | None = None,
     ):
         threshold = np.broadcast_to(threshold, len(entries))
         if not ((threshold > 0) & (threshold <= 1)).all():
@@ -40,7 +54,7 @@ class Bm25Index:
         self._entry_count, self._term_count = len(entries), term_count
         self._thresholds = np.maximum(1, (threshold * FULL_SCORE).astype(np.int64))
 
-        entry, term, impact = _impacts(entries, term_count)
+        entry, term, impact = _impacts(entries, term_count, statistics)
         so_far = offsets(impact)
         common = so_far[1:] - so_far[run_bounds(entry)[entry]] <= self._thresholds[entry] * 3 // 4
         self._needed = self._thresholds - np.bincount(entry, impact * common).astype(np.int64)
@@ -131,9 +145,11 @@ class Bm25Index:
         return major * (self._entry_count + 1) + entries
 
 
-def word_shares(entries: Sequence[np.ndarray], term_count: int) -> list[np.ndarray]:
+def word_shares(
+    entries: Sequence[np.ndarray], term_count: int, statistics: Statistics | None = None
+) -> list[np.ndarray]:
     """Each word's share of its entry's score. A query scores at least the sum of those it holds."""
-    entry, term, impact = _impacts(entries, term_count)
+    entry, term, impact = _impacts(entries, term_count, statistics)
     bounds = offsets([len(one) for one in entries])
     occurrences = owners(bounds) * term_count + np.concatenate(entries)
     _, posting, frequency = np.unique(occurrences, return_inverse=True, return_counts=True)
@@ -142,16 +158,17 @@ def word_shares(entries: Sequence[np.ndarray], term_count: int) -> list[np.ndarr
 
 
 def _impacts(
-    entries: Sequence[np.ndarray], term_count: int
+    entries: Sequence[np.ndarray], term_count: int, statistics: Statistics | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entry, term and share of the entry's score, by entry and with common terms first."""
     lengths = np.array([len(entry) for entry in entries])
     occurrences = owners(offsets(lengths)) * term_count + np.concatenate(entries)
     postings, frequency = np.unique(occurrences, return_counts=True)
     entry, term = np.divmod(postings, term_count)
-    spread = np.bincount(term)[term]
-    rarity = np.log1p((len(entries) - spread + 0.5) / (spread + 0.5))
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
+    whole = statistics or Statistics(len(entries), lengths.mean(), np.bincount(term))
+    spread = whole.spread[term]
+    rarity = np.log1p((whole.entries - spread + 0.5) / (spread + 0.5))
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / whole.mean_length)
     weight = rarity * frequency * (SATURATION + 1) / (frequency + damping[entry])
     impact = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.int64)
     order = np.lexsort((-spread, entry))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.batches import map_texts, offsets, owners, per_worker, run_bounds
-from fleetlake.llm.bm25 import Bm25Index, word_shares
+from fleetlake.llm.bm25 import Bm25Index, Statistics, word_shares
 from fleetlake.llm.pieces import one_by_one
 from fleetlake.llm.rows import pack, unpack
 from fleetlake.workspace import materialize
@@ -67,6 +67,15 @@ class LeakRules:
     telling_words: int = 13
 
 
+@dataclass(frozen=True)
+class BenchmarkCounts:
+    """A benchmark's ``runs``, the ``words`` in them, and for some words how many runs have them."""
+
+    runs: int
+    words: int
+    spread: dict[str, int]
+
+
 def split_closing_sentence(items: DataFrame) -> DataFrame:
     """Read items that are one ``text`` as a ``question`` with its last sentence as ``answer``."""
     text = F.regexp_replace("text", r"(?<!\s)\s+\z", "")
@@ -84,6 +93,7 @@ def with_leaks(
     empty question or answer has a null overlap, and repeated items count once. Every row of
     ``docs`` stays, repeated or not. An index is built from about ``index_bytes`` of items and is
     broadcast; a larger benchmark is dealt into several indexes, and each takes a pass of its own.
+    Words are weighted over the whole benchmark, so the result does not depend on how it is dealt.
     """
     return unpack(_search(docs, items, rules or LeakRules(), index_bytes), "leaks")
 
@@ -101,26 +111,57 @@ def _search(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes: in
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 0
     indexes = -(-size // index_bytes)
     rows = pack(docs, leaks=F.array().cast(LEAKS_SCHEMA))
-    for number in range(indexes):
+    dealt = F.pmod(F.xxhash64(*items.columns), F.lit(max(indexes, 1)))
+    items = items.withColumn("share", dealt).distinct()
+    counted = _benchmark_counts(items, rules, indexes) if indexes > 1 else [None] * indexes
+    for number, counts in enumerate(counted):
         if number:
             # Otherwise Spark would run the passes as one, with all indexes in memory together.
             rows = materialize(rows, "leaks")
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
-        listed = [tuple(item) for item in share.distinct().collect()]
-        finder = per_worker(items.sparkSession, partial(LeakFinder, listed, rules))
+        share = items.where(F.col("share") == number).drop("share")
+        listed = [tuple(item) for item in share.collect()]
+        finder = per_worker(items.sparkSession, partial(LeakFinder, listed, rules, counts))
         found = map_texts("row.text", partial(_find, finder=finder), LEAKS_SCHEMA)
         rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found), asc=False))
     return rows
 
 
+def _benchmark_counts(items: DataFrame, rules: LeakRules, shares: int) -> Iterator[BenchmarkCounts]:
+    """The counts over all items, for the words of each ``share`` in turn."""
+    cut = F.udf(
+        lambda question, answer: _runs(_words(question), _words(answer), rules),
+        "array<array<string>>",
+    )
+    runs = items.select("share", F.explode(cut("question", "answer")).alias("run"))
+    runs = materialize(runs, "runs")
+    totals = runs.agg(F.count("*"), F.zeroifnull(F.sum(F.size("run")))).first()
+    spread = materialize(
+        runs.select("share", F.explode(F.array_distinct("run")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("runs"), F.collect_set("share").alias("shares")),
+        "spread",
+    )
+    for number in range(shares):
+        own = spread.where(F.array_contains("shares", number)).select("word", "runs")
+        yield BenchmarkCounts(*totals, dict(own.collect()))
+
+
 def _find(texts: pa.Array, finder: Callable[[], LeakFinder]) -> pa.Array:
     return pa.array(finder().find(texts), _LEAKS)
 
 
 class LeakFinder:
-    """Searches texts for items, each given as its id, question and answer."""
+    """Searches texts for items, each given as its id, question and answer.
+
+    If they are only a share of a benchmark, ``counts`` are those of the whole.
+    """
 
-    def __init__(self, items: Sequence[tuple[int, str, str]], rules: LeakRules):
+    def __init__(
+        self,
+        items: Sequence[tuple[int, str, str]],
+        rules: LeakRules,
+        counts: BenchmarkCounts | None = None,
+    ):
         self._rules = rules
         # Term 0 stands for every word that no item has.
         numbers = {"": 0}
@@ -129,12 +170,11 @@ class LeakFinder:
             question, answer = (
                 [numbers.setdefault(word, len(numbers)) for word in _words(part)] for part in parts
             )
-            if len(question) + len(answer) >= rules.phrase_words:
-                own_runs = self._runs(question, answer)
-                runs += own_runs
+            if own_runs := _runs(question, answer, rules):
+                runs += map(np.array, own_runs)
                 self._item_of_run += [len(self._items)] * len(own_runs)
                 self._items.append((item_id, question, answer))
-        self._index = self._indexed(runs, len(numbers)) if runs else None
+        self._index = self._indexed(runs, list(numbers), counts) if runs else None
         strung = [word for _, question, answer in self._items for word in (*question, *answer, -1)]
         self._known_phrases = np.unique(self._phrase_hashes(np.array(strung, np.int64)))
         self._terms = one_by_one(lambda piece: [numbers.get(word, 0) for word in _words(piece)])
@@ -165,18 +205,20 @@ class LeakFinder:
             hashes = hashes * _HASH_FACTOR + terms[shift : shift + len(hashes)]
         return hashes
 
-    def _runs(self, question: list[int], answer: list[int]) -> list[np.ndarray]:
-        apart = min(len(question), len(answer)) >= self._rules.telling_words
-        parts = (question, answer) if apart else (question + answer,)
-        return [run for part in parts for run in np.array_split(part, -(-len(part) // STRIDE))]
-
-    def _indexed(self, runs: list[np.ndarray], term_count: int) -> Bm25Index:
-        shares, bounds = word_shares(runs, term_count), run_bounds(np.array(self._item_of_run))
+    def _indexed(
+        self, runs: list[np.ndarray], words: list[str], counts: BenchmarkCounts | None
+    ) -> Bm25Index:
+        statistics = None
+        if counts:
+            spread = np.array([counts.spread.get(word, 0) for word in words])
+            statistics = Statistics(counts.runs, counts.words / counts.runs, spread)
+        shares = word_shares(runs, len(words), statistics)
+        bounds = run_bounds(np.array(self._item_of_run))
         gates = [
             _gates(shares[bounds[item] : bounds[item + 1]], len(question), self._rules)
             for item, (_, question, _) in enumerate(self._items)
         ]
-        return Bm25Index(runs, term_count, np.concatenate(gates))
+        return Bm25Index(runs, len(words), np.concatenate(gates), statistics)
 
     def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, dict]]:
         """For each text and item that match: the passages' scores, by where they start."""
@@ -231,6 +273,16 @@ class LeakFinder:
         return [float(part.mean()) if len(part) else None for part in parts]
 
 
+def _runs(question: list, answer: list, rules: LeakRules) -> list[list]:
+    """An item's words in the runs that are indexed; none if it is shorter than a phrase."""
+    if len(question) + len(answer) < rules.phrase_words:
+        return []
+    apart = min(len(question), len(answer)) >= rules.telling_words
+    parts = (question, answer) if apart else (question + answer,)
+    cuts = (np.array_split(np.array(part, object), -(-len(part) // STRIDE)) for part in parts)
+    return [run.tolist() for runs in cuts for run in runs]
+
+
 def _gates(shares: list[np.ndarray], question_words: int, rules: LeakRules) -> np.ndarray:
     """A threshold for each run of an item, from its ``word_shares``. Any leak reaches one."""
     bounds = offsets([len(run) for run in shares])

@@ -127,6 +127,15 @@ def test_each_entry_may_have_a_threshold_of_its_own():
     assert {(q, e): s for q, e, s in zip(*found, strict=True)} == pytest.approx(expected, abs=1e-5)
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_dealt(spark):
+    rows = [(n, prose(20 + 3 * n, f"q{n}"), prose(2 * n, f"a{n}")) for n in range(12)]
+    items = table(spark, [*rows, rows[0], *ITEMS[-2:]], ITEM_SCHEMA)
+    docs = documents(spark, [" ".join(question.split()[2:16]) for _, question, _ in rows])
+    whole = by_id(with_leaks(docs, items), "leaks")
+    assert all(whole[n][0].item_id == n and whole[n][0].score < 1 for n in range(len(rows)))
+    assert by_id(with_leaks(docs, items, index_bytes=1200), "leaks") == whole
+
+
 def test_empty_tables_on_either_side(spark):
     for items in ([], ITEMS[-2:]):
         found = with_leaks(documents(spark, [QUESTION]), table(spark, items, ITEM_SCHEMA))
