@@ -1,10 +1,10 @@
 """The main text of web pages, found by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Articles have much text for each tag, and menus little. The ratios of a page's lines are smoothed
-and split into two clusters. The box with the most dense text anchors the article, which runs on over
-the other boxes with dense text. It extends to their edges, so that headings and one-word paragraphs
-are not lost. Text in links, or in elements that call themselves furniture, has no weight however
-long it is.
+and split into two clusters. The box with the most dense text anchors the article, which runs on
+over the other boxes with dense text. It extends to their edges, so that headings and one-word
+paragraphs are not lost. Text in links, or in elements that call themselves furniture, has no weight
+however long it is.
 """
 
 from __future__ import annotations
