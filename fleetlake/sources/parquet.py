@@ -102,9 +102,14 @@ class PartitionedTable:
         write_partitions(self.placed(rows), self.path, list(self.partitions), sort_by, "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key their partition lacks, so that a repeated call adds nothing."""
+        """Add the rows whose key their partition lacks, so that a repeated call adds nothing.
+
+        The stored keys are shuffled and merged, never broadcast. Spark would judge them by their
+        files, where sorted keys take about a hundredth of the memory that a hash table needs.
+        """
         self.recover()
-        self.append(without_keys(self.placed(rows), self.read_around(rows), keys), keys)
+        stored = self.read_around(rows).hint("merge")
+        self.append(without_keys(self.placed(rows), stored, keys), keys)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Keep for each key the row, stored or given, that is greatest in ``newest_by``.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetlake.operators import joins
 from fleetlake.plans import delays, feeds, movement, quality, routes, sales_order, sales_rows
 from fleetlake.session import session_settings
-from tests.helpers import final_plan
+from fleetlake.sources.parquet import PartitionedTable
+from tests.helpers import assert_same_rows, final_plan, table
 
 # Thresholds so low that a few thousand rows count as too large to broadcast, and as skewed.
 AS_IF_HUGE = {
@@ -35,6 +36,26 @@ def test_the_hot_key_of_a_join_is_split(spark, capsys, kind):
         assert "skew=true" in final_plan(HOT_JOINS[kind](rows, names.toDF("name")), capsys)
 
 
+def test_stored_keys_are_not_broadcast_however_small_their_files(
+    spark, capsys, tmp_path, monkeypatch
+):
+    schema, keys = "id bigint, state boolean", ["id", "state"]
+    stored = PartitionedTable(spark, str(tmp_path), schema, {"bucket": F.lit(0)})
+    old, new = [(1, True), (2, None), (None, None)], [(1, False), (None, True)]
+    stored.append_missing(table(spark, old, schema), keys)
+    plans = []
+
+    def explain_then_append(target, rows, sort_by, append=PartitionedTable.append):
+        plans.append(final_plan(rows, capsys))
+        append(target, rows, sort_by)
+
+    monkeypatch.setattr(PartitionedTable, "append", explain_then_append)
+    stored.append_missing(table(spark, old + new, schema), keys)
+    assert_same_rows(stored.read(), old + new)
+    (plan,) = plans
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
